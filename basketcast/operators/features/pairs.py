@@ -123,7 +123,7 @@ def user_product_ratios(candidates: DataFrame) -> DataFrame:
     orders_since_first = orders.cast("long") - F.col("up_first_order")
     ratios = with_cart_position(candidates).withColumns(
         {
-            "prod_user_mean_days_since_prior": ratio("up_mean_gap", "user_period") * orders,
+            "prod_user_mean_days_since_prior": ratio(orders * F.col("up_mean_gap"), "user_period"),
             "up_order_rate": ratio("up_orders", orders),
             "up_orders_since_last_order": orders - F.col("up_last_order"),
             "up_order_rate_since_first_order": ratio("up_orders", orders_since_first),

@@ -26,7 +26,6 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # A group right at the limit shows this many rows in the search, so one of twice the size is
 # overlooked with a chance below 1e-14.
 _SEARCH_HITS = 100
-_BLOCKS_PER_PARTITION = 4
 
 
 def split_oversized(
@@ -129,10 +128,9 @@ def _cut_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFram
     The partition that a row came from breaks ties, so even identical rows are divided. Range
     bounds are drawn anew by every job, hence the blocks are stored before they are used twice.
     """
-    block_count = _BLOCKS_PER_PARTITION * _shuffle_partitions(rows)
     blocks = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(block_count, *order, "_origin")
+        .repartitionByRange(_shuffle_partitions(rows), *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_block"))
     )
     return materialize(blocks, "blocks")
@@ -145,12 +143,16 @@ def _running_sum_by_blocks(
     blocks = _cut_into_blocks(rows, [*keys, *order])
     block_keys = [*keys, "_block"]
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Only one group can run on from one block into the next, so this has a row per block at most.
     carried = (
         blocks.groupBy(*block_keys)
         .agg(F.sum(value).alias("_total"))
         .select(*block_keys, F.sum("_total").over(earlier).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
     )
-    within_block = F.sum(value).over(_so_far(block_keys, order))
-    return blocks.join(carried, block_keys).select(
-        *rows.columns, (F.coalesce("_carried", F.lit(0)) + within_block).alias(name)
+    return (
+        blocks.repartitionById(_shuffle_partitions(rows), "_block")
+        .withColumn(name, F.sum(value).over(_so_far(block_keys, order)))
+        .join(F.broadcast(carried), block_keys, "left")
+        .select(*rows.columns, (F.coalesce("_carried", F.lit(0)) + F.col(name)).alias(name))
     )

@@ -122,22 +122,6 @@ class ReorderModel:
         estimates = self.trees.transform(candidates.select("*", feature_vector(self.inputs)))
         return estimates.select(*candidates.columns, clip("prediction").alias("score"))
 
-    def gains(self) -> dict[str, float]:
-        """Each input's share of the squared error that the splits remove."""
-        return dict(zip(self.inputs, self.trees.featureImportances.toArray().tolist()))
-
-    def importance(self, spark: SparkSession) -> DataFrame:
-        """``gains`` as a table, with each input's position and its rank by gain."""
-        gains = self.gains()
-        by_gain = sorted(self.inputs, key=lambda name: -gains[name])
-        return spark.createDataFrame(
-            [
-                (name, self.inputs.index(name) + 1, gains[name], rank)
-                for rank, name in enumerate(by_gain, 1)
-            ],
-            "feature string, input_number int, gain double, gain_rank int",
-        )
-
     def save(self, folder: str) -> None:
         """Write ``trees`` and ``model.json`` into the folder, replacing an earlier model's."""
         self.trees.write().overwrite().save(f"{folder}/trees")

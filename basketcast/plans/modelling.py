@@ -16,7 +16,7 @@ from basketcast.operators.features.names import (
 from basketcast.operators.model import (
     calibration,
     empty_orders,
-    learning_curve,
+    inspection,
     metrics,
     splitting,
     validation,
@@ -43,7 +43,7 @@ def train_reorder_model(
     train = _train_set(spark, data_dir)
     model = ReorderModel.fit(train, settings)
     model.save(_model_folder(spark, output_dir))
-    return learning_curve.fit_report(model, train)
+    return inspection.fit_report(model, train)
 
 
 def score_candidates(
@@ -71,7 +71,7 @@ def training_logloss(
     """Report the training losses after every boosting round, of a saved model or a new one."""
     train = _train_set(spark, data_dir)
     model = ReorderModel.load(spark, model_dir) if model_dir else ReorderModel.fit(train, settings)
-    return learning_curve.loss_by_round(model, train).withColumnRenamed("row_count", "train_rows")
+    return inspection.loss_by_round(model, train).withColumnRenamed("row_count", "train_rows")
 
 
 def feature_importance(
@@ -82,8 +82,10 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the inputs of a saved model, or a new one, by their share of its split gain."""
     if model_dir:
-        return ReorderModel.load(spark, model_dir).importance(spark)
-    return ReorderModel.fit(_train_set(spark, data_dir), settings).importance(spark)
+        model = ReorderModel.load(spark, model_dir)
+    else:
+        model = ReorderModel.fit(_train_set(spark, data_dir), settings)
+    return inspection.feature_importance(spark, model)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,7 @@ def holdout_validation(
     holdout = validation.Holdout.draw(features.train_set(spark, data_dir))
     model = holdout.fit(settings)
     folder = output_folder(spark, output_dir, "validation")
-    write_csv(model.importance(spark), folder, "importance.csv")
+    write_csv(inspection.feature_importance(spark, model), folder, "importance.csv")
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     return metrics.confusion_matrix(holdout.predictions(model)).select(
         "positive_class",

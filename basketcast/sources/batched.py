@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from basketcast.sources.filesystem import exists, matching_paths, write_text
+from basketcast.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
 
@@ -49,7 +50,7 @@ class AppendTable:
             batch_ids = self.batch_ids()
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
         if not batch_ids:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(self._path, batch_ids))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from basketcast.session import map_concurrently
 from basketcast.sources.schemas import BASKETS, TABLE_SCHEMAS
@@ -36,17 +37,23 @@ _MAX_FILE_ROWS = 2_000_000
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV; without a schema, types are inferred from all rows.
 
-    An empty field is null and a quoted empty field is empty text. A malformed row, or a header that
-    does not match the schema, fails the job rather than turning into nulls. Files of numbers alone
-    are split among tasks and may also spell null ``NA``; text may hold line breaks, so other files
-    are read by one task each.
+    An empty field is null, as is ``NA`` in a schema's number column; a quoted empty field is empty
+    text. A malformed row, or a header that does not match the schema, fails the job rather than
+    turning into nulls. Files of numbers alone are split among tasks. Text may hold line breaks, so
+    other files are read by one task each.
     """
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    if schema is not None and not any(isinstance(field.dataType, StringType) for field in schema):
+    numbers = [field for field in schema or [] if not isinstance(field.dataType, StringType)]
+    if schema and len(numbers) == len(schema):
         return reader.csv(path, schema, nullValue="NA")
-    # With no text standing for null, a quoted empty field stays empty.
-    reader = reader.option("nullValue", None)
-    return reader.csv(path, schema, multiLine=True, inferSchema=schema is None)
+
+    # Spark has one null marker for all columns. With none, all text survives, and number columns
+    # are converted afterwards.
+    reader = reader.option("nullValue", None).option("multiLine", True)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    return reader.csv(path, as_text).withColumns({f.name: _to_number(f) for f in numbers})
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -90,3 +97,9 @@ def import_csv_inputs(spark: SparkSession, csv_folder: str, table_folder: str) -
         spark, lambda name: store_table(files.load(name), table_folder, name), INPUT_FILES
     )
     return Tables(dict(zip(INPUT_FILES, stored)).get)
+
+
+def _to_number(field: StructField) -> Column:
+    text, kind = f"`{field.name}`", field.dataType.simpleString()
+    number = f"coalesce(try_cast({text} AS {kind}), raise_error('Malformed {kind}: ' || {text}))"
+    return F.expr(f"CASE WHEN {text} NOT IN ('', 'NA') THEN {number} END")

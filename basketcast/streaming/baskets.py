@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators.baskets.selection import optimal_baskets
-from basketcast.operators.features.names import CANDIDATE
-from basketcast.operators.features.table import STANDARD_FEATURES, FeatureOptions, FeatureStore
 from basketcast.operators.history import TEST
-from basketcast.operators.model.boosting import ReorderModel
+from basketcast.plans.serving import Predictor
 from basketcast.sources.batched import AppendTable, UpsertTable
 from basketcast.sources.schemas import BASKETS, SCORES
-from basketcast.sources.workspace import materialize
 from basketcast.streaming.job import StreamJob
 
 
@@ -23,6 +20,8 @@ class OptimalBasketStream(StreamJob):
     length is handled as it is in a batch run.
     """
 
+    sources = ("external_scores",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.scores = AppendTable(spark, f"{folder}/scores", SCORES)
@@ -42,30 +41,20 @@ class OptimalBasketStream(StreamJob):
 
 
 class BasketPredictionStream(StreamJob):
-    """From a stream of headers: a basket for each ``test`` order, from stored features and a model.
+    """From a stream of headers: a basket for each ``test`` order, appended once."""
 
-    ``options`` must be those that the features were built and the model was fitted with.
-    """
+    sources = ("order_headers",)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        features: FeatureStore,
-        model: ReorderModel,
-        options: FeatureOptions = STANDARD_FEATURES,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, predictor: Predictor):
         super().__init__(spark, folder)
-        self.features, self.model, self.options = features, model, options
+        self.predictor = predictor
         self.baskets = AppendTable(spark, f"{folder}/baskets", BASKETS)
 
     def prepare(self, headers: DataFrame) -> DataFrame:
         return headers.where(F.col("eval_set") == TEST)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        scored = self.model.score(self.features.candidates(rows, self.options))
-        scores = materialize(scored.select(*CANDIDATE, "score"), "scores")
-        self.baskets.append(optimal_baskets(scores), batch_id)
+        self.baskets.append(self.predictor.predict(rows), batch_id)
 
     def read(self) -> DataFrame:
         return self.baskets.read()

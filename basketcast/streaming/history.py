@@ -22,6 +22,8 @@ class OrderHistoryStream(StreamJob):
     this job keeps just the headers and the lines that are still waiting.
     """
 
+    sources = ("order_headers", "prior_lines")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.history = AppendTable(spark, f"{folder}/history", _HISTORY)

@@ -36,6 +36,8 @@ class StreamJob(ABC):
     carries on where it stopped, and a batch that Spark replays is not applied twice.
     """
 
+    # The input tables whose streams ``start`` takes, in order.
+    sources: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

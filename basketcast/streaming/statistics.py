@@ -23,6 +23,8 @@ _USER_RHYTHM = (
 class UserOrderStatsStream(AggregateJob):
     """From a stream of headers: each customer's ordering rhythm and latest pending next order."""
 
+    sources = ("order_headers",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = StructType.fromDDL(_USER_RHYTHM)
@@ -45,6 +47,8 @@ class UserOrderStatsStream(AggregateJob):
 class UserProductStatsStream(AggregateJob):
     """From a stream of lines, with the ``headers`` at rest: the statistics of every pair."""
 
+    sources = ("prior_lines",)
+
     def __init__(self, spark: SparkSession, folder: str, headers: DataFrame):
         super().__init__(spark, folder)
         self.headers = headers
@@ -64,6 +68,8 @@ class ProductStatsStream(StreamJob):
     watermark; so the counts are merged batch by batch into stored tables.
     """
 
+    sources = ("prior_lines",)
+
     def __init__(self, spark: SparkSession, folder: str, headers: DataFrame):
         super().__init__(spark, folder)
         self.headers = headers

@@ -31,6 +31,11 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def files_in(folder: Path, pattern: str) -> dict[Path, int]:
+    """The matching files with their modification times, to show that nothing rewrote them."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob(pattern) if path.is_file()}
+
+
 def run_sql(data_dir: str, sql: str, **extra: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables and any further Arrow tables."""
     with duckdb.connect() as connection:
