@@ -25,6 +25,7 @@ from basketcast.plans.prediction import predict_next_baskets
 from basketcast.plans.serving import Predictor
 from basketcast.session import build_session
 from basketcast.sources.tables import open_tables, store_table
+from basketcast.sources.versions import current_version
 from basketcast.streaming.baskets import BasketPredictionStream, OptimalBasketStream
 from basketcast.streaming.history import OrderHistoryStream
 from basketcast.streaming.job import read_stream
@@ -81,6 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     settings, options = _read_flags(BoostingSettings, args), _read_flags(FeatureOptions, args)
     predict_next_baskets(spark, args.csv_dir, args.output_dir, settings, options, args.resume)
+    print("Baskets are in", current_version(spark, f"{args.output_dir}/baskets.csv"))
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:

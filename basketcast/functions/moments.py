@@ -33,7 +33,7 @@ def pair_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         present = ~np.isnan(values)
         if origin is None:
             # Measuring from a rough mean keeps large, steady columns from cancelling out.
-            origin = np.nansum(values, axis=1, keepdims=True) / present.sum(1, keepdims=True).clip(1)
+            origin = (np.nansum(values, axis=1) / present.sum(axis=1).clip(1))[:, None]
         shifted, mask = np.where(present, values - origin, 0.0), present.astype(float)
         counts += mask @ mask.T
         sums += shifted @ mask.T

@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A relative error below what a double can show.
 FULL_PRECISION = 1e-16
+# Baskets this close to the best count as tied. The smallest wins, then the one with None.
+TIE_TOLERANCE = 1e-12
 
 # Basket sizes are 32-bit numbers. The pieces of a list all use the nodes for this length.
 _LONGEST_LIST = 2**31
@@ -99,39 +101,67 @@ def _equally_long(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
             yield members[first : first + batch], length
 
 
-def f1_curve(p: Column, p_none: Column, precision: float = FULL_PRECISION) -> Column:
-    """Expected F1 of every basket of a whole list: for ``k = 0..n``, with and then without None."""
+def _whole_curves(
+    lists: pa.Array, supplied_none: pa.Array, precision: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of list numbers, with a row of expected F1 values for each list."""
+    values, offsets = _unpack(lists)
+    supplied = supplied_none.to_numpy(zero_copy_only=False)
+    for members, length in _equally_long(offsets):
+        p = values[offsets[members, None] + np.arange(length)]
+        p_none = np.where(np.isnan(supplied[members]), (1 - p).prod(axis=1), supplied[members])
+        rule = reciprocal_nodes(2 * length + 1, precision)
+        curves = _curve(np.arange(1, length + 1), *_factors(p, rule[0]), p_none, rule)
+        yield members, np.column_stack([p_none, np.zeros(len(p)), curves.reshape(len(p), -1)])
+
+
+def f1_curve(p: Column, p_none: Column) -> Column:
+    """Expected F1 of every basket of a whole list: for ``k = 0..n``, with and then without None.
+
+    A null ``p_none`` stands for the probability that no candidate is bought.
+    """
 
     @F.arrow_udf(_DOUBLES)
     def f1_curve(lists: pa.Array, none: pa.Array) -> pa.Array:
-        values, offsets = _unpack(lists)
-        none = none.to_numpy()
-        starts = offsets + np.arange(len(offsets))
-        curves = np.zeros((starts[-1], 2))
-        curves[starts[:-1], 0] = none
-        for members, length in _equally_long(offsets):
-            sizes = np.arange(1, length + 1)
-            rule = reciprocal_nodes(2 * length + 1, precision)
-            product, running = _factors(values[offsets[members, None] + sizes - 1], rule[0])
-            places = starts[members, None] + sizes
-            curves[places] = _curve(sizes, product, running, none[members], rule)
-        return pa.ListArray.from_arrays(2 * starts, curves.ravel())
+        starts = 2 * (_unpack(lists)[1] + np.arange(len(lists) + 1))
+        result = np.empty(starts[-1])
+        for members, curves in _whole_curves(lists, none, FULL_PRECISION):
+            result[starts[members, None] + np.arange(curves.shape[1])] = curves
+        return pa.ListArray.from_arrays(starts, result)
 
     return f1_curve(p, p_none)
 
 
+def best_basket(p: Column, p_none: Column, precision: float = FULL_PRECISION) -> Column:
+    """``k``, ``with_none`` and ``expected_f1`` at the first highest point of ``f1_curve``."""
+
+    @F.arrow_udf("struct<k: int, with_none: boolean, expected_f1: double>")
+    def best_basket(lists: pa.Array, none: pa.Array) -> pa.Array:
+        places, values = np.empty(len(lists), np.int32), np.empty(len(lists))
+        for members, curves in _whole_curves(lists, none, precision):
+            is_tied = curves >= curves.max(axis=1, keepdims=True) - TIE_TOLERANCE
+            places[members] = is_tied.argmax(axis=1)
+            values[members] = curves[np.arange(len(members)), places[members]]
+        return pa.StructArray.from_arrays(
+            [places // 2, places % 2 == 0, values], ["k", "with_none", "expected_f1"]
+        )
+
+    return best_basket(p, p_none)
+
+
 def piece_factors(p: Column, precision: float = FULL_PRECISION) -> Column:
-    """What a piece contributes to the rest of its list: its ``G`` and final ``R``, by node."""
+    """What a piece gives the rest of its list: ``G`` and the final ``R`` by node, and ``G(0)``."""
 
-    @F.arrow_udf("struct<product: array<double>, running: array<double>>")
+    @F.arrow_udf("struct<product: array<double>, running: array<double>, none_bought: double>")
     def piece_factors(pieces: pa.Array) -> pa.Array:
         nodes, _ = reciprocal_nodes(2 * _LONGEST_LIST, precision)
-        products, sums = [], []
-        for piece in pieces:
-            product, running = _factors(piece.values.to_numpy(), nodes)
-            products.append(product)
-            sums.append(running[-1].copy())
-        return pa.StructArray.from_arrays([products, sums], ["product", "running"])
+        summaries = []
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            product, running = _factors(piece, nodes)
+            summaries.append((product, running[-1].copy(), (1 - piece).prod()))
+        return pa.StructArray.from_arrays(
+            list(zip(*summaries)), ["product", "running", "none_bought"]
+        )
 
     return piece_factors(p)
 

@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from basketcast.functions import probability
 from basketcast.functions.arithmetic import flush_negligible
 from basketcast.functions.baskets import format_basket
-from basketcast.functions.probability import FULL_PRECISION
+from basketcast.functions.probability import FULL_PRECISION, TIE_TOLERANCE
 from basketcast.operators.baskets.ranking import RankedLists, ranked_lists
 from basketcast.sources.workspace import materialize
 
-# Baskets this close to the best count as tied. The smallest wins, then the one with None.
-TIE_TOLERANCE = 1e-12
 # The score above which the simple rule predicts a reorder.
 DEFAULT_CUTOFF = 0.19
 
@@ -31,12 +29,26 @@ _PIECE = ["order_id", "skipped"]
 
 def expected_f1_curve(scored: DataFrame) -> DataFrame:
     """The expected F1 of every basket: one row per order, size ``k`` and ``with_none``."""
-    lists = _with_curves(scored, (), FULL_PRECISION).all()
-    points = lists.select(*_PIECE, F.posexplode_outer("curve").alias("place", "expected_f1"))
-    return points.select(
-        "order_id",
-        *_basket_at(F.col("place")),
-        flush_negligible("expected_f1").alias("expected_f1"),
+    (whole, pieces), p_none = _lists_and_none(scored, ())
+    points = _curve_points(whole, probability.f1_curve(F.col("items.p"), p_none))
+    if pieces is not None:
+        points = points.unionByName(_long_list_curve(pieces, p_none, FULL_PRECISION))
+    return points.withColumn("expected_f1", flush_negligible("expected_f1"))
+
+
+def best_of_curve(curve: DataFrame) -> DataFrame:
+    """Each order's highest point of an ``expected_f1_curve``, which should be a stored table.
+
+    Of baskets within ``TIE_TOLERANCE`` of the best, the smallest wins, then the one with None.
+    """
+    peaks = curve.groupBy("order_id").agg(F.max("expected_f1").alias("peak"))
+    basket = F.struct("k", "with_none", "expected_f1")
+    return (
+        curve.join(materialize(peaks, "peaks"), "order_id")
+        .where(F.col("expected_f1") >= F.col("peak") - TIE_TOLERANCE)
+        .groupBy("order_id")
+        .agg(F.min_by(basket, F.struct("k", ~F.col("with_none"))).alias("best"))
+        .select("order_id", "best.*")
     )
 
 
@@ -49,47 +61,37 @@ def choose_baskets(
     ``max_regret`` saves work by accepting baskets whose expected F1 is at most that far below the
     best: each value is computed to within half of it.
     """
-    lists = _with_curves(scored, carry, max(FULL_PRECISION, max_regret / 2))
-    whole = _first_near_best(lists.whole.withColumn("best", F.array_max("curve")))
-    decided = whole.select(*_PIECE, "items", "k", "with_none", "expected_f1")
-    if lists.pieces is None:
+    precision = max(FULL_PRECISION, max_regret / 2)
+    (whole, pieces), p_none = _lists_and_none(scored, carry)
+    best = probability.best_basket(F.col("items.p"), p_none, precision)
+    decided = whole.withColumn("best", best).select(*whole.columns, "best.*")
+    if pieces is None:
         return decided
-
-    pieces = materialize(lists.pieces, "piece-curves")
-    best = pieces.groupBy("order_id").agg(F.max(F.array_max("curve")).alias("best"))
-    contenders = pieces.join(materialize(best, "best-values"), "order_id").where(
-        F.array_max("curve") >= F.col("best") - TIE_TOLERANCE
-    )
-    decisions = (
-        _first_near_best(contenders)
-        .groupBy("order_id")
-        .agg(*(F.min_by(name, "skipped").alias(name) for name in ("k", "with_none", "expected_f1")))
-    )
-    decisions = materialize(decisions, "decisions")
-    return decided.unionByName(pieces.drop("curve").join(decisions, "order_id"))
+    curve = materialize(_long_list_curve(pieces, p_none, precision), "long-curves")
+    decisions = materialize(best_of_curve(curve), "decisions")
+    return decided.unionByName(pieces.join(decisions, "order_id"))
 
 
 def basket_sizes(decided: DataFrame) -> DataFrame:
     """One row per order: its number of candidates and the decision."""
-    return decided.groupBy("order_id", "k", "with_none", "expected_f1").agg(
-        F.sum(F.size("items")).alias("candidates")
-    ).select("order_id", "candidates", "k", "with_none", "expected_f1")
+    decision = ["k", "with_none", "expected_f1"]
+    orders = decided.groupBy("order_id", *decision).agg(F.sum(F.size("items")).alias("candidates"))
+    return orders.select("order_id", "candidates", *decision)
 
 
 def basket_texts(decided: DataFrame, *more: Column) -> DataFrame:
     """One row per order with the basket as ``products`` text, its size and ``more`` aggregates."""
-    taken = F.col("k") - F.col("skipped")
-    ids = format_basket(F.slice("items.product_id", 1, taken), with_none=F.lit(False))
-    stretches = F.sort_array(F.collect_list(F.when(taken > 0, F.struct("skipped", ids.alias("ids")))))
+    taken = F.greatest(F.col("k") - F.col("skipped"), F.lit(0))
+    ids = _in_rank_order(F.slice("items.product_id", 1, taken))
     return decided.groupBy("order_id", "k", "with_none").agg(
         F.sum(F.size("items")).alias("candidates"),
-        format_basket(stretches["ids"], F.col("with_none")).alias("products"),
+        format_basket(ids, F.col("with_none")).alias("products"),
         *more,
     )
 
 
 def mark_candidates(decided: DataFrame) -> DataFrame:
-    """One row per candidate, with its ``score_rank``, ``is_chosen`` and the order's ``with_none``."""
+    """One row per candidate, with ``score_rank``, ``is_chosen`` and its order's ``with_none``."""
     rows = decided.select("*", F.posexplode_outer("items").alias("place", "item"))
     rank = F.col("skipped") + F.col("place") + 1
     return rows.select(
@@ -119,68 +121,57 @@ def threshold_scores(scored: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataF
 
 def threshold_baskets(scored: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Baskets of the ``k`` candidates strictly above a cutoff, or None alone if there are none."""
-    lists = ranked_lists(scored).all()
     chosen = F.filter("items", lambda item: item["p"] > cutoff)["product_id"]
-    stretches = F.sort_array(F.collect_list(F.struct("skipped", chosen.alias("ids"))))
-    baskets = lists.groupBy("order_id").agg(F.flatten(stretches["ids"]).alias("ids"))
+    orders = ranked_lists(scored).all().groupBy("order_id").agg(_in_rank_order(chosen).alias("ids"))
     size = F.size("ids")
-    return baskets.select(
+    return orders.select(
         "order_id", size.alias("k"), format_basket(F.col("ids"), size == 0).alias("products")
     )
 
 
-def _basket_at(place: Column) -> list[Column]:
-    """``k`` and ``with_none`` of the basket at a place, from 0, in a row's ``curve``."""
-    first_size = F.when(F.col("skipped") == 0, 0).otherwise(F.col("skipped") + 1)
-    return [
-        (first_size + F.floor(place / 2)).cast("int").alias("k"),
-        (place % 2 == 0).alias("with_none"),
-    ]
+def _in_rank_order(ids: Column) -> Column:
+    """Aggregate: the ids that each row of an order's list gives to its basket, as one array."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct("skipped", ids.alias("ids"))))["ids"])
 
 
-def _first_near_best(rows: DataFrame) -> DataFrame:
-    """Add the first basket of ``curve`` that ties with ``best``; curves run in order of preference."""
-    is_tied = F.transform("curve", lambda value: value >= F.col("best") - TIE_TOLERANCE)
-    rows = rows.withColumn("place", (F.array_position(is_tied, True) - 1).cast("int"))
-    return rows.select(
-        "*", *_basket_at(F.col("place")), F.get("curve", F.col("place")).alias("expected_f1")
-    )
+def _lists_and_none(scored: DataFrame, carry: Sequence[str]) -> tuple[RankedLists, Column]:
+    """The ranked lists, and the expression that gives their supplied ``p_none`` or null."""
+    if "p_none" not in scored.columns:
+        return ranked_lists(scored, carry), F.lit(None).cast("double")
+    return ranked_lists(scored, [*carry, "p_none"]), F.col("items")[0]["p_none"].cast("double")
 
 
-def _with_curves(scored: DataFrame, carry: Sequence[str], precision: float) -> RankedLists:
-    """Ranked lists with a ``curve`` of the expected F1 of the baskets that end in each row."""
-    is_supplied = "p_none" in scored.columns
-    lists = ranked_lists(scored, [*carry, "p_none"] if is_supplied else carry)
-    p = F.col("items.p")
-    supplied = F.col("items")[0]["p_none"].cast("double") if is_supplied else F.lit(None)
-    none_bought = F.aggregate(p, F.lit(1.0), lambda so_far, chance: so_far * (1 - chance))
+def _curve_points(lists: DataFrame, curve: Column) -> DataFrame:
+    """Unpack each row's array of expected F1 values, two per basket size, into rows."""
+    points = lists.select(*_PIECE, F.posexplode_outer(curve).alias("place", "expected_f1"))
+    first_size = F.when(F.col("skipped") == 0, 0).otherwise(F.col("skipped") + 1)
+    return points.select(
+        "order_id",
+        (first_size + F.floor(F.col("place") / 2)).cast("int").alias("k"),
+        (F.col("place") % 2 == 0).alias("with_none"),
+        "expected_f1",
+    )
 
-    curve = probability.f1_curve(p, F.coalesce(supplied, none_bought), precision)
-    whole = lists.whole.withColumn("curve", curve)
-    if lists.pieces is None:
-        return RankedLists(whole, None)
 
-    pieces = lists.pieces.join(_rest_of_list(lists.pieces, none_bought, precision), _PIECE)
+def _long_list_curve(pieces: DataFrame, p_none: Column, precision: float) -> DataFrame:
     curve = probability.piece_f1_curve(
-        p,
-        F.coalesce(supplied, "none_bought"),
+        F.col("items.p"),
+        F.coalesce(p_none, "none_bought"),
         F.col("skipped"),
         F.col("nodes.product"),
         F.col("nodes.carried"),
         precision,
     )
-    return RankedLists(whole, pieces.select(*_PIECE, "items", curve.alias("curve")))
+    return _curve_points(pieces.join(_rest_of_list(pieces, precision), _PIECE), curve)
 
 
-def _rest_of_list(pieces: DataFrame, none_bought: Column, precision: float) -> DataFrame:
+def _rest_of_list(pieces: DataFrame, precision: float) -> DataFrame:
     """What each piece must know of the others. Window groups hold a few numbers per piece."""
-    factors = pieces.select(
-        *_PIECE,
-        none_bought.alias("none_bought"),
-        probability.piece_factors(F.col("items.p"), precision).alias("factors"),
-    ).select(*_PIECE, "none_bought", "factors.*")
-    by_node = factors.select(
-        *_PIECE, "none_bought", F.posexplode(F.arrays_zip("product", "running")).alias("node", "at")
+    factors = probability.piece_factors(F.col("items.p"), precision).alias("factors")
+    by_node = (
+        pieces.select(*_PIECE, factors)
+        .select(*_PIECE, "factors.*")
+        .select("*", F.posexplode_outer(F.arrays_zip("product", "running")).alias("node", "at"))
     )
     along_list = Window.partitionBy("order_id", "node").orderBy("skipped")
     everywhere = along_list.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

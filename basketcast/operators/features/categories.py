@@ -96,8 +96,13 @@ def join_category_stats(rows: DataFrame, stats: DataFrame, level: Level) -> Data
 
 
 def user_category_counts(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How many distinct products each customer has bought in each aisle and each department."""
-    categories = attach_categories(pairs.select(*PAIR), catalog).unpivot(
+    """How many distinct products each customer has bought in each aisle and each department.
+
+    No customer has more rows here than the catalog has products. So they can be brought together
+    once, and counting, marking and choosing favourites need no further shuffle.
+    """
+    placed = attach_categories(pairs.select(*PAIR), catalog).repartition("user_id")
+    categories = placed.unpivot(
         "user_id",
         [F.col(level.key).alias(level.name) for level in LEVELS],
         "category_level",

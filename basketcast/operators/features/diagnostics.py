@@ -19,7 +19,7 @@ from basketcast.sources.workspace import materialize
 
 
 def candidate_funnel(tables: Tables) -> DataFrame:
-    """Per next order: its ``candidates``, those ``in_catalog``, those ``retained``, and a ``status``.
+    """Per next order: its ``candidates``, those ``in_catalog``, those ``retained``, and a status.
 
     A candidate is retained if both its categories have statistics, that is a labelled candidate.
     """
@@ -100,16 +100,28 @@ def feature_profile(rows: DataFrame, features: Sequence[str], by: str = "eval_se
 
 
 def approx_feature_quantiles(
-    rows: DataFrame, features: Sequence[str], rank_error: float = 0.00025
+    rows: DataFrame, features: Sequence[str], sketch_size: int = 16_384
 ) -> DataFrame:
-    """Percentiles 1 to 99 of each feature's non-null values, from sketches of bounded size.
+    """Percentiles 1 to 99 of each feature's non-null values, from KLL sketches.
 
-    Each ``estimate`` is a value that occurs, within ``rank_error`` of the rows of its true place.
+    Each ``estimate`` is a value that occurs. With the default size it lies, 99 times in 100, within
+    0.02% of the rows of its true place. Sketches are merged in two levels, so that no task has to
+    read those of all the others.
     """
-    shares = [percent / 100 for percent in range(1, 100)]
-    sketched = _by_feature(rows, features).agg(
-        F.count("value").alias("value_count"),
-        F.percentile_approx("value", shares, round(1 / rank_error)).alias("estimates"),
+    shares = F.lit([percent / 100 for percent in range(1, 100)])
+    sketched = (
+        _by_feature(rows.withColumn("lane", F.spark_partition_id() % 256), features, "lane")
+        .agg(
+            F.count("value").alias("value_count"),
+            F.kll_sketch_agg_double("value", sketch_size).alias("sketch"),
+        )
+        .where(F.col("value_count") > 0)
+        .groupBy("feature")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
+        )
+        .withColumn("estimates", F.kll_sketch_get_quantile_double("sketch", shares))
     )
     points = sketched.select("*", F.posexplode("estimates").alias("place", "estimate"))
     return _name_features(points, features, "feature").select(
@@ -154,4 +166,4 @@ def _by_feature(rows: DataFrame, features: Sequence[str], *by: str) -> GroupedDa
 
 def _name_features(rows: DataFrame, features: Sequence[str], *positions: str) -> DataFrame:
     names = F.lit(list(features))
-    return rows.withColumns({column: F.get(names, F.col(column).cast("int")) for column in positions})
+    return rows.withColumns({name: F.get(names, F.col(name).cast("int")) for name in positions})

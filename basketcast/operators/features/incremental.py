@@ -25,10 +25,10 @@ def open_purchase_totals(spark: SparkSession, folder: str) -> UpsertTable:
 
 def merge_purchases(stored: UpsertTable, history: DataFrame, batch_id: int) -> None:
     """Add a batch of history lines to the totals of the pairs that it touches, once."""
-    if stored.changes.has_batch(batch_id):
+    if stored.has_batch(batch_id):
         return
     news = purchase_totals(history)
-    if stored.changes.batch_ids():
+    if stored.next_batch_id() > 0:
         news = materialize(news, "new-purchases")
         news = combine_purchase_totals(stored.read(matching=news).unionByName(news))
     stored.upsert(news, batch_id)
@@ -54,7 +54,7 @@ class ProductCounts:
 
     def merge(self, history: DataFrame, batch_id: int) -> None:
         """Add a batch of history lines to the counts of its products, once."""
-        if self.products.changes.has_batch(batch_id):
+        if self.products.has_batch(batch_id):
             return
         pairs = history.groupBy(*PAIR).agg(
             F.count("*").alias("prod_orders"), F.count_if(is_reorder()).alias("prod_reorders")

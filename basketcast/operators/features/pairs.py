@@ -1,6 +1,6 @@
 """Features of one customer and one product.
 
-``pair_totals`` is the only aggregation that the feature build runs over order lines. It keeps sums
+``pair_totals`` is the only aggregation over order lines that the model inputs need. It keeps sums
 and counts rather than means, so product, customer and category features can all be rolled up from
 it, and counts of distinct users or products become plain row counts.
 """
@@ -48,7 +48,6 @@ def _habit_totals() -> list[Column]:
 
 def _descriptive_totals() -> list[Column]:
     return [
-        F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("order_dow").alias("dow_sum"),
         F.count("order_dow").alias("dow_count"),
         F.sum("order_hour_of_day").alias("hour_sum"),

@@ -35,7 +35,6 @@ def product_stats(pairs: DataFrame, descriptive: bool = False) -> DataFrame:
     ]
     if descriptive:
         measures += [
-            F.sum("distinct_orders").alias("prod_distinct_ord"),
             _rounded_mean("dow_sum", "dow_count").cast("int").alias("prod_mean_dow"),
             _rounded_mean("hour_sum", "hour_count").cast("int").alias("prod_mean_hour"),
             _rounded_mean("order_id_sum", "up_orders").alias("mean_order_id"),
@@ -57,12 +56,37 @@ def product_ratios(stats: DataFrame) -> DataFrame:
     )
 
 
-def product_features(pairs: DataFrame, descriptive: bool = False) -> DataFrame:
-    """Statistics and ratios of every product in ``pair_totals``, in the catalog or not."""
-    features = product_ratios(product_stats(pairs, descriptive))
-    if not descriptive:
-        return features
-    features = materialize(features, "product-stats")
+def with_distinct_orders(stats: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``prod_distinct_ord``: the product's lines less those that repeat it within an order.
+
+    Repeats are rare, so only a shuffle of two ids and a small join are needed to find them.
+    """
+    repeats = (
+        lines.groupBy("order_id", "product_id")
+        .count()
+        .where(F.col("count") > 1)
+        .join(headers.select("order_id"), "order_id")
+        .groupBy("product_id")
+        .agg(F.sum(F.col("count") - 1).alias("repeats"))
+    )
+    distinct_orders = F.col("prod_orders") - F.coalesce("repeats", F.lit(0))
+    return stats.join(repeats, "product_id", "left").select(
+        *stats.columns, distinct_orders.alias("prod_distinct_ord")
+    )
+
+
+def reorder_features(pairs: DataFrame) -> DataFrame:
+    """The counts and ratios that the model needs, for every product in ``pair_totals``."""
+    return product_ratios(product_stats(pairs))
+
+
+def product_features(pairs: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """All features of every product, from descriptive ``pair_totals`` and their inputs."""
+    stats = with_distinct_orders(product_stats(pairs, descriptive=True), headers, lines)
+    stats = materialize(stats, "product-stats")
     return order_id_recency(
-        features, features, prod_mean_order="mean_order_id", prod_recent_order="max_order_id"
+        product_ratios(stats),
+        stats,
+        prod_mean_order="mean_order_id",
+        prod_recent_order="max_order_id",
     )

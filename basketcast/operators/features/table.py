@@ -19,14 +19,14 @@ from basketcast.operators.features.names import (
     MODEL_INPUTS,
 )
 from basketcast.operators.features.pairs import attach_labels, pair_totals, user_product_ratios
-from basketcast.operators.features.products import product_features
+from basketcast.operators.features.products import product_features, reorder_features
 from basketcast.operators.features.users import (
     active_users,
     user_features,
     user_order_stats,
     user_profile,
 )
-from basketcast.sources.tables import Tables, store_table
+from basketcast.sources.tables import Tables, read_table, store_table
 from basketcast.sources.workspace import materialize
 
 
@@ -53,14 +53,19 @@ class FeatureOptions:
 STANDARD_FEATURES = FeatureOptions()
 
 
-def purchase_history(tables: Tables, options: FeatureOptions = STANDARD_FEATURES) -> DataFrame:
-    """The lines of past orders with their headers, less any orders that the options skip."""
+def history_headers(tables: Tables, options: FeatureOptions) -> DataFrame:
+    """The headers whose lines count as history: all, less any that the options skip."""
     headers = tables.order_headers
     if options.skip_first_orders:
         headers = history.skip_first_orders(headers)
     if options.skip_lowest_order_ids:
         headers = history.skip_lowest_order_ids(headers, tables.prior_lines)
-    return history.order_history(headers, tables.prior_lines)
+    return headers
+
+
+def purchase_history(tables: Tables, options: FeatureOptions = STANDARD_FEATURES) -> DataFrame:
+    """The lines of past orders with their ``history_headers``."""
+    return history.order_history(history_headers(tables, options), tables.prior_lines)
 
 
 def list_candidates(
@@ -116,7 +121,7 @@ class FeatureStore:
         labelled: bool = True,
         options: FeatureOptions = STANDARD_FEATURES,
     ) -> FeatureStore:
-        """Compute the store in a single pass over the order lines."""
+        """Compute the store, joining the order lines to their headers only once."""
         headers, catalog = tables.order_headers, tables.products
         pairs = pair_totals(purchase_history(tables, options), descriptive)
         if labelled:
@@ -124,7 +129,10 @@ class FeatureStore:
             pairs = attach_labels(pairs, tables.train_lines, headers)
         pairs = materialize(pairs, "pairs")
 
-        stats = product_features(pairs, descriptive)
+        if descriptive:
+            stats = product_features(pairs, history_headers(tables, options), tables.prior_lines)
+        else:
+            stats = reorder_features(pairs)
         train = categories.train_pairs(pairs, active_users(headers))
         products = categories.attach_categories(stats, catalog)
         for level in categories.LEVELS:
@@ -149,9 +157,9 @@ class FeatureStore:
     def load(cls, spark: SparkSession, folder: str) -> FeatureStore:
         """Open a store that ``save`` wrote."""
         return cls(
-            spark.read.parquet(f"{folder}/pair_features.parquet"),
-            spark.read.parquet(f"{folder}/product_features.parquet"),
-            spark.read.parquet(f"{folder}/user_features.parquet"),
+            read_table(spark, folder, "pair_features"),
+            read_table(spark, folder, "product_features"),
+            read_table(spark, folder, "user_features"),
         )
 
     def candidates(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketcast.functions.arithmetic import ColumnOrName
+from basketcast.sources.tables import small_table
 from basketcast.sources.workspace import materialize
 
 # Session setting: roughly the most rows of one group that a single task is given.
@@ -26,24 +27,36 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # A group right at the limit shows this many rows in the search, so one of twice the size is
 # overlooked with a chance below 1e-14.
 _SEARCH_HITS = 100
+# Up to this many oversized keys travel with the plan; more become a table.
+_FEW_KEYS = 10_000
 
 
-def split_oversized(
+def oversized_keys(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows into those of ordinary groups and those of groups above about ``limit`` rows.
+) -> DataFrame | None:
+    """The keys of the groups with more than about ``limit`` rows, or ``None`` if there are none.
 
-    The second part is ``None`` if there is no such group. Group sizes are estimated, which keeps
-    the search free of any large shuffle; every row lands in exactly one part regardless.
+    Sizes are estimated from a small share of the rows, which spares the search any large shuffle.
     """
+    spark = rows.sparkSession
     if limit is None:
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     fraction = min(1.0, _SEARCH_HITS / limit)
     sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     oversized = sizes.where(F.col("count") > limit * fraction).select(*keys)
-    if oversized.isEmpty():
+    found = oversized.head(_FEW_KEYS + 1)
+    if len(found) > _FEW_KEYS:
+        return materialize(oversized, "oversized-keys")
+    return small_table(spark, found, oversized.schema) if found else None
+
+
+def split_oversized(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Divide all rows between ordinary and oversized groups; the latter part may be ``None``."""
+    oversized = oversized_keys(rows, keys, limit)
+    if oversized is None:
         return rows, None
-    oversized = materialize(oversized, "oversized-keys")
     return (
         rows.join(oversized, list(keys), "left_anti").select(*rows.columns),
         rows.join(oversized, list(keys), "left_semi").select(*rows.columns),
@@ -125,15 +138,12 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 def _cut_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``_block``, which never falls along ``order`` and divides the rows about evenly.
 
-    The partition that a row came from breaks ties, so even identical rows are divided. Range
-    bounds are drawn anew by every job, hence the blocks are stored before they are used twice.
+    A row id breaks ties, so even identical rows are divided. Both ids and range bounds could come
+    out differently if they were computed again after a failure, hence each is stored before use.
     """
-    blocks = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(_shuffle_partitions(rows), *order, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias("_block"))
-    )
-    return materialize(blocks, "blocks")
+    identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "oversized")
+    blocks = identified.repartitionByRange(_shuffle_partitions(rows), *order, "_row")
+    return materialize(blocks.drop("_row").withColumn("_block", F.spark_partition_id()), "blocks")
 
 
 def _running_sum_by_blocks(

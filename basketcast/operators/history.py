@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.operators.columns import cast_columns
-from basketcast.operators.groups import with_group_aggregate, with_row_number
+from basketcast.operators.groups import oversized_keys, with_group_aggregate, with_row_number
 
 PRIOR, TRAIN, TEST = "prior", "train", "test"
 PAIR = ["user_id", "product_id"]
 
+_HISTORY_ORDER = ["user_id", "order_number", "product_id"]
+
 
 def is_prior() -> Column:
     """True on the header of a past order. Any other ``eval_set`` marks a next order."""
@@ -53,7 +55,7 @@ def order_history(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def attach_user(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add each line's ``user_id``, null without a header. Order ids are unique, so no row doubles."""
+    """Add each line's ``user_id``, null without a header. No row is lost or doubled."""
     return lines.join(headers.select("order_id", "user_id"), "order_id", "left")
 
 
@@ -69,14 +71,23 @@ def new_product_lines(history: DataFrame) -> DataFrame:
 
 def sort_history(history: DataFrame) -> DataFrame:
     """The history by customer, then order number, then product."""
-    return history.orderBy("user_id", "order_number", "product_id")
+    return history.orderBy(*_HISTORY_ORDER)
 
 
 def purchase_sequence(history: DataFrame) -> DataFrame:
-    """Add ``product_time``: this line is the customer's n-th purchase of the product."""
+    """The sorted history with ``product_time``: the customer's n-th purchase of the product.
+
+    Unless a customer is too large for one task, a single shuffle serves numbering and sorting.
+    """
     order = ["order_number", "order_id", F.col("add_to_cart_order").asc_nulls_last(), "reordered"]
-    numbered = with_row_number(history, PAIR, order, "product_time")
-    return cast_columns(numbered, {"product_time": "int"})
+    if oversized_keys(history, ["user_id"]) is not None:
+        numbered = with_row_number(history, PAIR, order, "product_time")
+        # The number breaks ties, so that even copies of one line are shared among tasks.
+        in_order = numbered.orderBy(*_HISTORY_ORDER, "product_time")
+        return cast_columns(in_order, {"product_time": "int"})
+    product_time = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*order))
+    by_user = history.repartitionByRange("user_id").withColumn("product_time", product_time)
+    return by_user.sortWithinPartitions(*_HISTORY_ORDER)
 
 
 def skip_first_orders(orders: DataFrame) -> DataFrame:

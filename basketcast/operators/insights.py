@@ -74,8 +74,9 @@ def repurchase_intervals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     in_time = ["order_number", "order_id"]
     gap = F.coalesce("days_since_prior_order", F.lit(0.0))
     orders = headers.select("user_id", *in_time, "days_since_prior_order")
-    dated = with_running_sum(orders, ["user_id"], in_time, gap, "day").drop("days_since_prior_order")
-    purchases = order_history(materialize(dated, "dated-orders"), lines.select("order_id", "product_id"))
+    dated = with_running_sum(orders, ["user_id"], in_time, gap, "day")
+    dated = materialize(dated.select("user_id", *in_time, "day"), "dated-orders")
+    purchases = order_history(dated, lines.select("order_id", "product_id"))
     purchases = purchases.withColumn("purchase", F.struct("order_id", "day"))
     # A repeated line follows its own copy, and so gives no interval.
     lengths = (

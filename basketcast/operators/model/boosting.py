@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.arithmetic import clip
 from basketcast.operators.features.names import CANDIDATE, LABEL, MODEL_INPUTS
 from basketcast.sources.filesystem import read_text, write_text
+from basketcast.sources.versions import new_version, resolve
 from basketcast.sources.workspace import shared_folder
 
 # Spark's trees take no missing values. This stand-in lies below every value of the inputs that can
@@ -22,7 +23,7 @@ from basketcast.sources.workspace import shared_folder
 MISSING_INPUT = -1.0
 
 # Every tree level is a Spark job whose tasks exchange histograms, so tasks should not be tiny.
-_MIN_TASK_ROWS = 8_000
+_MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 2_000_000
 
 
@@ -60,7 +61,6 @@ class BoostingSettings:
             featureSubsetStrategy=str(float(self.input_sample)),
             minInfoGain=4 * self.split_penalty / (self.row_sample * row_count),
             seed=self.seed,
-            checkpointInterval=5,
         )
 
 
@@ -122,19 +122,21 @@ class ReorderModel:
         estimates = self.trees.transform(candidates.select("*", feature_vector(self.inputs)))
         return estimates.select(*candidates.columns, clip("prediction").alias("score"))
 
-    def save(self, folder: str) -> None:
-        """Write ``trees`` and ``model.json`` into the folder, replacing an earlier model's."""
-        self.trees.write().overwrite().save(f"{folder}/trees")
+    def save(self, spark: SparkSession, output: str) -> None:
+        """Make this model, with its input names and settings, the content of ``output``."""
         description = {
             "inputs": self.inputs,
             "settings": asdict(self.settings),
             "train_rows": self.train_rows,
         }
-        write_text(SparkSession.active(), f"{folder}/model.json", json.dumps(description, indent=2))
+        with new_version(spark, output) as folder:
+            self.trees.write().session(spark).save(f"{folder}/trees")
+            write_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ReorderModel:
+    def load(cls, spark: SparkSession, output: str) -> ReorderModel:
         """Open a model that ``save`` wrote."""
+        folder = resolve(spark, output)
         description = json.loads(read_text(spark, f"{folder}/model.json"))
         return cls(
             GBTRegressionModel.read().session(spark).load(f"{folder}/trees"),

@@ -49,7 +49,8 @@ def basket_relations(candidates: str) -> str:
         SELECT order_id, k, fsum(term) AS plain, fsum(term * t) AS lengthened
         FROM (SELECT *, 2 * weight * pow(t, k)
                         * product(1 - p + p * t) OVER (PARTITION BY order_id, x)
-                        * sum(p / (1 - p + p * t)) OVER (PARTITION BY order_id, x ORDER BY k) AS term
+                        * sum(p / (1 - p + p * t)) OVER (PARTITION BY order_id, x ORDER BY k)
+                        AS term
               FROM nodes)
         GROUP BY order_id, k
         UNION ALL SELECT order_id, 0, 0, 0 FROM lists

@@ -110,7 +110,8 @@ WITH purchases AS (
     FROM prior_lines JOIN order_headers USING (order_id)
 ),
 counts AS (
-    SELECT user_id, t, product_id, count(*) FILTER (step < t) AS earlier, bool_or(step = t) AS bought
+    SELECT user_id, t, product_id, count(*) FILTER (step < t) AS earlier,
+           bool_or(step = t) AS bought
     FROM (SELECT DISTINCT user_id, step AS t FROM purchases WHERE step > 1)
     JOIN purchases USING (user_id) GROUP BY user_id, t, product_id
 )

@@ -23,13 +23,15 @@ _OPTIONAL = ("sum_order", "user_new_products")
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each product's lines, buyers and reorders, with its mean position and time."""
-    totals = features.history_totals(open_tables(spark, data_dir), descriptive=True)
-    return products.product_stats(totals, descriptive=True)
+    tables = open_tables(spark, data_dir)
+    totals = features.history_totals(tables, descriptive=True)
+    stats = products.product_stats(totals, descriptive=True)
+    return products.with_distinct_orders(stats, tables.order_headers, tables.prior_lines)
 
 
 def product_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the four measures of how readily each product is bought again."""
-    ratios = products.product_features(features.history_totals(open_tables(spark, data_dir)))
+    ratios = products.reorder_features(features.history_totals(open_tables(spark, data_dir)))
     return ratios.select("product_id", *products.REORDER_RATIOS)
 
 
@@ -95,7 +97,7 @@ def join_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.with_cart_position(totals),
         tables.order_headers,
         users.user_features(tables.order_headers, totals, descriptive=True),
-        products.product_features(totals, descriptive=True),
+        products.product_features(totals, tables.order_headers, tables.prior_lines),
     )
     return candidates.select(
         *IDENTIFIERS, *pairs.PURCHASE_STATS, *PRODUCT_FEATURES, *PROFILE_FEATURES

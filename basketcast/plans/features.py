@@ -33,6 +33,15 @@ from basketcast.sources.workspace import materialize, output_folder
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build all 47 features and the label of every reorder candidate, and export them as CSV."""
     features = table.feature_table(open_tables(spark, data_dir), descriptive=True)
+    csv_files.write_features(features, output_folder(spark, output_dir, "features"))
+    return features
+
+
+def exported_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the feature table as CSV, and return it as a reader of those files gets it."""
+    features = table.feature_table(open_tables(spark, data_dir), descriptive=True)
     return csv_files.write_features(features, output_folder(spark, output_dir, "features"))
 
 
@@ -42,7 +51,7 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the rows to learn from: inputs and a 0/1 label for each candidate of a train order."""
+    """Produce the rows to learn from: the inputs and 0/1 label of each train candidate."""
     return table.training_rows(prune_features(spark, data_dir))
 
 
@@ -65,8 +74,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each product's popularity, timing and reorder features."""
-    totals = history_totals(open_tables(spark, data_dir), descriptive=True)
-    features = products.product_features(totals, descriptive=True)
+    tables = open_tables(spark, data_dir)
+    totals = history_totals(tables, descriptive=True)
+    features = products.product_features(totals, tables.order_headers, tables.prior_lines)
     return features.select("product_id", *PRODUCT_FEATURES)
 
 
@@ -74,7 +84,7 @@ def skip_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the product reorder features without first orders, where nothing is a reorder."""
     options = table.FeatureOptions(skip_first_orders=True)
     totals = pairs.pair_totals(table.purchase_history(open_tables(spark, data_dir), options))
-    return products.product_features(totals).select(
+    return products.reorder_features(totals).select(
         "product_id", "prod_orders", "prod_distinct_user", *products.REORDER_RATIOS
     )
 

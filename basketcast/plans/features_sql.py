@@ -19,10 +19,10 @@ product_stats AS (
     SELECT product_id, count(*) AS prod_orders, count(DISTINCT user_id) AS prod_distinct_user,
            count(*) FILTER (nth = 2) AS prod_repeat_users, sum(reordered)::BIGINT AS prod_reorders,
            round_even(avg(add_to_cart_order), 0)::INT AS prod_add_to_cart,
-           count(DISTINCT order_id) AS prod_distinct_ord,
            round_even(avg(order_dow), 0)::INT AS prod_mean_dow,
            round_even(avg(order_hour_of_day), 0)::INT AS prod_mean_hour,
-           round_even(avg(order_id), 0) AS mean_order_id, max(order_id) AS max_order_id
+           round_even(avg(order_id), 0) AS mean_order_id, max(order_id) AS max_order_id,
+           count(DISTINCT order_id) AS prod_distinct_ord
     FROM (SELECT *, row_number() OVER (PARTITION BY user_id, product_id) AS nth FROM history)
     GROUP BY product_id
 ),

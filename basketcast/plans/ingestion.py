@@ -43,7 +43,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the valid delivered changes into the stored catalog, and say what each row underwent."""
+    """Merge the valid delivered changes into the stored catalog, and mark what changed."""
     folder = output_folder(spark, output_dir, "catalog")
     stored = UpsertTable(spark, f"{folder}/catalog", PRODUCTS, ["product_id"])
     stored.upsert(open_tables(spark, data_dir).products, batch_id=0)

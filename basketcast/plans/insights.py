@@ -9,7 +9,7 @@ from basketcast.operators import insights, reach
 from basketcast.operators.catalog import enrich_catalog
 from basketcast.operators.features import diagnostics
 from basketcast.operators.features.names import LABEL, MODEL_INPUTS
-from basketcast.operators.features.products import product_features
+from basketcast.operators.features.products import reorder_features
 from basketcast.operators.features.table import feature_table, purchase_history
 from basketcast.operators.history import TEST, TRAIN
 from basketcast.plans import features
@@ -21,7 +21,7 @@ def top_reordered_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten products per department that customers most reliably come back for."""
     tables = open_tables(spark, data_dir)
     catalog = enrich_catalog(tables.products, tables.aisles, tables.departments)
-    products = product_features(features.history_totals(tables))
+    products = reorder_features(features.history_totals(tables))
     return insights.top_reordered_products(products, catalog)
 
 

@@ -42,7 +42,7 @@ def train_reorder_model(
     """Train the reorder model on all labelled candidates, save it, and report its fit."""
     train = _train_set(spark, data_dir)
     model = ReorderModel.fit(train, settings)
-    model.save(_model_folder(spark, output_dir))
+    model.save(spark, _model_folder(spark, output_dir))
     return inspection.fit_report(model, train)
 
 
@@ -57,7 +57,7 @@ def score_candidates(
     if model_dir is None:
         model_dir = _model_folder(spark, None)
         train = materialize(table.training_rows(candidates), "train")
-        ReorderModel.fit(train, settings).save(model_dir)
+        ReorderModel.fit(train, settings).save(spark, model_dir)
     model = ReorderModel.load(spark, model_dir)
     return model.score(table.scoring_rows(candidates)).select(*CANDIDATE, "score")
 

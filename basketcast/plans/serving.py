@@ -18,7 +18,8 @@ from basketcast.operators.model.boosting import FINAL_SETTINGS, BoostingSettings
 from basketcast.sources.filesystem import read_text, write_text
 from basketcast.sources.schemas import SCORES
 from basketcast.sources.tables import Tables
-from basketcast.sources.workspace import materialize
+from basketcast.sources.versions import new_version, resolve
+from basketcast.sources.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,22 +39,24 @@ class Predictor:
         settings: BoostingSettings = FINAL_SETTINGS,
         options: FeatureOptions = STANDARD_FEATURES,
     ) -> Predictor:
-        """Build the features, fit the model, and store both in ``folder``."""
-        features = FeatureStore.build(tables, options=options).save(f"{folder}/features")
+        """Build the features, fit the model, and store both together as ``folder/predictor``."""
         inputs = options.columns()
-        train = training_rows(features.candidates(tables.order_headers, options), inputs)
-        model = ReorderModel.fit(materialize(train, "train"), settings, inputs)
-        model.save(f"{folder}/model")
-        write_text(spark, f"{folder}/options.json", json.dumps(asdict(options), indent=2))
+        with new_version(spark, f"{folder}/predictor") as path, scratch_scope():
+            features = FeatureStore.build(tables, options=options).save(f"{path}/features")
+            train = training_rows(features.candidates(tables.order_headers, options), inputs)
+            model = ReorderModel.fit(materialize(train, "train"), settings, inputs)
+            model.save(spark, f"{path}/model")
+            write_text(spark, f"{path}/options.json", json.dumps(asdict(options), indent=2))
         return cls(features, model, options)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Predictor:
         """Open what ``prepare`` stored."""
+        path = resolve(spark, f"{folder}/predictor")
         return cls(
-            FeatureStore.load(spark, f"{folder}/features"),
-            ReorderModel.load(spark, f"{folder}/model"),
-            FeatureOptions(**json.loads(read_text(spark, f"{folder}/options.json"))),
+            FeatureStore.load(spark, f"{path}/features"),
+            ReorderModel.load(spark, f"{path}/model"),
+            FeatureOptions(**json.loads(read_text(spark, f"{path}/options.json"))),
         )
 
     def predict(self, headers: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """Parquet tables that change in numbered batches, each of which takes effect exactly once.
 
-Every batch is a folder of its own and counts only once its marker file is there. So a replayed
-batch is recognised and skipped, a half-written one is invisible until it is written again, and
-applying a batch costs as much as the batch, not as much as the table. A table has one writer.
+Every batch is a versioned output of its own. So a replayed batch is recognised and skipped, a
+half-written one is invisible, and storing a batch costs as much as the batch, not as much as the
+table. A table has one writer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from basketcast.sources.filesystem import exists, matching_paths, write_text
+from basketcast.sources.filesystem import find
 from basketcast.sources.tables import small_table
-
-_MARKER = "_COMMITTED"
+from basketcast.sources.versions import COMMITTED_VERSIONS, current_version, new_version
 
 
 class AppendTable:
@@ -27,18 +26,19 @@ class AppendTable:
 
     def batch_ids(self) -> list[int]:
         """The numbers of the completed batches, ascending."""
-        markers = matching_paths(self.spark, f"{self._path('*')}/{_MARKER}")
-        return sorted(int(path.split("/")[-2].removeprefix("batch_id=")) for path in markers)
+        return sorted(self._batch_paths())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is complete."""
-        return exists(self.spark, f"{self._path(batch_id)}/{_MARKER}")
+        return current_version(self.spark, f"{self.folder}/batch-{batch_id}") is not None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless one with this number is already complete."""
-        if not self.has_batch(batch_id):
-            rows.select(*self.schema.names).write.parquet(self._path(batch_id), mode="overwrite")
-            write_text(self.spark, f"{self._path(batch_id)}/{_MARKER}", "")
+        if self.has_batch(batch_id):
+            return
+        numbered = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
+        with new_version(self.spark, f"{self.folder}/batch-{batch_id}") as path:
+            numbered.write.parquet(path)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given completed batches, or of all."""
@@ -46,24 +46,26 @@ class AppendTable:
 
     def read_numbered(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """Like ``read``, with each row's ``batch_id``."""
-        if batch_ids is None:
-            batch_ids = self.batch_ids()
+        stored = self._batch_paths()
+        paths = [stored[number] for number in (stored if batch_ids is None else batch_ids)]
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        if not batch_ids:
+        if not paths:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batch_ids))
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _path(self, batch_id: int | str) -> str:
-        return f"{self.folder}/batch_id={batch_id}"
+    def _batch_paths(self) -> dict[int, str]:
+        markers = find(self.spark, self.folder, f"batch-*/{COMMITTED_VERSIONS}")
+        return {
+            int(batch.removeprefix("batch-")): f"{self.folder}/{batch}/{version}"
+            for batch, version, _ in (marker.split("/") for marker in markers)
+        }
 
 
 class UpsertTable:
     """A table with a key, in which the rows of a batch replace earlier rows with the same key.
 
-    Only changed rows are written; readers take each key's latest version. After every
-    ``snapshot_every`` batches the whole table is written out once, and reading starts from there.
-    Older folders stay as history and are the owner's to expire.
+    Only changed rows are written; readers take each key's latest. After every ``snapshot_every``
+    batches the whole table is written out once, and reading starts from there.
     """
 
     def __init__(
@@ -78,6 +80,10 @@ class UpsertTable:
         self.changes = AppendTable(spark, f"{folder}/changes", schema)
         self.snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch has been applied."""
+        return self.changes.has_batch(batch_id)
+
     def next_batch_id(self) -> int:
         """The lowest number that a new batch may have."""
         return max(self.changes.batch_ids(), default=-1) + 1
@@ -93,40 +99,32 @@ class UpsertTable:
         if (len(applied) + 1) % self.snapshot_every == 0:
             self.snapshots.append(self.read(), batch_id)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from before a batch; ``matching`` limits them to its keys."""
-        return self._latest(before, matching).drop("first_batch", "last_batch")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those whose key occurs in it."""
+        versions = self._row_versions(self.snapshots.batch_ids())
+        if matching is not None:
+            versions = versions.join(matching.select(*self.keys), self.keys, "left_semi")
+        return versions.groupBy(*self.keys).agg(*self._latest_values())
 
     def read_changes(self, since: int) -> DataFrame:
         """The current rows with ``change_kind``: what the batches from ``since`` on did to them."""
         kind = (
-            F.when(F.col("first_batch") >= since, "inserted")
-            .when(F.col("last_batch") >= since, "updated")
+            F.when(F.min("batch_id") >= since, "inserted")
+            .when(F.max("batch_id") >= since, "updated")
             .otherwise("unchanged")
         )
-        rows = self._latest(None, None, snapshot_before=since)
-        return rows.withColumn("change_kind", kind).drop("first_batch", "last_batch")
-
-    def _latest(
-        self, before: int | None, matching: DataFrame | None, snapshot_before: int | None = None
-    ) -> DataFrame:
-        end = float("inf") if before is None else before
-        snapshot_end = end if snapshot_before is None else snapshot_before
-        base = [number for number in self.snapshots.batch_ids() if number < snapshot_end][-1:]
-        start = max(base, default=-1)
-        later = [number for number in self.changes.batch_ids() if start < number < end]
-        versions = self.changes.read_numbered(later)
-        if base:
-            versions = versions.unionByName(self.snapshots.read_numbered(base))
-        if matching is not None:
-            versions = versions.join(matching.select(*self.keys), self.keys, "left_semi")
-        names = self.changes.schema.names
-        return (
-            versions.groupBy(*self.keys)
-            .agg(
-                *(F.max_by(name, "batch_id").alias(name) for name in names if name not in self.keys),
-                F.min("batch_id").alias("first_batch"),
-                F.max("batch_id").alias("last_batch"),
-            )
-            .select(*names, "first_batch", "last_batch")
-        )
+        earlier = [number for number in self.snapshots.batch_ids() if number < since]
+        by_key = self._row_versions(earlier).groupBy(*self.keys)
+        return by_key.agg(*self._latest_values(), kind.alias("change_kind"))
+
+    def _row_versions(self, snapshot_ids: list[int]) -> DataFrame:
+        """The last of the given snapshots, and all changes after it."""
+        if not snapshot_ids:
+            return self.changes.read_numbered()
+        later = [number for number in self.changes.batch_ids() if number > snapshot_ids[-1]]
+        base = self.snapshots.read_numbered(snapshot_ids[-1:])
+        return base.unionByName(self.changes.read_numbered(later))
+
+    def _latest_values(self) -> list[Column]:
+        values = [name for name in self.changes.schema.names if name not in self.keys]
+        return [F.max_by(name, "batch_id").alias(name) for name in values]

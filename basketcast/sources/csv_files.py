@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from basketcast.session import map_concurrently
 from basketcast.sources.schemas import BASKETS, TABLE_SCHEMAS
 from basketcast.sources.tables import Tables, store_table
+from basketcast.sources.versions import new_version, resolve
 from basketcast.sources.workspace import materialize
 
 # The six inputs of a prediction run. Each is a CSV file, or a folder of them, with this name.
@@ -42,6 +43,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     turning into nulls. Files of numbers alone are split among tasks. Text may hold line breaks, so
     other files are read by one task each.
     """
+    path = resolve(spark, path)
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
     numbers = [field for field in schema or [] if not isinstance(field.dataType, StringType)]
     if schema and len(numbers) == len(schema):
@@ -57,12 +59,9 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write rows as headed CSV files in ``<folder>/<name>`` and return them as read back.
-
-    An earlier export of that name is replaced; nothing else in ``folder`` is touched.
-    """
-    path = f"{folder}/{name}"
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_FILE_ROWS).csv(path, mode="overwrite")
+    """Make ``rows`` the content of ``<folder>/<name>``, as CSV, and return them as read back."""
+    with new_version(rows.sparkSession, f"{folder}/{name}") as path:
+        rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_FILE_ROWS).csv(path)
     return scan_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -80,7 +79,9 @@ def write_features(features: DataFrame, folder: str) -> DataFrame:
 
 def open_csv_inputs(spark: SparkSession, folder: str) -> Tables:
     """The six inputs as they lie in a folder under the names of ``INPUT_FILES``."""
-    return Tables(lambda name: scan_csv(spark, f"{folder}/{INPUT_FILES[name]}", TABLE_SCHEMAS[name]))
+    return Tables(
+        lambda name: scan_csv(spark, f"{folder}/{INPUT_FILES[name]}", TABLE_SCHEMAS[name])
+    )
 
 
 def export_csv_inputs(spark: SparkSession, tables: Tables, folder: str) -> None:

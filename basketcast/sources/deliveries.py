@@ -156,4 +156,5 @@ def infer_types(records: DataFrame) -> DataFrame:
 
 def _by_file(values: dict[str, object]) -> Column:
     """The value that belongs to the row's ``file_name``."""
-    return F.coalesce(*(F.when(F.col("file_name") == name, value) for name, value in values.items()))
+    cases = (F.when(F.col("file_name") == name, value) for name, value in values.items())
+    return F.coalesce(*cases)

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = _open(spark, path)
     return file_system.exists(hadoop_path)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder``, relative to it and sorted, that match a glob pattern."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, hadoop_path = _open(spark, f"{literal_folder}/{pattern}")
+    paths = [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def signature(spark: SparkSession, path: str) -> str:
     """Size, file count and time of a file or folder: a cheap sign of whether it was replaced."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = _open(spark, path)
     content = file_system.getContentSummary(hadoop_path)
     modified = file_system.getFileStatus(hadoop_path).getModificationTime()
     return f"{content.getLength()} bytes in {content.getFileCount()} files at {modified}"
@@ -34,7 +38,7 @@ def signature(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = _open(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -43,19 +47,25 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder if need be."""
-    file_system, hadoop_path = _resolve(spark, path)
-    stream = file_system.create(hadoop_path)
+    """Write a new small UTF-8 file, creating its folder if need be."""
+    file_system, hadoop_path = _open(spark, path)
+    stream = file_system.create(hadoop_path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, unique name; it is removed when the application ends."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return path
+class TemporaryFolder:
+    """A new folder with a unique name, removed on ``close`` or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._created = _open(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def close(self) -> None:
+        """Remove the folder and all that was written into it."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketcast.sources.schemas import TABLE_SCHEMAS
+from basketcast.sources.versions import new_version, resolve
 
 
 class Tables:
@@ -65,23 +66,28 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables stored as ``<folder>/<name>.parquet``."""
-    return Tables(
-        lambda name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    )
+    """The input tables stored as ``<folder>/<name>.parquet``."""
+    return Tables(lambda name: read_table(spark, folder, name, TABLE_SCHEMAS[name]))
 
 
-def store_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as ``<folder>/<name>.parquet`` and return the stored table.
+def read_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, be it plain Parquet or written by ``store_table``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(resolve(spark, f"{folder}/{name}.parquet"))
 
-    An earlier version of that one table is replaced; nothing else in ``folder`` is touched.
-    """
-    path = f"{folder}/{name}.parquet"
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+
+def store_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Make ``rows`` the content of ``<folder>/<name>.parquet`` and return the stored table."""
+    with new_version(rows.sparkSession, f"{folder}/{name}.parquet") as path:
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few tuples as a table that lives in the query plan and needs no Python worker to read."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]

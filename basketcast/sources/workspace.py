@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.sources.filesystem import make_temporary_folder
+from basketcast.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; Spark's own checkpoints are pointed at it too.
@@ -27,8 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder for intermediate data, which lasts as long as the application."""
-    return make_temporary_folder(spark, f"{shared_folder(spark)}/basketcast-scratch", label)
+    """A new shared folder for intermediate data.
+
+    It lasts as long as the enclosing ``scratch_scope`` or, without one, as the application.
+    """
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/basketcast-scratch", label)
+    if scope := _open_scope.get():
+        scope.callback(folder.close)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, free the scratch folders made in it; store its results before that."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:

@@ -9,10 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from basketcast.sources.batched import UpsertTable
 from basketcast.sources.schemas import TABLE_SCHEMAS
+from basketcast.sources.workspace import scratch_scope
 
-# State with a row per customer or pair outgrows the heap, so it is kept on disk.
+# State with a row per customer outgrows the heap, so it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,7 +49,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
@@ -72,19 +72,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The table as of the last completed batch."""
 
-
-class AggregateJob(StreamJob):
-    """A job whose running aggregate lives in Spark's state store; changed rows go to ``table``."""
-
-    output_mode = "update"
-    table: UpsertTable
-
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self.table.changes.has_batch(batch_id):
-            # The state store advances only when a batch is evaluated, even one that is stored.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(rows, batch_id)
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply_batch(rows, batch_id)
 
 
 @contextmanager

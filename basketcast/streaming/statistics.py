@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketcast.operators.features.incremental import ProductCounts, open_purchase_totals
-from basketcast.operators.features.pairs import purchase_totals, user_product_stats
+from basketcast.operators.features.incremental import (
+    ProductCounts,
+    merge_purchases,
+    open_purchase_totals,
+)
+from basketcast.operators.features.pairs import user_product_stats
 from basketcast.operators.features.products import product_ratios
 from basketcast.operators.features.users import rhythm_measures
 from basketcast.operators.history import is_prior, order_history
 from basketcast.sources.batched import UpsertTable
-from basketcast.streaming.job import AggregateJob, StreamJob
+from basketcast.streaming.job import StreamJob
 
 _USER_RHYTHM = (
     "user_id long, user_orders int, user_period double, user_mean_days_since_prior double, "
@@ -20,10 +24,11 @@ _USER_RHYTHM = (
 )
 
 
-class UserOrderStatsStream(AggregateJob):
+class UserOrderStatsStream(StreamJob):
     """From a stream of headers: each customer's ordering rhythm and latest pending next order."""
 
     sources = ("order_headers",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -40,12 +45,23 @@ class UserOrderStatsStream(AggregateJob):
             pending["days_since_prior_order"].alias("time_since_last_order"),
         )
 
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self.table.has_batch(batch_id):
+            # The state store advances only when a batch is evaluated, even one that is stored.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(rows, batch_id)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class UserProductStatsStream(AggregateJob):
-    """From a stream of lines, with the ``headers`` at rest: the statistics of every pair."""
+class UserProductStatsStream(StreamJob):
+    """From a stream of lines, with the ``headers`` at rest: the statistics of every pair.
+
+    The stored totals are the only state. There are nearly as many pairs as lines, and merging them
+    by column is several times faster than keeping a second copy, key by key, in a state store.
+    """
 
     sources = ("prior_lines",)
 
@@ -54,8 +70,8 @@ class UserProductStatsStream(AggregateJob):
         self.headers = headers
         self.table = open_purchase_totals(spark, f"{folder}/pairs")
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return purchase_totals(order_history(self.headers, lines))
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        merge_purchases(self.table, order_history(self.headers, rows), batch_id)
 
     def read(self) -> DataFrame:
         return user_product_stats(self.table.read(), "sum_order")

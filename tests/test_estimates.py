@@ -82,7 +82,8 @@ def test_correlations_with_nulls_constants_and_a_large_offset(spark):
         "if(id % 3 = 0, id, 0.1D) AS flat_beside_gappy",
         "CAST(NULL AS double) AS absent",
     )
-    found = {row[:2]: row[2:] for row in diagnostics.feature_correlations(rows, rows.columns).collect()}
+    pairs = diagnostics.feature_correlations(rows, rows.columns).collect()
+    found = {row[:2]: row[2:] for row in pairs}
     kept = np.flatnonzero(np.arange(50_000) % 3)
     expected = np.corrcoef(kept % 7, kept % 2 - kept % 7)[0, 1]
     assert len(found) == 6

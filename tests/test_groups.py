@@ -69,6 +69,12 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark):
     assert not any(wrong for _, _, wrong in counts)
 
 
+def test_very_many_oversized_groups(spark, tiny_limits):
+    rows = spark.range(36_000).withColumn("key", F.expr("id div 3"))
+    numbered = groups.with_row_number(rows, ["key"], ["id"], "n")
+    assert numbered.where("n = id % 3 + 1").count() == 36_000
+
+
 def test_even_data_is_not_split(spark):
     rows = spark.range(500_000).withColumn("key", F.col("id") % 100)
     assert groups.split_oversized(rows, ["key"]) == (rows, None)

@@ -41,6 +41,7 @@ DEFINITIONS = {
     history.new_product_lines: history_sql.NEW_PRODUCT_LINES,
     history.attach_user: history_sql.TRAIN_LINES_WITH_USER,
     features.feature_table: features_sql.FEATURE_TABLE,
+    features.exported_features: features_sql.FEATURE_TABLE,
     features.prune_features: features_sql.PRUNED_FEATURES,
     features.train_set: features_sql.TRAIN_SET,
     features.test_set: features_sql.TEST_SET,

@@ -10,7 +10,7 @@ from basketcast.operators.model.boosting import BoostingSettings
 from basketcast.plans.prediction import PredictionRun, predict_next_baskets
 from basketcast.sources import csv_files
 from basketcast.sources.schemas import BASKETS
-from basketcast.sources.tables import open_tables
+from basketcast.sources.tables import open_tables, read_table
 from basketcast.streaming.statistics import ProductStatsStream
 from tests.shops import WORKED_EXAMPLE, staples
 from tests.support import files_in, rows_of, write_rows
@@ -28,7 +28,8 @@ def unbroken(spark, habitual_shop, tmp_path_factory):
 
 @pytest.fixture
 def finished(unbroken, tmp_path):
-    shutil.copytree(unbroken.folder, tmp_path, dirs_exist_ok=True, ignore=shutil.ignore_patterns("*.crc"))
+    checksums = shutil.ignore_patterns("*.crc")
+    shutil.copytree(unbroken.folder, tmp_path, dirs_exist_ok=True, ignore=checksums)
     return replace(unbroken, folder=str(tmp_path))
 
 
@@ -58,11 +59,11 @@ def test_resuming_notices_new_inputs(spark, habitual_shop, worked_shop, tmp_path
 def test_a_run_stopped_while_scoring_resumes_from_the_model(unbroken, tmp_path):
     run = replace(unbroken, folder=str(tmp_path))
     run.run(until="model")
-    unbroken.scores().limit(40).write.parquet(f"{tmp_path}/scores.parquet")
-    before = files_in(tmp_path, "features.parquet/*") | files_in(tmp_path, "model/**/*")
+    unbroken.scores().limit(40).write.parquet(f"{tmp_path}/scores.parquet/v000001")
+    before = files_in(tmp_path, "features.parquet/**/*") | files_in(tmp_path, "model/**/*")
 
     assert reused(run, resume=True) == ["features", "model"]
-    assert files_in(tmp_path, "features.parquet/*") | files_in(tmp_path, "model/**/*") == before
+    assert files_in(tmp_path, "features.parquet/**/*") | files_in(tmp_path, "model/**/*") == before
     assert rows_of(run.scores()) == rows_of(unbroken.scores())
     assert rows_of(run.baskets()) == rows_of(unbroken.baskets())
 
@@ -79,12 +80,12 @@ def test_new_settings_redo_the_model_and_all_that_follows(finished):
 
 def test_a_torn_receipt_is_not_trusted(finished, tmp_path):
     # Made up: a receipt that breaks off halfway.
-    (tmp_path / "receipts" / "scores.json").write_text('{"id": "a')
+    (tmp_path / "scores.parquet" / "v000001" / "_receipt.json").write_text('{"id": "a')
     assert reused(finished, resume=True) == ["features", "model"]
 
 
-def test_output_that_lost_rows_is_not_trusted(finished, unbroken, tmp_path):
-    unbroken.scores().limit(40).write.parquet(f"{tmp_path}/scores.parquet", mode="overwrite")
+def test_output_with_another_row_count_is_not_trusted(finished, unbroken, tmp_path):
+    unbroken.scores().limit(40).write.parquet(f"{tmp_path}/scores.parquet/v000001", mode="append")
     assert reused(finished, resume=True) == ["features", "model"]
     assert rows_of(finished.baskets()) == rows_of(unbroken.baskets())
 
@@ -93,7 +94,7 @@ def test_the_command_line_lists_and_runs_jobs(spark, worked_shop, tmp_path, caps
     cli.main(["jobs"])
     assert "user_favourites" in capsys.readouterr().out
     cli.main(["run", "user_favourites", worked_shop, str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/results/user_favourites.parquet").count() == 4
+    assert read_table(spark, f"{tmp_path}/results", "user_favourites").count() == 4
 
 
 def test_the_command_line_runs_a_stream(spark, worked_shop, tmp_path):

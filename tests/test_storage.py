@@ -1,5 +1,6 @@
 """Stored tables: batches apply exactly once, and outputs lie where and how they are promised."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,8 +9,10 @@ import pytest
 from basketcast.plans import features, history, ingestion
 from basketcast.sources import workspace
 from basketcast.sources.batched import AppendTable, UpsertTable
+from basketcast.sources.filesystem import exists
 from basketcast.sources.schemas import AISLES
-from basketcast.sources.tables import small_table
+from basketcast.sources.tables import read_table, small_table, store_table
+from basketcast.sources.versions import new_version, resolve
 from tests.support import files_in, rows_of
 
 
@@ -17,9 +20,28 @@ def aisles(spark, *rows):
     return small_table(spark, rows, AISLES)
 
 
+def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
+    first = store_table(aisles(spark, (1, "tea")), str(tmp_path), "aisles")
+    with pytest.raises(OSError), new_version(spark, f"{tmp_path}/aisles.parquet") as path:
+        aisles(spark, (9, "unfinished")).write.parquet(path)
+        raise OSError("made-up outage")
+    assert rows_of(read_table(spark, str(tmp_path), "aisles")) == [(1, "tea")]
+
+    store_table(aisles(spark, (2, "milk")), str(tmp_path), "aisles")
+    assert rows_of(read_table(spark, str(tmp_path), "aisles")) == [(2, "milk")]
+    assert rows_of(first) == [(1, "tea")]
+
+
+def test_a_table_that_others_wrote_is_never_replaced(spark, tmp_path):
+    aisles(spark, (1, "tea")).write.parquet(f"{tmp_path}/aisles.parquet")
+    with pytest.raises(FileExistsError):
+        store_table(aisles(spark, (2, "milk")), str(tmp_path), "aisles")
+    assert rows_of(read_table(spark, str(tmp_path), "aisles")) == [(1, "tea")]
+
+
 def test_a_half_written_batch_is_invisible_and_a_replay_is_skipped(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), AISLES)
-    aisles(spark, (9, "unfinished")).write.parquet(f"{tmp_path}/batch_id=0")
+    aisles(spark, (9, "unfinished")).write.parquet(f"{tmp_path}/batch-0/v000001")
     assert rows_of(table.read()) == []
 
     table.append(aisles(spark, (1, "tea")), 0)
@@ -54,9 +76,10 @@ def test_merging_again_changes_nothing(spark, job, awkward_shop, tmp_path):
 
 def test_clean_lines_and_quarantine_are_separate_tables(spark, awkward_shop, tmp_path):
     lines = rows_of(ingestion.quarantine_lines(spark, awkward_shop, str(tmp_path)))
+    folder = resolve(spark, f"{tmp_path}/lines.parquet")
 
     def stored(destination):
-        return rows_of(spark.read.parquet(f"{tmp_path}/lines.parquet/destination={destination}"))
+        return rows_of(spark.read.parquet(f"{folder}/destination={destination}"))
 
     assert stored("prior") == [row for row in lines if row[0] == "prior" and row[-1] == "ok"]
     assert stored("train") == [row for row in lines if row[0] == "train" and row[-1] == "ok"]
@@ -67,7 +90,7 @@ def test_the_history_is_stored_sorted(spark, medium_shop, tmp_path):
     history.purchase_sequence(spark, medium_shop, str(tmp_path))
     keys = [
         (row["user_id"], row["order_number"], row["product_id"])
-        for part in sorted((tmp_path / "history.parquet").glob("part-*"))
+        for part in sorted(Path(resolve(spark, f"{tmp_path}/history.parquet")).glob("part-*"))
         for row in pq.read_table(part).to_pylist()
     ]
     assert keys and keys == sorted(keys)
@@ -78,6 +101,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(workspace.shared_folder(spark).split(":")[-1] in path for path in files)
 
 
+def test_a_scope_frees_its_own_scratch_folders_only(spark):
+    outside = workspace.scratch_folder(spark, "outside")
+    with workspace.scratch_scope():
+        inside = workspace.scratch_folder(spark, "inside")
+        assert exists(spark, inside)
+    assert exists(spark, outside) and not exists(spark, inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

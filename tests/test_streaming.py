@@ -9,7 +9,7 @@ from basketcast.operators.baskets.selection import optimal_baskets
 from basketcast.operators.model.boosting import BoostingSettings
 from basketcast.plans import baskets, features, history
 from basketcast.plans.serving import Predictor
-from basketcast.sources import batched
+from basketcast.sources import versions
 from basketcast.sources.tables import open_tables
 from basketcast.streaming.baskets import BasketPredictionStream, OptimalBasketStream
 from basketcast.streaming.history import OrderHistoryStream
@@ -22,24 +22,26 @@ from basketcast.streaming.statistics import (
 from tests.support import assert_same_table, rows_of, write_rows
 
 BATCHES = 3
+MOST_STARTS = 10
 
 
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch):
     """Feed a job shuffled rows, failing just before and just after each commit of batch 1."""
-    write_marker, failures = batched.write_text, set()
+    write_marker, failures = versions.write_text, set()
 
     def fail_once(moment):
-        if "batch_id=1" in moment and moment not in failures:
+        if moment.endswith("/batch-1") and moment not in failures:
             failures.add(moment)
             raise OSError("made-up outage")
 
     def unreliable_marker(session, path, text):
-        fail_once(f"before {path}")
+        batch = path.rsplit("/", 2)[0]
+        fail_once(f"before {batch}")
         write_marker(session, path, text)
-        fail_once(f"after {path}")
+        fail_once(f"after {batch}")
 
-    monkeypatch.setattr(batched, "write_text", unreliable_marker)
+    monkeypatch.setattr(versions, "write_text", unreliable_marker)
 
     def run(kind, shop, *at_rest):
         for name in kind.sources:
@@ -47,7 +49,7 @@ def replay(spark, tmp_path, monkeypatch):
             random.Random(name).shuffle(rows)
             for batch in range(BATCHES):
                 write_rows(tmp_path / name / f"{batch}.parquet", name, rows[batch::BATCHES])
-        while True:
+        for _ in range(MOST_STARTS):
             job = kind(spark, f"{tmp_path}/job", *at_rest)
             try:
                 job.catch_up(*(read_stream(spark, f"{tmp_path}/{n}", n, 1) for n in kind.sources))
@@ -56,6 +58,7 @@ def replay(spark, tmp_path, monkeypatch):
             else:
                 assert len(failures) >= 2
                 return job
+        pytest.fail("The stream never got past its failures")
 
     return run
 
