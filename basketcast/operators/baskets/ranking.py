@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.arithmetic import clip
@@ -37,6 +37,22 @@ class RankedLists(NamedTuple):
         """Both kinds of row in one table."""
         return self.whole if self.pieces is None else self.whole.unionByName(self.pieces)
 
+    def by_order(self, picked: Column, *facts: Column | str) -> DataFrame:
+        """One row per order: its number of ``candidates``, the ``ids`` picked, and ``facts``.
+
+        ``picked`` takes an array of ids from one row's items. ``facts`` are equal on all its rows.
+        """
+        size, ids = F.size("items").cast("long"), picked.alias("ids")
+        orders = self.whole.select("order_id", *facts, size.alias("candidates"), ids)
+        if self.pieces is None:
+            return orders
+        stretches = F.sort_array(F.collect_list(F.struct("skipped", ids)))
+        return orders.unionByName(
+            self.pieces.groupBy("order_id", *facts).agg(
+                F.sum(size).alias("candidates"), F.flatten(stretches["ids"]).alias("ids")
+            )
+        )
+
 
 def _usable(scored: DataFrame, carry: Sequence[str]) -> DataFrame:
     rows = scored.where(F.col("score").isNotNull())

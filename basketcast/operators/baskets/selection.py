@@ -29,10 +29,10 @@ _PIECE = ["order_id", "skipped"]
 
 def expected_f1_curve(scored: DataFrame) -> DataFrame:
     """The expected F1 of every basket: one row per order, size ``k`` and ``with_none``."""
-    (whole, pieces), p_none = _lists_and_none(scored, ())
-    points = _curve_points(whole, probability.f1_curve(F.col("items.p"), p_none))
+    whole, pieces = _lists_with_none(scored, ())
+    points = _curve_points(whole, probability.f1_curve(F.col("items.p"), F.col("p_none")))
     if pieces is not None:
-        points = points.unionByName(_long_list_curve(pieces, p_none, FULL_PRECISION))
+        points = points.unionByName(_long_list_curve(pieces, FULL_PRECISION))
     return points.withColumn("expected_f1", flush_negligible("expected_f1"))
 
 
@@ -54,58 +54,50 @@ def best_of_curve(curve: DataFrame) -> DataFrame:
 
 def choose_baskets(
     scored: DataFrame, carry: Sequence[str] = (), max_regret: float = 0.0
-) -> DataFrame:
+) -> RankedLists:
     """Ranked lists together with their order's decision: ``k``, ``with_none``, ``expected_f1``.
 
-    Pass the result to ``basket_sizes``, ``basket_texts`` or ``mark_candidates``. A positive
-    ``max_regret`` saves work by accepting baskets whose expected F1 is at most that far below the
-    best: each value is computed to within half of it.
+    Pass the result to ``describe_baskets`` or ``mark_candidates``. A positive ``max_regret`` saves
+    work by accepting baskets whose expected F1 is at most that far below the best: each value is
+    computed to within half of it.
     """
     precision = max(FULL_PRECISION, max_regret / 2)
-    (whole, pieces), p_none = _lists_and_none(scored, carry)
-    best = probability.best_basket(F.col("items.p"), p_none, precision)
+    whole, pieces = _lists_with_none(scored, carry)
+    best = probability.best_basket(F.col("items.p"), F.col("p_none"), precision)
     decided = whole.withColumn("best", best).select(*whole.columns, "best.*")
     if pieces is None:
-        return decided
-    curve = materialize(_long_list_curve(pieces, p_none, precision), "long-curves")
+        return RankedLists(decided, None)
+    curve = materialize(_long_list_curve(pieces, precision), "long-curves")
     decisions = materialize(best_of_curve(curve), "decisions")
-    return decided.unionByName(pieces.join(decisions, "order_id"))
+    return RankedLists(decided, pieces.join(decisions, "order_id"))
 
 
-def basket_sizes(decided: DataFrame) -> DataFrame:
-    """One row per order: its number of candidates and the decision."""
-    decision = ["k", "with_none", "expected_f1"]
-    orders = decided.groupBy("order_id", *decision).agg(F.sum(F.size("items")).alias("candidates"))
-    return orders.select("order_id", "candidates", *decision)
-
-
-def basket_texts(decided: DataFrame, *more: Column) -> DataFrame:
-    """One row per order with the basket as ``products`` text, its size and ``more`` aggregates."""
+def describe_baskets(decided: RankedLists) -> DataFrame:
+    """One row per order: the decision, the basket as ``products`` text, any supplied ``p_none``."""
+    facts = ["k", "with_none", "expected_f1", "p_none"]
     taken = F.greatest(F.col("k") - F.col("skipped"), F.lit(0))
-    ids = _in_rank_order(F.slice("items.product_id", 1, taken))
-    return decided.groupBy("order_id", "k", "with_none").agg(
-        F.sum(F.size("items")).alias("candidates"),
-        format_basket(ids, F.col("with_none")).alias("products"),
-        *more,
-    )
+    products = format_basket(F.col("ids"), F.col("with_none")).alias("products")
+    orders = decided.by_order(F.slice("items.product_id", 1, taken), *facts)
+    return orders.select("order_id", "candidates", *facts, products)
 
 
-def mark_candidates(decided: DataFrame) -> DataFrame:
+def mark_candidates(decided: RankedLists) -> DataFrame:
     """One row per candidate, with ``score_rank``, ``is_chosen`` and its order's ``with_none``."""
-    rows = decided.select("*", F.posexplode_outer("items").alias("place", "item"))
+    rows = decided.all().select("*", F.posexplode_outer("items").alias("place", "item"))
     rank = F.col("skipped") + F.col("place") + 1
     return rows.select(
         "order_id",
         "item.*",
         rank.alias("score_rank"),
-        (rank <= F.col("k")).alias("is_chosen"),
+        # Never null, or a filter on it would make Spark decide every order once more to check.
+        F.coalesce(rank <= F.col("k"), F.lit(False)).alias("is_chosen"),
         "with_none",
     ).drop("sort_key")
 
 
 def optimal_baskets(scored: DataFrame) -> DataFrame:
     """Each order's best basket, as ``order_id`` and ``products``."""
-    return basket_texts(choose_baskets(scored)).select("order_id", "products")
+    return describe_baskets(choose_baskets(scored)).select("order_id", "products")
 
 
 def basket_items(scored: DataFrame) -> DataFrame:
@@ -122,23 +114,22 @@ def threshold_scores(scored: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataF
 def threshold_baskets(scored: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Baskets of the ``k`` candidates strictly above a cutoff, or None alone if there are none."""
     chosen = F.filter("items", lambda item: item["p"] > cutoff)["product_id"]
-    orders = ranked_lists(scored).all().groupBy("order_id").agg(_in_rank_order(chosen).alias("ids"))
+    orders = ranked_lists(scored).by_order(chosen)
     size = F.size("ids")
     return orders.select(
         "order_id", size.alias("k"), format_basket(F.col("ids"), size == 0).alias("products")
     )
 
 
-def _in_rank_order(ids: Column) -> Column:
-    """Aggregate: the ids that each row of an order's list gives to its basket, as one array."""
-    return F.flatten(F.sort_array(F.collect_list(F.struct("skipped", ids.alias("ids"))))["ids"])
-
-
-def _lists_and_none(scored: DataFrame, carry: Sequence[str]) -> tuple[RankedLists, Column]:
-    """The ranked lists, and the expression that gives their supplied ``p_none`` or null."""
-    if "p_none" not in scored.columns:
-        return ranked_lists(scored, carry), F.lit(None).cast("double")
-    return ranked_lists(scored, [*carry, "p_none"]), F.col("items")[0]["p_none"].cast("double")
+def _lists_with_none(scored: DataFrame, carry: Sequence[str]) -> RankedLists:
+    """The ranked lists with their order's ``p_none``, which is null unless it is supplied."""
+    is_supplied = "p_none" in scored.columns
+    whole, pieces = ranked_lists(scored, [*carry, "p_none"] if is_supplied else carry)
+    p_none = (F.col("items")[0]["p_none"] if is_supplied else F.lit(None)).cast("double")
+    return RankedLists(
+        whole.withColumn("p_none", p_none),
+        None if pieces is None else pieces.withColumn("p_none", p_none),
+    )
 
 
 def _curve_points(lists: DataFrame, curve: Column) -> DataFrame:
@@ -153,10 +144,10 @@ def _curve_points(lists: DataFrame, curve: Column) -> DataFrame:
     )
 
 
-def _long_list_curve(pieces: DataFrame, p_none: Column, precision: float) -> DataFrame:
+def _long_list_curve(pieces: DataFrame, precision: float) -> DataFrame:
     curve = probability.piece_f1_curve(
         F.col("items.p"),
-        F.coalesce(p_none, "none_bought"),
+        F.coalesce("p_none", "none_bought"),
         F.col("skipped"),
         F.col("nodes.product"),
         F.col("nodes.carried"),

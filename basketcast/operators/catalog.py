@@ -48,6 +48,6 @@ def upsert_catalog(catalog: UpsertTable, changes: DataFrame) -> None:
         .agg(F.max_by(F.struct(*PRODUCTS.names), "record_id").alias("row"))
         .select("row.*")
     )
-    news = materialize(latest.subtract(catalog.read(matching=changes)), "catalog-news")
+    news = materialize(latest.subtract(catalog.read(matching=latest)), "catalog-news")
     if not news.isEmpty():
         catalog.upsert(news, catalog.next_batch_id())

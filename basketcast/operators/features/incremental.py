@@ -67,7 +67,7 @@ class ProductCounts:
             (F.col("product_time") == 1).cast("long").alias("prod_distinct_user"),
             (F.col("product_time") == 2).cast("long").alias("prod_repeat_users"),
         )
-        earlier = self.products.read(matching=pairs)
+        earlier = self.products.read(matching=pairs.select("product_id").distinct())
         parts = earlier.unionByName(pairs, allowMissingColumns=True).unionByName(
             new_buyers, allowMissingColumns=True
         )

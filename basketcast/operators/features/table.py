@@ -123,16 +123,14 @@ class FeatureStore:
     ) -> FeatureStore:
         """Compute the store, joining the order lines to their headers only once."""
         headers, catalog = tables.order_headers, tables.products
-        pairs = pair_totals(purchase_history(tables, options), descriptive)
+        past, lines = history_headers(tables, options), tables.prior_lines
+        pairs = pair_totals(history.order_history(past, lines), descriptive)
         if labelled:
             # Here the pairs are still partitioned by the label's key, which saves a shuffle.
             pairs = attach_labels(pairs, tables.train_lines, headers)
         pairs = materialize(pairs, "pairs")
 
-        if descriptive:
-            stats = product_features(pairs, history_headers(tables, options), tables.prior_lines)
-        else:
-            stats = reorder_features(pairs)
+        stats = product_features(pairs, past, lines) if descriptive else reorder_features(pairs)
         train = categories.train_pairs(pairs, active_users(headers))
         products = categories.attach_categories(stats, catalog)
         for level in categories.LEVELS:

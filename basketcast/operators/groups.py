@@ -106,7 +106,9 @@ def with_previous(
     shifted = numbered.select(
         *keys, (F.col("_place") + 1).alias("_place"), F.col(column).alias(name)
     )
-    return result.unionByName(numbered.join(shifted, [*keys, "_place"], "left").drop("_place"))
+    # Copies take up so little space on disk that Spark might take them for a small table.
+    paired = numbered.join(shifted.hint("merge"), [*keys, "_place"], "left")
+    return result.unionByName(paired.drop("_place"))
 
 
 def explode_range(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators.columns import cast_columns
 from basketcast.operators.groups import oversized_keys, with_group_aggregate, with_row_number
+from basketcast.sources.workspace import materialize
 
 PRIOR, TRAIN, TEST = "prior", "train", "test"
 PAIR = ["user_id", "product_id"]
@@ -98,11 +99,12 @@ def skip_first_orders(orders: DataFrame) -> DataFrame:
 def skip_lowest_order_ids(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The headers without each customer's lowest-numbered ``order_id`` that has lines.
 
-    Taking the orders out on the header side leaves a single join for the much larger lines.
+    Taking the orders out on the header side leaves a single join for the much larger lines, and
+    storing the result lets Spark split that join if it is skewed.
     """
     with_lines = headers.join(lines.select("order_id").distinct(), "order_id", "left_semi")
     lowest = with_lines.groupBy("user_id").agg(F.min("order_id").alias("order_id"))
-    return headers.join(lowest.select("order_id"), "order_id", "left_anti")
+    return materialize(headers.join(lowest.select("order_id"), "order_id", "left_anti"), "headers")
 
 
 def wrong_reorder_flags(history: DataFrame) -> DataFrame:

@@ -24,14 +24,14 @@ def optimal_baskets(spark: SparkSession, data_dir: str, output_dir: str | None =
 def approx_optimal_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose baskets within 0.005 of the best expected F1, for a quarter of the arithmetic."""
     decided = selection.choose_baskets(_scores(spark, data_dir), max_regret=NEAR_BEST_REGRET)
-    baskets = selection.basket_texts(decided)
+    baskets = selection.describe_baskets(decided)
     return baskets.select("order_id", "candidates", "k", "with_none", "products")
 
 
 def describe_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each best basket as text, next to the decision that it spells out."""
     decided = selection.choose_baskets(_scores(spark, data_dir))
-    return selection.basket_texts(decided).select("order_id", "k", "with_none", "products")
+    return selection.describe_baskets(decided).select("order_id", "k", "with_none", "products")
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def expected_f1_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many products to predict per order, whether to add None, and the F1 to expect."""
-    return selection.basket_sizes(selection.choose_baskets(_scores(spark, data_dir)))
+    baskets = selection.describe_baskets(selection.choose_baskets(_scores(spark, data_dir)))
+    return baskets.select("order_id", "candidates", "k", "with_none", "expected_f1")
 
 
 def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +103,7 @@ def baskets_with_supplied_none(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     scored = frequency.frequency_scores(tables.order_headers, tables.prior_lines, with_none=True)
     scores = materialize(scored.select(*CANDIDATE, "score", "p_none"), "scores")
-    p_none = F.max(F.col("items")[0]["p_none"]).alias("p_none")
-    baskets = selection.basket_texts(selection.choose_baskets(scores), p_none)
+    baskets = selection.describe_baskets(selection.choose_baskets(scores))
     return baskets.select("order_id", "p_none", "products")
 
 

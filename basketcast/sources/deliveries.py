@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from basketcast.functions import csv_text
 from basketcast.sources import schemas
-from basketcast.sources.tables import store_table
-from basketcast.sources.workspace import materialize
+from basketcast.sources.tables import read_table, store_table
 
 
 class Layout(NamedTuple):
@@ -31,20 +30,20 @@ class Layout(NamedTuple):
 
 ORDERS = Layout(
     "orders.csv",
-    "order_headers",
+    "delivered_orders",
     schemas.ORDER_HEADERS,
     required=("order_id", "user_id", "eval_set", "order_number"),
 )
 ORDER_LINES = Layout(
     "order_lines.csv",
-    "order_lines",
+    "delivered_lines",
     schemas.ORDER_LINES,
     required=("order_id", "product_id", "reordered"),
     flags=("reordered",),
 )
 CATALOG_CHANGES = Layout(
     "products.csv",
-    "catalog_changes",
+    "delivered_products",
     schemas.PRODUCTS,
     required=("product_id", "aisle_id", "department_id"),
 )
@@ -97,17 +96,29 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def ingest_records(records: DataFrame, layout: Layout, folder: str) -> Intake:
-    """Store a file's valid records as its typed table, and the others as ``<table>_rejects``."""
+    """Parse a file's records and store them, in one pass, as two folders of ``<table>.parquet``.
+
+    ``status=accepted`` holds the typed rows, and ``status=rejected`` the others with their text.
+    """
     is_valid = F.col("problem").isNull()
-    parsed = parse_records(records, layout).withColumn(
-        "record_text", F.when(~is_valid, F.col("record_text"))
+    routed = parse_records(records, layout).withColumns(
+        {
+            "record_text": F.when(~is_valid, F.col("record_text")),
+            "status": F.when(is_valid, "accepted").otherwise("rejected"),
+        }
     )
-    parsed = materialize(parsed, "parsed-records")
-    accepted = parsed.where(is_valid).select("record_id", *layout.schema.names)
-    rejected = parsed.where(~is_valid).select("record_id", "record_text", "problem")
+    store_table(routed, folder, layout.table, "status")
+    return read_intake(records.sparkSession, layout, folder)
+
+
+def read_intake(spark: SparkSession, layout: Layout, folder: str) -> Intake:
+    """Open what ``ingest_records`` stored."""
+    remarks = StructType.fromDDL("record_text string, problem string, status string")
+    schema = StructType([schemas.CSV_RECORDS["record_id"], *layout.schema, *remarks])
+    stored = read_table(spark, folder, layout.table, schema)
     return Intake(
-        store_table(accepted, folder, layout.table),
-        store_table(rejected, folder, f"{layout.table}_rejects"),
+        stored.where(F.col("status") == "accepted").select("record_id", *layout.schema.names),
+        stored.where(F.col("status") == "rejected").select("record_id", "record_text", "problem"),
     )
 
 

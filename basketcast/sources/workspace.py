@@ -59,7 +59,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     Unlike a cache, the table outlives any executor, lets each reader prune columns, and gives the
-    planner a true size, so that it is broadcast if it is small and shuffled if it is not.
+    planner a measured size, so that it is broadcast if it is small and shuffled if it is not.
     """
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)

@@ -129,7 +129,8 @@ def test_a_very_long_list_is_split_and_still_exact(spark):
     best = max(curve, key=curve.get)
     for k in (1, best, 10_001, 25_000):
         assert curve[k] == approx(convolved_f1(ranked, k), rel=1e-11)
-    sizes = selection.basket_sizes(selection.choose_baskets(scores)).drop("expected_f1")
+    decisions = selection.describe_baskets(selection.choose_baskets(scores))
+    sizes = decisions.select("order_id", "candidates", "k", "with_none")
     assert rows_of(sizes) == [(0, 25_000, best, False), (1, 1, 1, False)]
 
     chances = rows_of(demand.reorder_count_distribution(scores).where("order_id = 0"))

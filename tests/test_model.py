@@ -111,3 +111,15 @@ def test_rows_with_missing_inputs_are_fitted_and_scored(spark, awkward_shop):
 def test_there_must_be_something_to_learn_from(spark, train):
     with pytest.raises(ValueError, match="no labelled candidates"):
         ReorderModel.fit(train.limit(0))
+
+
+def test_the_standard_model_on_typical_data(spark, small_shop, tmp_path):
+    report = modelling.train_reorder_model(spark, small_shop, str(tmp_path)).first()
+    assert report.rounds == 400 and report.mse < report.constant_mse
+
+    curve = rows_of(modelling.training_logloss(spark, small_shop, f"{tmp_path}/model"))
+    assert [point[0] for point in curve] == list(range(1, 401))
+    assert curve[0][-1] > curve[-1][-1] == approx(report.mse)
+
+    model = ReorderModel.load(spark, f"{tmp_path}/model")
+    assert model.score(features.test_set(spark, small_shop)).corr("score", "up_order_rate") > 0.4
