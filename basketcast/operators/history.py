@@ -97,7 +97,7 @@ def skip_first_orders(orders: DataFrame) -> DataFrame:
 
 
 def skip_lowest_order_ids(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The headers without each customer's lowest-numbered ``order_id`` that has lines.
+    """The headers without each customer's lowest ``order_id`` that has lines.
 
     Taking the orders out on the header side leaves a single join for the much larger lines, and
     storing the result lets Spark split that join if it is skewed.

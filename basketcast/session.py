@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream batches repeat the same plans, which take more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

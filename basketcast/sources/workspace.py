@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -52,7 +53,11 @@ def scratch_scope() -> Iterator[None]:
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose for a job's output, or else a new and lasting one."""
-    return chosen or f"{shared_folder(spark)}/basketcast-output/{label}-{uuid.uuid4().hex}"
+    if chosen:
+        return chosen
+    folder = f"{shared_folder(spark)}/basketcast-output/{label}-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).info("Writing output to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

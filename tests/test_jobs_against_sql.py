@@ -139,27 +139,13 @@ SPLITTING_JOBS = [
 ]
 
 
-def check(spark, job, shop):
-    assert_same_table(job(spark, shop), run_sql(shop, DEFINITIONS[job]))
-
-
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_typical_data(spark, job, small_shop):
-    check(spark, job, small_shop)
-
-
+@pytest.mark.parametrize("shop", ["small_shop", "awkward_shop", "empty_shop"])
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_awkward_data(spark, job, awkward_shop):
-    check(spark, job, awkward_shop)
-
-
-@pytest.mark.parametrize(
-    "job", [job for job in DEFINITIONS if job.__module__ != feature_steps.__name__]
-)
-def test_on_empty_tables(spark, job, empty_shop):
-    check(spark, job, empty_shop)
+def test_job_equals_its_sql(spark, job, shop, request):
+    folder = request.getfixturevalue(shop)
+    assert_same_table(job(spark, folder), run_sql(folder, DEFINITIONS[job]))
 
 
 @pytest.mark.parametrize("job", SPLITTING_JOBS)
-def test_with_groups_split(spark, job, awkward_shop, tiny_limits):
-    check(spark, job, awkward_shop)
+def test_job_equals_its_sql_with_groups_split(spark, job, awkward_shop, tiny_limits):
+    assert_same_table(job(spark, awkward_shop), run_sql(awkward_shop, DEFINITIONS[job]))
