@@ -32,7 +32,7 @@ def none_probability(scored: DataFrame) -> DataFrame:
 def reorder_count_distribution(scored: DataFrame, top: int | None = None) -> DataFrame:
     """The ``probability`` of every possible number of ``hits`` among an order's candidates.
 
-    With ``top``, only that many of the best candidates are counted.
+    With a positive ``top``, only that many of the best candidates are counted.
     """
     whole, pieces = ranked_lists(scored)
     chances = count_distribution(F.col("items.p"))

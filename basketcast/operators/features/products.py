@@ -9,6 +9,9 @@ from basketcast.functions.arithmetic import ratio, round_half_even
 from basketcast.operators.features.pairs import order_id_recency
 from basketcast.sources.workspace import materialize
 
+# The columns of ``pair_totals`` that ``product_stats`` needs unless it is to be descriptive.
+PAIR_INPUTS = ("product_id", "up_orders", "reorders", "cart_sum", "cart_count")
+
 REORDER_RATIOS = (
     "prod_reorder_probability",
     "prod_reorder_times",

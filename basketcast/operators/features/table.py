@@ -26,6 +26,7 @@ from basketcast.operators.features.users import (
     user_order_stats,
     user_profile,
 )
+from basketcast.session import run_concurrently
 from basketcast.sources.tables import Tables, read_table, store_table
 from basketcast.sources.workspace import materialize
 
@@ -122,26 +123,18 @@ class FeatureStore:
         options: FeatureOptions = STANDARD_FEATURES,
     ) -> FeatureStore:
         """Compute the store, joining the order lines to their headers only once."""
-        headers, catalog = tables.order_headers, tables.products
-        past, lines = history_headers(tables, options), tables.prior_lines
-        pairs = pair_totals(history.order_history(past, lines), descriptive)
+        past = history_headers(tables, options)
+        pairs = pair_totals(history.order_history(past, tables.prior_lines), descriptive)
         if labelled:
             # Here the pairs are still partitioned by the label's key, which saves a shuffle.
-            pairs = attach_labels(pairs, tables.train_lines, headers)
+            pairs = attach_labels(pairs, tables.train_lines, tables.order_headers)
         pairs = materialize(pairs, "pairs")
-
-        stats = product_features(pairs, past, lines) if descriptive else reorder_features(pairs)
-        train = categories.train_pairs(pairs, active_users(headers))
-        products = categories.attach_categories(stats, catalog)
-        for level in categories.LEVELS:
-            level_stats = categories.category_stats(train, stats, catalog, level, reach=descriptive)
-            products = categories.join_category_stats(products, level_stats, level)
-
-        users = user_features(headers, pairs, descriptive)
-        if descriptive:
-            counts = categories.user_category_counts(pairs, catalog)
-            users = categories.join_favourites(users, categories.user_favourites(counts))
-        return cls(pairs, materialize(products, "products"), users)
+        products, users = run_concurrently(
+            pairs.sparkSession,
+            lambda: _product_side(tables, past, pairs, descriptive),
+            lambda: _user_side(tables, pairs, descriptive),
+        )
+        return cls(pairs, products, users)
 
     def save(self, folder: str) -> FeatureStore:
         """Write the three tables into ``folder`` and return the stored copy."""
@@ -213,3 +206,29 @@ def training_rows(candidates: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -
 def scoring_rows(candidates: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The rows to predict: keys and model inputs of the candidates of ``test`` orders."""
     return candidates.where(F.col("eval_set") == history.TEST).select(*CANDIDATE, *inputs)
+
+
+def _product_side(
+    tables: Tables, past_headers: DataFrame, pairs: DataFrame, descriptive: bool
+) -> DataFrame:
+    """Own and category features of the catalog products whose categories have statistics."""
+    if descriptive:
+        stats = product_features(pairs, past_headers, tables.prior_lines)
+    else:
+        stats = reorder_features(pairs)
+    catalog = tables.products
+    train = categories.train_pairs(pairs, active_users(tables.order_headers))
+    products = categories.attach_categories(stats, catalog)
+    for level in categories.LEVELS:
+        level_stats = categories.category_stats(train, stats, catalog, level, reach=descriptive)
+        products = categories.join_category_stats(products, level_stats, level)
+    return materialize(products, "products")
+
+
+def _user_side(tables: Tables, pairs: DataFrame, descriptive: bool) -> DataFrame:
+    """Each customer's features and, among the descriptive ones, their favourites."""
+    users = user_features(tables.order_headers, pairs, descriptive)
+    if descriptive:
+        counts = categories.user_category_counts(pairs, tables.products)
+        users = categories.join_favourites(users, categories.user_favourites(counts))
+    return materialize(users, "users")

@@ -33,9 +33,9 @@ class BoostingSettings:
 
     ``learning_rate`` is the share of the remaining error that each tree after the first corrects.
     ``input_sample`` is drawn anew for every split. ``split_penalty`` is the total squared error
-    that a tree's first split must remove; deeper splits must remove as much per row. Spark does
-    not shrink leaves, so this is what keeps late rounds from fitting noise. It weighs less the
-    more rows there are.
+    that the top split of such a tree must remove; deeper splits must remove as much per row. Spark
+    does not shrink leaves, so this is what keeps late rounds from fitting noise: once the data has
+    nothing more to tell, most trees stay a single leaf. It weighs less the more rows there are.
     """
 
     rounds: int = 400

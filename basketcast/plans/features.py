@@ -135,7 +135,8 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the three alternative feature formulas for every candidate."""
     tables = open_tables(spark, data_dir)
-    totals = materialize(history_totals(tables), "pairs")
+    totals = history_totals(tables).select("user_id", "up_first_order", *products.PAIR_INPUTS)
+    totals = materialize(totals, "pairs")
     candidates = table.list_candidates(totals, tables.order_headers)
     return candidates.join(products.product_stats(totals), "product_id").select(
         *CANDIDATE,
@@ -189,7 +190,7 @@ def history_totals(tables: Tables, descriptive: bool = False) -> DataFrame:
 
 def stats_by_level(tables: Tables) -> dict[categories.Level, DataFrame]:
     """The full statistics of aisles and of departments, sharing one pass over the history."""
-    totals = materialize(history_totals(tables), "pairs")
+    totals = materialize(history_totals(tables).select("user_id", *products.PAIR_INPUTS), "pairs")
     train = categories.train_pairs(totals, users.active_users(tables.order_headers))
     stats = products.product_stats(totals)
     return {

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MAX_THREADS = 6
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,10 +36,21 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def run_concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+    """Run independent pieces of Spark work side by side, and return their results in order.
+
+    They inherit the caller's job group, tags and scratch scope.
+    """
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
+        return [future.result() for future in pending]
+
+
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 6
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent pieces of Spark work side by side, under the caller's job group and tags."""
-    with ThreadPoolExecutor(threads) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in pending]
+    """``run_concurrently`` the same work for each item."""
+    return run_concurrently(spark, *(partial(work, item) for item in items))
