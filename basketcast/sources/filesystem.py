@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to every process of the cluster."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder``, relative to it and sorted, that match a glob pattern."""
     literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
@@ -36,26 +42,36 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{content.getLength()} bytes in {content.getFileCount()} files at {modified}"
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, hadoop_path = _open(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small UTF-8 file, creating its folder if need be."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file, creating its folder if need be."""
     file_system, hadoop_path = _open(spark, path)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small UTF-8 file, creating its folder if need be."""
+    write_bytes(spark, path, text.encode())
+
+
 class TemporaryFolder:
     """A new folder with a unique name, removed on ``close`` or else when the application ends."""
 
