@@ -20,6 +20,9 @@ from basketcast.llm.simhash import drop_near_duplicates
 from basketcast.llm.tokenizing import tokenizer_file
 from basketcast.sources.tables import read_table
 
+# Passages of over 50 words are at least about this many bytes long.
+PASSAGE_BYTES = 256
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on these documents rejects, null and blank texts included."""
@@ -33,8 +36,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages and recount ``n_chars``. Documents without any text left go."""
-    shortened = remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return shortened.where(F.col("n_chars") > 0)
+    shortened = remove_repeats(docs, PASSAGE_BYTES).where(F.col("text") != "")
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
