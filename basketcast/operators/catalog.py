@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketcast.operators.columns import cast_columns
 from basketcast.operators.groups import with_row_number
 from basketcast.sources.batched import UpsertTable
-from basketcast.sources.schemas import PRODUCTS
+from basketcast.sources.deliveries import latest_records
 from basketcast.sources.workspace import materialize
 
 
@@ -43,11 +43,7 @@ def upsert_catalog(catalog: UpsertTable, changes: DataFrame) -> None:
 
     Only rows that differ from the stored ones are written, so a repeated delivery does nothing.
     """
-    latest = (
-        changes.groupBy("product_id")
-        .agg(F.max_by(F.struct(*PRODUCTS.names), "record_id").alias("row"))
-        .select("row.*")
-    )
+    latest = latest_records(changes, "product_id")
     news = materialize(latest.subtract(catalog.read(matching=latest)), "catalog-news")
     if not news.isEmpty():
         catalog.upsert(news, catalog.next_batch_id())

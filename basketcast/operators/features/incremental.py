@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketcast.operators.features.pairs import combine_purchase_totals, purchase_totals
+from basketcast.operators.features.pairs import combined_purchase_totals, purchase_totals
 from basketcast.operators.history import PAIR, is_reorder
 from basketcast.sources.batched import AppendTable, UpsertTable
 from basketcast.sources.workspace import materialize
@@ -20,18 +20,15 @@ _PRODUCT_COUNTS = ("prod_orders", "prod_reorders", "prod_distinct_user", "prod_r
 
 def open_purchase_totals(spark: SparkSession, folder: str) -> UpsertTable:
     """The stored ``purchase_totals`` of every user and product."""
-    return UpsertTable(spark, folder, StructType.fromDDL(_PURCHASE_TOTALS), PAIR)
+    schema = StructType.fromDDL(_PURCHASE_TOTALS)
+    return UpsertTable(spark, folder, schema, PAIR, merge=combined_purchase_totals())
 
 
-def merge_purchases(stored: UpsertTable, history: DataFrame, batch_id: int) -> None:
-    """Add a batch of history lines to the totals of the pairs that it touches, once."""
-    if stored.has_batch(batch_id):
-        return
-    news = purchase_totals(history)
-    if stored.next_batch_id() > 0:
-        news = materialize(news, "new-purchases")
-        news = combine_purchase_totals(stored.read(matching=news).unionByName(news))
-    stored.upsert(news, batch_id)
+def merge_purchases(
+    stored: UpsertTable, history: DataFrame, batch_id: int, delivery_id: str | None = None
+) -> None:
+    """Add a batch of history lines to the totals of its pairs, once, without reading any."""
+    stored.upsert(purchase_totals(history), batch_id, delivery_id)
 
 
 class ProductCounts:
@@ -62,12 +59,12 @@ class ProductCounts:
         pairs = materialize(pairs, "new-purchases")
         self.buyers.append(self._first_two_lines(pairs), batch_id)
 
-        new_buyers = self.buyers.read([batch_id]).select(
+        new_buyers = self.buyers.read_batch(batch_id).select(
             "product_id",
             (F.col("product_time") == 1).cast("long").alias("prod_distinct_user"),
             (F.col("product_time") == 2).cast("long").alias("prod_repeat_users"),
         )
-        earlier = self.products.read(matching=pairs.select("product_id").distinct())
+        earlier = self.products.read(matching=pairs)
         parts = earlier.unionByName(pairs, allowMissingColumns=True).unionByName(
             new_buyers, allowMissingColumns=True
         )
@@ -77,8 +74,7 @@ class ProductCounts:
     def _first_two_lines(self, pairs: DataFrame) -> DataFrame:
         """The batch's lines that are the first or second ever of their pair."""
         remembered = (
-            self.buyers.read()
-            .join(pairs, PAIR, "left_semi")
+            self.buyers.read(matching=pairs.select(*PAIR))
             .groupBy(*PAIR)
             .agg(F.count("*").alias("seen"))
         )

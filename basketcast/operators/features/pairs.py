@@ -72,16 +72,16 @@ def purchase_totals(history: DataFrame) -> DataFrame:
     return history.groupBy(*PAIR).agg(*_purchase_totals())
 
 
-def combine_purchase_totals(parts: DataFrame) -> DataFrame:
-    """Add up ``purchase_totals`` of separate batches into the totals of all their lines."""
-    return parts.groupBy(*PAIR).agg(
+def combined_purchase_totals() -> list[Column]:
+    """Aggregates that add up a pair's ``purchase_totals`` of separate batches."""
+    return [
         F.sum("up_orders").alias("up_orders"),
         F.min("up_first_order").alias("up_first_order"),
         F.max("up_last_order").alias("up_last_order"),
         F.sum("cart_sum").alias("cart_sum"),
         F.sum("cart_count").alias("cart_count"),
         F.sum("sum_order").alias("sum_order"),
-    )
+    ]
 
 
 def with_cart_position(totals: DataFrame) -> DataFrame:

@@ -83,13 +83,15 @@ def reorder_features(pairs: DataFrame) -> DataFrame:
     return product_ratios(product_stats(pairs))
 
 
-def product_features(pairs: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """All features of every product, from descriptive ``pair_totals`` and their inputs."""
-    stats = with_distinct_orders(product_stats(pairs, descriptive=True), headers, lines)
+def with_order_recency(stats: DataFrame) -> DataFrame:
+    """Add each product's mean and highest order id as shares of the highest of all."""
     stats = materialize(stats, "product-stats")
     return order_id_recency(
-        product_ratios(stats),
-        stats,
-        prod_mean_order="mean_order_id",
-        prod_recent_order="max_order_id",
+        stats, stats, prod_mean_order="mean_order_id", prod_recent_order="max_order_id"
     )
+
+
+def product_features(pairs: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """All features of every product, from descriptive ``pair_totals`` and their inputs."""
+    stats = with_distinct_orders(product_stats(pairs, descriptive=True), headers, lines)
+    return product_ratios(with_order_recency(stats))

@@ -27,7 +27,8 @@ from basketcast.operators.features.users import (
     user_profile,
 )
 from basketcast.session import run_concurrently
-from basketcast.sources.tables import Tables, read_table, store_table
+from basketcast.sources.lookups import near_ids, write_for_lookups
+from basketcast.sources.tables import Tables, read_table
 from basketcast.sources.workspace import materialize
 
 
@@ -93,10 +94,7 @@ def join_candidate_features(
 def join_optional_features(
     candidates: DataFrame, reorder_recency: DataFrame, new_products: DataFrame
 ) -> DataFrame:
-    """Add ``sum_order`` and ``user_new_products`` from tables that list only the non-zero cases.
-
-    This serves candidates made elsewhere; ``pair_totals`` yields both measures without a join.
-    """
+    """Add ``sum_order`` and ``user_new_products`` from tables that list only some cases."""
     with_recency = candidates.join(reorder_recency, history.PAIR, "left")
     return with_recency.join(new_products, "user_id", "left")
 
@@ -137,12 +135,12 @@ class FeatureStore:
         return cls(pairs, products, users)
 
     def save(self, folder: str) -> FeatureStore:
-        """Write the three tables into ``folder`` and return the stored copy."""
-        return FeatureStore(
-            store_table(self.pairs, folder, "pair_features"),
-            store_table(self.products, folder, "product_features"),
-            store_table(self.users, folder, "user_features"),
-        )
+        """Write the three tables into a new ``folder``, ready for lookups, and open that copy."""
+        by_customer = self.pairs.repartitionByRange(*history.PAIR)
+        write_for_lookups(by_customer, f"{folder}/pair_features.parquet", "user_id")
+        write_for_lookups(self.products, f"{folder}/product_features.parquet", "product_id")
+        write_for_lookups(self.users, f"{folder}/user_features.parquet", "user_id")
+        return self.load(self.pairs.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureStore:
@@ -153,6 +151,11 @@ class FeatureStore:
             read_table(spark, folder, "user_features"),
         )
 
+    def near(self, headers: DataFrame) -> FeatureStore:
+        """The store without most of what the customers of a few orders do not need."""
+        wanted = near_ids(headers, "user_id")
+        return FeatureStore(self.pairs.where(wanted), self.products, self.users.where(wanted))
+
     def candidates(
         self, headers: DataFrame, options: FeatureOptions = STANDARD_FEATURES
     ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,14 +73,17 @@ def new_product_lines(history: DataFrame) -> DataFrame:
 
 
 def sort_history(history: DataFrame) -> DataFrame:
-    """The history by customer, then order number, then product."""
-    return history.orderBy(*_HISTORY_ORDER)
+    """The history, which should be a stored table, by customer, order number and product."""
+    if oversized_keys(history, _HISTORY_ORDER) is None:
+        return history.orderBy(*_HISTORY_ORDER)
+    return purchase_sequence(history).select(*history.columns)
 
 
 def purchase_sequence(history: DataFrame) -> DataFrame:
     """The sorted history with ``product_time``: the customer's n-th purchase of the product.
 
     Unless a customer is too large for one task, a single shuffle serves numbering and sorting.
+    ``history`` is sampled before that and should be a stored table.
     """
     order = ["order_number", "order_id", F.col("add_to_cart_order").asc_nulls_last(), "reordered"]
     if oversized_keys(history, ["user_id"]) is not None:
@@ -107,6 +112,28 @@ def skip_lowest_order_ids(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(headers.join(lowest.select("order_id"), "order_id", "left_anti"), "headers")
 
 
+class Rewound(NamedTuple):
+    """The order tables as they stood one order ago."""
+
+    order_headers: DataFrame
+    prior_lines: DataFrame
+    train_lines: DataFrame
+
+
+def rewind(headers: DataFrame, lines: DataFrame) -> Rewound:
+    """Forget the next orders, and make each customer's last past order their ``train`` order."""
+    past = prior_orders(headers)
+    latest = F.max(F.struct("order_number", "order_id"))["order_id"].alias("order_id")
+    last = materialize(past.groupBy("user_id").agg(latest).select("order_id"), "last-orders")
+    marked = past.join(last.withColumn("relabelled", F.lit(TRAIN)), "order_id", "left")
+    relabelled = marked.withColumn("eval_set", F.coalesce("relabelled", "eval_set"))
+    return Rewound(
+        materialize(relabelled.drop("relabelled"), "rewound-headers"),
+        lines.join(last, "order_id", "left_anti"),
+        lines.join(last, "order_id", "left_semi"),
+    )
+
+
 def wrong_reorder_flags(history: DataFrame) -> DataFrame:
     """The lines whose flag contradicts the history, with the pair's ``first_order_number``.
 

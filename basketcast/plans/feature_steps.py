@@ -14,6 +14,7 @@ from basketcast.operators.features.names import (
     PRODUCT_FEATURES,
     PROFILE_FEATURES,
 )
+from basketcast.operators.history import PAIR
 from basketcast.plans import features
 from basketcast.sources.tables import Tables, open_tables
 from basketcast.sources.workspace import materialize
@@ -43,7 +44,10 @@ def max_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_id_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each product's mean and highest order id by the highest in the history."""
-    scaled = features.product_features(spark, data_dir)
+    totals = features.history_totals(open_tables(spark, data_dir), descriptive=True)
+    stats = products.product_stats(totals, descriptive=True)
+    order_ids = stats.select("product_id", "mean_order_id", "max_order_id")
+    scaled = products.with_order_recency(order_ids)
     return scaled.select("product_id", "prod_mean_order", "prod_recent_order")
 
 
@@ -106,10 +110,14 @@ def join_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_optional_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two measures that only some candidates have; the others get null."""
+    tables = open_tables(spark, data_dir)
+    totals = features.history_totals(tables).select(*PAIR, "reorders", "sum_order", "new_lines")
+    totals = materialize(totals, "pairs")
+    tried = totals.where("new_lines > 0").groupBy("user_id")
     candidates = table.join_optional_features(
-        _candidates(open_tables(spark, data_dir)),
-        reorder_recency(spark, data_dir),
-        user_new_products(spark, data_dir),
+        _candidates(tables, totals),
+        totals.where("reorders > 0").select(*PAIR, "sum_order"),
+        tried.agg(F.sum("new_lines").alias("user_new_products")),
     )
     return candidates.select(*IDENTIFIERS, *_OPTIONAL)
 
@@ -127,8 +135,7 @@ def labelled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each candidate in the catalog its aisle and department ids."""
     tables = open_tables(spark, data_dir)
-    placed = categories.attach_categories(_candidates(tables), tables.products)
-    return placed.select(*IDENTIFIERS, *(level.key for level in categories.LEVELS))
+    return _placed_candidates(tables, features.history_totals(tables))
 
 
 def aisle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +156,10 @@ def category_reorder_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the candidates their six category features, dropping those in untrained categories."""
-    candidates = attach_categories(spark, data_dir)
-    for level, stats in features.stats_by_level(open_tables(spark, data_dir)).items():
+    tables = open_tables(spark, data_dir)
+    totals = features.product_totals(tables)
+    candidates = _placed_candidates(tables, totals)
+    for level, stats in features.stats_by_level(tables, totals).items():
         candidates = categories.join_category_stats(candidates, stats, level).drop(level.key)
     return candidates
 
@@ -172,8 +181,11 @@ def favourite_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each candidate in the catalog its customer's favourite aisle and department."""
-    favourites = features.user_favourites(spark, data_dir)
-    candidates = categories.join_favourites(attach_categories(spark, data_dir), favourites)
+    tables = open_tables(spark, data_dir)
+    bought = materialize(features.history_totals(tables).select(*PAIR), "pairs")
+    counts = categories.user_category_counts(bought, tables.products)
+    placed = _placed_candidates(tables, bought)
+    candidates = categories.join_favourites(placed, categories.user_favourites(counts))
     return candidates.select(*IDENTIFIERS, "user_fav_aisle", "user_fav_dept")
 
 
@@ -199,8 +211,13 @@ def _counted_candidates(tables: Tables) -> DataFrame:
     return table.list_candidates(features.history_totals(tables), tables.order_headers)
 
 
-def _candidates(tables: Tables) -> DataFrame:
-    return _counted_candidates(tables).select(*IDENTIFIERS)
+def _candidates(tables: Tables, totals: DataFrame) -> DataFrame:
+    return table.list_candidates(totals, tables.order_headers).select(*IDENTIFIERS)
+
+
+def _placed_candidates(tables: Tables, totals: DataFrame) -> DataFrame:
+    placed = categories.attach_categories(_candidates(tables, totals), tables.products)
+    return placed.select(*IDENTIFIERS, *(level.key for level in categories.LEVELS))
 
 
 def _user_features(tables: Tables) -> DataFrame:

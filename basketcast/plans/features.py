@@ -26,6 +26,7 @@ from basketcast.operators.features.names import (
 from basketcast.operators.history import PAIR, TEST, TRAIN, order_history, target_orders
 from basketcast.operators.model import boosting
 from basketcast.sources import csv_files
+from basketcast.sources.batched import content_id
 from basketcast.sources.tables import Tables, open_tables
 from basketcast.sources.workspace import materialize, output_folder
 
@@ -33,6 +34,7 @@ from basketcast.sources.workspace import materialize, output_folder
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build all 47 features and the label of every reorder candidate, and export them as CSV."""
     features = table.feature_table(open_tables(spark, data_dir), descriptive=True)
+    features = materialize(features, "features")
     csv_files.write_features(features, output_folder(spark, output_dir, "features"))
     return features
 
@@ -42,7 +44,8 @@ def exported_features(
 ) -> DataFrame:
     """Export the feature table as CSV, and return it as a reader of those files gets it."""
     features = table.feature_table(open_tables(spark, data_dir), descriptive=True)
-    return csv_files.write_features(features, output_folder(spark, output_dir, "features"))
+    path = csv_files.write_features(features, output_folder(spark, output_dir, "features"))
+    return csv_files.scan_csv(spark, path, features.schema)
 
 
 def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +153,11 @@ def variant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute reorder ratio and reach per aisle and per department over the train candidates.
 
-    A weighted sum too large for 64 bits is reported as null; the ratio is unaffected.
+    The weighted sums outgrow 64 bits on large data, so they are exact 38-digit decimals.
     """
-    by_level = stats_by_level(open_tables(spark, data_dir))
-    stats = stack(categories.name_level(rows, level) for level, rows in by_level.items())
-    sums = ("weighted_lines", "weighted_reorders")
-    return stats.withColumns({name: F.col(name).try_cast("long") for name in sums})
+    tables = open_tables(spark, data_dir)
+    by_level = stats_by_level(tables, product_totals(tables))
+    return stack(categories.name_level(rows, level) for level, rows in by_level.items())
 
 
 def user_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,18 +171,27 @@ def user_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_user_product_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_id: str | None = None,
 ) -> DataFrame:
-    """Store the pair statistics of the history, then roll the train orders in as a new batch.
+    """Roll the lines of newly completed orders, ``train_lines``, into the stored pair statistics.
 
-    Run again on the same ``output_dir``, it finds both batches applied and changes nothing.
+    Only the first run on an ``output_dir`` reads ``prior_lines``, to store their statistics. A
+    delivery is known by its content unless it is given an id, and a known one changes nothing.
+    ``change_kind`` says what has happened to a pair from this delivery on.
     """
     tables = open_tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "pair-stats")
     stored = incremental.open_purchase_totals(spark, f"{folder}/pairs")
-    for batch_id, lines in enumerate([tables.prior_lines, tables.train_lines]):
-        incremental.merge_purchases(stored, order_history(tables.order_headers, lines), batch_id)
-    return pairs.user_product_stats(stored.read_changes(since=1), "sum_order", "change_kind")
+    if not stored.has_batch(0):
+        incremental.merge_purchases(stored, table.purchase_history(tables), 0)
+    delivery_id = delivery_id or content_id(tables.train_lines)
+    batch_id = stored.batch_of(delivery_id)
+    delivered = order_history(tables.order_headers, tables.train_lines)
+    incremental.merge_purchases(stored, delivered, batch_id, delivery_id)
+    return pairs.user_product_stats(stored.read_changes(batch_id), "sum_order", "change_kind")
 
 
 def history_totals(tables: Tables, descriptive: bool = False) -> DataFrame:
@@ -188,9 +199,13 @@ def history_totals(tables: Tables, descriptive: bool = False) -> DataFrame:
     return pairs.pair_totals(table.purchase_history(tables), descriptive)
 
 
-def stats_by_level(tables: Tables) -> dict[categories.Level, DataFrame]:
-    """The full statistics of aisles and of departments, sharing one pass over the history."""
-    totals = materialize(history_totals(tables).select("user_id", *products.PAIR_INPUTS), "pairs")
+def product_totals(tables: Tables) -> DataFrame:
+    """The part of ``history_totals`` that product statistics need, stored for several readers."""
+    return materialize(history_totals(tables).select("user_id", *products.PAIR_INPUTS), "pairs")
+
+
+def stats_by_level(tables: Tables, totals: DataFrame) -> dict[categories.Level, DataFrame]:
+    """The full statistics of aisles and of departments, from ``product_totals``."""
     train = categories.train_pairs(totals, users.active_users(tables.order_headers))
     stats = products.product_stats(totals)
     return {

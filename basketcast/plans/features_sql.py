@@ -91,8 +91,8 @@ by_level AS (
     UNION ALL SELECT 'department', department_id, * FROM placed
 ),
 category_stats AS (
-    SELECT category_level, category_id, sum(prod_orders)::BIGINT AS weighted_lines,
-           sum(prod_reorders)::BIGINT AS weighted_reorders,
+    SELECT category_level, category_id, sum(prod_orders)::DECIMAL(38, 0) AS weighted_lines,
+           sum(prod_reorders)::DECIMAL(38, 0) AS weighted_reorders,
            weighted_reorders / weighted_lines AS reorder_ratio,
            count(DISTINCT user_id) AS user_count, count(DISTINCT order_id) AS order_count
     FROM by_level WHERE eval_set = 'train' GROUP BY category_level, category_id

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcast.operators import history
 from basketcast.operators.features.table import FeatureOptions, purchase_history
 from basketcast.sources.tables import open_tables, store_table
-from basketcast.sources.workspace import output_folder
+from basketcast.sources.workspace import materialize, output_folder, scratch_scope
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,15 +17,16 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the history by customer, order number and product."""
-    return history.sort_history(order_history(spark, data_dir))
+    return history.sort_history(materialize(order_history(spark, data_dir), "history"))
 
 
 def purchase_sequence(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the sorted history, numbering each customer's successive purchases of a product."""
-    numbered = history.sort_history(history.purchase_sequence(order_history(spark, data_dir)))
-    return store_table(numbered, output_folder(spark, output_dir, "history"), "history")
+    with scratch_scope():
+        numbered = history.purchase_sequence(materialize(order_history(spark, data_dir), "history"))
+        return store_table(numbered, output_folder(spark, output_dir, "history"), "history")
 
 
 def audit_reorder_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,71 +1,135 @@
-"""Parquet tables that change in numbered batches, each of which takes effect exactly once.
+"""Parquet tables that change in batches numbered from 0, each of which takes effect exactly once.
 
-Every batch is a versioned output of its own. So a replayed batch is recognised and skipped, a
-half-written one is invisible, and storing a batch costs as much as the batch, not as much as the
-table. A table has one writer.
+Every batch is a versioned output of its own, so a replayed one is recognised and a half-written one
+is invisible. Every 8th batch also stores the last 8 compacted into one, every 64th the last 64, and
+so on. A row is thus rewritten once per power of 8, and a reader opens a few folders however old the
+table is. Rows are sorted for lookups by the table's first column. A table has one writer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from basketcast.sources.filesystem import find
+from basketcast.sources.filesystem import find, write_text
+from basketcast.sources.lookups import near_ids, write_for_lookups
 from basketcast.sources.tables import small_table
-from basketcast.sources.versions import COMMITTED_VERSIONS, current_version, new_version
+from basketcast.sources.versions import current_version, new_version
+
+COMPACT_EVERY = 8
+
+# Stored with each row: the first and the last batch that it stems from.
+_ORIGIN = ("first_batch", "last_batch")
+
+
+def content_id(rows: DataFrame) -> str:
+    """Names a delivery by its rows, whatever their order and wherever they are stored."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
 class AppendTable:
-    """A table to which batches of rows are added."""
+    """A table to which batches of rows are added.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark, self.folder, self.schema = spark, folder, schema
+    ``prune`` may take out, whenever batches are compacted, rows that no reader needs any more.
+    """
 
-    def batch_ids(self) -> list[int]:
-        """The numbers of the completed batches, ascending."""
-        return sorted(self._batch_paths())
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark, self.folder, self.schema, self._prune = spark, folder, schema, prune
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is complete."""
-        return current_version(self.spark, f"{self.folder}/batch-{batch_id}") is not None
+        return self._path(batch_id) is not None
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless one with this number is already complete."""
+    def next_batch_id(self) -> int:
+        """The number of complete batches, found by bisection instead of listing them all."""
+        bound = 0
+        while self.has_batch(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, bound // 2, key=lambda n: not self.has_batch(n))
+
+    def batch_of(self, delivery_id: str) -> int:
+        """The batch that holds this delivery or, if it is new, that is to hold it."""
+        for marker in find(self.spark, self.folder, f"batch-*/v*/{_marker(delivery_id)}"):
+            batch, version, _ = marker.split("/")
+            batch_id = int(batch.removeprefix("batch-"))
+            if self._path(batch_id) == f"{self.folder}/{batch}/{version}":
+                return batch_id
+        return self.next_batch_id()
+
+    def append(self, rows: DataFrame, batch_id: int, delivery_id: str | None = None) -> None:
+        """Store the next batch; do nothing if one with this number is already complete."""
         if self.has_batch(batch_id):
             return
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
+        if batch_id != 0 and not self.has_batch(batch_id - 1):
+            raise ValueError(f"Batch {batch_id} is out of turn: {self.next_batch_id()} is next")
+        origin = (F.lit(batch_id).cast("long").alias(name) for name in _ORIGIN)
+        key, span = self.schema.names[0], _compacted_span(batch_id + 1)
         with new_version(self.spark, f"{self.folder}/batch-{batch_id}") as path:
-            numbered.write.parquet(path)
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given completed batches, or of all."""
-        return self.read_numbered(batch_ids).drop("batch_id")
-
-    def read_numbered(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """Like ``read``, with each row's ``batch_id``."""
-        stored = self._batch_paths()
-        paths = [stored[number] for number in (stored if batch_ids is None else batch_ids)]
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        if not paths:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            write_for_lookups(rows.select(*self.schema.names, *origin), f"{path}/rows", key)
+            if span > 1:
+                parts = [*self._parts(batch_id + 1 - span, batch_id), f"{path}/rows"]
+                compacted = self._prune(self._open(parts)).repartitionByRange(*self.schema.names)
+                write_for_lookups(compacted, f"{path}/compacted", key)
+            if delivery_id is not None:
+                write_text(self.spark, f"{path}/{_marker(delivery_id)}", delivery_id)
 
-    def _batch_paths(self) -> dict[int, str]:
-        markers = find(self.spark, self.folder, f"batch-*/{COMMITTED_VERSIONS}")
-        return {
-            int(batch.removeprefix("batch-")): f"{self.folder}/{batch}/{version}"
-            for batch, version, _ in (marker.split("/") for marker in markers)
-        }
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows; with ``matching``, those that equal one of its rows in its columns."""
+        return self._stored(matching).select(*self.schema.names)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one complete batch brought."""
+        return self._open([f"{self._path(batch_id)}/rows"]).drop(*_ORIGIN)
+
+    def live_folders(self) -> list[str]:
+        """The folders that readers open. All other Parquet files here are the owner's to expire."""
+        return self._parts(0, self.next_batch_id())
+
+    def _stored(self, matching: DataFrame | None) -> DataFrame:
+        folders = self.live_folders()
+        rows = self._open(folders)
+        if matching is None or not folders:
+            return rows
+        close = rows.where(near_ids(matching, self.schema.names[0]))
+        return close.join(matching.distinct(), matching.columns, "left_semi")
+
+    def _parts(self, first: int, stop: int) -> list[str]:
+        """The fewest folders that together hold the batches from ``first`` up to ``stop``."""
+        parts = []
+        while stop > first:
+            span = _compacted_span(stop)
+            parts.append(f"{self._path(stop - 1)}/{'compacted' if span > 1 else 'rows'}")
+            stop -= span
+        return parts
+
+    def _path(self, batch_id: int) -> str | None:
+        return current_version(self.spark, f"{self.folder}/batch-{batch_id}")
+
+    def _open(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, *(StructField(name, LongType()) for name in _ORIGIN)])
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
-class UpsertTable:
-    """A table with a key, in which the rows of a batch replace earlier rows with the same key.
+class UpsertTable(AppendTable):
+    """A table with one row per key, to which a batch writes only the keys that it touches.
 
-    Only changed rows are written; readers take each key's latest. After every ``snapshot_every``
-    batches the whole table is written out once, and reading starts from there.
+    A key's versions are merged on reading and on compaction. By default the latest wins. With
+    ``merge``, an aggregate for each other column, a batch can add to a row without reading it.
     """
 
     def __init__(
@@ -74,57 +138,43 @@ class UpsertTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int = 50,
+        merge: Sequence[Column] = (),
     ):
-        self.keys, self.snapshot_every = list(keys), snapshot_every
-        self.changes = AppendTable(spark, f"{folder}/changes", schema)
-        self.snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch has been applied."""
-        return self.changes.has_batch(batch_id)
-
-    def next_batch_id(self) -> int:
-        """The lowest number that a new batch may have."""
-        return max(self.changes.batch_ids(), default=-1) + 1
+        super().__init__(spark, folder, schema, self._merged)
+        values = [name for name in schema.names if name not in keys]
+        self.keys = list(keys)
+        self._merge = merge or [F.max_by(name, "last_batch").alias(name) for name in values]
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch with one row per key. A batch that was applied before is skipped."""
-        applied = self.changes.batch_ids()
-        if batch_id in applied:
-            return
-        if applied and batch_id < applied[-1]:
-            raise ValueError(f"Batch {batch_id} comes too late: batch {applied[-1]} is applied")
-        self.changes.append(rows, batch_id)
-        if (len(applied) + 1) % self.snapshot_every == 0:
-            self.snapshots.append(self.read(), batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, delivery_id: str | None = None) -> None:
+        """Apply the next batch, which has one row per key; one that was applied is skipped."""
+        self.append(rows, batch_id, delivery_id)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those whose key occurs in it."""
-        versions = self._row_versions(self.snapshots.batch_ids())
-        if matching is not None:
-            versions = versions.join(matching.select(*self.keys), self.keys, "left_semi")
-        return versions.groupBy(*self.keys).agg(*self._latest_values())
+        keys = None if matching is None else matching.select(*self.keys)
+        return self._merged(self._stored(keys)).drop(*_ORIGIN)
 
     def read_changes(self, since: int) -> DataFrame:
         """The current rows with ``change_kind``: what the batches from ``since`` on did to them."""
         kind = (
-            F.when(F.min("batch_id") >= since, "inserted")
-            .when(F.max("batch_id") >= since, "updated")
+            F.when(F.col("first_batch") >= since, "inserted")
+            .when(F.col("last_batch") >= since, "updated")
             .otherwise("unchanged")
         )
-        earlier = [number for number in self.snapshots.batch_ids() if number < since]
-        by_key = self._row_versions(earlier).groupBy(*self.keys)
-        return by_key.agg(*self._latest_values(), kind.alias("change_kind"))
-
-    def _row_versions(self, snapshot_ids: list[int]) -> DataFrame:
-        """The last of the given snapshots, and all changes after it."""
-        if not snapshot_ids:
-            return self.changes.read_numbered()
-        later = [number for number in self.changes.batch_ids() if number > snapshot_ids[-1]]
-        base = self.snapshots.read_numbered(snapshot_ids[-1:])
-        return base.unionByName(self.changes.read_numbered(later))
-
-    def _latest_values(self) -> list[Column]:
-        values = [name for name in self.changes.schema.names if name not in self.keys]
-        return [F.max_by(name, "batch_id").alias(name) for name in values]
+        return self._merged(self._stored(None)).withColumn("change_kind", kind).drop(*_ORIGIN)
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        origin = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
+        return versions.groupBy(*self.keys).agg(*self._merge, *origin)
+
+
+def _compacted_span(count: int) -> int:
+    """How many batches the ``count``-th one stores together."""
+    span = 1
+    while count % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return span
+
+
+def _marker(delivery_id: str) -> str:
+    return f"_delivery-{hashlib.sha256(delivery_id.encode()).hexdigest()}"

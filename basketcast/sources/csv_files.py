@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from basketcast.session import map_concurrently
 from basketcast.sources.schemas import BASKETS, TABLE_SCHEMAS
 from basketcast.sources.tables import Tables, store_table
-from basketcast.sources.versions import new_version, resolve
+from basketcast.sources.versions import published, resolve
 from basketcast.sources.workspace import materialize
 
 # The six inputs of a prediction run. Each is a CSV file, or a folder of them, with this name.
@@ -38,41 +38,41 @@ _MAX_FILE_ROWS = 2_000_000
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV; without a schema, types are inferred from all rows.
 
-    An empty field is null, as is ``NA`` in a schema's number column; a quoted empty field is empty
-    text. A malformed row, or a header that does not match the schema, fails the job rather than
-    turning into nulls. Files of numbers alone are split among tasks. Text may hold line breaks, so
-    other files are read by one task each.
+    An empty field is null, as is ``NA`` in a number column; a quoted empty field is empty text. A
+    malformed row, or a header that does not match the schema, fails the job rather than turning
+    into nulls. Files are split among tasks, unless a quoted field is found to hold a line break.
     """
     path = resolve(spark, path)
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    numbers = [field for field in schema or [] if not isinstance(field.dataType, StringType)]
-    if schema and len(numbers) == len(schema):
-        return reader.csv(path, schema, nullValue="NA")
+    options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
+    if schema and len(_number_fields(schema)) == len(schema):
+        return spark.read.options(**options).csv(path, schema, nullValue="NA")
 
+    options["multiLine"] = _has_open_quote(spark, path)
+    if schema is None:
+        schema = spark.read.options(**options).csv(path, inferSchema=True, nullValue="NA").schema
     # Spark has one null marker for all columns. With none, all text survives, and number columns
     # are converted afterwards.
-    reader = reader.option("nullValue", None).option("multiLine", True)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    return reader.csv(path, as_text).withColumns({f.name: _to_number(f) for f in numbers})
+    texts = spark.read.options(**options, nullValue=None).csv(path, as_text)
+    return texts.withColumns({field.name: _to_number(field) for field in _number_fields(schema)})
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Make ``rows`` the content of ``<folder>/<name>``, as CSV, and return them as read back."""
-    with new_version(rows.sparkSession, f"{folder}/{name}") as path:
+def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Publish ``rows`` as the CSV files in ``<folder>/<name>``, and return that path."""
+    with published(rows.sparkSession, f"{folder}/{name}") as path:
         rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_FILE_ROWS).csv(path)
-    return scan_csv(rows.sparkSession, path, rows.schema)
+    return f"{folder}/{name}"
 
 
 def write_baskets(baskets: DataFrame, folder: str) -> DataFrame:
-    """Write ``baskets.csv``, whose files, taken in name order, are sorted by ``order_id``."""
+    """Write ``baskets.csv`` and read it back. In name order, its files are sorted by order id."""
     # Sorting reads its input twice, first to find ranges, and baskets are costly to choose.
     chosen = materialize(baskets.select(*BASKETS.names), "baskets")
-    return write_csv(chosen.orderBy("order_id"), folder, "baskets.csv")
+    path = write_csv(chosen.orderBy("order_id"), folder, "baskets.csv")
+    return scan_csv(baskets.sparkSession, path, BASKETS)
 
 
-def write_features(features: DataFrame, folder: str) -> DataFrame:
+def write_features(features: DataFrame, folder: str) -> str:
     """Write a feature table as ``features.csv``, for tools that do not read Parquet."""
     return write_csv(features, folder, "features.csv")
 
@@ -100,6 +100,16 @@ def import_csv_inputs(spark: SparkSession, csv_folder: str, table_folder: str) -
     return Tables(dict(zip(INPUT_FILES, stored)).get)
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes, which any task can tell from the line alone."""
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def _number_fields(schema: StructType) -> list[StructField]:
+    return [field for field in schema if not isinstance(field.dataType, StringType)]
+
+
 def _to_number(field: StructField) -> Column:
     text, kind = f"`{field.name}`", field.dataType.simpleString()
     number = f"coalesce(try_cast({text} AS {kind}), raise_error('Malformed {kind}: ' || {text}))"

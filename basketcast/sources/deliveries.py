@@ -122,6 +122,12 @@ def read_intake(spark: SparkSession, layout: Layout, folder: str) -> Intake:
     )
 
 
+def latest_records(accepted: DataFrame, key: str) -> DataFrame:
+    """For each key, the fields of the accepted record that arrived last."""
+    fields = F.struct(*accepted.drop("record_id").columns)
+    return accepted.groupBy(key).agg(F.max_by(fields, "record_id").alias("row")).select("row.*")
+
+
 def infer_types(records: DataFrame) -> DataFrame:
     """For every field of every file: its values counted by kind, and the narrowest type for all.
 

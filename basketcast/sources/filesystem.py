@@ -72,6 +72,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path at which there is nothing yet."""
+    file_system, source = _open(spark, path)
+    if exists(spark, new_path) or not file_system.rename(source, _open(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 class TemporaryFolder:
     """A new folder with a unique name, removed on ``close`` or else when the application ends."""
 

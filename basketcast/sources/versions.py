@@ -4,39 +4,64 @@ An output is a folder of versions, ``v000001``, ``v000002`` and so on. A version
 marker file is there, and the highest one that counts is the output's content. So a rerun replaces
 an output in one step, a failed run leaves the last good one in place, and whoever is still reading
 that one is not disturbed. Superseded versions are the owner's to expire. An output has one writer.
+
+Other tools know nothing of versions, so what is meant for them is ``published`` at a fixed path.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from basketcast.sources.filesystem import exists, find, write_text
+from basketcast.sources.filesystem import exists, find, rename, write_text
 
 _MARKER = "_COMMITTED"
-COMMITTED_VERSIONS = f"v*/{_MARKER}"
 
 
 @contextmanager
 def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     """A path to write to, which becomes the output's content if the block ends without error."""
-    taken = [int(name[1:]) for name in find(spark, output, "v*") if re.fullmatch(r"v\d+", name)]
-    if not taken and exists(spark, output):
+    last = _last_number(spark, output)
+    if not last and exists(spark, output):
         raise FileExistsError(f"{output} already holds something that is not a versioned output")
-    path = f"{output}/v{max(taken, default=0) + 1:06}"
+    path = f"{output}/v{last + 1:06}"
     yield path
     write_text(spark, f"{path}/{_MARKER}", "")
 
 
+@contextmanager
+def published(spark: SparkSession, output: str) -> Iterator[str]:
+    """A path to write to, which is renamed to ``output`` itself if the block ends without error.
+
+    What was published there before is kept, as the next version in ``<output>.earlier``. Anything
+    else that lies at that path is not touched.
+    """
+    if exists(spark, output) and not exists(spark, f"{resolve(spark, output)}/{_MARKER}"):
+        raise FileExistsError(f"{output} already holds something that was not published there")
+    earlier = f"{output}.earlier"
+    draft = f"{earlier}/draft-{uuid.uuid4().hex}"
+    yield draft
+    write_text(spark, f"{draft}/{_MARKER}", "")
+    if exists(spark, output):
+        rename(spark, output, f"{earlier}/v{_last_number(spark, earlier) + 1:06}")
+    rename(spark, draft, output)
+
+
 def current_version(spark: SparkSession, output: str) -> str | None:
     """The folder of the output's latest complete version, if it has one."""
-    markers = find(spark, output, COMMITTED_VERSIONS)
+    markers = find(spark, output, f"v*/{_MARKER}")
     return f"{output}/{markers[-1].split('/')[0]}" if markers else None
 
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where to read: an output's current version, or the path itself if others wrote it."""
     return current_version(spark, path) or path
+
+
+def _last_number(spark: SparkSession, folder: str) -> int:
+    names = (name for name in find(spark, folder, "v*") if re.fullmatch(r"v\d+", name))
+    return max((int(name[1:]) for name in names), default=0)

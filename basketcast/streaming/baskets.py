@@ -10,6 +10,7 @@ from basketcast.operators.history import TEST
 from basketcast.plans.serving import Predictor
 from basketcast.sources.batched import AppendTable, UpsertTable
 from basketcast.sources.schemas import BASKETS, SCORES
+from basketcast.sources.workspace import materialize
 from basketcast.streaming.job import StreamJob
 
 
@@ -32,8 +33,8 @@ class OptimalBasketStream(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.scores.append(rows, batch_id)
-        touched = self.scores.read([batch_id]).select("order_id").distinct()
-        known = self.scores.read().join(touched, "order_id", "left_semi")
+        touched = self.scores.read_batch(batch_id).select("order_id")
+        known = materialize(self.scores.read(matching=touched), "known-scores")
         self.baskets.upsert(optimal_baskets(known), batch_id)
 
     def read(self) -> DataFrame:

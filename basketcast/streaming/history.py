@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from basketcast.operators.history import order_history
 from basketcast.sources.batched import AppendTable
 from basketcast.sources.schemas import ORDER_HEADERS, ORDER_LINES
+from basketcast.sources.workspace import materialize
 from basketcast.streaming.job import StreamJob
 
 _HISTORY = StructType([*ORDER_HEADERS, *ORDER_LINES[1:]])
@@ -19,7 +20,8 @@ class OrderHistoryStream(StreamJob):
 
     Either may come first, by any distance. A stream-stream join would then have to keep every line
     in its state for ever. An order has only one header, though, so a matched line is finished, and
-    this job keeps just the headers and the lines that are still waiting.
+    this job keeps just the headers and the lines that had to wait. A batch looks up the headers of
+    its lines and the waiting lines of its headers; those leave the list when it is compacted.
     """
 
     sources = ("order_headers", "prior_lines")
@@ -28,8 +30,7 @@ class OrderHistoryStream(StreamJob):
         super().__init__(spark, folder)
         self.history = AppendTable(spark, f"{folder}/history", _HISTORY)
         self.headers = AppendTable(spark, f"{folder}/headers", ORDER_HEADERS)
-        # Each batch of this table is the complete waiting list after that batch.
-        self.waiting = AppendTable(spark, f"{folder}/waiting", ORDER_LINES)
+        self.waiting = AppendTable(spark, f"{folder}/waiting", ORDER_LINES, self._unmatched)
 
     def prepare(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         return headers.withColumn("is_header", F.lit(True)).unionByName(
@@ -38,16 +39,21 @@ class OrderHistoryStream(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.headers.append(rows.where("is_header"), batch_id)
-        headers = self.headers.read()
+        new_headers = self.headers.read_batch(batch_id)
+        released = self.waiting.read(matching=new_headers.select("order_id"))
         arrived = rows.where(~F.col("is_header")).select(*ORDER_LINES.names)
-        lines = self.waiting_lines().unionByName(arrived)
-        self.history.append(order_history(headers, lines), batch_id)
-        matched = self.history.read([batch_id]).select("order_id").distinct()
-        self.waiting.append(lines.join(matched, "order_id", "left_anti"), batch_id)
+        known = materialize(self.headers.read(matching=arrived.select("order_id")), "headers")
+        matched = order_history(new_headers, released).unionByName(order_history(known, arrived))
+        self.history.append(matched, batch_id)
+        self.waiting.append(arrived.join(known, "order_id", "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self.history.read()
 
     def waiting_lines(self) -> DataFrame:
         """The lines whose header has not come yet."""
-        return self.waiting.read(self.waiting.batch_ids()[-1:])
+        return self._unmatched(self.waiting.read())
+
+    def _unmatched(self, lines: DataFrame) -> DataFrame:
+        headers = self.headers.read(matching=lines.select("order_id"))
+        return lines.join(headers, "order_id", "left_anti")

@@ -16,6 +16,7 @@ from basketcast.operators.features.products import product_ratios
 from basketcast.operators.features.users import rhythm_measures
 from basketcast.operators.history import is_prior, order_history
 from basketcast.sources.batched import UpsertTable
+from basketcast.sources.lookups import near_ids
 from basketcast.streaming.job import StreamJob
 
 _USER_RHYTHM = (
@@ -59,8 +60,7 @@ class UserOrderStatsStream(StreamJob):
 class UserProductStatsStream(StreamJob):
     """From a stream of lines, with the ``headers`` at rest: the statistics of every pair.
 
-    The stored totals are the only state. There are nearly as many pairs as lines, and merging them
-    by column is several times faster than keeping a second copy, key by key, in a state store.
+    The stored totals are the only state, and a batch adds to them without reading them.
     """
 
     sources = ("prior_lines",)
@@ -71,7 +71,7 @@ class UserProductStatsStream(StreamJob):
         self.table = open_purchase_totals(spark, f"{folder}/pairs")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        merge_purchases(self.table, order_history(self.headers, rows), batch_id)
+        merge_purchases(self.table, _with_headers(rows, self.headers), batch_id)
 
     def read(self) -> DataFrame:
         return user_product_stats(self.table.read(), "sum_order")
@@ -92,7 +92,7 @@ class ProductStatsStream(StreamJob):
         self.counts = ProductCounts(spark, folder)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.counts.merge(order_history(self.headers, rows), batch_id)
+        self.counts.merge(_with_headers(rows, self.headers), batch_id)
 
     def read(self) -> DataFrame:
         return product_ratios(self.counts.products.read()).select(
@@ -103,3 +103,8 @@ class ProductStatsStream(StreamJob):
             "prod_reorder_times",
             "prod_reorder_ratio",
         )
+
+
+def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """A batch as history. Little of the headers is read if they are stored by ``order_id``."""
+    return order_history(headers.where(near_ids(lines, "order_id")), lines)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,38 @@ def files_in(folder: Path, pattern: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.glob(pattern) if path.is_file()}
 
 
+def csv_rows(folder: Path) -> list[tuple[str, ...]]:
+    """What a plain reader finds in all CSV files at any depth below a folder, in name order."""
+    parts = (path.read_text().splitlines()[1:] for path in sorted(folder.rglob("*.csv")))
+    return [tuple(row) for lines in parts for row in csv.reader(lines)]
+
+
+def f1_of(basket: Iterable, truth: Iterable) -> float:
+    """The F1 of two sets of items, an empty one being the item None."""
+    basket, truth = set(basket) or {None}, set(truth) or {None}
+    return 2 * len(basket & truth) / (len(basket) + len(truth))
+
+
+def best_basket(scores: Mapping[int, float], p_none: float | None = None) -> list[int | None]:
+    """The items of highest expected F1, from the joint distribution of hits and misses."""
+    chances = {product: min(max(score, 0), 1) for product, score in scores.items()}
+    ranked = sorted(chances, key=lambda product: (-chances[product], product))
+
+    def counts(products: list[int]) -> np.ndarray:
+        return reduce(np.convolve, ([1 - chances[p], chances[p]] for p in products), np.ones(1))
+
+    p_none = counts(ranked)[0] if p_none is None else p_none
+    worths = []
+    for k in range(len(ranked) + 1):
+        joint = np.outer(counts(ranked[:k]), counts(ranked[k:]))
+        hits, misses = np.indices(joint.shape)
+        for basket, bonus in (([*ranked[:k], None], 2 * p_none / (k + 2)), (ranked[:k], 0)):
+            sizes = np.maximum(len(basket) + hits + misses, 1)
+            worths.append((basket, (joint * 2 * hits / sizes).sum() + bonus))
+    peak = max(worth for _, worth in worths)
+    return next(basket for basket, worth in worths if worth >= peak - 1e-12)
+
+
 def run_sql(data_dir: str, sql: str, **extra: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables and any further Arrow tables."""
     with duckdb.connect() as connection:

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketcast.operators.baskets import selection
 from basketcast.operators.features import pairs, table, users
+from basketcast.operators.groups import MAX_GROUP_ROWS_SETTING
 from basketcast.operators.history import order_history
+from basketcast.plans import feature_steps, features, history
 from basketcast.sources.tables import open_tables
 
 
@@ -33,6 +36,27 @@ def plan_of(capsys):
     return final_plan
 
 
+@pytest.fixture
+def all_plans_of(spark, small_shop, monkeypatch, capsys):
+    """The plans of everything that a job writes on its way, and of its result."""
+
+    def explaining(write):
+        def explain_and_write(writer, *args, **options):
+            writer._df.explain("formatted")
+            write(writer, *args, **options)
+
+        return explain_and_write
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+
+    def plans(job):
+        job(spark, small_shop).explain("formatted")
+        return capsys.readouterr().out
+
+    return plans
+
+
 def hot_or(value):
     return F.when(F.col("id") % 3 == 0, 7).otherwise(value)
 
@@ -59,8 +83,8 @@ def test_the_history_join_splits_a_hot_order(cluster_like, small_shop, plan_of):
         F.hash("id").alias("add_to_cart_order"),
         F.lit(0).alias("reordered"),
     )
-    history = order_history(open_tables(cluster_like, small_shop).order_headers, lines)
-    plan = plan_of(pairs.pair_totals(history, descriptive=True))
+    joined = order_history(open_tables(cluster_like, small_shop).order_headers, lines)
+    plan = plan_of(pairs.pair_totals(joined, descriptive=True))
     assert "skew=true" in plan
     assert plan.count("Exchange") == 3
 
@@ -71,3 +95,29 @@ def test_the_candidate_join_splits_a_hot_customer(cluster_like, small_shop, plan
     )
     headers = open_tables(cluster_like, small_shop).order_headers
     assert "skew=true" in plan_of(table.list_candidates(totals, headers))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feature_steps.join_optional_features,
+        feature_steps.fill_missing,
+        feature_steps.join_category_stats,
+        feature_steps.join_favourites,
+        feature_steps.order_id_recency,
+        features.train_set,
+        history.purchase_sequence,
+    ],
+)
+def test_the_lines_are_scanned_once(all_plans_of, job):
+    assert all_plans_of(job).count("prior_lines.parquet") == 1
+
+
+def test_the_widest_join_of_the_feature_table_runs_once(all_plans_of):
+    assert all_plans_of(features.feature_table).count("/profiles-") == 1
+
+
+@pytest.mark.parametrize("job", [history.purchase_sequence, history.sort_history])
+def test_copies_of_a_hot_line_are_sorted_by_many_tasks(spark, all_plans_of, tiny_limits, job):
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, "1")
+    assert "product_time" in re.findall(r"rangepartitioning\(.*", all_plans_of(job))[-1]

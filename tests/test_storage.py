@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketcast.plans import features, history, ingestion
-from basketcast.sources import workspace
+from basketcast.sources import batched, workspace
 from basketcast.sources.batched import AppendTable, UpsertTable
 from basketcast.sources.filesystem import exists
 from basketcast.sources.schemas import AISLES
@@ -50,28 +50,51 @@ def test_a_half_written_batch_is_invisible_and_a_replay_is_skipped(spark, tmp_pa
     assert rows_of(table.read()) == [(1, "tea"), (1, "tea")]
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 50])
-def test_the_latest_version_of_each_key_wins(spark, tmp_path, snapshot_every):
-    table = UpsertTable(spark, str(tmp_path), AISLES, ["aisle_id"], snapshot_every)
+@pytest.mark.parametrize("compact_every", [2, 3, 8])
+def test_the_latest_version_of_each_key_wins(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(batched, "COMPACT_EVERY", compact_every)
+    table = UpsertTable(spark, str(tmp_path), AISLES, ["aisle_id"])
     table.upsert(aisles(spark, (1, "tea"), (2, "milk"), (3, "fruit")), 0)
     table.upsert(aisles(spark, (2, None), (4, "bread")), 1)
-    table.upsert(aisles(spark, (4, "bakery")), 10)
+    table.upsert(aisles(spark, (4, "bakery")), 2)
+    table.upsert(aisles(spark, (1, "stale")), 1)
 
-    assert table.snapshots.batch_ids() == ([1] if snapshot_every == 2 else [])
+    assert len(table.live_folders()) == {2: 2, 3: 1, 8: 3}[compact_every]
     assert rows_of(table.read()) == [(1, "tea"), (2, None), (3, "fruit"), (4, "bakery")]
     assert rows_of(table.read(matching=aisles(spark, (4, ""), (5, "")))) == [(4, "bakery")]
     kinds = table.read_changes(since=1).select("aisle_id", "change_kind")
     assert rows_of(kinds) == [(1, "unchanged"), (2, "updated"), (3, "unchanged"), (4, "inserted")]
-    with pytest.raises(ValueError, match="too late"):
-        table.upsert(aisles(spark, (1, "stale")), 5)
+    with pytest.raises(ValueError, match="out of turn"):
+        table.upsert(aisles(spark, (1, "early")), 5)
+
+
+def test_an_append_table_is_compacted_as_it_ages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batched, "COMPACT_EVERY", 3)
+    table, folders = AppendTable(spark, str(tmp_path), AISLES), []
+    for number in range(11):
+        assert table.next_batch_id() == number
+        table.append(aisles(spark, (number % 4, "tea")), number)
+        folders.append(len(table.live_folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert rows_of(table.read()) == sorted((number % 4, "tea") for number in range(11))
+
+
+@pytest.mark.parametrize("count", [0, 3, 700, 5000])
+def test_a_lookup_finds_its_rows_however_many_ids_it_has(spark, tmp_path, count):
+    ids = spark.range(20_000).selectExpr("xxhash64(id) AS aisle_id", "string(id) AS aisle")
+    ids = aisles(spark, (-(2**63), "lowest"), (2**63 - 1, "highest")).union(ids)
+    table = AppendTable(spark, str(tmp_path), AISLES)
+    table.append(ids, 0)
+    wanted = aisles(spark, *ids.head(count))
+    assert rows_of(table.read(matching=wanted.select("aisle_id"))) == rows_of(wanted)
 
 
 @pytest.mark.parametrize("job", [ingestion.upsert_catalog, features.merge_user_product_stats])
 def test_merging_again_changes_nothing(spark, job, awkward_shop, tmp_path):
     first = rows_of(job(spark, awkward_shop, str(tmp_path)))
-    stored = files_in(tmp_path, "*/changes/**/*")
+    stored = files_in(tmp_path, "*/batch-*/**/*")
     assert rows_of(job(spark, awkward_shop, str(tmp_path))) == first
-    assert stored and files_in(tmp_path, "*/changes/**/*") == stored
+    assert stored and files_in(tmp_path, "*/batch-*/**/*") == stored
 
 
 def test_clean_lines_and_quarantine_are_separate_tables(spark, awkward_shop, tmp_path):
@@ -86,7 +109,7 @@ def test_clean_lines_and_quarantine_are_separate_tables(spark, awkward_shop, tmp
     assert stored("quarantine") == [row for row in lines if row[-1] != "ok"]
 
 
-def test_the_history_is_stored_sorted(spark, medium_shop, tmp_path):
+def test_the_history_is_stored_sorted(spark, medium_shop, tmp_path, either_route):
     history.purchase_sequence(spark, medium_shop, str(tmp_path))
     keys = [
         (row["user_id"], row["order_number"], row["product_id"])

@@ -4,12 +4,13 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from basketcast.operators.baskets.selection import optimal_baskets
 from basketcast.operators.model.boosting import BoostingSettings
 from basketcast.plans import baskets, features, history
 from basketcast.plans.serving import Predictor
-from basketcast.sources import versions
+from basketcast.sources import batched, versions
 from basketcast.sources.tables import open_tables
 from basketcast.streaming.baskets import BasketPredictionStream, OptimalBasketStream
 from basketcast.streaming.history import OrderHistoryStream
@@ -42,6 +43,8 @@ def replay(spark, tmp_path, monkeypatch):
         fail_once(f"after {batch}")
 
     monkeypatch.setattr(versions, "write_text", unreliable_marker)
+    # The batch that fails is also one that compacts.
+    monkeypatch.setattr(batched, "COMPACT_EVERY", 2)
 
     def run(kind, shop, *at_rest):
         for name in kind.sources:
@@ -113,6 +116,41 @@ def test_predicted_baskets_equal_batch_prediction(spark, replay, small_shop, tmp
     assert_same_table(replay(BasketPredictionStream, small_shop, predictor).read(), expected)
 
 
+@pytest.mark.parametrize(
+    "kind", [OrderHistoryStream, UserProductStatsStream, ProductStatsStream, OptimalBasketStream]
+)
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, kind):
+    session = spark.newSession()
+    # Vectored reads would escape the file system's count of bytes.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    session.range(1_000_000, numPartitions=2).selectExpr(
+        *("id AS order_id", "xxhash64(id) AS user_id", "'prior' AS eval_set", "1 AS order_number"),
+        *("1 AS order_dow", "1 AS order_hour_of_day", "rand(0) AS days_since_prior_order"),
+    ).write.option("parquet.page.row.count.limit", 2000).parquet(f"{tmp_path}/headers")
+    headers = session.read.parquet(f"{tmp_path}/headers")
+    at_rest = [headers] if kind.sources == ("prior_lines",) else []
+    job = kind(session, f"{tmp_path}/job", *at_rest)
+
+    def apply(orders, new_headers, batch_id):
+        rows = orders.selectExpr(
+            *("id AS order_id", f"id % 9 + {batch_id} AS product_id", "1 AS add_to_cart_order"),
+            *("0 AS reordered", "rand(0) AS score"),
+        )
+        if kind is OptimalBasketStream:
+            longer_lists = {"order_id": "order_id div 200", "product_id": "xxhash64(score)"}
+            rows = rows.withColumns({name: F.expr(value) for name, value in longer_lists.items()})
+        streams = [new_headers, rows] if kind is OrderHistoryStream else [rows]
+        job.apply_batch(job.prepare(*streams), batch_id)
+
+    apply(session.range(1_000_000, numPartitions=2), headers, 0)
+    before = statistics.get("file").getLong("bytesRead")
+    apply(session.range(5, 1_000_000, 400_000), headers.limit(0), 1)
+    read = statistics.get("file").getLong("bytesRead") - before
+    stored = tmp_path.glob("**/*.parquet" if at_rest else "job/**/*.parquet")
+    assert 0 < read < sum(path.stat().st_size for path in stored) / 10
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     landing = tmp_path / "order_headers"
     write_rows(landing / "0.parquet", "order_headers", [(1, 7, "prior", 1, 0, 9, None)])
