@@ -20,12 +20,12 @@ from basketcast.plans import (
     ingestion,
     insights,
     modelling,
+    recurring,
 )
 from basketcast.plans.prediction import predict_next_baskets
 from basketcast.plans.serving import Predictor
 from basketcast.session import build_session
 from basketcast.sources.tables import open_tables, store_table
-from basketcast.sources.versions import current_version
 from basketcast.streaming.baskets import BasketPredictionStream, OptimalBasketStream
 from basketcast.streaming.history import OrderHistoryStream
 from basketcast.streaming.job import read_stream
@@ -41,6 +41,7 @@ _JOB_MODULES = (
     features,
     feature_steps,
     modelling,
+    recurring,
     baskets,
     evaluation,
     insights,
@@ -82,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     settings, options = _read_flags(BoostingSettings, args), _read_flags(FeatureOptions, args)
     predict_next_baskets(spark, args.csv_dir, args.output_dir, settings, options, args.resume)
-    print("Baskets are in", current_version(spark, f"{args.output_dir}/baskets.csv"))
+    print(f"Baskets are in {args.output_dir}/baskets.csv")
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = list_jobs()[args.job]
-    offered = {"output_dir": args.output_dir, "model_dir": args.model_dir}
+    offered = {key: getattr(args, key) for key in ("output_dir", "model_dir", "delivery_id")}
     wanted = inspect.signature(job).parameters
     result = job(spark, args.data_dir, **{key: offered[key] for key in offered if key in wanted})
     store_table(result, f"{args.output_dir}/results", args.job).show()
@@ -148,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("output_dir", help="the result goes to results/<job>.parquet in here")
     run.add_argument("--model-dir", help="a saved model, for the jobs that can use one")
+    run.add_argument("--delivery-id", help="names a delivery to merge; by default its content does")
     run.set_defaults(handler=_run)
 
     prepare = commands.add_parser("prepare", help="store features and a model for streaming")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.arithmetic import clip
 from basketcast.operators.features.names import CANDIDATE, LABEL, MODEL_INPUTS
+from basketcast.operators.features.table import STANDARD_FEATURES, FeatureOptions, feature_table
 from basketcast.sources.filesystem import read_text, write_text
+from basketcast.sources.tables import Tables
 from basketcast.sources.versions import new_version, resolve
 from basketcast.sources.workspace import shared_folder
 
@@ -33,9 +35,7 @@ class BoostingSettings:
 
     ``learning_rate`` is the share of the remaining error that each tree after the first corrects.
     ``input_sample`` is drawn anew for every split. ``split_penalty`` is the total squared error
-    that the top split of such a tree must remove; deeper splits must remove as much per row. Spark
-    does not shrink leaves, so this is what keeps late rounds from fitting noise: once the data has
-    nothing more to tell, most trees stay a single leaf. It weighs less the more rows there are.
+    that the top split of such a tree must remove; deeper splits must remove as much per row.
     """
 
     rounds: int = 400
@@ -44,7 +44,7 @@ class BoostingSettings:
     min_leaf_rows: int = 26
     row_sample: float = 0.72
     input_sample: float = 0.68
-    split_penalty: float = 0.5
+    split_penalty: float = 0.16
     seed: int = 4351
 
     def estimator(self, row_count: int) -> GBTRegressor:
@@ -79,26 +79,31 @@ def feature_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(assemble_features(inputs)).alias("features")
 
 
+def fitting_partitions(row_count: int) -> int:
+    """The number of tasks and their size both grow with the root of the rows, up to a limit."""
+    balanced = math.sqrt(row_count / _MIN_TASK_ROWS)
+    return math.ceil(max(balanced, row_count / _MAX_TASK_ROWS, 1))
+
+
 def arrange_for_fitting(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Spread rows evenly and in a fixed order.
 
-    Spark's learners sample by position. A fixed layout makes a fit independent of how its input
-    happened to be stored, and lets a lost partition be rebuilt exactly as it was.
+    Spark's learners sample by position. A layout that follows from the rows alone makes a fit
+    independent of the cluster and of how its input was stored, and lets a lost partition be rebuilt
+    exactly as it was.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(row_count / _MIN_TASK_ROWS))
-    tasks = max(busy_cores, math.ceil(row_count / _MAX_TASK_ROWS), 1)
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(fitting_partitions(row_count), *keys).sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)
 class ReorderModel:
-    """Fitted trees, together with the names of their inputs in order."""
+    """Fitted trees, with the names of their inputs in order and the formulas behind those."""
 
     trees: GBTRegressionModel
     inputs: tuple[str, ...]
     settings: BoostingSettings
     train_rows: int
+    options: FeatureOptions = STANDARD_FEATURES
 
     @classmethod
     def fit(
@@ -106,8 +111,9 @@ class ReorderModel:
         train: DataFrame,
         settings: BoostingSettings = FINAL_SETTINGS,
         inputs: Sequence[str] = MODEL_INPUTS,
+        options: FeatureOptions = STANDARD_FEATURES,
     ) -> ReorderModel:
-        """Learn from all rows of ``train``, which is read twice and should be a stored table."""
+        """Learn from all rows of ``train``, a stored table that was built with ``options``."""
         row_count = train.count()
         if row_count == 0:
             raise ValueError("There are no labelled candidates to learn from")
@@ -115,7 +121,12 @@ class ReorderModel:
         shared_folder(train.sparkSession)
         rows = arrange_for_fitting(train, CANDIDATE, row_count)
         trees = settings.estimator(row_count).fit(rows.select(feature_vector(inputs), LABEL))
-        return cls(trees, tuple(inputs), settings, row_count)
+        return cls(trees, tuple(inputs), settings, row_count, options)
+
+    def features(self, tables: Tables, labelled: bool = True) -> DataFrame:
+        """A shop's candidates with this model's inputs, computed as they were for its training."""
+        beyond = not set(self.inputs) <= set(self.options.columns())
+        return feature_table(tables, descriptive=beyond, labelled=labelled, options=self.options)
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add ``score``, the estimated reorder probability, clipped to [0, 1]."""
@@ -123,11 +134,13 @@ class ReorderModel:
         return estimates.select(*candidates.columns, clip("prediction").alias("score"))
 
     def save(self, spark: SparkSession, output: str) -> None:
-        """Make this model, with its input names and settings, the content of ``output``."""
+        """Make this model, with all that describes it, the content of ``output``."""
         description = {
             "inputs": self.inputs,
             "settings": asdict(self.settings),
+            "feature_options": asdict(self.options),
             "train_rows": self.train_rows,
+            "train_partitions": fitting_partitions(self.train_rows),
         }
         with new_version(spark, output) as folder:
             self.trees.write().session(spark).save(f"{folder}/trees")
@@ -143,4 +156,5 @@ class ReorderModel:
             tuple(description["inputs"]),
             BoostingSettings(**description["settings"]),
             description["train_rows"],
+            FeatureOptions(**description["feature_options"]),
         )

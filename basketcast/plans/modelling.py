@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.operators import history
+from basketcast.operators.baskets import evaluation
 from basketcast.operators.features import table
 from basketcast.operators.features.names import (
     CANDIDATE,
@@ -28,8 +30,9 @@ from basketcast.operators.model.boosting import (
     ReorderModel,
 )
 from basketcast.plans import features
-from basketcast.sources.csv_files import write_csv
-from basketcast.sources.tables import open_tables
+from basketcast.session import map_concurrently, run_concurrently
+from basketcast.sources.csv_files import write_baskets, write_csv
+from basketcast.sources.tables import Tables, open_tables
 from basketcast.sources.workspace import materialize, output_folder
 
 
@@ -52,14 +55,19 @@ def score_candidates(
     model_dir: str | None = None,
     settings: BoostingSettings = FINAL_SETTINGS,
 ) -> DataFrame:
-    """Score every test candidate with the model saved in ``model_dir``, or train and save one."""
-    candidates = table.feature_table(open_tables(spark, data_dir), labelled=model_dir is None)
-    if model_dir is None:
-        model_dir = _model_folder(spark, None)
+    """Score every test candidate with the model saved in ``model_dir``, or train and save one.
+
+    The features are built with the options that the model was trained with.
+    """
+    if model_dir:
+        model = ReorderModel.load(spark, model_dir)
+        candidates = model.features(open_tables(spark, data_dir), labelled=False)
+    else:
+        model_dir, candidates = _model_folder(spark, None), features.prune_features(spark, data_dir)
         train = materialize(table.training_rows(candidates), "train")
         ReorderModel.fit(train, settings).save(spark, model_dir)
-    model = ReorderModel.load(spark, model_dir)
-    return model.score(table.scoring_rows(candidates)).select(*CANDIDATE, "score")
+        model = ReorderModel.load(spark, model_dir)
+    return model.score(table.scoring_rows(candidates, model.inputs)).select(*CANDIDATE, "score")
 
 
 def training_logloss(
@@ -69,23 +77,56 @@ def training_logloss(
     settings: BoostingSettings = FINAL_SETTINGS,
 ) -> DataFrame:
     """Report the training losses after every boosting round, of a saved model or a new one."""
-    train = _train_set(spark, data_dir)
-    model = ReorderModel.load(spark, model_dir) if model_dir else ReorderModel.fit(train, settings)
+    if model_dir:
+        model = ReorderModel.load(spark, model_dir)
+        train = table.training_rows(model.features(open_tables(spark, data_dir)), model.inputs)
+    else:
+        train = _train_set(spark, data_dir)
+        model = ReorderModel.fit(train, settings)
     return inspection.loss_by_round(model, train).withColumnRenamed("row_count", "train_rows")
 
 
-def feature_importance(
+def importance_table(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
     settings: BoostingSettings = FINAL_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Rank the inputs of a saved model, or a new one, by their share of its split gain."""
+    """Write gain, cover and frequency of a saved or a new model's inputs as ``importance.csv``."""
     if model_dir:
         model = ReorderModel.load(spark, model_dir)
     else:
         model = ReorderModel.fit(_train_set(spark, data_dir), settings)
-    return inspection.feature_importance(spark, model)
+    train_rows = F.lit(model.train_rows).cast("long")
+    importance = inspection.feature_importance(spark, model).withColumn("train_rows", train_rows)
+    write_csv(importance, output_folder(spark, output_dir, "importance"), "importance.csv")
+    return importance
+
+
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: BoostingSettings = FINAL_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rank the inputs of a saved model, or a new one, by their share of its split gain."""
+    importance = importance_table(spark, data_dir, model_dir, settings, output_dir)
+    return importance.select("feature", "input_number", "gain", "gain_rank")
+
+
+def feature_split_usage(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: BoostingSettings = FINAL_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Say how often a saved or a new model splits on each input, and how many rows that decides."""
+    importance = importance_table(spark, data_dir, model_dir, settings, output_dir)
+    usage = ["split_count", "covered_rows", "frequency", "cover"]
+    return importance.select("feature", "train_rows", *usage)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +185,7 @@ def ablate_features(
 
 
 def eliminate_features(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = validation.SCREENING_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = VALIDATION_SETTINGS
 ) -> DataFrame:
     """Refit repeatedly, each time without the least useful feature, until 28 of 47 are left."""
     holdout = _full_holdout(spark, data_dir)
@@ -175,6 +216,51 @@ def cross_validate_baskets(
     return validation.cross_validate_baskets(labelled, settings=settings)
 
 
+def backtest_reorder_model(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = VALIDATION_SETTINGS
+) -> DataFrame:
+    """Learn as of one order ago, and see how that model holds up on the orders that came next."""
+    today = open_tables(spark, data_dir)
+    earlier = history.rewind(today.order_headers, today.prior_lines)
+    rewound = Tables({"products": today.products, **earlier._asdict()}.get)
+    past, following = map_concurrently(
+        spark, lambda tables: table.training_rows(table.feature_table(tables)), [rewound, today]
+    )
+    return validation.backtest(past, following, settings)
+
+
+def baskets_with_learned_none(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = FINAL_SETTINGS,
+    fold_settings: BoostingSettings = VALIDATION_SETTINGS,
+) -> DataFrame:
+    """Choose baskets with a learned chance of no reorder, next to those with the derived chance.
+
+    Train orders are judged by models that have not seen their customer's fold, and the two mean F1s
+    are written as ``mean_f1.csv``. The test orders' baskets are written as ``baskets.csv``.
+    """
+    candidates = materialize(features.prune_features(spark, data_dir), "candidates")
+    labelled = table.labelled_candidates(candidates)
+    model, train_scores, estimates = run_concurrently(
+        spark,
+        lambda: ReorderModel.fit(labelled, settings),
+        lambda: validation.out_of_fold_scores(labelled, settings=fold_settings),
+        lambda: empty_orders.estimate_none_unseen(_labelled_orders(spark, data_dir)),
+    )
+    test_scores = model.score(table.scoring_rows(candidates)).select(*CANDIDATE, "score")
+    scores = train_scores.unionByName(test_scores, allowMissingColumns=True)
+    scores = materialize(scores.join(estimates, "order_id"), "scores")
+    orders = materialize(evaluation.compare_none_estimates(scores), "baskets")
+
+    folder = output_folder(spark, output_dir, "baskets")
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("f1", "derived_f1"))
+    write_csv(orders.agg(F.count("f1").alias("train_orders"), *means), folder, "mean_f1.csv")
+    write_baskets(orders.where(F.col("eval_set") == history.TEST), folder)
+    return orders
+
+
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a monotone mapping from raw scores to probabilities and apply it to all candidates."""
     return calibration.calibrate_scores(open_tables(spark, data_dir).external_scores)
@@ -182,8 +268,14 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def none_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn, and estimate for every train and test order, the chance that it holds no reorder."""
+    orders = _labelled_orders(spark, data_dir)
+    return empty_orders.estimate_none(orders, orders)
+
+
+def _labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = features.user_profile(spark, data_dir)
-    return empty_orders.estimate_none(profiles, open_tables(spark, data_dir).train_lines)
+    orders = empty_orders.label_empty_orders(profiles, open_tables(spark, data_dir).train_lines)
+    return materialize(orders, "labelled-orders")
 
 
 def _train_set(spark: SparkSession, data_dir: str) -> DataFrame:

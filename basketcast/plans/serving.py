@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,6 @@ from basketcast.operators.features.table import (
     training_rows,
 )
 from basketcast.operators.model.boosting import FINAL_SETTINGS, BoostingSettings, ReorderModel
-from basketcast.sources.filesystem import read_text, write_text
 from basketcast.sources.schemas import SCORES
 from basketcast.sources.tables import Tables
 from basketcast.sources.versions import new_version, resolve
@@ -28,7 +26,6 @@ class Predictor:
 
     features: FeatureStore
     model: ReorderModel
-    options: FeatureOptions
 
     @classmethod
     def prepare(
@@ -44,22 +41,19 @@ class Predictor:
         with new_version(spark, f"{folder}/predictor") as path, scratch_scope():
             features = FeatureStore.build(tables, options=options).save(f"{path}/features")
             train = training_rows(features.candidates(tables.order_headers, options), inputs)
-            model = ReorderModel.fit(materialize(train, "train"), settings, inputs)
+            model = ReorderModel.fit(materialize(train, "train"), settings, inputs, options)
             model.save(spark, f"{path}/model")
-            write_text(spark, f"{path}/options.json", json.dumps(asdict(options), indent=2))
-        return cls(features, model, options)
+        return cls(features, model)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Predictor:
         """Open what ``prepare`` stored."""
         path = resolve(spark, f"{folder}/predictor")
-        return cls(
-            FeatureStore.load(spark, f"{path}/features"),
-            ReorderModel.load(spark, f"{path}/model"),
-            FeatureOptions(**json.loads(read_text(spark, f"{path}/options.json"))),
-        )
+        features = FeatureStore.load(spark, f"{path}/features")
+        return cls(features, ReorderModel.load(spark, f"{path}/model"))
 
     def predict(self, headers: DataFrame) -> DataFrame:
         """The best basket of each next order among ``headers`` that has a candidate."""
-        scored = self.model.score(self.features.candidates(headers, self.options))
+        candidates = self.features.near(headers).candidates(headers, self.model.options)
+        scored = self.model.score(candidates)
         return optimal_baskets(materialize(scored.select(*SCORES.names), "scores"))

@@ -1,12 +1,16 @@
 """The reorder model learns a planted habit, and what is reported about it is true."""
 
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+import basketcast
 from basketcast.operators.features.names import MODEL_INPUTS
 from basketcast.operators.model import inspection
 from basketcast.operators.model.boosting import (
@@ -19,10 +23,20 @@ from basketcast.plans import features, modelling
 from basketcast.sources.tables import small_table
 from basketcast.sources.workspace import materialize
 from tests.shops import staples
-from tests.support import rows_of
+from tests.support import csv_rows, rows_of
 
 FEW_ROUNDS = replace(FINAL_SETTINGS, rounds=6, split_penalty=0.0)
 
+FIT_ON_ONE_CORE = """
+import sys
+from basketcast.operators.model.boosting import BoostingSettings, ReorderModel
+from basketcast.session import build_session
+
+spark = build_session("local[1]")
+train = spark.read.parquet(f"{sys.argv[1]}/train")
+ReorderModel.fit(train, BoostingSettings(rounds=3)).save(spark, f"{sys.argv[1]}/model")
+"""
+
 
 @pytest.fixture(scope="module")
 def train(spark, habitual_shop):
@@ -59,6 +73,18 @@ def test_a_refit_on_reshuffled_rows_equals_the_saved_model(spark, train, trainin
     assert rows_of(refit.score(train)) == rows_of(saved.score(train))
 
 
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, medium_shop, tmp_path):
+    features.train_set(spark, medium_shop).write.parquet(f"{tmp_path}/train")
+    command = [sys.executable, "-c", FIT_ON_ONE_CORE, str(tmp_path)]
+    subprocess.run(command, cwd=Path(basketcast.__file__).parents[1], check=True, timeout=600)
+
+    train = spark.read.parquet(f"{tmp_path}/train")
+    there = ReorderModel.load(spark, f"{tmp_path}/model")
+    here = ReorderModel.fit(train, there.settings)
+    assert here.train_rows > 10_000
+    assert rows_of(here.score(train)) == rows_of(there.score(train))
+
+
 def test_losses_by_round_equal_those_of_the_single_trees(spark, habitual_shop, train, training):
     folder, report = training
     trees = ReorderModel.load(spark, folder).trees
@@ -88,6 +114,20 @@ def test_importance_points_to_purchase_frequency(spark, habitual_shop, training)
     assert {row.feature: row.gain for row in ranking}["user_orders"] == 0
 
 
+def test_split_usage_agrees_with_the_trees(spark, habitual_shop, train, training, tmp_path):
+    usage = modelling.feature_split_usage(spark, habitual_shop, training[0], output_dir=tmp_path)
+    usage = {row.feature: row for row in usage.collect()}
+    trees = ReorderModel.load(spark, training[0]).trees.toDebugString
+    covered = sum(row.covered_rows for row in usage.values())
+    for place, row in enumerate(map(usage.get, MODEL_INPUTS)):
+        assert row.split_count == trees.count(f"If (feature {place} ")
+        assert row.frequency == approx(row.split_count / trees.count("If (feature"))
+        assert row.cover == approx(row.covered_rows / covered)
+        assert 52 * row.split_count <= row.covered_rows <= row.train_rows * row.split_count
+    assert usage["user_orders"][1:] == (train.count(), 0, 0, 0, 0)
+    assert len(csv_rows(tmp_path / "importance.csv")) == 28
+
+
 def test_a_tree_corrects_the_learning_rate_of_the_error(spark):
     # The label is "a and b". One stump takes a; the next finds residuals of 0.25 either side of b.
     cells = [(n, n, n % 2, n // 2 % 2, int(n % 4 == 3)) for n in range(400)]
@@ -99,6 +139,8 @@ def test_a_tree_corrects_the_learning_rate_of_the_error(spark):
     first, second = 0.25**2, 0.25**2 * (1 - 0.95**2)
     gains = sorted(inspection.input_gains(spark, model).values())
     assert gains == approx([second / (first + second), first / (first + second)])
+    usage = inspection.feature_importance(spark, model).select("split_count", "covered_rows")
+    assert rows_of(usage) == [(1, 400), (1, 400)]
 
 
 def test_rows_with_missing_inputs_are_fitted_and_scored(spark, awkward_shop):

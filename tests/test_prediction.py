@@ -1,12 +1,15 @@
 """The whole job, its restarts, and the command line."""
 
 import shutil
-from dataclasses import replace
+from dataclasses import fields, replace
 
 import pytest
 
 from basketcast import cli
+from basketcast.operators.features.table import FeatureOptions, training_rows
 from basketcast.operators.model.boosting import BoostingSettings
+from basketcast.operators.model.inspection import fit_report
+from basketcast.plans import modelling
 from basketcast.plans.prediction import PredictionRun, predict_next_baskets
 from basketcast.sources import csv_files
 from basketcast.sources.schemas import BASKETS
@@ -47,6 +50,19 @@ def test_from_csv_to_baskets_of_staples(spark, habitual_shop, tmp_path):
     assert sum(exact) > 0.7 * len(baskets)
 
 
+@pytest.mark.parametrize("option", [field.name for field in fields(FeatureOptions)])
+def test_a_saved_model_is_given_the_features_it_learned_from(spark, small_shop, tmp_path, option):
+    settings, options = BoostingSettings(rounds=3), FeatureOptions(**{option: True})
+    run = PredictionRun(spark, open_tables(spark, small_shop), str(tmp_path), settings, options)
+    run.run(until="scores")
+    scores = modelling.score_candidates(spark, small_shop, f"{tmp_path}/model")
+    assert rows_of(scores) == rows_of(run.scores())
+
+    fit = fit_report(run.model(), training_rows(run.features(), options.columns())).first()
+    curve = modelling.training_logloss(spark, small_shop, f"{tmp_path}/model")
+    assert max(curve.collect()).logloss == pytest.approx(fit.logloss)
+
+
 def test_resuming_notices_new_inputs(spark, habitual_shop, worked_shop, tmp_path):
     def predict(shop):
         csv_files.export_csv_inputs(spark, open_tables(spark, shop), f"{tmp_path}/in")

@@ -1,7 +1,7 @@
 """The holdout split is exact and repeatable, and the experiments built on it are sound."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from basketcast.operators.features.names import FEATURES
+from basketcast.operators.features.table import labelled_candidates
+from basketcast.operators.history import rewind
 from basketcast.operators.model import validation
 from basketcast.operators.model.boosting import BoostingSettings
 from basketcast.operators.model.splitting import stratified_split
 from basketcast.plans import features, modelling
 from basketcast.sources.csv_files import scan_csv
-from tests.support import rows_of
+from basketcast.sources.tables import open_tables
+from tests import shops
+from tests.support import best_basket, csv_rows, f1_of, rows_of, write_tables
 
 QUICK = BoostingSettings(rounds=3, max_depth=4)
 
@@ -73,7 +77,26 @@ def test_the_confusion_matrix_sums_up_the_holdout_scores(spark, habitual_shop, t
         assert (row.fit_rows, row.holdout_rows) == (len(rows) - len(held), len(held))
         assert (row.tp, row.fp, row.fn) == (cells[yes, yes], cells[yes, no], cells[no, yes])
         assert row.sensitivity + row.specificity > 1.6
-    assert scan_csv(spark, f"{tmp_path}/importance.csv").count() == 28
+    importance = scan_csv(spark, f"{tmp_path}/importance.csv").select("gain", "cover", "frequency")
+    assert importance.count() == 28
+    assert importance.groupBy().sum().first() == approx((1, 1, 1))
+
+
+def test_the_validation_model_on_typical_data(spark, medium_shop):
+    holdout = validation.Holdout.draw(features.train_set(spark, medium_shop))
+    model = holdout.fit()
+    assert holdout.rows.count() >= 10_000 and model.trees.getNumTrees == 80
+    errors = holdout.errors(model)
+    assert errors.holdout_mse < errors.constant_mse
+
+    held = holdout.predictions(model).select("reordered", "score", "predicted").toPandas()
+    positives, negatives = held[held.reordered == 1], held[held.reordered == 0]
+    assert positives.predicted.mean() + (1 - negatives.predicted.mean()) > 1.3
+    signs = np.sign(np.subtract.outer(positives.score.to_numpy(), negatives.score.to_numpy()))
+    assert (signs.mean() + 1) / 2 >= 0.7
+
+    baskets = validation.summarize_baskets(holdout.predictions(model), "split_name").first()
+    assert baskets.mean_f1 > max(baskets.none_f1, baskets.all_f1)
 
 
 def test_ablation(spark, habitual_shop):
@@ -96,7 +119,8 @@ def test_elimination_keeps_the_signal(spark, habitual_shop):
     kept = {row.feature for row in report if row.is_kept}
     assert sorted(row.feature for row in report) == sorted(FEATURES)
     assert len(kept) == 28 and kept & {"up_orders", "up_order_rate"}
-    assert {row.dropped_at_step for row in report} == {None, 1, 2, 3, 4, 5}
+    assert {row.dropped_at_step for row in report} == {None, *range(1, 20)}
+    assert [row.feature_count for row in report if not row.is_kept] == list(range(47, 28, -1))
     assert all(row.holdout_mse < 0.7 * row.constant_mse for row in report)
 
 
@@ -131,3 +155,65 @@ def test_cross_validated_baskets_beat_both_baselines(spark, habitual_shop):
         assert row.none_f1 == approx(np.mean([sum(ys) == 0 for ys in orders]))
         assert row.all_f1 == approx(np.mean([2 * sum(ys) / (len(ys) + sum(ys)) for ys in orders]))
         assert row.mean_f1 > max(row.none_f1, row.all_f1) + 0.2
+
+
+def test_rewinding_moves_each_last_order_out_of_the_history(spark, worked_shop):
+    tables = open_tables(spark, worked_shop)
+    headers, prior_lines, train_lines = rewind(tables.order_headers, tables.prior_lines)
+    last = [103, 104, 106, 107]
+    expected = {order_id: "train" if order_id in last else "prior" for order_id in range(101, 108)}
+    assert dict(headers.select("order_id", "eval_set").collect()) == expected
+    lines = sorted(shops.WORKED_EXAMPLE["prior_lines"])
+    assert rows_of(train_lines) == [line for line in lines if line[0] in last]
+    assert rows_of(prior_lines) == [line for line in lines if line[0] not in last]
+
+
+def test_a_model_of_the_past_holds_up_and_never_sees_the_labels(spark, habitual_shop, tmp_path):
+    periods = modelling.backtest_reorder_model(spark, habitual_shop, QUICK)
+    following, past = sorted(periods.collect())
+    labels = [row.reordered for row in features.train_set(spark, habitual_shop).collect()]
+    assert following[:4] == ("next", 225, len(labels), sum(labels))
+    assert past[:2] == ("past", 300)
+    for period in (following, past):
+        rate = period.positives / period.candidate_count
+        assert period.mse < 0.7 * rate * (1 - rate)
+        assert period.mean_f1 > max(period.none_f1, period.all_f1) + 0.2
+
+    unlabelled = write_tables(tmp_path, shops.habitual_shop() | {"train_lines": []})
+    assert max(modelling.backtest_reorder_model(spark, unlabelled, QUICK).collect()) == approx(past)
+
+
+def test_a_backtest_without_a_past_gives_only_the_baselines(spark, tmp_path):
+    headers = [row for row in shops.WORKED_EXAMPLE["order_headers"] if row[1] == 3]
+    shop = write_tables(tmp_path, shops.WORKED_EXAMPLE | {"order_headers": headers})
+    expected = [("next", 1, 1, 0, 1.0, 0.0, None, None)]
+    assert rows_of(modelling.backtest_reorder_model(spark, shop)) == expected
+
+
+def test_baskets_with_a_learned_chance_of_none(spark, small_shop, tmp_path):
+    orders = modelling.baskets_with_learned_none(spark, small_shop, str(tmp_path), QUICK, QUICK)
+    orders = sorted(orders.collect())
+    labelled = labelled_candidates(features.prune_features(spark, small_shop))
+    scores, truths = defaultdict(dict), defaultdict(set)
+    for row in validation.out_of_fold_scores(labelled, settings=QUICK).collect():
+        scores[row.order_id][row.product_id] = row.score
+        truths[row.order_id] |= {row.product_id} if row.reordered else set()
+    for row in modelling.score_candidates(spark, small_shop, settings=QUICK).collect():
+        scores[row.order_id][row.product_id] = row.score
+    seen = dict(modelling.none_model(spark, small_shop).select("order_id", "p_none").collect())
+
+    assert [row.order_id for row in orders] == sorted(scores)
+    for row in orders:
+        own, is_test = scores[row.order_id], row.eval_set == "test"
+        baskets = best_basket(own, row.p_none or None), best_basket(own)
+        assert row.derived_p_none == approx(math.prod(1 - score for score in own.values()))
+        assert row[4:6] == tuple(" ".join(map(str, basket)) for basket in baskets)
+        truth = truths[row.order_id]
+        assert row[6:] == tuple(None if is_test else f1_of(basket, truth) for basket in baskets)
+        assert (row.p_none == seen[row.order_id]) == is_test
+
+    tested = [(str(row.order_id), row.products) for row in orders if row.eval_set == "test"]
+    assert csv_rows(tmp_path / "baskets.csv") == tested
+    means = np.mean([row[6:] for row in orders if row.eval_set == "train"], axis=0)
+    (reported,) = csv_rows(tmp_path / "mean_f1.csv")
+    assert list(map(float, reported)) == approx([len(orders) - len(tested), *means])
