@@ -116,8 +116,8 @@ def _tiles(nodes: DataFrame, quantizer: Quantizer, tile_rows: int) -> DataFrame:
             yield batch.append_column("code", list_array(codes.ravel(), offsets))
 
     plain = nodes.drop("first_id")
-    coded = store(map_batches(plain, add_codes, f"{plain.schema.toDDL()}, code array<int>"), "codes")
-    entries = coded.select("*", F.posexplode("code").alias("table", "bucket"))
+    coded = map_batches(plain, add_codes, f"{plain.schema.toDDL()}, code array<int>")
+    entries = store(coded, "codes").select("*", F.posexplode("code").alias("table", "bucket"))
     bucket = ["label", "table", "bucket"]
     sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
     return (

@@ -216,9 +216,9 @@ def _fetch_variants(texts: DataFrame, stretches: DataFrame) -> DataFrame:
         .groupBy("document")
         .agg(F.collect_list(request).alias("requests"))
     )
-    wanted = texts.join(store(requests, "requests"), "document").select("text", "requests")
+    wanted = texts.dropDuplicates(["document"]).join(store(requests, "requests"), "document")
     schema = "gram long, variant binary, anchor long, copies long, text binary"
-    return map_batches(wanted, _read_requests, schema)
+    return map_batches(wanted.select("text", "requests"), _read_requests, schema)
 
 
 def _read_requests(batches: Batches) -> Batches:

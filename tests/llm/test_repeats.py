@@ -101,6 +101,12 @@ def test_removal_keeps_rows_and_columns_and_whole_characters(spark):
     assert Counter(row[:3] for row in cleaned.collect()) == Counter([*expected, *rows[-2:]])
 
 
+def test_thousands_of_copies_of_one_row_are_not_paired_with_each_other(spark):
+    rows = [(1, prose(0, 100), None)] * 20_000 + [(2, prose(1, 100), None)]
+    lengths = remove_repeats(table(spark, rows, DOCUMENTS)).selectExpr("length(text) AS length")
+    assert dict(lengths.groupBy("length").count().collect()) == {0: 20_000, len(rows[-1][1]): 1}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
