@@ -8,14 +8,16 @@ that it gives for the whole text.
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache, partial
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,12 @@ _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 48
 _WORDS_PER_CALL = 2_000
 # Has every kind of cut that is made, next to the spacing that tokenizers tend to treat specially.
-_PROBE = "It's 12 été, or 3.5.  So...\nÉlan\nnext\n\nThen, x \ny\t z (a) b.c,d ".encode()
+_PROBE = "It's 12 été, or 3.5.  So...\nÉlan\nnext\n\nThen, x \ny\t z (a) b.c,d "
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+# Those letters in UTF-8, after a space at most.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+# An added token of this form has no cut in it and lies in no plain word.
+_TAG = re.compile(r"[<\[][^\s.,]*")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -104,7 +111,9 @@ def _worker_encoder(definition: str) -> WordEncoder:
 class WordEncoder:
     """A tokenizer with a bounded memory of the words that it has encoded.
 
-    A tokenizer that does not cut at the same places as ``_word_starts`` is given whole texts.
+    Normalising and pre-tokenizing a word of Latin letters only respells it, letter by letter, so
+    such words go straight to the tokenizer's model. Both this and the cutting into words are tried
+    on a probe first, and a tokenizer that behaves otherwise does all its steps itself.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -112,10 +121,12 @@ class WordEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._known: dict[bytes, bytes] = {}
-        probe = np.frombuffer(_PROBE, np.uint8)
+        probe = np.frombuffer(_PROBE.encode(), np.uint8)
         words = np.split(probe, np.flatnonzero(_word_starts(probe)))
-        by_word = [piece for word in words for piece in self._pieces(word.tobytes())]
-        self.cuts_words = by_word == self._pieces(_PROBE)
+        by_word = [piece for word in words for piece in self._pieces(word.tobytes().decode())]
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.cuts_words = by_word == self._pieces(_PROBE) and all(map(_TAG.fullmatch, added))
+        self.spelling = self._learn_spelling() if self.cuts_words else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and the offset of each text in them."""
@@ -124,31 +135,52 @@ class WordEncoder:
         starts[text_offsets] = True
         word_offsets = np.flatnonzero(starts)
         words = binary_array(data, word_offsets).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = binary_parts(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_offsets = binary_parts(self._encode_words(words.dictionary).take(words.indices))
         first_words = np.searchsorted(word_offsets, text_offsets)
         return ids.view(TOKEN_ID), id_offsets[first_words] // TOKEN_ID.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        encoded = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results, strict=True):
-                encoded[place] = array("I", result.ids).tobytes()
-                if len(words[place]) <= _LONGEST_CACHED_WORD:
-                    known[words[place]] = encoded[place]
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        known, words = self._known, distinct.to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(known.get, words)), pa.binary())
+        missing = encoded.is_null().to_numpy(zero_copy_only=False)
+        plain = np.zeros_like(missing)
+        if self.spelling:
+            plain[missing] = pc.match_substring_regex(distinct.filter(missing), _PLAIN_WORD)
+        for chosen, encode in ((plain, self._by_model), (missing & ~plain, self._by_tokenizer)):
+            if chosen.any():
+                calls = np.array_split(words[chosen], -(-chosen.sum() // _WORDS_PER_CALL))
+                found = pa.concat_arrays([encode(part.tolist()) for part in calls])
+                encoded = pc.replace_with_mask(encoded, chosen, found)
+
+        new = missing & (pc.binary_length(distinct).to_numpy() <= _LONGEST_CACHED_WORD)
+        known.update(zip(words[new], encoded.filter(new).to_numpy(False), strict=True))
         # Frequent words are met early, so the latest ones are the ones to forget.
         if len(known) > _CACHED_WORDS:
             for _ in range(len(known) - _CACHED_WORDS * 4 // 5):
                 known.popitem()
         return encoded
 
-    def _pieces(self, content: bytes) -> list[str]:
-        text = content.decode()
+    def _by_model(self, words: list[bytes]) -> pa.Array:
+        pieces = b"\0".join(words).decode().translate(self.spelling).split("\0")
+        tokenize = self._tokenizer.model.tokenize
+        return _as_column([token.id for token in tokenize(piece)] for piece in pieces)
+
+    def _by_tokenizer(self, words: list[bytes]) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words]
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return _as_column(result.ids for result in results)
+
+    def _learn_spelling(self) -> list[str] | None:
+        """What the model is given for each character of a plain word, by code point."""
+        spelling = [chr(code) for code in range(256)]
+        for letter in _LETTERS:
+            spelling[ord(letter)] = "".join(self._pieces(letter))
+        spelling[ord(" ")] = "".join(self._pieces(" a")).removesuffix(spelling[ord("a")])
+        probes = (_LETTERS, f" {_LETTERS[::-1]}")
+        holds = all(self._pieces(word) == [word.translate(spelling)] for word in probes)
+        return spelling if holds else None
+
+    def _pieces(self, text: str) -> list[str]:
         if self._tokenizer.normalizer is not None:
             text = self._tokenizer.normalizer.normalize_str(text)
         if self._tokenizer.pre_tokenizer is None:
@@ -156,6 +188,14 @@ class WordEncoder:
         return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
+def _as_column(lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = array("I"), [0]
+    for more in lists:
+        ids.fromlist(more)
+        offsets.append(len(ids))
+    return binary_array(np.array(ids, TOKEN_ID), np.array(offsets))
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the offsets in UTF-8 bytes at which a cut cannot change the tokens.
 

@@ -37,7 +37,7 @@ def assert_same_ids(encoder, tokenizer, texts):
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=5))
 def test_any_mix_of_spacing_and_scripts(name, texts):
     encoder, tokenizer = encoder_and_tokenizer(name)
-    assert encoder.cuts_words
+    assert encoder.cuts_words and encoder.spelling
     assert_same_ids(encoder, tokenizer, texts)
 
 
@@ -50,6 +50,12 @@ def test_a_full_memory_forgets_words_without_changing_ids(name, monkeypatch):
         assert len(encoder._known) <= 50
 
 
+def test_an_added_token_within_words_is_honoured():
+    tokenizer = load(FILES[0])
+    tokenizer.add_tokens(["renka", "of the"])
+    assert_same_ids(WordEncoder(tokenizer), tokenizer, [prose(0, 3000)])
+
+
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     tokenizer = load(FILES[0])
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
