@@ -31,6 +31,8 @@ MIN_CHANGE = 0.05
 _BLOCK_NODES = 4096
 _MIN_BLOCKS = 16
 _PAIRS_AT_ONCE = 2**20
+_CENTRE_ROWS = 101
+_FAR_LINKS = 3
 _NEIGHBOURS = "node long, neighbours array<long>, distances array<float>, fresh array<boolean>"
 
 
@@ -76,7 +78,7 @@ def build_graph(
     descent = _Descent(vectors, size, width, degree)
 
     def descend() -> DataFrame:
-        lists = descent.first_lists(seed)
+        lists = first_lists = descent.first_lists(seed)
         for iteration in range(max_iterations):
             lists = descent.improved(lists, seed + iteration)
             changed = lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
@@ -85,8 +87,12 @@ def build_graph(
         # A search also follows edges backwards, so that it can reach nodes which no one lists.
         both_ways = _neighbourhoods(lists, 2 * degree, F.col("distance"))
         links = both_ways.groupBy("pivot").agg(F.collect_set("node")).toDF("node", "links")
-        linked = vectors.join(links, "node", "left")
-        return linked.withColumn("links", F.coalesce("links", F.array()))
+        # And it keeps a few of the random links, so that it can get from one cluster to another.
+        farthest = F.slice(F.reverse("neighbours"), 1, _FAR_LINKS)
+        far = first_lists.select("node", farthest.alias("far"))
+        linked = vectors.join(links.join(far, "node"), "node", "left")
+        all_links = F.coalesce(F.array_union("links", "far"), F.array())
+        return linked.select("node", "vector", all_links.alias("links"))
 
     nodes = store_result(spark, "neighbour-graph", descend)
     return NeighbourGraph(nodes, rows.join(vectors, "vector").drop("vector"), size, width)
@@ -157,10 +163,10 @@ def _neighbourhoods(lists: DataFrame, reverse_limit: int, preference: Column) ->
 
 def _local_join(block: pa.Table, width: int, degree: int) -> pa.Table:
     rows = block.sort_by("node").combine_chunks().to_batches()[0]
-    exact = as_matrix(rows["vector"], width)
-    # Single precision will do for the graph, once the vectors lie around the origin.
-    vectors = (exact - exact.mean(axis=0)).astype(np.float32)
-    squares, bounds = (vectors**2).sum(axis=1), rows["bound"].to_numpy().astype(np.float32)
+    vectors = as_matrix(rows["vector"], width)
+    # Distances from dot products are precise only near the origin. Outliers do not move a median.
+    vectors -= np.median(vectors[:_CENTRE_ROWS], axis=0)
+    squares, bounds = np.einsum("ij,ij->i", vectors, vectors), rows["bound"].to_numpy() ** 2
 
     offers = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
     for members, fresh in _neighbourhood_matrices(rows):
@@ -174,7 +180,8 @@ def _local_join(block: pa.Table, width: int, degree: int) -> pa.Table:
         if np.count_nonzero(wanted) > members.size * degree:
             wanted &= distances <= np.partition(distances, degree)[:, :, degree, None]
         pivot, one, other = wanted.nonzero()
-        offers.append((members[pivot, one], members[pivot, other], distances[wanted]))
+        lengths = np.sqrt(np.abs(distances[wanted])).clip(max=np.finfo(np.float32).max)
+        offers.append((members[pivot, one], members[pivot, other], lengths.astype(np.float32)))
         if sum(len(part[0]) for part in offers[1:]) > _PAIRS_AT_ONCE:
             offers = [_best_offers(offers, degree)]
 
@@ -202,11 +209,6 @@ def _best_offers(offers: list[tuple], degree: int) -> tuple[np.ndarray, np.ndarr
     return owner[best], other[best], distance[best]
 
 
-def _keep_nearest(offers: DataFrame, degree: int) -> DataFrame:
-    merged = map_groups(offers, ["node"], partial(_merge_lists, degree), _NEIGHBOURS)
-    return store(merged, "neighbours")
-
-
 def _merge_lists(degree: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     row, other = list_parts(batch["neighbours"])
     distance, fresh = list_parts(batch["distances"])[1], list_parts(batch["fresh"])[1]
@@ -226,7 +228,7 @@ def _nearest(owner: np.ndarray, other: np.ndarray, distance: np.ndarray, count:
     """
     distinct = np.unique(owner << 32 | other, return_index=True)[1]
     # Floats that are not negative sort like their bits.
-    closeness = np.abs(distance[distinct]).view(np.uint32)
+    closeness = distance[distinct].view(np.uint32)
     order = distinct[np.argsort(owner[distinct] << 32 | closeness, kind="stable")]
     return order[expand(np.bincount(owner[order]))[1] < count]
 
@@ -234,7 +236,7 @@ def _nearest(owner: np.ndarray, other: np.ndarray, distance: np.ndarray, count:
 def _as_lists(
     node: np.ndarray, other: np.ndarray, distance: np.ndarray, fresh: np.ndarray
 ) -> pa.RecordBatch:
-    """Edges that are sorted by node as one row per node; distances are squared."""
+    """Edges that are sorted by node as one row per node."""
     nodes, counts = np.unique(node, return_counts=True)
     columns = {"neighbours": other, "distances": distance, "fresh": fresh}
     lists = {name: list_array(values, offsets_of(counts)) for name, values in columns.items()}

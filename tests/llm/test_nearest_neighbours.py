@@ -45,6 +45,17 @@ def test_descent_finds_the_neighbours_and_new_queries_find_theirs(spark):
     assert recall_of(found, dict(enumerate(vectors)), dict(enumerate(queries, 5000))) > 0.97
 
 
+def test_separate_clusters_are_all_reached_and_an_outlier_does_no_harm(spark):
+    chance = np.random.default_rng(1)
+    centres = 1000 + 30 * chance.normal(size=(50, 16))
+    points = (np.tile(centres, (41, 1)) + chance.normal(size=(2050, 16))).astype(np.float32)
+    vectors, queries = points[:2000], points[2000:]
+    vectors[0] = 3e38
+    graph = build_graph(numbered(spark, vectors), degree=12)
+    found = nearest_neighbours(graph, numbered(spark, queries, 5000)).collect()
+    assert recall_of(found, dict(enumerate(vectors)), dict(enumerate(queries, 5000))) > 0.97
+
+
 def test_copies_and_ties_go_to_the_smaller_id_and_odd_rows_take_no_part(spark):
     rows = [(100 + place, vector, 0) for place, vector in enumerate(ODD_VECTORS)]
     rows += [(vec_id, [1.0, 0.0], 0) for vec_id in range(200, 500)]
