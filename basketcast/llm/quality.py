@@ -3,6 +3,7 @@
 1. Heuristic labellers vote on every document, and Spark counts the distinct patterns of votes.
 2. Expectation-maximisation on those counts gives each pattern the probability of a good text.
 3. With these soft labels, a logistic regression learns weights for hashed words and word shapes.
+   Tasks each run stochastic gradient descent on a part of the sample, and Spark averages them.
 4. That scorer judges every document, those on which the labellers abstain or disagree included.
 """
 
@@ -14,12 +15,8 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from basketcast.llm.arrays import small_batches
 from basketcast.llm.runtime import (
@@ -39,9 +36,9 @@ MIN_SCORE = 0.5
 
 _HASH_BITS = 17
 _MIX = 0x9E3779B97F4A7C15
-_REGULARIZATION = 1e-4
+_LEARNING_RATE = 0.5
+_PASSES = 10
 _ROWS_PER_TRAINING_TASK = 2_500
-_EXAMPLES = StructType().add("draw", "long").add("good", "double").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -50,7 +47,6 @@ class QualityModel:
 
     labels: LabelModel
     weights: np.ndarray
-    intercept: float
 
     @classmethod
     def fit(
@@ -59,7 +55,7 @@ class QualityModel:
         """Learn from the ``text`` column alone; null and blank texts teach nothing.
 
         The labellers' accuracies come from all documents. The scorer is trained on a seeded sample
-        of at most ``training_rows``. With nothing to learn from, it accepts any text with words.
+        of at most ``training_rows``. With nothing to learn from, any text with words scores 0.5.
         """
         draw = F.xxhash64("doc_id", "text", F.lit(seed))
         texts = documents.select(draw.alias("draw"), utf8("text").alias("text"))
@@ -69,10 +65,18 @@ class QualityModel:
         counts = np.array([count for _, count in patterns], float)
         matrix = np.array([votes for votes, _ in patterns]).reshape(-1, len(LABELLERS))
         labels = LabelModel.fit(matrix, counts)
+
+        total = max(int(counts.sum()), 1)
+        tasks = -(-min(training_rows, total) // _ROWS_PER_TRAINING_TASK)
         with scratch_scope():
-            sample = _sample(texts, training_rows, int(counts.sum()))
-            examples = map_batches(sample, partial(_label_examples, labels), _EXAMPLES)
-            return cls(labels, *_train_scorer(store(examples, "examples")))
+            drawn = _sample(texts, training_rows, total)
+            dealt = drawn.repartitionById(tasks, F.pmod("draw", tasks).cast("int"))
+            sample = dealt.sortWithinPartitions("draw")
+            parts = map_batches(sample, partial(_descend, labels), "slot long, weight double")
+            sums = parts.groupBy("slot").agg(F.sum("weight").alias("weight")).toArrow()
+        weights = np.zeros(2**_HASH_BITS)
+        weights[sums["slot"]] = sums["weight"]
+        return cls(labels, weights / tasks)
 
     def score(self, documents: DataFrame, column: str = "quality_score") -> DataFrame:
         """Add the probability that each whole ``text`` is good; a null or blank one scores 0.
@@ -91,7 +95,7 @@ class QualityModel:
         if not text.words:
             return 0.0
         indices, values = hashed_features(text)
-        return logistic(self.intercept + self.weights[indices] @ values)
+        return logistic(self.weights[indices] @ values)
 
 
 def drop_low_quality(
@@ -133,39 +137,23 @@ def _cast_votes(batches: Batches) -> Batches:
 
 
 def _sample(texts: DataFrame, limit: int, total: int) -> DataFrame:
-    """At most ``limit`` different rows, chosen by their draw alone so that fits repeat."""
-    drawn = texts.where(hash_below(limit / max(total, 1), "draw")).dropDuplicates(["draw"])
+    """At most ``limit`` different rows with words, chosen by their draw so that fits repeat."""
+    has_words = F.col("text").cast("string").rlike(r"\S")
+    drawn = texts.where(hash_below(limit / total, "draw") & has_words).dropDuplicates(["draw"])
     drawn = store(drawn, "sample")
     last = drawn.select("draw").orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    tasks = -(-min(limit, max(total, 1)) // _ROWS_PER_TRAINING_TASK)
-    return drawn.where(F.col("draw") <= last).repartition(tasks, "draw")
+    return drawn.where(F.col("draw") <= last)
 
 
-def _label_examples(labels: LabelModel, batches: Batches) -> Batches:
+def _descend(labels: LabelModel, batches: Batches) -> Batches:
+    """The weights that one part of the sample leads to; a few megabytes are held at a time."""
+    weights = np.zeros(2**_HASH_BITS)
     for batch in small_batches(batches, "text"):
-        examples = []
-        for draw, content in zip(*batch.to_pydict().values(), strict=True):
-            if (text := Text(content)).words:
-                indices, values = hashed_features(text)
-                features = {"type": 0, "size": 2**_HASH_BITS, "indices": indices, "values": values}
-                good = labels.posterior(np.array(votes_on(text)))
-                examples.append({"draw": draw, "good": good, "features": features})
-        yield pa.RecordBatch.from_pylist(examples, to_arrow_schema(_EXAMPLES))
-
-
-def _train_scorer(examples: DataFrame) -> tuple[np.ndarray, float]:
-    """A soft label is the same as a good and a bad copy of the example with matching weights."""
-    count = examples.count()
-    if not count:
-        return np.zeros(2**_HASH_BITS), 1.0
-    good = F.col("good") * (1 - 2e-6) + 1e-6
-    copies = [
-        F.struct(F.lit(label).alias("label"), weight.alias("weight"))
-        for label, weight in ((1.0, good), (0.0, 1 - good))
-    ]
-    laid_out = examples.repartition(-(-count // _ROWS_PER_TRAINING_TASK), "draw")
-    rows = laid_out.sortWithinPartitions("draw").select("features", F.inline(F.array(*copies)))
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=_REGULARIZATION, standardization=False, maxIter=60
-    ).fit(rows)
-    return fitted.coefficients.toArray(), fitted.intercept
+        examples = [
+            (*hashed_features(text), labels.posterior(np.array(votes_on(text))))
+            for text in map(Text, batch["text"].to_pylist())
+        ]
+        for indices, values, good in examples * _PASSES:
+            error = good - logistic(weights[indices] @ values)
+            weights[indices] += _LEARNING_RATE * error * values
+    yield pa.record_batch({"slot": np.flatnonzero(weights), "weight": weights[weights != 0]})
