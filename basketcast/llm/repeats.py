@@ -81,9 +81,10 @@ def with_repeated_spans(
     find = partial(_find_spans, texts, min_length, max_group_variants)
     key, found = unused_name(documents, "key"), unused_name(documents, "found")
     spans = store_result(documents.sparkSession, "repeats", find).toDF(key, found)
+    # The spans grow with the corpus and take far more memory than their files, so never broadcast.
     return (
         documents.withColumn(key, row_key())
-        .join(spans, key, "left")
+        .join(spans.hint("merge"), key, "left")
         .withColumn("repeated_spans", F.coalesce(found, F.array()))
         .drop(key, found)
     )
