@@ -22,7 +22,11 @@ Batches = Iterator[pa.RecordBatch]
 
 ROW_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A stored step frees its shuffle files at once, and sends long texts to Python a few at a time.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
@@ -76,12 +80,14 @@ def store_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+    for key, value in _STEP_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

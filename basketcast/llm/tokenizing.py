@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketcast.llm.arrays import binary_array, binary_parts, small_batches
+from basketcast.llm.arrays import binary_array, binary_parts, portions, small_batches
 from basketcast.llm.runtime import Batches, map_batches, store, utf8
 from basketcast.sources.tables import small_table
 
@@ -32,7 +32,8 @@ TOKEN_ID = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 2_000
+_BYTES_PER_CALL = 2**15
+_REMEMBERED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 # Has every kind of cut that is made, next to the spacing that tokenizers tend to treat specially.
 _PROBE = "It's 12 été, or 3.5.  So...\nÉlan\nnext\n\nThen, x \ny\t z (a) b.c,d "
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -120,7 +121,7 @@ class WordEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        self.remembered = pa.record_batch([[], []], _REMEMBERED)
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
         words = np.split(probe, np.flatnonzero(_word_starts(probe)))
         by_word = [piece for word in words for piece in self._pieces(word.tobytes().decode())]
@@ -136,36 +137,40 @@ class WordEncoder:
         word_offsets = np.flatnonzero(starts)
         words = binary_array(data, word_offsets).dictionary_encode()
         ids, id_offsets = binary_parts(self._encode_words(words.dictionary).take(words.indices))
+        # Arrow would otherwise hold on to the pages of every former copy of the remembered words.
+        pa.default_memory_pool().release_unused()
         first_words = np.searchsorted(word_offsets, text_offsets)
         return ids.view(TOKEN_ID), id_offsets[first_words] // TOKEN_ID.itemsize
 
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(known.get, words)), pa.binary())
-        missing = encoded.is_null().to_numpy(zero_copy_only=False)
-        plain = np.zeros_like(missing)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self.remembered["word"], words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        missing, plain = entries < 0, np.zeros(len(words), bool)
+        encoded = self.remembered["ids"].take(pa.array(entries, mask=missing))
+
         if self.spelling:
-            plain[missing] = pc.match_substring_regex(distinct.filter(missing), _PLAIN_WORD)
+            plain[missing] = pc.match_substring_regex(words.filter(missing), _PLAIN_WORD)
         for chosen, encode in ((plain, self._by_model), (missing & ~plain, self._by_tokenizer)):
             if chosen.any():
-                calls = np.array_split(words[chosen], -(-chosen.sum() // _WORDS_PER_CALL))
-                found = pa.concat_arrays([encode(part.tolist()) for part in calls])
-                encoded = pc.replace_with_mask(encoded, chosen, found)
-
-        new = missing & (pc.binary_length(distinct).to_numpy() <= _LONGEST_CACHED_WORD)
-        known.update(zip(words[new], encoded.filter(new).to_numpy(False), strict=True))
-        # Frequent words are met early, so the latest ones are the ones to forget.
-        if len(known) > _CACHED_WORDS:
-            for _ in range(len(known) - _CACHED_WORDS * 4 // 5):
-                known.popitem()
+                unknown = words.filter(chosen)
+                calls = portions(pc.binary_length(unknown).to_numpy(), _BYTES_PER_CALL)
+                found = [encode(unknown[call].to_numpy(zero_copy_only=False)) for call in calls]
+                encoded = pc.replace_with_mask(encoded, chosen, pa.concat_arrays(found))
+
+        # These words move to the front, and those that were not met for longest are forgotten.
+        latest = pa.record_batch([words, encoded], _REMEMBERED)
+        latest = latest.filter(pc.less_equal(pc.binary_length(words), _LONGEST_CACHED_WORD))
+        older = self.remembered.filter(places.is_null())
+        self.remembered = pa.concat_batches([latest, older])[:_CACHED_WORDS]
         return encoded
 
-    def _by_model(self, words: list[bytes]) -> pa.Array:
+    def _by_model(self, words: Iterable[bytes]) -> pa.Array:
         pieces = b"\0".join(words).decode().translate(self.spelling).split("\0")
         tokenize = self._tokenizer.model.tokenize
         return _as_column([token.id for token in tokenize(piece)] for piece in pieces)
 
-    def _by_tokenizer(self, words: list[bytes]) -> pa.Array:
+    def _by_tokenizer(self, words: Iterable[bytes]) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words]
         results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return _as_column(result.ids for result in results)

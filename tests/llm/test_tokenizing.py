@@ -47,7 +47,7 @@ def test_a_full_memory_forgets_words_without_changing_ids(name, monkeypatch):
     encoder, tokenizer = WordEncoder(load(name)), load(name)
     for seed in range(3):
         assert_same_ids(encoder, tokenizer, [prose(seed, 500), *ODD_TEXTS[1:]])
-        assert len(encoder._known) <= 50
+        assert len(encoder.remembered) <= 50
 
 
 def test_an_added_token_within_words_is_honoured():
