@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.llm.runtime import repeat_rows, row_key, shuffle_partitions, store
+from basketcast.llm.runtime import ROW_KEY_TYPE, repeat_rows, row_key, shuffle_partitions, store
 from basketcast.operators.groups import with_row_number
 
 MAX_EPOCHS = 3
@@ -122,7 +122,7 @@ def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _key() -> Column:
-    return F.struct(F.col("source").cast("string").alias("source"), row_key().alias("row"))
+    return F.struct("source", row_key()).cast(f"struct<source: string, row: {ROW_KEY_TYPE}>")
 
 
 def _pool(source: str) -> Column:

@@ -103,9 +103,8 @@ def utf8(column: str) -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if ids are null or repeated; only copies of a row share a key."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash")
-    )
+    # With the very type of a stored key, a join needs no cast and so can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
