@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from basketcast.llm import jobs
+from basketcast.llm.__main__ import main
 from basketcast.llm.rans import CorruptDataError, FrequencyTable, decode_block, encode_block
 from basketcast.llm.token_shards import read_token_range, read_token_shards, write_token_shards
 from basketcast.llm.tokenizing import tokenizer_file
+from basketcast.sources.tables import read_table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, ids_of, prose, stored_rows, table
 
 PATH = tokenizer_file(jobs.SHARD_TOKENIZER)
@@ -95,3 +97,9 @@ def test_the_job(spark, medium_shop):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(jobs.export_tokens(spark, medium_shop).collect()) == expected
+
+
+def test_the_command_line_keeps_both_the_files_and_the_report(spark, small_shop, tmp_path):
+    main(["export_tokens", small_shop, str(tmp_path)])
+    report = read_table(spark, f"{tmp_path}/results", "export_tokens")
+    assert read_token_shards(spark, f"{tmp_path}/export_tokens").count() == report.count() == 200
