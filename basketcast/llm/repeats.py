@@ -119,9 +119,11 @@ def kept_bytes(text: str, spans: str, whole_characters: bool = False) -> Column:
     def cut_spans(contents: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.array(map(cut, contents.to_pylist(), removed.to_pylist()), pa.binary())
 
-    # Texts without spans need not travel to Python.
+    # Texts without spans need not travel to Python. Unless the function is declared
+    # non-deterministic, Spark runs it a second time for any filter on its result.
     touched = F.size(spans) > 0
-    shortened = cut_spans(F.when(touched, utf8(text)).otherwise(F.lit(b"")), spans)
+    sent = F.when(touched, utf8(text)).otherwise(F.lit(b""))
+    shortened = cut_spans.asNondeterministic()(sent, spans)
     return F.when(touched, shortened).otherwise(utf8(text))
 
 

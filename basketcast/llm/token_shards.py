@@ -103,7 +103,7 @@ def read_token_range(spark: SparkSession, folder: str, first: int, stop: int) ->
 
 
 def _count_ids(stream: DataFrame) -> np.ndarray:
-    """How often each id occurs; the driver gets one row per entry of the vocabulary at most."""
+    """How often each id occurs. What is collected has a row per vocabulary entry at most."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(0, np.int64)

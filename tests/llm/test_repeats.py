@@ -99,6 +99,8 @@ def test_removal_keeps_rows_and_columns_and_whole_characters(spark):
     assert cleaned.dtypes == frame.dtypes
     expected = [(1, " one", "a"), (2, " two", "a"), (3, "", None), (3, "", None), (None, "x", "b")]
     assert Counter(row[:3] for row in cleaned.collect()) == Counter([*expected, *rows[-2:]])
+    plan = cleaned.where("text != ''")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_thousands_of_copies_of_one_row_are_not_paired_with_each_other(spark):
