@@ -34,6 +34,7 @@ from basketcast.llm.runtime import (
     map_batches,
     map_groups,
     row_key,
+    shuffle_partitions,
     store,
     store_result,
     unused_name,
@@ -50,6 +51,7 @@ _SEGMENT = 2**16
 _HASH_BASE = 0x9E3779B97F4A7C15
 # A group that is too large is divided into this many bands of anchor offsets at a time.
 _BANDS = 16
+_SMALL_GROUP_VARIANTS = 500
 
 _STRETCHES = (
     f"document {ROW_KEY_TYPE}, variant binary, gram long, start long, length long, anchor long, "
@@ -72,8 +74,8 @@ def with_repeated_spans(
     each other. Null or repeated ``doc_id`` values do no harm. Other columns pass through, except
     one named like the new one. An empty table stays empty.
 
-    A gram with more than about ``max_group_variants`` variants is shared among tasks, which does
-    not change the result.
+    A gram with more variants than a task's fair share, or than ``max_group_variants``, is shared
+    among tasks, which does not change the result.
     """
     if not 1 <= min_length <= _SEGMENT // 2:
         raise ValueError(f"min_length must lie between 1 and {_SEGMENT // 2}")
@@ -131,6 +133,8 @@ def _find_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
     find_shared = partial(_shared_stretches, texts, window)
     stretches = store_result(texts.sparkSession, "shared-stretches", find_shared)
     variants = store(_fetch_variants(texts, stretches), "variants")
+    fair_share = variants.count() // shuffle_partitions(texts.sparkSession)
+    limit = min(limit, max(fair_share, _SMALL_GROUP_VARIANTS))
     parts = _repeated_parts(variants, window, _anchor_offsets(window), limit)
     spans = stretches.join(parts, "variant").select(
         "document",
