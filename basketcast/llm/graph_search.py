@@ -3,23 +3,38 @@
 Each query keeps a beam of the nearest nodes that it has seen. A hop follows the links of the nodes
 that are new in a beam, measures those nodes in the blocks that hold their vectors, and keeps the
 nearest again. The search ends when no beam improves. Neither queries nor vectors are broadcast.
+
+The larger a table, the wider a beam has to be. So recall is measured against brute force on a few
+queries, and the search goes on with beams of twice the width for as long as it falls short.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.llm.exact_search import (
+    SCORED,
+    SCORED_COLUMNS,
+    closest,
+    first_ranks,
+    recall_of,
+    true_neighbours,
+)
 from basketcast.llm.neighbour_graph import NeighbourGraph, block_of, usable_vectors
 from basketcast.llm.runtime import ship_package, store, store_result
 from basketcast.llm.vectors import as_matrix, count_and_width
 
 BEAM_WIDTH = 256
 ENTRY_POINTS = 16
+MIN_RECALL = 0.93
+PROBES = 100
 
-_FOUND = pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()})
+_log = logging.getLogger(__name__)
 
 
 def nearest_neighbours(
@@ -28,13 +43,19 @@ def nearest_neighbours(
     count: int = 10,
     *,
     beam_width: int = BEAM_WIDTH,
+    min_recall: float = MIN_RECALL,
+    probes: int = PROBES,
     skip_own_id: bool = True,
 ) -> DataFrame:
     """The ``count`` nearest vectors found for each ``(vec_id, embedding)`` query, or all if fewer.
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance
-    in double precision. Ties go to the smaller id. A wider beam finds more of the true neighbours.
-    A search starts from a few fixed nodes, and from the query's own if the graph has its vector.
+    in double precision. Ties go to the smaller id. A search starts from a few fixed nodes, and from
+    the query's own if the graph has its vector.
+
+    Beams begin at ``beam_width`` and widen until ``probes`` of the queries find ``min_recall`` of
+    their true neighbours. Those queries get their results from the graph like all others. If a
+    beam holds all that the graph leads to and recall still falls short, a warning is logged.
 
     Odd queries are treated like the odd rows in ``build_graph``, and those left out get no result.
     """
@@ -43,27 +64,56 @@ def nearest_neighbours(
 
     def search() -> DataFrame:
         asked = store(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"), "queries")
-        beams = _converged_beams(graph, asked, max(beam_width, count + 1))
+        beams = _wide_enough_beams(graph, asked, count + 1, beam_width, min_recall, probes)
         # A node stands for all copies of its vector, of which only the smallest ids can rank.
-        members = _first(graph.members, "node", ["vec_id"], count + 1).drop("rank")
+        members = first_ranks(graph.members, "node", ["vec_id"], count + 1).drop("rank")
         found = beams.where(F.col("rank") <= count + 1).join(members, "node")
         if skip_own_id:
             found = found.where(F.col("vec_id") != F.col("query_id"))
-        ranked = _first(found, "query_id", ["score", "vec_id"], count)
+        ranked = first_ranks(found, "query_id", ["score", "vec_id"], count)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
     return store_result(spark, "nearest-neighbours", search)
 
 
-def _converged_beams(graph: NeighbourGraph, queries: DataFrame, beam_width: int) -> DataFrame:
+def _wide_enough_beams(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    count: int,
+    beam_width: int,
+    min_recall: float,
+    probes: int,
+) -> DataFrame:
     width = max(graph.width, count_and_width(queries, "vector")[1])
+    truth = store(true_neighbours(graph.nodes, queries, probes, count, width), "true-neighbours")
+    beams, beam_width = None, max(beam_width, count)
+    while True:
+        beams = _converged_beams(graph, queries, beams, width, beam_width)
+        recall = recall_of(beams, truth)
+        _log.info("Recall is %.3f with beams of %d nodes", recall, beam_width)
+        if recall >= min_recall:
+            return beams
+        if beams.where(F.col("rank") == beam_width).isEmpty():
+            _log.warning("Recall stays at %.3f: build the graph with a higher degree", recall)
+            return beams
+        beam_width *= 2
+
+
+def _entries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """``(query_id, links)``: the nodes at which each search starts."""
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).head(ENTRY_POINTS)
     fixed = F.lit([row.node for row in entries]).cast("array<long>")
     own = F.coalesce(F.array_prepend("links", F.col("node")), F.array())
-    steps = queries.join(graph.nodes, "vector", "left").select(
+    return queries.join(graph.nodes, "vector", "left").select(
         "query_id", F.concat(fixed, own).alias("links")
     )
-    beams = None
+
+
+def _converged_beams(
+    graph: NeighbourGraph, queries: DataFrame, beams: DataFrame | None, width: int, beam_width: int
+) -> DataFrame:
+    """Hop until no beam improves, going on from all nodes of narrower ``beams``, if given."""
+    steps = _entries(graph, queries) if beams is None else _links_of(graph, beams)
     while True:
         found = _measure(graph, steps, _with_bounds(queries, beams, beam_width), width, beam_width)
         found = found.withColumn("new", F.lit(True))
@@ -71,10 +121,14 @@ def _converged_beams(graph: NeighbourGraph, queries: DataFrame, beam_width: int)
             found = found.union(beams.select("query_id", "node", "score", F.lit(False)))
         seen = found.repartition("query_id").groupBy("query_id", "node")
         seen = seen.agg(F.min("score").alias("score"), F.min("new").alias("new"))
-        beams = store(_first(seen, "query_id", ["score", "node"], beam_width), "beams")
+        beams = store(first_ranks(seen, "query_id", ["score", "node"], beam_width), "beams")
         if beams.where("new").isEmpty():
             return beams
-        steps = beams.where("new").join(graph.nodes, "node").select("query_id", "links")
+        steps = _links_of(graph, beams.where("new"))
+
+
+def _links_of(graph: NeighbourGraph, beams: DataFrame) -> DataFrame:
+    return beams.join(graph.nodes, "node").select("query_id", "links")
 
 
 def _with_bounds(queries: DataFrame, beams: DataFrame | None, beam_width: int) -> DataFrame:
@@ -110,16 +164,9 @@ def _measure(
         columns = (asked[name].to_numpy() for name in ("query_id", "nodes", "bound"))
         points, found = as_matrix(asked["vector"], width), []
         for query, query_id, nodes, bound in zip(points, *columns, strict=True):
-            scores = np.sqrt(((vectors[np.searchsorted(names, nodes)] - query) ** 2).sum(axis=1))
-            best = np.lexsort((nodes, scores))[: min(beam_width, np.count_nonzero(scores <= bound))]
-            query_ids = np.full(len(best), query_id)
-            found.append(pa.record_batch([query_ids, nodes[best], scores[best]], _FOUND))
-        return pa.Table.from_batches(found, _FOUND).combine_chunks()
+            wanted = vectors[np.searchsorted(names, nodes)]
+            found.append(closest(query_id, query, nodes, wanted, beam_width, bound))
+        return pa.Table.from_batches(found, SCORED).combine_chunks()
 
     paired = requests.groupBy("block").cogroup(stored.groupBy("home"))
-    return paired.applyInArrow(score_block, "query_id long, node long, score double")
-
-
-def _first(rows: DataFrame, key: str, order: list[str], count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return paired.applyInArrow(score_block, SCORED_COLUMNS)

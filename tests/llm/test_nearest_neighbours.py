@@ -1,5 +1,6 @@
 """The neighbour graph and its search against the distances of all pairs."""
 
+import logging
 import math
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 
 from basketcast.llm import jobs
 from basketcast.llm.graph_search import nearest_neighbours
-from basketcast.llm.neighbour_graph import build_graph
+from basketcast.llm.neighbour_graph import NeighbourGraph, build_graph
+from basketcast.sources.tables import small_table
 from tests.llm.corpora import EMBEDDINGS, ODD_VECTORS, stored_rows, table
 
 
@@ -45,6 +47,26 @@ def test_descent_finds_the_neighbours_and_new_queries_find_theirs(spark):
     assert recall_of(found, dict(enumerate(vectors)), dict(enumerate(queries, 5000))) > 0.97
 
 
+def test_a_narrow_beam_widens_until_the_measured_recall_is_reached(spark, caplog):
+    points = np.random.default_rng(2).normal(size=(830, 32)).astype(np.float32)
+    vectors, queries = points[:800], points[800:]
+    graph = build_graph(numbered(spark, vectors), degree=6, max_iterations=2)
+    with caplog.at_level(logging.INFO, "basketcast.llm.graph_search"):
+        found = nearest_neighbours(graph, numbered(spark, queries, 5000), beam_width=1).collect()
+    measured = [record.args[0] for record in caplog.records]
+    assert measured[0] < 0.8 and measured[-1] >= 0.93
+    actual = recall_of(found, dict(enumerate(vectors)), dict(enumerate(queries, 5000)))
+    assert actual == pytest.approx(measured[-1], abs=0.02)
+
+
+def test_a_graph_that_cannot_give_the_recall_is_reported(spark, caplog):
+    rows = [(node, [node + 1.0], []) for node in range(200)]
+    nodes = small_table(spark, rows, "node long, vector array<float>, links array<long>")
+    unlinked = NeighbourGraph(nodes, nodes.selectExpr("node AS vec_id", "node"), len(rows), 1)
+    assert nearest_neighbours(unlinked, numbered(spark, np.array([[0.5]]), 5000)).count() == 10
+    assert "Recall stays at" in caplog.text
+
+
 def test_separate_clusters_are_all_reached_and_an_outlier_does_no_harm(spark):
     chance = np.random.default_rng(1)
     centres = 1000 + 30 * chance.normal(size=(50, 16))
