@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.arithmetic import clip
@@ -14,6 +15,9 @@ from basketcast.operators.baskets.ranking import clean_candidates
 from basketcast.operators.features.names import LABEL
 from basketcast.sources.workspace import materialize
 
+_RANGES_PER_MERGE = 32
+_CELLS = 4096
+
 
 def calibrate_scores(scored: DataFrame) -> DataFrame:
     """Add ``calibrated`` to every candidate: the isotonic fit of the known outcomes on ``p``.
@@ -22,16 +26,48 @@ def calibrate_scores(scored: DataFrame) -> DataFrame:
     own, or the lowest step; the value is null if no outcome is known at all.
     """
     candidates = materialize(clean_candidates(scored, [LABEL]), "candidates")
-    known = candidates.where(F.col(LABEL).isNotNull())
-    rates = known.groupBy("p").agg(F.avg(LABEL).alias("rate"), F.count("*").alias("rows"))
-    model = IsotonicRegression(featuresCol="p", labelCol="rate", weightCol="rows").fit(rates)
-    edges, heights = model.boundaries.toArray().tolist(), model.predictions.toArray().tolist()
-    if not edges:
-        return candidates.drop(LABEL).withColumn("calibrated", F.lit(None).cast("double"))
-
-    # The model itself would interpolate between steps, so it is applied by bucket instead.
-    steps = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="p", outputCol="step")
-    height = F.get(F.lit([heights[0], *heights]), F.col("step").cast("int"))
-    return steps.transform(candidates).select(
-        "order_id", "product_id", "p", clip(height).alias("calibrated")
-    )
+    steps = isotonic_steps(candidates.where(F.col(LABEL).isNotNull()))
+    # A step is listed in each cell of a grid that it touches, which gives the join an equality.
+    cells = steps.withColumn("cell", F.explode(F.sequence(_cell("low"), _cell("high"))))
+    p = F.col("p")
+    on_step = (_cell("p") == F.col("cell")) & (F.col("low") <= p) & (p < F.col("high"))
+    calibrated = candidates.join(materialize(cells, "step-cells"), on_step, "left")
+    return calibrated.select("order_id", "product_id", "p", "calibrated")
+
+
+def isotonic_steps(known: DataFrame) -> DataFrame:
+    """The rising staircase that is closest to the 0/1 labels, as ``(low, high, calibrated)``.
+
+    A step holds for ``low <= p < high``, and together they cover all numbers. Tasks fit ranges of
+    ``p``, and then ever wider ranges of those fits. The last task gets only steps, of which n rows
+    give fewer than 3 n^(2/3) in a range, because their heights are distinct fractions.
+    """
+    ranges = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = known.groupBy("p").agg(F.sum(LABEL).alias("hits"), F.count("*").alias("rows"))
+    while True:
+        ordered = blocks.repartitionByRange(ranges, "p").sortWithinPartitions("p")
+        blocks = materialize(_pool_violators(ordered), "steps")
+        if ranges == 1:
+            return blocks.select("low", "high", (F.col("hits") / F.col("rows")).alias("calibrated"))
+        ranges = math.ceil(ranges / _RANGES_PER_MERGE)
+
+
+def _pool_violators(blocks: DataFrame) -> DataFrame:
+    """In each sorted partition, merge adjacent ``(p, hits, rows)`` until their rates only rise."""
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        p, hits, rows = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            p, hits, rows = map(np.append, (p, hits, rows), batch.columns)
+            while len(starts := np.flatnonzero(np.diff(hits / rows, prepend=-1) > 0)) < len(p):
+                p, hits, rows = p[starts], *np.add.reduceat([hits, rows], starts, axis=1)
+        if len(p):
+            low, high = np.append(-np.inf, p[1:]), np.append(p[1:], np.inf)
+            yield pa.record_batch({"p": p, "hits": hits, "rows": rows, "low": low, "high": high})
+
+    schema = "p double, hits long, rows long, low double, high double"
+    return blocks.select("p", "hits", "rows").mapInArrow(pool, schema)
+
+
+def _cell(value: str) -> Column:
+    return F.floor(clip(F.col(value)) * _CELLS)
