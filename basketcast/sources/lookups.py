@@ -6,12 +6,16 @@ filter on a few ids therefore skips all pages but theirs.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_IDS = 1_000
+MAX_RANGES = 200
 
 _PAGE_ROWS = 2_000
+_CELL_BITS = 14
 # Spark hands a longer IN list to Parquet in a form that skips pages only by its two extremes.
 _IDS_PER_LIST = 10
 
@@ -25,23 +29,43 @@ def write_for_lookups(rows: DataFrame, path: str, column: str) -> None:
 def near_ids(batch: DataFrame, column: str) -> Column:
     """A filter that reaches the scan and passes at least the rows with one of the batch's ids.
 
-    It lists the ids if they are few, and otherwise gives their range. A join must do the rest.
+    It lists the ids if they are few, and otherwise covers them with ranges, so that a few late rows
+    do not make a batch of recent ones read all that lies between. A join must do the rest.
     """
-    ids = batch.select(column).dropna()
-    listed = sorted(row[0] for row in ids.distinct().head(MAX_LISTED_IDS + 1))
+    ids, name = batch.select(F.col(column).cast("long").alias("id")).dropna(), f"`{column}`"
+    listed = sorted(row.id for row in ids.distinct().head(MAX_LISTED_IDS + 1))
     if not listed:
         return F.lit(False)
     if len(listed) > MAX_LISTED_IDS:
-        return F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
-    return F.expr(_search(f"`{column}`", listed))
+        tests = [(low, f"{name} >= {low}L AND {name} <= {high}L") for low, high in _ranges(ids)]
+    else:
+        lists = (listed[at : at + _IDS_PER_LIST] for at in range(0, len(listed), _IDS_PER_LIST))
+        tests = [(few[0], f"{name} IN ({', '.join(f'{one}L' for one in few)})") for few in lists]
+    return F.expr(_search(name, tests))
+
+
+def _ranges(ids: DataFrame) -> list[tuple[int, int]]:
+    """Up to ``MAX_RANGES`` sorted ranges that hold all ids and leave out the widest gaps.
+
+    The gaps are found between the extremes of a fixed number of cells, however many ids there are.
+    """
+    lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+    cell = F.shiftright("id", max((highest - lowest).bit_length() - _CELL_BITS, 0))
+    extremes = ids.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    cells = sorted(extremes.collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1].high - cells[at].low)
+    cuts = [at for at in by_gap[: MAX_RANGES - 1] if cells[at].low > cells[at - 1].high + 1]
+    bounds = pairwise([0, *sorted(cuts), len(cells)])
+    return [(cells[first].low, cells[stop - 1].high) for first, stop in bounds]
 
 
-def _search(column: str, ids: list[int]) -> str:
-    """Membership in sorted ids as a binary search, so that a row takes few comparisons."""
-    if len(ids) <= _IDS_PER_LIST:
-        return f"{column} IN ({', '.join(f'{number}L' for number in ids)})"
-    low, high = ids[: len(ids) // 2], ids[len(ids) // 2 :]
+def _search(column: str, tests: list[tuple[int, str]]) -> str:
+    """Sorted ``(lowest id, test)`` pairs as a binary search, which takes few comparisons a row."""
+    if len(tests) == 1:
+        return tests[0][1]
+    low, high = tests[: len(tests) // 2], tests[len(tests) // 2 :]
+    middle = high[0][0]
     return (
-        f"({column} < {high[0]}L AND {_search(column, low)} OR "
-        f"{column} >= {high[0]}L AND {_search(column, high)})"
+        f"({column} < {middle}L AND {_search(column, low)} OR "
+        f"{column} >= {middle}L AND {_search(column, high)})"
     )

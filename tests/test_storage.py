@@ -10,6 +10,7 @@ from basketcast.plans import features, history, ingestion
 from basketcast.sources import batched, workspace
 from basketcast.sources.batched import AppendTable, UpsertTable
 from basketcast.sources.filesystem import exists
+from basketcast.sources.lookups import near_ids
 from basketcast.sources.schemas import AISLES
 from basketcast.sources.tables import read_table, small_table, store_table
 from basketcast.sources.versions import new_version, resolve
@@ -89,6 +90,12 @@ def test_a_lookup_finds_its_rows_however_many_ids_it_has(spark, tmp_path, count)
     assert rows_of(table.read(matching=wanted.select("aisle_id"))) == rows_of(wanted)
 
 
+def test_late_ids_do_not_make_a_large_batch_read_all_between_them(spark):
+    stored = spark.range(1_000_000)
+    batch = stored.where("id >= 990000 OR id % 9973 = 0")
+    assert rows_of(stored.where(near_ids(batch, "id"))) == rows_of(batch)
+
+
 @pytest.mark.parametrize("job", [ingestion.upsert_catalog, features.merge_user_product_stats])
 def test_merging_again_changes_nothing(spark, job, awkward_shop, tmp_path):
     first = rows_of(job(spark, awkward_shop, str(tmp_path)))
