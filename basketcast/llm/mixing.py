@@ -116,7 +116,10 @@ def plan_mixture(
 
 
 def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each document, with all its columns, as often as the plan takes it."""
+    """The mix itself: each document, with all its columns, as often as the plan takes it.
+
+    Rows that agree in id, source and text are copies, and in every run the same one stands for all.
+    """
     counts = plan.groupBy("key").agg(F.sum("copies").alias("copies"))
     return repeat_rows(documents, _key(), counts)
 

@@ -116,12 +116,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def repeat_rows(rows: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
-    """For each ``(key, copies)`` of ``counts``, that many copies of one row with this key."""
+    """For each ``(key, copies)`` of ``counts``, that many copies of one row with this key.
+
+    Rows with one key have the same ``text``. A hash of their other columns chooses among them, so
+    that the result does not depend on the order in which they arrive.
+    """
     key_name, copies, place = (unused_name(rows, name) for name in ("key", "copies", "place"))
     wanted = counts.where(F.col("copies") > 0).select("key", "copies").toDF(key_name, copies)
+    tie_breaker = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
     return (
-        rows.withColumn(key_name, key)
-        .withColumn(place, F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)))
+        rows.withColumns({key_name: key, place: tie_breaker})
+        .withColumn(place, F.row_number().over(Window.partitionBy(key_name).orderBy(place)))
         .where(F.col(place) == 1)
         .join(wanted, key_name)
         .withColumn(place, F.explode(F.sequence(F.lit(1), F.col(copies))))

@@ -104,7 +104,10 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``."""
+    """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
+
+    If several rows have the group's smallest id, every run keeps the same one of them.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     kept = groups.where("kept").select("key", F.lit(1).alias("copies")).distinct()
     return repeat_rows(documents, row_key(), kept)

@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input,
+further ones included, whatever their names. Any column may hold nulls, texts of any length are
+processed whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -25,29 +27,45 @@ PASSAGE_BYTES = 256
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, null and blank texts included."""
+    """Drop what a classifier trained on these documents rejects, null and blank texts included.
+
+    A row is judged by its text alone, so repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and that only once."""
+    """Keep the document with the smallest id of each SimHash group, and that only once.
+
+    Null and blank texts are one group. A null id counts as the largest, and of rows that tie on
+    their id every run keeps the same.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and recount ``n_chars``. Documents without any text left go."""
+    """Cut out repeated passages and recount ``n_chars``. Documents without any text left go.
+
+    So do null and empty texts, and all copies of a text that is at least as long as a passage.
+    """
     shortened = remove_repeats(docs, PASSAGE_BYTES).where(F.col("text") != "")
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their targets. Copies keep their id."""
+    """Repeat or leave out documents so that sources meet their targets. Copies keep their id.
+
+    The null source is one like any other, a null text has no words, and repeated rows each count.
+    """
     plan = mixing.plan_mixture(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     return mixing.apply_mixture(docs, plan)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens, those of every copy included, in sequences that each mirror the mix."""
+    """Place all tokens, those of every copy included, in sequences that each mirror the mix.
+
+    A null or empty text is just the end id. Rows without id or source are packed like the others.
+    """
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

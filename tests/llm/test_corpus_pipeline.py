@@ -2,14 +2,36 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from basketcast.llm.runtime import store
 from basketcast.sources.tables import small_table
-from tests.llm.corpora import junk, prose
+from tests.llm.corpora import ODD_TEXTS, junk, prose, table
 from tests.llm.test_packing import encode, in_order
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
+LONG = (1, prose(1, 30_000), "en", "web", None)
+UNNAMED = (None, prose(2, 200), "en", "web", 0)
+REPEATED = (3, prose(3, 200), None, None, 0)
+SAME_ID = [(4, prose(seed, 200), "en", "books", 0) for seed in (4, 5)]
+ODD = [(10 + place, text, None, "web", None) for place, text in enumerate(ODD_TEXTS)]
+NULL, EMPTY, BLANK, *SHORT, ONE_LETTER = ODD
+ALL_NULL = (None,) * 5
+ODD_ROWS = [LONG, UNNAMED, REPEATED, REPEATED, *SAME_ID, *ODD, ALL_NULL]
+
+
+def after(spark, stage):
+    """How often a stage returns each row, given ``ODD_ROWS`` with columns of clashing names."""
+    docs = table(spark, ODD_ROWS, SCHEMA)
+    result = stage(spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    rows = result.collect()
+    assert all(list(row[5:]) == docs.columns[5:] for row in rows)
+    return Counter(row[:5] for row in rows)
+
 
 def test_planted_cases_go_at_their_stage_and_nothing_else_does(spark):
     passage = prose(999, 100)
@@ -43,3 +65,46 @@ def test_planted_cases_go_at_their_stage_and_nothing_else_does(spark):
 def test_a_run_on_an_empty_table(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_filter_judges_odd_rows_by_their_text_alone(spark):
+    kept = after(spark, corpus_pipeline.filter_quality)
+    assert Counter([LONG, UNNAMED, REPEATED, REPEATED, *SAME_ID]) <= kept <= Counter(ODD_ROWS)
+    assert not {NULL, EMPTY, BLANK, ALL_NULL} & set(kept)
+
+
+def test_one_copy_of_a_row_and_one_text_without_words_stay(spark):
+    expected = [LONG, UNNAMED, REPEATED, *SAME_ID, NULL, *SHORT, ONE_LETTER]
+    assert after(spark, corpus_pipeline.deduplicate_documents) == Counter(expected)
+
+
+def test_rows_that_are_all_repeats_or_have_no_text_go_and_the_rest_are_recounted(spark):
+    expected = [(*row[:4], len(row[1])) for row in (LONG, UNNAMED, *SAME_ID, BLANK, *SHORT)]
+    assert after(spark, corpus_pipeline.deduplicate_passages) == Counter(expected)
+
+
+def test_the_mix_takes_each_odd_row_of_a_small_source_three_times(spark):
+    taken = after(spark, corpus_pipeline.mix)
+    assert taken <= Counter(3 * ODD_ROWS)
+    assert [taken[row] for row in (REPEATED, ALL_NULL, *SAME_ID, LONG)] == [6, 3, 3, 3, 1]
+
+
+def test_all_tokens_of_all_odd_rows_are_packed(spark):
+    pieces = corpus_pipeline.pack(spark, table(spark, ODD_ROWS, SCHEMA), "").collect()
+    packed, expected = Counter(), Counter()
+    for piece in in_order(pieces, 2048):
+        packed[piece.doc_id] += piece.length
+    for doc_id, text, *_ in ODD_ROWS:
+        expected[doc_id] += len(encode(text))
+    assert packed == expected
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate_documents, corpus_pipeline.mix])
+def test_rows_that_tie_on_id_and_text_give_one_result_in_any_order(spark, stage):
+    rows = [(1, prose(1, 20), lang, "web", 0) for lang in ("de", "en", None)]
+    results = []
+    for ordered in (rows, rows[::-1]):
+        docs = small_table(spark, ordered, SCHEMA).coalesce(1)
+        tagged = docs.withColumn("tags", F.create_map("source", "lang"))
+        results.append(stage(spark, tagged, "").collect())
+    assert results[0] and results[0] == results[1]
