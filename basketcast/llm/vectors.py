@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from basketcast.llm.arrays import expand
 
 
+def all_finite(vector: str) -> Column:
+    """Whether a vector is not null, and all its components are finite numbers."""
+    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < float("inf")), F.lit(False))
+
+
 def usable(vector: str) -> Column:
-    """Whether a vector is neither null nor zero, and all its components are finite numbers."""
-    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
+    """Whether a vector is ``all_finite`` and not zero."""
+    return all_finite(vector) & F.exists(vector, lambda value: value != 0)
 
 
 def count_and_width(rows: DataFrame, vector: str) -> tuple[int, int]:
