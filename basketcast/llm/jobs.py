@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import licenses, mixing, packing, repeats, simhash, token_shards, warc
+from basketcast.llm import (
+    licenses,
+    mixing,
+    packing,
+    periodic_runs,
+    repeats,
+    secret_scans,
+    simhash,
+    token_shards,
+    warc,
+)
 from basketcast.llm.embedding_dedup import embedding_duplicates
 from basketcast.llm.graph_search import nearest_neighbours
 from basketcast.llm.neighbour_graph import build_graph
 from basketcast.llm.quality import MIN_SCORE, QualityModel
-from basketcast.llm.runtime import utf8
+from basketcast.llm.runtime import store, utf8
 from basketcast.llm.tokenizing import tokenizer_file
+from basketcast.llm.vector_codes import Codebooks, with_label_error
 from basketcast.sources.tables import read_table
 from basketcast.sources.workspace import output_folder
 
@@ -39,17 +50,18 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut all repeated passages out of the documents, and report on each what went and stayed."""
+    """Cut all repeated passages out of the documents: what went from each, and its text now."""
     marked = repeats.with_repeated_spans(read_table(spark, tables_dir, "documents"))
     cut = marked.select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         repeats.kept_bytes("text", "repeated_spans").alias("kept"),
+        repeats.kept_text("text", "repeated_spans").alias("text"),
     )
     removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
     digest = F.sha2("kept", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_bytes", removed, "n_spans", digest)
+    return cut.select("doc_id", "n_bytes", removed, "n_spans", digest, "text")
 
 
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +118,44 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = QualityModel.fit(documents).score(documents)
     keep = F.col("quality_score") >= MIN_SCORE
     return scored.select("doc_id", "quality_score", keep.alias("keep"))
+
+
+def find_periodic_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say of every document how often, and where most, it repeats the same words over and over."""
+    documents = read_table(spark, tables_dir, "documents")
+    return periodic_runs.summarize_runs(periodic_runs.with_periodic_runs(documents))
+
+
+def compress_embeddings(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn and save codebooks, and give every embedding its four-byte code and coding error."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    books = Codebooks.fit(embeddings)
+    books.save(spark, f"{output_folder(spark, output_dir, 'vector-codes')}/codebooks")
+    return with_label_error(store(books.encode(embeddings), "codes")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each document's credentials of every known form, and list where all its secrets are."""
+
+    def listed(spans: Column) -> Column:
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    patterns = secret_scans.PATTERNS
+    return secret_scans.scan_secrets(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in patterns),
+        F.sha2(listed(of_kinds(*patterns)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -99,14 +99,19 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     """
     saved = unused_name(documents, "saved")
     marked = with_repeated_spans(documents.withColumnRenamed("repeated_spans", saved), min_length)
-    kept = kept_bytes("text", "repeated_spans", whole_characters=True).cast("string")
     return (
-        marked.withColumn("text", F.when(F.col("text").isNotNull(), kept))
+        marked.withColumn("text", kept_text("text", "repeated_spans"))
         .drop("repeated_spans")
         .withColumnRenamed(saved, "repeated_spans")
     )
 
 
+def kept_text(text: str, spans: str) -> Column:
+    """The characters of a text that have no byte in any of its spans; null stays null."""
+    kept = kept_bytes(text, spans, whole_characters=True)
+    return F.when(F.col(text).isNotNull(), kept.cast("string"))
+
+
 def kept_bytes(text: str, spans: str, whole_characters: bool = False) -> Column:
     """The bytes of a text that lie outside its sorted, disjoint spans."""
 

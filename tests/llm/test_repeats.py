@@ -118,9 +118,11 @@ def test_the_job(spark, small_shop):
     expected = []
     for row, spans in zip(rows, spans_by_counting([row["text"] for row in rows], 400), strict=True):
         content = row["text"].encode()
-        kept = bytearray(content)
+        kept, blotted = bytearray(content), bytearray(content)
         for begin, end in reversed(spans):
             del kept[begin:end]
+            blotted[begin:end] = b"\xff"
+        sizes = len(content), len(content) - len(kept), len(spans)
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((row["doc_id"], len(content), len(content) - len(kept), len(spans), digest))
+        expected.append((row["doc_id"], *sizes, digest, blotted.decode(errors="ignore")))
     assert sorted(jobs.remove_repeated_passages(spark, small_shop).collect()) == sorted(expected)
