@@ -8,10 +8,10 @@ times its size, so only the suffixes that can show a repeat are sorted, and noth
    hash. Equal windows have equal grams at equal offsets. Neighbouring windows mostly share their
    anchor, and together they form a *stretch*.
 2. Only hashes are shuffled to find the grams that occur more than once. Equal stretches are one
-   *variant*, whose bytes are fetched once however many copies there are.
+   *variant*. Two occurrences are enough to show a repeat, so the bytes of at most two are fetched.
 3. Variants meet by gram. Deep-shallow sorting orders the suffixes that begin at their anchors, and
    likewise the bytes before the anchors, read backwards. A window is repeated exactly if another
-   variant is close enough to it in both orders, which the common-prefix arrays tell.
+   occurrence is close enough to it in both orders, which the common-prefix arrays tell.
 4. The repeated part of each variant is handed back to all its copies.
 """
 
@@ -57,9 +57,7 @@ _STRETCHES = (
     f"document {ROW_KEY_TYPE}, variant binary, gram long, start long, length long, anchor long, "
     "copies long, overhang long"
 )
-_BAND_PARTS = (
-    "parent binary, shift long, gram long, variant binary, text binary, anchor long, copies long"
-)
+_BAND_PARTS = "parent binary, shift long, gram long, variant binary, text binary, anchor long"
 
 
 def with_repeated_spans(
@@ -72,7 +70,8 @@ def with_repeated_spans(
     All occurrences of a window count, overlapping ones and those in the same text too, but no
     window crosses documents. A null text is an empty one and has no spans. Repeated rows repeat
     each other. Null or repeated ``doc_id`` values do no harm. Other columns pass through, except
-    one named like the new one. An empty table stays empty.
+    one named like the new one. A very long text is scanned whole, in overlapping segments. An empty
+    table stays empty.
 
     A gram with more variants than a task's fair share, or than ``max_group_variants``, is shared
     among tasks, which does not change the result.
@@ -218,18 +217,21 @@ def _hash_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fetch_variants(texts: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Each variant with its number of copies and its bytes, read from the first copy."""
-    first = F.min(F.struct("document", "start", "length", "gram", "anchor"))
-    request = F.struct("start", "length", "gram", "variant", "anchor", "copies")
+    """The bytes of each variant's first occurrence and, if it has more than one, of its last."""
+    first, last = (
+        F.struct("document", start.alias("start"), "length", "gram", "anchor")
+        for start in (F.col("start"), F.col("start") + F.col("overhang"))
+    )
+    request = F.struct("start", "length", "gram", "variant", "anchor")
     requests = (
         stretches.groupBy("variant")
-        .agg(first.alias("first"), F.sum("copies").alias("copies"))
-        .select("variant", "copies", "first.*")
+        .agg(F.array(F.min(first), F.max(last)).alias("ends"), F.sum("copies").alias("copies"))
+        .select("variant", F.inline(F.slice("ends", 1, F.least("copies", F.lit(2)).cast("int"))))
         .groupBy("document")
         .agg(F.collect_list(request).alias("requests"))
     )
     wanted = texts.dropDuplicates(["document"]).join(store(requests, "requests"), "document")
-    schema = "gram long, variant binary, anchor long, copies long, text binary"
+    schema = "gram long, variant binary, anchor long, text binary"
     return map_batches(wanted.select("text", "requests"), _read_requests, schema)
 
 
@@ -261,14 +263,14 @@ def _repeated_parts(variants: DataFrame, window: int, band: int, limit: int) ->
 
     band = -(-band // _BANDS)
     parts = store(map_batches(oversized, partial(_cut_bands, window, band), _BAND_PARTS), "bands")
-    distinct = parts.groupBy("gram", "variant", "text", "anchor").agg(
-        F.sum("copies").alias("copies")
-    )
-    in_parts = _repeated_parts(store(distinct, "band-variants"), window, band, limit)
+    distinct = parts.groupBy("gram", "variant", "text", "anchor").count()
+    twice = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
+    occurrences = store(distinct.withColumn("count", twice).drop("count"), "band-variants")
+    in_parts = _repeated_parts(occurrences, window, band, limit)
     in_parents = parts.join(in_parts, "variant").select(
         "parent", F.col("shift") + F.col("begin"), F.col("shift") + F.col("end")
     )
-    return found.union(in_parents)
+    return found.union(in_parents.distinct())
 
 
 def _cut_bands(window: int, band: int, batches: Batches) -> Batches:
@@ -291,7 +293,6 @@ def _cut_bands(window: int, band: int, batches: Batches) -> Batches:
                         "variant": xxh3_128_digest(content),
                         "text": content,
                         "anchor": anchor - shift,
-                        "copies": row["copies"],
                     }
                 )
         yield pa.RecordBatch.from_pylist(parts)
@@ -319,8 +320,7 @@ def _match_variants(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     before = _SuffixArray([text[:anchor][::-1] for text, anchor in halves])
 
     # All windows of a variant hold its anchor, so the repeated ones cover a single span.
-    lengths, copied = np.array(list(map(len, texts))), batch["copies"].to_numpy() > 1
-    begin, end = np.where(copied, 0, lengths), np.where(copied, lengths, 0)
+    begin, end = np.array(list(map(len, texts))), np.zeros(len(texts), np.int64)
     for offset in range(_anchor_offsets(window)):
         rest = window - offset
         members = np.flatnonzero((before.longest_match >= offset) & (after.longest_match >= rest))
@@ -331,7 +331,9 @@ def _match_variants(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
             begin[repeated] = np.minimum(begin[repeated], anchors[repeated] - offset)
             end[repeated] = np.maximum(end[repeated], anchors[repeated] + rest)
     found = pa.record_batch({"variant": batch["variant"], "begin": begin, "end": end})
-    return found.filter(begin < end)
+    # The two occurrences of a variant have the same span, which is reported once.
+    once = np.unique(batch["variant"].dictionary_encode().indices, return_index=True)[1]
+    return found.take(once[begin[once] < end[once]])
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
