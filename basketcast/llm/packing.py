@@ -20,11 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.arrays import binary_array, expand, offsets_of, small_batches
-from basketcast.llm.runtime import Batches, map_batches
+from basketcast.llm.arrays import binary_array, expand, offsets_of, portions, small_batches
+from basketcast.llm.runtime import Batches, map_batches, row_key
 from basketcast.llm.tokenizing import TOKEN_ID, token_ids, token_stream
+from basketcast.operators.groups import with_row_number
 
 SEQUENCE_LENGTH = 2048
+# Every task holds the whole schedule, which is two numbers for each source.
+MAX_SOURCES = 2**16
 
 # Credit is counted in these parts of a token, so that deficits are exact integers.
 CREDIT_PER_TOKEN = 2**16
@@ -61,9 +64,14 @@ class RoundRobin:
 
     def sent_by_others(self, queue: np.ndarray, current_round: np.ndarray) -> np.ndarray:
         """How many tokens all other queues have sent when it is this queue's turn in a round."""
-        by_all = sum(
-            self.sent(other, current_round + (other < queue)) for other in range(len(self.totals))
-        )
+        rounds, which = np.unique(current_round, return_inverse=True)
+        queues, by_all = np.arange(len(self.totals)), np.empty_like(current_round)
+        for some in portions(np.full(len(rounds), len(queues)), 2**20):
+            before = self.sent(queues, rounds[some, None])
+            in_round = self.sent(queues, rounds[some, None] + 1) - before
+            at_turn = before.sum(axis=1, keepdims=True) + in_round.cumsum(axis=1) - in_round
+            turns = np.flatnonzero((some.start <= which) & (which < some.stop))
+            by_all[turns] = at_turn[which[turns] - some.start, queue[turns]]
         return by_all - self.sent(queue, current_round)
 
 
@@ -75,7 +83,6 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     weights: Mapping[str | None, float] | None = None,
     round_tokens: int | None = None,
-    max_queues: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Cut ``(doc_id, source, text)`` rows into pieces and give each a place in a sequence.
@@ -86,26 +93,29 @@ def pack_documents(
 
     ``weights`` are the target proportions. Sources that they do not name, and the null source,
     share one queue, which has the weight of the key ``None`` or else the smallest one. A queue that
-    runs dry leaves its share to the others. Without weights, the ``max_queues`` sources with most
-    documents get a queue of their own, and every sequence mirrors the whole corpus.
+    runs dry leaves its share to the others. Without weights, every source has a queue of its own
+    and every sequence mirrors the whole corpus; more than ``MAX_SOURCES`` are then an error.
 
     A round is one sequence long. A larger ``round_tokens`` cuts documents less often, and the
-    proportions then hold over that many tokens. ``seed`` shuffles the documents within a queue.
+    proportions then hold over that many tokens. ``seed`` shuffles the documents within a queue,
+    and the copies of a repeated row apart from each other. Rows that tie on their id go by a hash
+    of their text.
 
-    A null or empty text is just the end id. Repeated rows and rows with a null id are packed like
-    any others, further columns are ignored, and an empty table gives no pieces.
+    A null or empty text is just the end id, and a very long one runs over as many sequences as it
+    needs. Rows with a null id are packed like any others, further columns are ignored, and an empty
+    table gives no pieces.
     """
     if sequence_length < 1 or any(weight <= 0 for weight in (weights or {}).values()):
         raise ValueError("The sequence length and all weights must be positive")
     rows = documents.select("doc_id", F.col("source").cast("string"), "text")
-    sources = sorted(set(weights or _largest_sources(rows, max_queues)) - {None})
+    sources = sorted(set(weights or _all_sources(rows)) - {None})
     position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     stream = token_stream(
-        rows.withColumn("queue", F.coalesce(position, F.lit(0))),
+        _with_copy_numbers(rows).withColumn("queue", F.coalesce(position, F.lit(0))),
         tokenizer_path,
         end_id,
-        order=["queue", F.xxhash64("doc_id", F.lit(seed)), "source"],
-        carry=["queue", "source"],
+        order=["queue", F.xxhash64("doc_id", F.lit(seed), "copy"), "source"],
+        carry=["queue", "source", "copy"],
     )
     tokens = dict(stream.groupBy("queue").agg(F.sum("n_tokens")).collect())
     shares = totals = [tokens.get(queue, 0) for queue in range(len(sources) + 1)]
@@ -122,6 +132,10 @@ def assemble_sequences(
 
     Columns: ``sequence_id``, ``n_tokens`` (without padding), the padded ``ids``, and ``segments``,
     the ``(offset, length, doc_id, start)`` of its pieces, from which attention masks are made.
+
+    ``pieces`` is what ``pack_documents`` returned for the same ``sequence_length``. So no two tie
+    on their place, and however long a document is, a group is no larger than a sequence. Null ids
+    are carried along, further columns are ignored, and no pieces give no sequences.
     """
     segment = F.struct("offset", "length", "doc_id", "start").alias("segment")
     sequences = pieces.groupBy("sequence_id").agg(
@@ -138,9 +152,18 @@ def assemble_sequences(
     )
 
 
-def _largest_sources(rows: DataFrame, count: int) -> list[str | None]:
-    by_size = rows.groupBy("source").count().orderBy(F.desc("count"), "source")
-    return [row.source for row in by_size.head(count)]
+def _all_sources(rows: DataFrame) -> list[str | None]:
+    sources = [row.source for row in rows.select("source").distinct().head(MAX_SOURCES + 1)]
+    if len(sources) > MAX_SOURCES:
+        raise ValueError(f"Over {MAX_SOURCES} sources are no mixture; name those that need a share")
+    return sources
+
+
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts the copies of a row. The texts are shuffled only if ids repeat."""
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows.withColumn("copy", F.lit(1).cast("long"))
+    return with_row_number(rows.withColumn("key", row_key()), ["key"], ["source"], "copy")
 
 
 def _cut_pieces(schedule: RoundRobin, sequence_length: int, batches: Batches) -> Batches:

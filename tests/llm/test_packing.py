@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from tokenizers import Tokenizer
@@ -78,15 +79,39 @@ def test_every_sequence_has_the_target_proportions_while_all_queues_last(spark):
     assert sum(from_a[sequence] for sequence in range(60)) == pytest.approx(2000, abs=1)
 
 
-def test_repeated_rows_null_ids_and_more_sources_than_queues(spark):
+def test_each_of_a_hundred_sources_has_its_share_of_every_sequence(spark):
+    sources = [f"source {number}" for number in range(100)]
+    frame = documents(spark, [prose(seed, 10 + seed % 100) for seed in range(300)], sources)
+    totals, by_sequence = Counter(), defaultdict(Counter)
+    for piece in in_order(pack_documents(frame, PATH, 1).collect(), 2048):
+        totals[piece.source] += piece.length
+        by_sequence[piece.sequence_id][piece.source] += piece.length
+    shares = {source: 2048 * totals[source] / totals.total() for source in sources}
+    _, *full, _, _ = by_sequence.values()
+    # The sources at a sequence's ends trade with its neighbours what all the others have rounded.
+    for held in full:
+        misses = sorted(abs(held[source] - shares[source]) for source in sources)
+        assert misses[-4] < 1.01 and misses[-1] < 12
+    assert len(full) > 10
+
+
+def test_copies_of_a_document_are_packed_apart(spark):
+    rows = [(doc_id, prose(doc_id, 5), "web") for doc_id in range(200)] * 3
+    pieces = in_order(pack_documents(table(spark, rows, DOCUMENTS), PATH, 1).collect(), 2048)
+    order = [piece.doc_id for piece in pieces if piece.start == 0]
+    assert len(order) == 600 and sum(one == other for one, other in pairwise(order)) < 10
+
+
+def test_repeated_rows_null_ids_and_a_long_text(spark):
     rows = [(1, "same", "a")] * 3 + [(None, "no id", "b"), (1, None, "c"), (2, prose(1, 9000), "d")]
-    pieces = pack_documents(table(spark, rows, DOCUMENTS), PATH, 1, max_queues=2).collect()
+    pieces = pack_documents(table(spark, rows, DOCUMENTS), PATH, 1).collect()
     packed = Counter(token for piece in in_order(pieces, 2048) for token in ids_of(piece.ids))
     assert packed == Counter(token for _, text, _ in rows for token in encode(text))
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert pack_documents(documents(spark, []), PATH, 1).collect() == []
+    pieces = pack_documents(documents(spark, []), PATH, 1)
+    assert pieces.collect() == assemble_sequences(pieces, 0).collect() == []
 
 
 def test_the_job_places_every_id_of_every_document_once(spark, small_shop):
