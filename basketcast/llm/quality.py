@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
@@ -39,6 +40,11 @@ _MIX = 0x9E3779B97F4A7C15
 _LEARNING_RATE = 0.5
 _PASSES = 10
 _ROWS_PER_TRAINING_TASK = 2_500
+# A task makes its passes over as many examples at a time as have this many features together.
+_FEATURES_AT_ONCE = 2**21
+# The signs of junk by character have the first slots, and start out with a weight against them: a
+# sample may hold no text that shows them.
+_SIGN_SLOTS, _SIGN_WEIGHT = np.arange(3), -8.0
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class QualityModel:
         """Learn from the ``text`` column alone; null and blank texts teach nothing.
 
         The labellers' accuracies come from all documents. The scorer is trained on a seeded sample
-        of at most ``training_rows``. With nothing to learn from, any text with words scores 0.5.
+        of at most ``training_rows``. With nothing to learn from, ordinary text scores 0.5.
         """
         draw = F.xxhash64("doc_id", "text", F.lit(seed))
         texts = documents.select(draw.alias("draw"), utf8("text").alias("text"))
@@ -81,7 +87,8 @@ class QualityModel:
     def score(self, documents: DataFrame, column: str = "quality_score") -> DataFrame:
         """Add the probability that each whole ``text`` is good; a null or blank one scores 0.
 
-        All rows and columns pass through, except a column of that name. Equal texts score equally.
+        All rows and columns pass through, except a column of that name. Equal texts score equally,
+        and an empty table stays empty.
         """
         ship_package(documents.sparkSession)
 
@@ -101,7 +108,10 @@ class QualityModel:
 def drop_low_quality(
     documents: DataFrame, model: QualityModel | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, that score at least ``min_score``; the model is by default their own."""
+    """The rows, unchanged, that score at least ``min_score``; the model is by default their own.
+
+    Odd rows are judged as ``QualityModel.score`` says, and an empty table stays empty.
+    """
     score = unused_name(documents, "score")
     scored = (model or QualityModel.fit(documents)).score(documents, score)
     return scored.where(F.col(score) >= min_score).drop(score)
@@ -112,6 +122,7 @@ def hashed_features(text: Text) -> tuple[np.ndarray, np.ndarray]:
 
     The features are words, their shapes, pairs of adjacent shapes, and for each word whether it
     repeats the one before it and whether it ends a triple of words that the text has had already.
+    The text's ``character_signs`` come first, as they are.
     """
     words, shapes = (
         np.fromiter(map(crc32, items), np.uint64, len(items)) for items in (text.words, text.shapes)
@@ -126,8 +137,9 @@ def hashed_features(text: Text) -> tuple[np.ndarray, np.ndarray]:
     )
     keys = np.concatenate([keys.astype(np.uint64) * 8 + tag for tag, keys in enumerate(families)])
     slots = ((keys + 1) * _MIX >> (64 - _HASH_BITS)).astype(np.int32)
-    indices, counts = np.unique(slots, return_counts=True)
-    return indices, np.sqrt(counts / len(words))
+    indices, counts = np.unique(np.maximum(slots, len(_SIGN_SLOTS)), return_counts=True)
+    values = np.concatenate([text.character_signs, np.sqrt(counts / len(words))])
+    return np.concatenate([_SIGN_SLOTS, indices]), values
 
 
 def _cast_votes(batches: Batches) -> Batches:
@@ -146,14 +158,24 @@ def _sample(texts: DataFrame, limit: int, total: int) -> DataFrame:
 
 
 def _descend(labels: LabelModel, batches: Batches) -> Batches:
-    """The weights that one part of the sample leads to; a few megabytes are held at a time."""
+    """The weights that one part of the sample leads to."""
     weights = np.zeros(2**_HASH_BITS)
-    for batch in small_batches(batches, "text"):
-        examples = [
-            (*hashed_features(text), labels.posterior(np.array(votes_on(text))))
-            for text in map(Text, batch["text"].to_pylist())
-        ]
+    weights[_SIGN_SLOTS] = _SIGN_WEIGHT
+    for examples in _examples(labels, batches):
         for indices, values, good in examples * _PASSES:
             error = good - logistic(weights[indices] @ values)
             weights[indices] += _LEARNING_RATE * error * values
     yield pa.record_batch({"slot": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+
+def _examples(labels: LabelModel, batches: Batches) -> Iterator[list[tuple]]:
+    """Features and soft labels, in portions that depend on the texts and not on the batches."""
+    examples, held = [], 0
+    for batch in batches:
+        for text in map(Text, batch["text"].to_pylist()):
+            examples.append((*hashed_features(text), labels.posterior(np.array(votes_on(text)))))
+            held += len(examples[-1][0])
+            if held >= _FEATURES_AT_ONCE:
+                yield examples
+                examples, held = [], 0
+    yield examples

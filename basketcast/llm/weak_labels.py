@@ -31,6 +31,8 @@ _KINDS = {
 _KIND_OF_CODE = {ord(member): ord(kind) for kind, members in _KINDS.items() for member in members}
 _KIND_OF_BYTE = bytes(_KIND_OF_CODE.get(byte, ord("#")) for byte in range(256))
 _PLAIN_SHAPES = {b"a", b"Aa", b"A", b"0", b"a.a", b"Aa.a"}
+_ALL_BYTES = bytes(range(256))
+_MIN_BYTES, _FEW_BYTES, _LONGEST_WORD = 100, 4, 100
 
 # Before any evidence, a labeller rarely objects to a good text and often misses a bad one. This
 # belief counts as much as so many texts, and fixes which of the two classes is the good one.
@@ -42,6 +44,7 @@ class Text:
     """A UTF-8 text with the views of it that labellers and features share."""
 
     def __init__(self, content: bytes):
+        self._content = content
         self.words = content.lower().split()
         self.kinds = content.translate(_KIND_OF_BYTE)
 
@@ -55,6 +58,20 @@ class Text:
     def _shape_counts(self) -> Counter[bytes]:
         return Counter(self.shapes)
 
+    @cached_property
+    def character_signs(self) -> tuple[float, float, float]:
+        """Signs of junk that need no words, each from 0 to 1, and all 0 in a short text.
+
+        They are the share of digits, the share that lies in overlong words of plain ASCII (scripts
+        that are written without spaces are not ASCII), and whether hardly any bytes differ.
+        """
+        size = len(self.kinds)
+        if size < _MIN_BYTES:
+            return 0.0, 0.0, 0.0
+        overlong = [word for word in self.words if len(word) > _LONGEST_WORD and word.isascii()]
+        monotonous = len(_ALL_BYTES.translate(None, self._content)) >= 256 - _FEW_BYTES
+        return self.kinds.count(b"0") / size, sum(map(len, overlong)) / size, float(monotonous)
+
     def words_shaped(self, test: Callable[[bytes], bool]) -> int:
         """The number of words whose shape passes a test."""
         return sum(count for shape, count in self._shape_counts.items() if test(shape))
@@ -78,12 +95,24 @@ class Labeller:
         return BAD if rate >= self.bad_from else GOOD if rate <= self.good_up_to else ABSTAIN
 
 
+@dataclass(frozen=True)
+class CharacterLabeller:
+    """Objects to a text that is mostly one of its ``character_signs``, and otherwise abstains."""
+
+    name: str
+    sign: int
+
+    def vote(self, text: Text) -> int:
+        """``BAD`` or ``ABSTAIN``."""
+        return BAD if text.character_signs[self.sign] >= 0.5 else ABSTAIN
+
+
 def _with_symbols(text: Text) -> int:
     return text.words_shaped(lambda shape: b"#" in shape)
 
 
 def _without_letters(text: Text) -> int:
-    return text.words_shaped(lambda shape: not shape.strip(b"#.!"))
+    return text.words_shaped(lambda shape: not shape.strip(b"#.!0"))
 
 
 def _oddly_shaped(text: Text) -> int:
@@ -125,6 +154,9 @@ LABELLERS = (
     Labeller("stuttered words", _stuttered, 0.05, 0.3, 6),
     Labeller("repeated word triples", _repeated_triples, 0.2, 0.6, 10),
     Labeller("one dominant word", _commonest_word, 0.12, 0.25, 20),
+    CharacterLabeller("mostly digits", 0),
+    CharacterLabeller("unbroken ASCII", 1),
+    CharacterLabeller("hardly any different characters", 2),
 )
 
 

@@ -1,15 +1,89 @@
 """The label model against known accuracies, and the scorer on held-out documents."""
 
+import base64
+import math
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from basketcast.llm import jobs
-from basketcast.llm.quality import QualityModel, drop_low_quality
-from basketcast.llm.weak_labels import LabelModel
+from basketcast.llm.quality import QualityModel, drop_low_quality, hashed_features
+from basketcast.llm.weak_labels import BAD, GOOD, LABELLERS, LabelModel, Text, votes_on
+from basketcast.session import derived_session
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, junk, prose, stored_rows, table
 
+# Made up for the tests: two kinds of junk, and sound prose in a script without spaces.
+NUMBERS = " ".join(map(str, random.Random(0).sample(range(10**6), 300)))
+BLOB = base64.b32encode(random.Random(0).randbytes(3000)).decode().lower()
+JAPANESE = "朝早く起きて、近くの市場へ野菜を買いに行きました。帰り道では友人に会い、少し話をしました。"
+
+
+def em_by_loops(votes):
+    """The share of good texts, and each labeller's accuracy on good and on bad ones."""
+    share, accuracy = 0.8, {GOOD: [0.99] * len(votes[0]), BAD: [0.4] * len(votes[0])}
+
+    def likelihood(row, truth):
+        cast = [(vote, right) for vote, right in zip(row, accuracy[truth]) if vote]
+        return math.prod(right if vote == truth else 1 - right for vote, right in cast)
+
+    for _ in range(300):
+        odds = [share * likelihood(row, GOOD) / (1 - share) / likelihood(row, BAD) for row in votes]
+        weights = {GOOD: [x / (1 + x) for x in odds], BAD: [1 / (1 + x) for x in odds]}
+        share = (sum(weights[GOOD]) + 20 * 0.8) / (len(votes) + 20)
+        for truth, prior in ((GOOD, 0.99), (BAD, 0.4)):
+            accuracy[truth] = [
+                (sum(w for w, vote in zip(weights[truth], column) if vote == truth) + 20 * prior)
+                / (sum(w for w, vote in zip(weights[truth], column) if vote) + 20)
+                for column in zip(*votes)
+            ]
+    return [share, *accuracy[GOOD], *accuracy[BAD]]
+
+
+@pytest.mark.parametrize(
+    ("name", "text"),
+    {
+        "words with symbols": junk(0),
+        "words without letters": NUMBERS,
+        "oddly shaped words": "aB1c " * 10,
+        "words in capitals": prose(0, 40).upper(),
+        "doubled marks": junk(1),
+        "no punctuation": "one two three " * 30,
+        "stuttered words": "so so it it is is",
+        "repeated word triples": "One, two, three. " * 10,
+        "one dominant word": " the ".join(prose(0, 40).split()),
+        "mostly digits": NUMBERS,
+        "unbroken ASCII": BLOB,
+        "hardly any different characters": "ああ" * 100,
+    }.items(),
+    ids=lambda value: value[:20],
+)
+def test_each_labeller_objects_to_its_kind_of_junk_and_not_to_prose(name, text):
+    (labeller,) = [labeller for labeller in LABELLERS if labeller.name == name]
+    votes = [labeller.vote(Text(case.encode())) for case in (text, prose(0, 200), JAPANESE)]
+    assert [vote == BAD for vote in votes] == [True, False, False]
+
+
+def test_the_fit_equals_plain_loops_in_small_batches_too(spark):
+    contents = [junk(seed) if seed % 5 == 0 else prose(seed, 5 + seed) for seed in range(60)]
+    session = derived_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    frame = documents(session, contents)
+    model = QualityModel.fit(frame)
+
+    drawn = frame.selectExpr("xxhash64(doc_id, text, 0) AS draw", "text").collect()
+    texts, labels = [Text(row.text.encode()) for row in sorted(drawn)], model.labels
+    fitted = [labels.good_share, *labels.accuracy_on_good, *labels.accuracy_on_bad]
+    assert fitted == pytest.approx(em_by_loops(list(map(votes_on, texts))), abs=1e-6)
+
+    weights = Counter({0: -8, 1: -8, 2: -8})
+    for text in texts * 10:
+        features = dict(zip(*hashed_features(text)))
+        guess = 1 / (1 + math.exp(-sum(weights[slot] * x for slot, x in features.items())))
+        error = labels.posterior(np.array(votes_on(text))) - guess
+        weights.update({slot: 0.5 * error * x for slot, x in features.items()})
+    assert model.weights[list(weights)] == pytest.approx(list(weights.values()), abs=1e-9)
+
 
 def test_em_recovers_accuracies_without_labels_and_beats_the_majority():
     chance = np.random.default_rng(0)
@@ -34,6 +108,9 @@ def test_accuracy_on_labelled_documents_that_the_model_never_saw(spark, medium_s
     assert np.mean([score >= 0.5 for quality, score in scored if quality == 1]) >= 0.99
     assert np.mean([score < 0.5 for quality, score in scored if quality == 0]) >= 0.95
 
+    unseen_kinds = documents(spark, [NUMBERS, "x" * 5000, BLOB, JAPANESE])
+    assert [row.text for row in drop_low_quality(unseen_kinds, model).collect()] == [JAPANESE]
+
 
 def test_a_sample_teaches_the_filter_which_judges_whole_texts_and_odd_rows(spark):
     texts = [junk(seed) if seed % 7 == 0 else prose(seed, 3 + seed % 150) for seed in range(600)]
