@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 
-ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
-
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions
@@ -57,16 +55,70 @@ OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
 CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 }
 
-# The canonical digests of the official texts of the long licences.
-FULL_TEXT_DIGESTS = {
-    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
-    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
-    "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
-    "GPL-2.0": "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f",
-    "GPL-3.0": "06d8825644730db71e90c59feaa48afe2d90f33c858bc8d8c0619e5997667c93",
-    "LGPL-2.1": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
-    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
-    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU General Public License as published by the Free Software Foundation, either version
+{} of the License, or (at your option) any later version."""
+
+# What the long licences ask to have at the top of each file.
+FILE_HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+this file except in compliance with the License. You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0""",
+    "GPL-2.0": _GPL_HEADER.format(2),
+    "GPL-3.0": _GPL_HEADER.format(3),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
+2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+http://mozilla.org/MPL/2.0/.""",
+}
+
+# The official texts of the long licences: the opening and length of their canonical wording, and
+# its digest. Where there are two, the shorter lacks the appendix on how to apply the licence.
+LONG_LICENSES = {
+    ("Apache-2.0", "apachelicens", 8286): (
+        "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"
+    ),
+    ("Apache-2.0", "apachelicens", 7441): (
+        "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9"
+    ),
+    ("BSD-3-Clause", "redistributi", 1148): (
+        "fad79cba3e77e83e69641bd7d3dd8ee15938439023e379b5bbcc829d32bb49d3"
+    ),
+    ("CC0-1.0", "creativecomm", 5605): (
+        "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336"
+    ),
+    ("GFDL-1.2", "gnufreedocum", 16264): (
+        "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de"
+    ),
+    ("GFDL-1.3", "gnufreedocum", 18282): (
+        "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723"
+    ),
+    ("GPL-2.0", "gnugeneralpu", 14139): (
+        "6b0593b5fafa9ab7a6f7dbaabdb9ef339a4011dafc15d1a157cd626b5adac273"
+    ),
+    ("GPL-2.0", "gnugeneralpu", 11978): (
+        "7a0458ed51d60e724cfadc3200b020e3bd9c6637fba52c6a82c59865262eab38"
+    ),
+    ("GPL-3.0", "gnugeneralpu", 27721): (
+        "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004"
+    ),
+    ("GPL-3.0", "gnugeneralpu", 25728): (
+        "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d"
+    ),
+    ("LGPL-2.1", "gnulessergen", 20815): (
+        "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"
+    ),
+    ("LGPL-2.1", "gnulessergen", 19301): (
+        "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"
+    ),
+    ("LGPL-3.0", "gnulessergen", 5874): (
+        "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"
+    ),
+    ("MPL-1.1", "mozillapubli", 18662): (
+        "a7dad95978f506c642d3935585e0a33d63e1b2284ee8a87044178d7029154dc4"
+    ),
+    ("MPL-2.0", "mozillapubli", 11917): (
+        "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61"
+    ),
 }
 
 # What licences are called in titles and notices, besides their identifier.
@@ -115,19 +167,19 @@ EQUIVALENT_SPELLINGS = {
     "offence": "offense",
     "organis": "organiz",
     "practise": "practice",
-    "programme": "program",
     "recognis": "recogniz",
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",
 }
-EQUIVALENT_PHRASES = {"copyrightowner": "copyrightholder"}
+# These are also matched across line ends: without spaces, "Program means" holds the second too.
+EQUIVALENT_PHRASES = {"copyrightowner": "copyrightholder", "programme": "program"}
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """``(license_id, text)`` for the full texts, with and without a title, and for the notices."""
-    yield ALL_RIGHTS_RESERVED, "All rights reserved."
     yield from FULL_TEXTS.items()
+    yield from FILE_HEADERS.items()
     for license_id, names in NAMES.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for name in (license_id, f"{license_id} License", *names):

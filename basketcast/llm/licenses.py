@@ -1,13 +1,15 @@
 """Licence scans by canonical digest, with built-in DataFrame functions only.
 
 Documents and known licences are brought into one canonical form, which ignores case, punctuation,
-spacing, copyright lines and variant spellings. SHA-256 digests of that form are then hash-joined.
-Only something entire can match: a whole text, a whole paragraph or a whole line. So a licence with
-one word changed is not taken for the original, nor is a sentence that merely mentions one.
+spacing, copyright notices and variant spellings. SHA-256 digests of that form are then hash-joined.
+Only something entire can match: a whole text, paragraph or line, or a run of whole lines that opens
+like a known licence and is just as long. So a licence with one word changed is not taken for the
+original, nor is a sentence that merely mentions one.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from basketcast.llm.license_texts import (
     EQUIVALENT_PHRASES,
     EQUIVALENT_SPELLINGS,
-    FULL_TEXT_DIGESTS,
+    LONG_LICENSES,
     known_texts,
 )
 from basketcast.llm.runtime import row_key, store
@@ -24,68 +26,88 @@ from basketcast.sources.tables import small_table
 
 MAX_BROADCAST_DIGESTS = 200_000
 
+# A licence with this many canonical characters may have several paragraphs, and is also looked for
+# in runs of lines, by its first few characters.
+_MIN_RUN_LENGTH, _OPENING_LENGTH = 150, 12
+
+# The holder's name in a notice goes to the end of the line, or up to a word that begins some terms.
+_TERMS = "permission|redistribution|licen[cs]ed|released|distributed|this|use|is|may|must"
+_HOLDER = rf"(?:(?!\b(?:{_TERMS})\b)[^\n])*+"
 # A line that claims copyright, unlike licence wording that is wrapped just before that word.
 _COPYRIGHT_LINE = (
-    r"\n[^\p{L}\p{N}\n©(]*+(?:©|\(c\) *\d{4}|copyright\b"
-    r"(?! *(?:[,.;\"'\r\n]|\z|(?:and|or|notices?|holders?|owners?|laws?|licen[cs]e|interest)\b)))"
-    r"[^\n]*"
+    r"\n[^\p{L}\p{N}\n©(]*+(?:©|\(c\) *\d{4}|copyright\b(?! *(?:[-,.;\"'\r\n]|\z|"
+    r"(?:and|or|on|if|are|notices?|holders?|owners?|ownership|laws?|licen[cs]e|interest|treaty|"
+    r"disclaimer|statement|permission|doctrines|resulting|the software|the library)\b)))"
 )
+_DATED_COPYRIGHT = r"copyright *(?:©|\(c\))? *\d{4}"
 _PUNCTUATION = r"[^a-z &\n\p{L}\p{N}]+"
 _RESERVATION = "allrightsreserved"
+_PHRASES = {_RESERVATION: "", **EQUIVALENT_PHRASES}
+_CATALOG = "license_id string, digest string, opening string, length int"
 
 
 def canonical_lines(text: Column) -> Column:
     """A text reduced to letters, digits and line feeds, in one case and one spelling."""
     lines = F.concat(F.lit("\n"), F.lower(F.coalesce(text.cast("string"), F.lit(""))))
-    lines = F.regexp_replace(F.regexp_replace(lines, _COPYRIGHT_LINE, "\n"), _PUNCTUATION, "")
+    lines = F.regexp_replace(lines, _COPYRIGHT_LINE + _HOLDER, "\n")
+    lines = F.regexp_replace(lines, _DATED_COPYRIGHT + _HOLDER, "")
+    lines = F.regexp_replace(lines, _PUNCTUATION, "")
     return _replace_all(lines, {"&": "and", " ": "", **EQUIVALENT_SPELLINGS})
 
 
-def canonical_digest(lines: Column) -> Column:
-    """The digest of ``canonical_lines`` or of some of them, wherever they are wrapped.
+def wording(lines: Column) -> Column:
+    """What is digested of ``canonical_lines``, or of some of them, wherever they are wrapped.
 
-    "All rights reserved" belongs to a copyright line, and counts only where it is all there is.
+    "All rights reserved" belongs to a copyright notice, and is left out with it.
     """
-    wording = _replace_all(lines, {"\n": "", _RESERVATION: "", **EQUIVALENT_PHRASES})
-    only_reserves = F.btrim(lines, F.lit("\n")) == _RESERVATION
-    return F.sha2(F.when(only_reserves, _RESERVATION).otherwise(wording), 256)
+    return _replace_all(lines, {"\n": "", **_PHRASES})
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """``(license_id, digest)`` from ``(license_id, text)``; texts without wording are left out."""
-    canonical = licenses.select("license_id", canonical_lines(F.col("text")).alias("lines"))
-    worded = canonical.where(F.btrim("lines", F.lit("\n")) != "")
-    return worded.select("license_id", canonical_digest(F.col("lines")).alias("digest"))
+    """Catalog rows from ``(license_id, text)``; texts without wording are left out."""
+    worded = licenses.select("license_id", wording(canonical_lines(F.col("text"))).alias("wording"))
+    return worded.where("wording != ''").select(
+        "license_id",
+        F.sha2("wording", 256).alias("digest"),
+        F.substring("wording", 1, _OPENING_LENGTH).alias("opening"),
+        F.length("wording").alias("length"),
+    )
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """The built-in catalog; add your own ``license_digests`` to it with a union."""
     texts = small_table(spark, known_texts(), "license_id string, text string")
-    digests = small_table(spark, FULL_TEXT_DIGESTS.items(), "license_id string, digest string")
-    return license_digests(texts).union(digests)
+    long_ones = [(name, digest, *run) for (name, *run), digest in LONG_LICENSES.items()]
+    return license_digests(texts).union(small_table(spark, long_ones, _CATALOG))
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Look ``(doc_id, text)`` rows up in a catalog of digests, by default ``known_digests``.
 
     One row per document: ``doc_id``, the ``digest`` of its entire text, the sorted ids of the
-    ``licenses`` that it is or, failing that, that its paragraphs and lines are, and ``is_license``,
-    whether the entire text is one. A digest that is listed for several licences gives them all.
+    ``licenses`` that it is or, failing that, that it contains, ``is_license``, whether the entire
+    text is one, and ``reserves_rights``, whether it says "All rights reserved" outside a copyright
+    notice. A digest that is listed for several licences gives them all.
 
-    A null text is an empty one and matches nothing. Copies of a row give one row, a null id is
-    carried along, further columns are ignored, and an empty table gives an empty one.
+    A null text is an empty one and matches nothing, and a very long one is searched whole. Copies
+    of a row give one row, a null id is carried along, further columns are ignored, and an empty
+    table gives an empty one.
     """
     catalog = known_digests(documents.sparkSession) if catalog is None else catalog
-    known = store(catalog.select("license_id", "digest").dropna().distinct(), "license-digests")
-    known = known.hint("broadcast" if known.count() <= MAX_BROADCAST_DIGESTS else "shuffle_hash")
-
-    parts = F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n"))
-    units = F.array_distinct(F.array_prepend(F.array_remove(parts, ""), F.col("lines")))
-    is_whole = F.col("place") == 0
+    catalog = store(catalog.dropna().distinct(), "license-digests")
+    strategy = "broadcast" if catalog.count() <= MAX_BROADCAST_DIGESTS else "shuffle_hash"
+    known = catalog.select("license_id", "digest").hint(strategy)
+
+    parts = F.array_remove(F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n")), "")
+    units = F.array_distinct(F.concat(F.array("lines"), "parts", _runs(catalog)))
+    unit, is_whole = F.col("unit"), F.col("place") == 0
+    reserves = (is_whole & unit.contains(_RESERVATION)).alias("reserves_rights")
     return (
         documents.select(row_key().alias("key"), canonical_lines(F.col("text")).alias("lines"))
-        .select("key", F.posexplode(units).alias("place", "unit"))
-        .select("key", "place", canonical_digest(F.col("unit")).alias("digest"))
+        .withColumn("parts", parts)
+        .select("key", units.alias("units"))
+        .select("key", F.posexplode_outer("units").alias("place", "unit"))
+        .select("key", "place", F.sha2(wording(unit), 256).alias("digest"), reserves)
         .join(known, "digest", "left")
         .where(is_whole | F.col("license_id").isNotNull())
         .groupBy("key")
@@ -93,13 +115,45 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
             F.max(F.when(is_whole, F.col("digest"))).alias("digest"),
             F.collect_set(F.when(is_whole, F.col("license_id"))).alias("as_a_whole"),
             F.collect_set("license_id").alias("anywhere"),
+            F.bool_or("reserves_rights").alias("reserves_rights"),
         )
         .withColumn("is_license", F.size("as_a_whole") > 0)
         .withColumn("licenses", F.sort_array(F.expr("if(is_license, as_a_whole, anywhere)")))
-        .select(F.col("key.id").alias("doc_id"), "digest", "licenses", "is_license")
+        .withColumn("doc_id", F.col("key.id"))
+        .select("doc_id", "digest", "licenses", "is_license", "reserves_rights")
     )
 
 
+def _runs(catalog: DataFrame) -> Column:
+    """The runs of whole ``lines`` that have the opening and the length of a long licence.
+
+    Only the licences with which one of the ``parts`` opens are tried, so in most texts none is.
+    The plan holds a short pattern for each long licence of the catalog.
+    """
+    patterns = defaultdict(list)
+    long_ones = catalog.where(F.col("length") >= _MIN_RUN_LENGTH).select("opening", "length")
+    for opening, length in sorted(set(long_ones.collect())):
+        run = rf"{_anyhow_wrapped(opening)}(?:\n*+[^\n]){{{length - len(opening)}}}+"
+        patterns[opening].append(rf"\n(?=({run})(?:\n|\z))")
+    entries = (F.lit(item) for entry in patterns.items() for item in entry)
+    lookup = F.create_map(*entries).cast("map<string, array<string>>")
+
+    def patterns_for(part: Column) -> Column:
+        start = F.replace(F.substring(part, 1, 2 * _OPENING_LENGTH), F.lit("\n"))
+        found = F.try_element_at(lookup, F.substring(start, 1, _OPENING_LENGTH))
+        return F.coalesce(found, F.array())
+
+    lines = F.col("lines")
+    for old, new in _PHRASES.items():
+        lines = F.regexp_replace(lines, _anyhow_wrapped(old), new)
+    wanted = F.array_distinct(F.flatten(F.transform("parts", patterns_for)))
+    return F.flatten(F.transform(wanted, lambda pattern: F.regexp_extract_all(lines, pattern)))
+
+
+def _anyhow_wrapped(characters: str) -> str:
+    return r"\n*".join(characters)
+
+
 def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
     for old, new in replacements.items():
         text = F.replace(text, F.lit(old), F.lit(new))

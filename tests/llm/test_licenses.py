@@ -1,23 +1,63 @@
 """Licence scans: what the canonical form ignores, and what it must not."""
 
+import hashlib
+import re
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from basketcast.llm import jobs
-from basketcast.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS
+from basketcast.llm.license_texts import (
+    EQUIVALENT_PHRASES,
+    EQUIVALENT_SPELLINGS,
+    FILE_HEADERS,
+    FULL_TEXTS,
+    LONG_LICENSES,
+)
 from basketcast.llm.licenses import license_digests, scan_licenses
 from basketcast.sources.tables import small_table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, stored_rows, table
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 NOTICES = {
-    "All rights reserved.": ALL_RIGHTS_RESERVED,
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Released under the MIT License.": "MIT",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
 }
 
+# Where Debian and its relatives keep official licence texts, and the names of those files.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {"BSD-3-Clause": "BSD", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3"}
+
+WORDS_OF_TERMS = "permission redistribution licensed released distributed this use is may must"
+
+
+def wording_plainly(text):
+    """The canonical wording of a text whose copyright notices are spelt in the commonest way."""
+    kept = []
+    for line in text.lower().split("\n"):
+        if notice := re.search(r"^\W*copyright (\(c\)|\[)|copyright (\(c\) )?\d{4}", line):
+            words = re.split(r"\b", line[notice.end() :])
+            while words and words[0] not in WORDS_OF_TERMS.split():
+                del words[0]
+            line = line[: notice.start()] + "".join(words)
+        kept += filter(str.isalnum, line.replace("&", "and"))
+    wording = "".join(kept)
+    for old, new in (EQUIVALENT_SPELLINGS | EQUIVALENT_PHRASES).items():
+        wording = wording.replace(old, new)
+    return wording.replace("allrightsreserved", "")
+
+
+def official_texts(names):
+    """Each licence's text, and that text without its appendix if it has one."""
+    for name in names:
+        text = (SYSTEM_LICENSES / SYSTEM_NAMES.get(name, name)).read_text()
+        terms, last_line, appendix = text.partition("END OF TERMS AND CONDITIONS")
+        yield from [(name, text), (name, terms + last_line)] if appendix else [(name, text)]
+
 
 def scan(spark, texts):
     found = scan_licenses(documents(spark, texts)).collect()
@@ -56,6 +96,34 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     assert scan(spark, [carrier]) == [(["GPL-2.0", "MIT"], False)]
 
 
+def test_licences_as_they_appear_in_real_files(spark):
+    # The copyright holders are made up for the test.
+    paragraphs = MIT.replace("\nThe above", "\n\nThe above").replace("\nTHE S", "\n\nTHE S")
+    one_line, apache = MIT.replace("\n", " "), FILE_HEADERS["Apache-2.0"].replace("\nh", "\n\n h")
+    code, owner = "\n\nint main() {}", BSD.replace("copyright holder", "copyright\nowner")
+    cases = {
+        f"# A small tool\n\n{paragraphs}": (["MIT"], False),
+        f"Copyright (c) 2020 A. Person {one_line}": (["MIT"], True),
+        f"MIT License Copyright (c) 2020 Example, Inc. {one_line}": (["MIT"], True),
+        f"Copyright 2020 X. Commercial use is forbidden.\n{paragraphs}": (["MIT"], False),
+        f"Notes\nAll rights reserved.\n{owner}{code}": (["BSD-3-Clause"], False),
+        textwrap.indent(f"Copyright 2020 X\n\n{apache}", "// ") + code: (["Apache-2.0"], False),
+        f"/* tool.c\n{FILE_HEADERS['GPL-3.0']} */{code}": (["GPL-3.0"], False),
+        f"# A small tool\n\n{paragraphs} Except on Sundays.": ([], False),
+        f"# A small tool\n\n{paragraphs.replace('sell', 'lend')}": ([], False),
+    }
+    assert scan(spark, list(cases)) == list(cases.values())
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_every_long_licence_is_known_from_its_official_text(spark):
+    names, texts = zip(*official_texts({name for name, *_ in LONG_LICENSES}), strict=True)
+    assert len(texts) == len(LONG_LICENSES)
+    assert scan(spark, texts) == [([name], True) for name in names]
+    enclosed = [f"{prose(0, 30)}\n{text}\n{prose(1, 30)}" for text in texts]
+    assert scan(spark, enclosed) == [([name], False) for name in names]
+
+
 def test_a_catalog_of_ones_own_with_odd_rows(spark):
     texts = [("A", "Do as you like."), ("B", "DO AS YOU LIKE"), ("C", None), (None, "other")]
     catalog = license_digests(small_table(spark, texts, "license_id string, text string"))
@@ -70,9 +138,11 @@ def test_the_job_finds_the_notices_without_python(spark, medium_shop):
     expected = {}
     for row in stored_rows(medium_shop, "documents"):
         found = {license_id for notice, license_id in NOTICES.items() if notice in row["text"]}
-        expected[row["doc_id"]] = " AND ".join(sorted(found)) or None
+        digest = hashlib.sha256(wording_plainly(row["text"]).encode()).hexdigest()
+        reserves = "All rights reserved" in row["text"]
+        expected[row["doc_id"]] = (digest, " AND ".join(sorted(found)) or None, reserves)
     scanned = jobs.scan_licenses(spark, medium_shop)
-    assert dict(scanned.select("doc_id", "licenses").collect()) == expected
-    assert set(expected.values()) >= set(NOTICES.values())
+    assert {row.doc_id: row[1:] for row in scanned.drop("is_license").collect()} == expected
+    assert {licenses for _, licenses, _ in expected.values()} >= set(NOTICES.values())
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert "HashJoin" in plan and "Python" not in plan and "Arrow" not in plan
