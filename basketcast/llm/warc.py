@@ -15,7 +15,7 @@ from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +28,7 @@ from basketcast.sources.workspace import scratch_scope
 
 MIN_REVISIT_BYTES = 100
 MAX_FILE_BYTES = 2**30
+SLICE_BYTES = 2**26
 MAX_GAP_BYTES = 2**16
 MAX_READ_BYTES = 2**22
 
@@ -59,8 +60,8 @@ def write_archives(
 
     A null html is an empty payload, and a null or empty URL becomes ``urn:page:<page_id>``. White
     space and non-ASCII characters in a URL are percent-encoded. Pages without an id, and all rows
-    that share the smallest id, are responses. Further columns are ignored, and an empty table gives
-    an empty index.
+    that share the smallest id, are responses. A very long page is one record like any other.
+    Further columns are ignored, and an empty table gives an empty index.
     """
     spark = pages.sparkSession
     uri = empty_folder(spark, folder)
@@ -113,21 +114,32 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = MAX_GAP_
     return map_batches(ranges, read, from_arrow_schema(_RECORDS))
 
 
-def read_pages(selected: DataFrame, folder: str) -> DataFrame:
-    """Like ``read_records``, but a revisit gets the payload of its response, selected or not."""
-    is_revisit = F.col("record_type") == "revisit"
+def read_pages(selected: DataFrame, folder: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Like ``read_records``, but a revisit gets the payload of its response, selected or not.
+
+    The revisits of a common payload are shared among tasks, in slices that yield ``slice_bytes``.
+    """
+    tasks, is_revisit = shuffle_partitions(selected.sparkSession), F.col("record_type") == "revisit"
     revisits = selected.where(is_revisit)
+    wanted = F.least(F.ceil(F.sum("payload_bytes") / slice_bytes), F.lit(tasks)).alias("slices")
+    demand = store(revisits.groupBy("payload_digest").agg(wanted), "revisit-slices")
     revisited = (
         read_index(selected.sparkSession, folder)
         .where(~is_revisit)
-        .join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
+        .join(demand, "payload_digest", "left_semi")
         .dropDuplicates(["payload_digest"])
     )
-    payloads = read_records(store(revisited, "revisited"), folder)
+    keys, slices = ["payload_digest", "slice"], F.coalesce("slices", F.lit(1))
+
+    def sliced(index_rows: DataFrame, number: Column) -> DataFrame:
+        records = read_records(index_rows, folder).join(demand.where("slices > 1"), keys[0], "left")
+        return records.withColumn("slice", number).drop("slices").repartition(tasks, *keys)
+
+    payloads = sliced(store(revisited, "revisited"), F.explode(F.sequence(F.lit(0), slices - 1)))
+    references = sliced(revisits, F.pmod(F.xxhash64("page_id"), slices)).drop("payload")
     # Spark would judge the size of the payloads by their index rows, and might broadcast them.
-    payloads = payloads.select("payload_digest", "payload").hint("merge")
-    references = read_records(revisits, folder).drop("payload")
-    resolved = references.join(payloads, "payload_digest", "left")
+    payloads = payloads.select(*keys, "payload").hint("merge")
+    resolved = references.join(payloads, keys, "left").drop("slice")
     return read_records(selected.where(~is_revisit), folder).unionByName(resolved)
 
 

@@ -7,6 +7,7 @@ from http.client import parse_headers
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from basketcast.llm import jobs, jobs_sql
 from basketcast.llm.warc import (
@@ -109,3 +110,14 @@ def test_the_job(spark, small_shop):
         database.read_parquet(f"{small_shop}/pages.parquet").create_view("pages")
         expected = database.sql(jobs_sql.ARCHIVED_PAGES).fetchall()
     assert sorted(jobs.archive_pages(spark, small_shop).collect()) == sorted(expected)
+
+
+def test_revisits_of_one_payload_are_resolved_by_many_tasks(spark, tmp_path):
+    error_page = "Not found. " * 10
+    pages = spark.range(100_001).selectExpr("id AS page_id", "'' AS url", f"'{error_page}' AS html")
+    write_archives(pages, str(tmp_path))
+    read = read_pages(read_index(spark, str(tmp_path)), str(tmp_path), slice_bytes=10**6)
+    by_task = read.groupBy(F.spark_partition_id(), "payload").count().collect()
+    assert {bytes(row.payload) for row in by_task} == {error_page.encode()}
+    counts = [row["count"] for row in by_task]
+    assert sum(counts) == 100_001 and max(counts) < 40_000
