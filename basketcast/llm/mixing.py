@@ -70,8 +70,9 @@ def plan_mixture(
 
     ``weights`` has ``(source, weight)`` rows, which add up if a source has several. The null source
     is a source like any other. A missing, null or negative weight is 0, and a source without weight
-    or words is not taken. A null text has no words. Repeated rows each count, further columns are
-    ignored, and an empty table gives an empty plan.
+    or words is not taken. A null text has no words, and a very long one is counted whole. Repeated
+    rows each count, and rows that tie on their id are drawn by a hash of their text. Further
+    columns are ignored, and an empty table gives an empty plan.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("The budget must not be negative, and max_epochs must be positive")

@@ -75,7 +75,8 @@ def near_duplicate_groups(
 
     Null and blank texts have the fingerprint 0 and link like any others. A null id sorts last, so
     ``component_id`` is null only if the whole group has none. Repeated rows get equal results,
-    further columns are ignored, and an empty table gives an empty one.
+    further columns are ignored, and an empty table gives an empty one. All shingles of a very long
+    text count.
     """
     texts = documents.select(row_key().alias("key"), utf8("text").alias("text"))
     schema = f"key {ROW_KEY_TYPE}, fingerprint long"

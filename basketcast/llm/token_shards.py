@@ -53,7 +53,8 @@ def write_token_shards(
 
     A null or empty text is just the end id. Null ids come first, repeated rows are all written, and
     further columns are ignored. A document longer than ``block_tokens`` makes a longer block. An
-    empty table gives a valid folder without documents.
+    empty table gives a valid folder without documents. Rows that tie on their id go by a hash of
+    their text.
     """
     spark = documents.sparkSession
     uri = empty_folder(spark, folder)
