@@ -1,4 +1,4 @@
-"""Strict reading of single CSV lines held in a string column.
+"""Strict reading, and exact writing, of single CSV records held in a string column.
 
 Spark's own CSV functions repair broken quoting and accept digits of any script. A record that
 needs such leniency is more likely damaged than meant, so these expressions reject it.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 # Field values that mean "missing", quoted or not.
 MISSING_MARKS = ("", "NA")
@@ -56,6 +56,38 @@ def parse_field(field: Column, kind: DataType) -> Column:
     return F.when(field.rlike(_WHOLE_NUMBER), number)
 
 
+def format_record(schema: StructType, separator: str = ",", quote_text: bool = False) -> Column:
+    """A row as one record: null is an empty field, and a number has no exponent.
+
+    Text is put in quotes if it is empty or holds the separator, a quote or a line break, and with
+    ``quote_text`` in any case. Spark's writer cannot quote all text and leave the numbers bare.
+    """
+
+    def spelt(field: StructField) -> Column:
+        value = F.col(quoted_name(field.name))
+        if isinstance(field.dataType, DoubleType):
+            return _plain_decimal(value)
+        if not isinstance(field.dataType, StringType):
+            return value.cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        needs_quotes = value.rlike(rf'\A\z|["\r\n\x{ord(separator):02x}]')
+        return quoted if quote_text else F.when(needs_quotes, quoted).otherwise(value)
+
+    return F.concat_ws(separator, *(F.coalesce(spelt(field), F.lit("")) for field in schema))
+
+
+def quoted_name(name: str) -> str:
+    """A name from a header in the form that refers to its column, whatever characters it has."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def _plain_decimal(number: Column) -> Column:
+    """The digits that identify a double, with the point moved to where its exponent says."""
+    short = number.cast("string")
+    in_full = F.regexp_replace(F.format_string("%.325f", number), r"(?<!\.)0+\z", "")
+    return F.when(short.contains("E"), in_full).otherwise(short)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.arithmetic import total
+from basketcast.functions.csv_text import quoted_name
 from basketcast.operators.columns import stack
 from basketcast.operators.groups import with_row_number
 from basketcast.operators.history import PRIOR, TEST, TRAIN, is_prior
@@ -52,13 +53,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:
     def describe(name: str, kind: str) -> Column:
-        length = total(F.length(name)) if kind == "string" else F.lit(None).cast("long")
+        column = quoted_name(name)
+        length = total(F.length(column)) if kind == "string" else F.lit(None).cast("long")
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            (F.count("*") - F.count(column)).alias("null_count"),
+            F.count_distinct(column).alias("distinct_count"),
             length.alias("text_length"),
         )
 

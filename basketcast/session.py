@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Buckets are stored as one sorted file each, so a join of them need not sort again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Stream batches repeat the same plans, which take more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -36,6 +38,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like this one but for some settings, which other threads thus do not see."""
+    session = spark.newSession()
+    changed_since_start = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (*changed_since_start, *settings.items()):
+        session.conf.set(key, value)
+    return session
+
+
 def run_concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent pieces of Spark work side by side, and return their results in order.
 

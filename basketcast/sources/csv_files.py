@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from basketcast.session import map_concurrently
+from basketcast.sources.delimited import QUOTING, DelimitedText
 from basketcast.sources.schemas import BASKETS, TABLE_SCHEMAS
+from basketcast.sources.single_file import write_csv_file
 from basketcast.sources.tables import Tables, store_table
 from basketcast.sources.versions import published, resolve
 from basketcast.sources.workspace import materialize
@@ -22,16 +24,9 @@ INPUT_FILES = {
     "train_lines": "order_products__train.csv",
 }
 
-# Inner quotes are doubled, backslashes are plain, and white space is data.
-_DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+SUBMISSION_FILE = "submit.csv"
 
-# A file with line breaks inside quotes cannot be split among readers, so files are kept task-sized.
+# Other tools cannot split a file with line breaks inside quotes, so files are kept task-sized.
 _MAX_FILE_ROWS = 2_000_000
 
 
@@ -40,27 +35,26 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     An empty field is null, as is ``NA`` in a number column; a quoted empty field is empty text. A
     malformed row, or a header that does not match the schema, fails the job rather than turning
-    into nulls. Files are split among tasks, unless a quoted field is found to hold a line break.
+    into nulls. Files are split among tasks, also if quoted fields hold line breaks.
     """
     path = resolve(spark, path)
-    options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
     if schema and len(_number_fields(schema)) == len(schema):
-        return spark.read.options(**options).csv(path, schema, nullValue="NA")
+        reader = spark.read.options(**QUOTING, header=True, mode="FAILFAST", enforceSchema=False)
+        return reader.csv(path, schema, nullValue="NA")
 
-    options["multiLine"] = _has_open_quote(spark, path)
+    text = DelimitedText(spark, path)
     if schema is None:
-        schema = spark.read.options(**options).csv(path, inferSchema=True, nullValue="NA").schema
+        schema = text.infer_schema(null_marker="NA")
     # Spark has one null marker for all columns. With none, all text survives, and number columns
     # are converted afterwards.
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    texts = spark.read.options(**options, nullValue=None).csv(path, as_text)
-    return texts.withColumns({field.name: _to_number(field) for field in _number_fields(schema)})
+    numbers = {field.name: _to_number(field) for field in _number_fields(schema)}
+    return text.fields(schema.names).withColumns(numbers)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Publish ``rows`` as the CSV files in ``<folder>/<name>``, and return that path."""
     with published(rows.sparkSession, f"{folder}/{name}") as path:
-        rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_FILE_ROWS).csv(path)
+        rows.write.options(**QUOTING, header=True, maxRecordsPerFile=_MAX_FILE_ROWS).csv(path)
     return f"{folder}/{name}"
 
 
@@ -72,6 +66,12 @@ def write_baskets(baskets: DataFrame, folder: str) -> DataFrame:
     return scan_csv(baskets.sparkSession, path, BASKETS)
 
 
+def write_submission(baskets: DataFrame, folder: str) -> str:
+    """Write stored baskets as the one file ``submit.csv``, sorted and with all text in quotes."""
+    rows, path = baskets.select(*BASKETS.names), f"{folder}/{SUBMISSION_FILE}"
+    return write_csv_file(rows, path, ["order_id"], quote_text=True, quote_names=True)
+
+
 def write_features(features: DataFrame, folder: str) -> str:
     """Write a feature table as ``features.csv``, for tools that do not read Parquet."""
     return write_csv(features, folder, "features.csv")
@@ -100,12 +100,6 @@ def import_csv_inputs(spark: SparkSession, csv_folder: str, table_folder: str) -
     return Tables(dict(zip(INPUT_FILES, stored)).get)
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside quotes, which any task can tell from the line alone."""
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
 def _number_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, StringType)]
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+_FILES_PER_CALL = 1000
+
 
 def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in each file of a folder, by name."""
+    file_system, hadoop_path = _open(spark, folder)
+    statuses = file_system.listStatus(hadoop_path)
+    return {status.getPath().getName(): status.getLen() for status in statuses}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same to every process of the cluster."""
     file_system, hadoop_path = _open(spark, path)
@@ -27,7 +43,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder``, relative to it and sorted, that match a glob pattern."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(folder))
     file_system, hadoop_path = _open(spark, f"{literal_folder}/{pattern}")
     paths = [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
     depth = pattern.count("/") + 1
@@ -73,12 +89,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a file or folder to a path at which there is nothing yet."""
-    file_system, source = _open(spark, path)
-    if exists(spark, new_path) or not file_system.rename(source, _open(spark, new_path)[1]):
+    """Move a file or folder to a path at which there is nothing yet, creating its folder."""
+    (file_system, source), (_, target) = _open(spark, path), _open(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not move {path} to {new_path}")
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system joins files by itself."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.hasPathCapability(hadoop_path, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Have the file system move non-empty files of the same folder onto the end of a file."""
+    file_system, target = _open(spark, path)
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    for first in range(0, len(parts), _FILES_PER_CALL):
+        some = parts[first : first + _FILES_PER_CALL]
+        sources = spark.sparkContext._gateway.new_array(path_class, len(some))
+        sources[:] = list(map(path_class, some))
+        file_system.concat(target, sources)
+
+
 class TemporaryFolder:
     """A new folder with a unique name, removed on ``close`` or else when the application ends."""
 

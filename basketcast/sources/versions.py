@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from basketcast.sources.filesystem import exists, find, rename, write_text
+from basketcast.sources.filesystem import exists, find, read_text, rename, signature, write_text
 
 _MARKER = "_COMMITTED"
+_SOURCES = "_SOURCES"
 
 
 @contextmanager
@@ -42,15 +43,40 @@ def published(spark: SparkSession, output: str) -> Iterator[str]:
     """
     if exists(spark, output) and not exists(spark, f"{resolve(spark, output)}/{_MARKER}"):
         raise FileExistsError(f"{output} already holds something that was not published there")
-    earlier = f"{output}.earlier"
-    draft = f"{earlier}/draft-{uuid.uuid4().hex}"
+    draft = f"{output}.earlier/draft-{uuid.uuid4().hex}"
     yield draft
     write_text(spark, f"{draft}/{_MARKER}", "")
+    supersede(spark, output, draft)
+
+
+def supersede(spark: SparkSession, output: str, draft: str) -> None:
+    """Put a finished file or folder at ``output``, and keep what was there in ``.earlier``."""
     if exists(spark, output):
+        earlier = f"{output}.earlier"
         rename(spark, output, f"{earlier}/v{_last_number(spark, earlier) + 1:06}")
     rename(spark, draft, output)
 
 
+def derived_version(
+    spark: SparkSession, output: str, sources: str, build: Callable[[str], None]
+) -> str:
+    """The output's current version if it was made from these ``sources``, or else a new one."""
+    current = current_version(spark, output)
+    if current and read_text(spark, f"{current}/{_SOURCES}") == sources:
+        return current
+    with new_version(spark, output) as path:
+        build(path)
+        write_text(spark, f"{path}/{_SOURCES}", sources)
+    return path
+
+
+def describe_sources(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A text that changes whenever one of the named files or outputs in a folder is replaced."""
+    folder = resolve(spark, folder)
+    paths = [resolve(spark, f"{folder}/{name}") for name in names]
+    return "; ".join(f"{path}: {signature(spark, path)}" for path in paths)
+
+
 def current_version(spark: SparkSession, output: str) -> str | None:
     """The folder of the output's latest complete version, if it has one."""
     markers = find(spark, output, f"v*/{_MARKER}")
