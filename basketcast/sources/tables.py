@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketcast.functions.csv_text import quoted_name
+from basketcast.sources.buckets import BucketedTable
 from basketcast.sources.schemas import TABLE_SCHEMAS
 from basketcast.sources.versions import new_version, resolve
 
@@ -66,23 +68,27 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The input tables stored as ``<folder>/<name>.parquet``."""
+    """The input tables stored as ``<name>.parquet`` in a folder, or in its current version."""
+    folder = resolve(spark, folder)
     return Tables(lambda name: read_table(spark, folder, name, TABLE_SCHEMAS[name]))
 
 
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, be it plain Parquet or written by ``store_table``."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(resolve(spark, f"{folder}/{name}.parquet"))
+    """The table ``<folder>/<name>.parquet``: plain, written by ``store_table``, or in buckets."""
+    path = resolve(spark, f"{folder}/{name}.parquet")
+    if BucketedTable.is_at(spark, path):
+        return BucketedTable.load(spark, path).rows()
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def store_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the content of ``<folder>/<name>.parquet`` and return the stored table."""
     with new_version(rows.sparkSession, f"{folder}/{name}.parquet") as path:
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted_name, rows.columns))
 
 
 def small_table(
