@@ -26,14 +26,19 @@ def as_labels(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def encode_categories(labels: DataFrame) -> DataFrame:
+def encode_categories(labels: DataFrame, locale: str | None = None) -> DataFrame:
     """Add ``code``: the label's place, from 1, among its column's labels in code point order.
 
+    With a ``locale``, which is any of Spark's collations such as ``en``, ``sv`` or ``UNICODE``, the
+    order is that of a dictionary in this language. Labels that it takes for equal, like the two
+    spellings of an accented letter, still get codes of their own, in code point order.
+
     A null label has a null code. The levels stay a distributed table, however many there are.
     """
     level = ["column_name", "label"]
     levels = labels.select(*level).where(F.col("label").isNotNull()).distinct()
-    codes = materialize(with_row_number(levels, ["column_name"], ["label"], "code"), "levels")
+    order = [F.collate("label", locale), "label"] if locale else ["label"]
+    codes = materialize(with_row_number(levels, ["column_name"], order, "code"), "levels")
     encoded = labels.join(codes, level, "left").select(*labels.columns, "code")
     return cast_columns(encoded, {"code": "int"})
 

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from pathlib import PurePath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators import catalog, quality
 from basketcast.operators.columns import stack
+from basketcast.session import map_concurrently
 from basketcast.sources import csv_files, deliveries
 from basketcast.sources.batched import UpsertTable
+from basketcast.sources.csv_dialects import scan_undeclared_csv
+from basketcast.sources.delimited import DelimitedText
+from basketcast.sources.filesystem import find
 from basketcast.sources.schemas import PRODUCTS
-from basketcast.sources.tables import open_tables, store_table
+from basketcast.sources.tables import open_tables, small_table, store_table
 from basketcast.sources.workspace import output_folder
 
+_DETECTED = (
+    "table_name string, field_number int, separator string, has_header boolean, "
+    "column_name string, inferred_type string"
+)
+_PROFILED = "row_count long, null_count long, distinct_count long, text_length long"
+
 
 def load_csv_inputs(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the six CSV inputs as the typed tables that other jobs read, and profile them."""
@@ -20,6 +32,44 @@ def load_csv_inputs(spark: SparkSession, csv_dir: str, output_dir: str | None =
     return quality.profile_columns({name: stored.load(name) for name in csv_files.INPUT_FILES})
 
 
+def load_undeclared_csv(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each delimited file of a folder as a typed table, and report what it turned out to be.
+
+    One row per field gives the detected separator, header, name and type, and the stored column's
+    profile. A table is named like its file, less the extension. An empty file is passed over.
+    """
+    folder = output_folder(spark, output_dir, "tables")
+    files = find(spark, csv_dir, "[!._]*")
+    tables = {PurePath(file).stem: f"{csv_dir}/{file}" for file in files}
+    if len(tables) < len(files):
+        raise ValueError(f"Files in {csv_dir} differ only in their extension")
+
+    def load(name: str) -> DataFrame | None:
+        if (found := scan_undeclared_csv(spark, tables[name])) is None:
+            return None
+        fields = [
+            (name, number, found.separator, found.has_header, *column)
+            for number, column in enumerate(found.rows.dtypes, 1)
+        ]
+        profile = quality.profile_columns({name: store_table(found.rows, folder, name)})
+        return small_table(spark, fields, _DETECTED).join(profile, ["table_name", "column_name"])
+
+    reports = [report for report in map_concurrently(spark, load, tables) if report is not None]
+    return stack([small_table(spark, [], f"{_DETECTED}, {_PROFILED}"), *reports])
+
+
+def index_csv_records(spark: SparkSession, csv_path: str) -> DataFrame:
+    """List the fields of headed CSV as text, with the file, number and position of each record.
+
+    A file is read in parallel pieces even if its quoted fields hold line breaks. With
+    ``byte_offset`` a program can seek to a record, and with ``first_line`` an editor can.
+    """
+    text = DelimitedText(spark, csv_path, locate=True)
+    return text.located_fields(text.header())
+
+
 def scan_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse delivered order headers into a typed table, setting malformed records aside."""
     return _ingest(spark, data_dir, output_dir, deliveries.ORDERS).ledger()
@@ -81,6 +131,17 @@ def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the four text columns of the inputs into categories with sorted codes from 1."""
+    return catalog.encode_categories(_labels(spark, data_dir))
+
+
+def encode_categories_by_locale(
+    spark: SparkSession, data_dir: str, locale: str = "en"
+) -> DataFrame:
+    """Give the four text columns codes in dictionary order, as a report would list them."""
+    return catalog.encode_categories(_labels(spark, data_dir), locale)
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     labels = [
         catalog.as_labels(tables.aisles, "aisle_id", "aisle"),
@@ -88,7 +149,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.as_labels(tables.order_headers, "order_id", "eval_set"),
         catalog.as_labels(tables.products, "product_id", "product_name"),
     ]
-    return catalog.encode_categories(stack(labels))
+    return stack(labels)
 
 
 def _ingest(

@@ -161,11 +161,21 @@ SELECT product_id, product_name, aisle, department
 FROM products JOIN aisles USING (aisle_id) JOIN departments USING (department_id)
 """
 
-CATEGORY_CODES = """
+_LABELS = """
+SELECT 'aisle' AS column_name, aisle_id AS row_id, aisle AS label FROM aisles
+UNION ALL SELECT 'department', department_id, department FROM departments
+UNION ALL SELECT 'eval_set', order_id, eval_set FROM order_headers
+UNION ALL SELECT 'product_name', product_id, product_name FROM products
+"""
+
+CATEGORY_CODES = f"""
 SELECT *, if(label IS NULL, NULL,
              dense_rank() OVER (PARTITION BY column_name ORDER BY label NULLS LAST))::INT AS code
-FROM (SELECT 'aisle' AS column_name, aisle_id AS row_id, aisle AS label FROM aisles
-      UNION ALL SELECT 'department', department_id, department FROM departments
-      UNION ALL SELECT 'eval_set', order_id, eval_set FROM order_headers
-      UNION ALL SELECT 'product_name', product_id, product_name FROM products)
+FROM ({_LABELS})
+"""
+
+CATEGORY_CODES_IN_ENGLISH_ORDER = f"""
+SELECT *, if(label IS NULL, NULL, dense_rank() OVER in_order)::INT AS code
+FROM ({_LABELS})
+WINDOW in_order AS (PARTITION BY column_name ORDER BY label COLLATE en NULLS LAST, encode(label))
 """
