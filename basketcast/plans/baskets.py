@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketcast.operators.baskets import demand, frequency, ranking, selection
 from basketcast.operators.features.names import CANDIDATE
 from basketcast.sources import csv_files
+from basketcast.sources.csv_records import locate_records
 from basketcast.sources.tables import open_tables
 from basketcast.sources.workspace import materialize, output_folder
 
@@ -21,6 +22,17 @@ def optimal_baskets(spark: SparkSession, data_dir: str, output_dir: str | None =
     return csv_files.write_baskets(baskets, output_folder(spark, output_dir, "baskets"))
 
 
+def publish_submission_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver the best baskets as the one file ``submit.csv``, and list its lines as read back."""
+    baskets = materialize(selection.optimal_baskets(_scores(spark, data_dir)), "baskets")
+    path = csv_files.write_submission(baskets, output_folder(spark, output_dir, "submission"))
+    return locate_records(spark, path).select(
+        F.col("first_line").alias("line_number"), "byte_offset", F.col("record").alias("line_text")
+    )
+
+
 def approx_optimal_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose baskets within 0.005 of the best expected F1, for a quarter of the arithmetic."""
     decided = selection.choose_baskets(_scores(spark, data_dir), max_regret=NEAR_BEST_REGRET)

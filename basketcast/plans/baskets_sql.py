@@ -78,6 +78,15 @@ _SCORED = basket_relations(SCORED_CANDIDATES)
 
 OPTIMAL_BASKETS = f"{_SCORED} SELECT order_id, products FROM baskets"
 
+SUBMISSION_LINES = f"""
+SELECT row_number() OVER so_far AS line_number,
+       (sum(strlen(line_text) + 1) OVER so_far - strlen(line_text) - 1)::BIGINT AS byte_offset,
+       line_text
+FROM (SELECT NULL AS order_id, '"order_id","products"' AS line_text
+      UNION ALL SELECT order_id, order_id || ',"' || products || '"' FROM ({OPTIMAL_BASKETS}))
+WINDOW so_far AS (ORDER BY order_id NULLS FIRST)
+"""
+
 DESCRIBED_BASKETS = f"{_SCORED} SELECT order_id, k, with_none, products FROM baskets"
 
 RANKED_CANDIDATES = f"{_SCORED} SELECT order_id, product_id, p, score_rank FROM ranked"
