@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.functions.arithmetic import clip, ratio, total
+from basketcast.functions import binomial
+from basketcast.functions.arithmetic import clip, flush_negligible, ratio, total
 from basketcast.functions.losses import log_loss, squared_error
 from basketcast.operators.features.names import CANDIDATE, LABEL
 from basketcast.operators.groups import with_running_sum
+from basketcast.sources.tables import small_table
 from basketcast.sources.workspace import materialize
 
+_TESTED_CELLS = (
+    "tp long, fp long, fn long, tn long, accuracy_lower double, accuracy_upper double, "
+    "no_information_rate double, accuracy_p_value double, mcnemar_statistic double, "
+    "mcnemar_p_value double"
+)
+
 
 def with_known_outcome(scored: DataFrame) -> DataFrame:
     """The rows that have both a score and an outcome."""
@@ -56,6 +65,47 @@ def confusion_matrix(predictions: DataFrame, positive_classes: Sequence[int] = (
     )
 
 
+def accuracy_significance(matrix: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Say for each row of a ``confusion_matrix`` how far its accuracy can be trusted.
+
+    ``accuracy_lower`` and ``accuracy_upper`` are the exact interval. ``accuracy_p_value`` is the
+    chance of doing as well at the ``no_information_rate``, that of always guessing the commoner
+    outcome. McNemar's test, with continuity correction, asks whether one kind of error outweighs
+    the other. A measure with a zero divisor is null, and a negligible chance is 0.
+    """
+    cells = matrix.select("tp", "fp", "fn", "tn").collect()
+    rows = [(*counts, *_exact_tests(*counts, confidence)) for counts in cells]
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    n = tp + fp + fn + tn
+    return small_table(matrix.sparkSession, rows, _TESTED_CELLS).select(
+        n.alias("row_count"),
+        (tp + tn).alias("correct"),
+        "accuracy_lower",
+        "accuracy_upper",
+        "no_information_rate",
+        flush_negligible("accuracy_p_value").alias("accuracy_p_value"),
+        "mcnemar_statistic",
+        flush_negligible("mcnemar_p_value").alias("mcnemar_p_value"),
+        ratio(tp + fn, n).alias("prevalence"),
+        ratio(tp, n).alias("detection_rate"),
+        ratio(tp + fp, n).alias("detection_prevalence"),
+        ((ratio(tp, tp + fn) + ratio(tn, tn + fp)) / 2).alias("balanced_accuracy"),
+    )
+
+
+def _exact_tests(tp: int, fp: int, fn: int, tn: int, confidence: float) -> list[float | None]:
+    correct, wrong = tp + tn, fp + fn
+    of_accuracy, of_errors = [None] * 4, [None] * 2
+    if n := correct + wrong:
+        rate = max(tp + fn, fp + tn) / n
+        interval = binomial.exact_interval(correct, n, confidence)
+        of_accuracy = [*interval, rate, binomial.chance_of_at_least(correct, n, rate)]
+    if wrong:
+        statistic = max(abs(fp - fn) - 1, 0) ** 2 / wrong
+        of_errors = [statistic, math.erfc(math.sqrt(statistic / 2))]
+    return of_accuracy + of_errors
+
+
 def score_calibration(outcomes: DataFrame, bins: int = 10) -> DataFrame:
     """Mean score against observed reorder rate in equal-width bins; the two should agree."""
     p = clip("score")

@@ -15,6 +15,15 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(threshold_scores(_outcomes(spark, data_dir)))
 
 
+def accuracy_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the accuracy at the standard cutoff its exact interval, and test it against guessing.
+
+    The positive class is 0, "not reordered".
+    """
+    predictions = threshold_scores(_outcomes(spark, data_dir))
+    return metrics.accuracy_significance(metrics.confusion_matrix(predictions, [0]))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure scores without a cutoff: log loss, squared error and ranking quality."""
     return metrics.score_quality(_outcomes(spark, data_dir))

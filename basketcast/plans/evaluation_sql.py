@@ -39,6 +39,49 @@ SELECT positive_class, tp, fp, fn, tn, (tp + tn) / n AS accuracy,
 FROM cells
 """
 
+
+def _chance_of_at_least(successes: str, rate: str) -> str:
+    """The binomial tail for ``n`` trials, term by term."""
+    log_term = f"lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * ln({rate})"
+    terms = f"[exp({log_term} + (n - i) * ln(1 - {rate})) FOR i IN range({successes}, n + 1)]"
+    return f"CASE WHEN {successes} = 0 OR {rate} = 1 THEN 1 ELSE list_sum({terms}) END"
+
+
+def _unless_negligible(chance: str) -> str:
+    return f"if({chance} < 1e-100, 0, {chance})"
+
+
+# Both ends of the interval come from bisection, and the chi-squared tail from Craig's integral.
+ACCURACY_SIGNIFICANCE = f"""
+WITH RECURSIVE cells AS (
+    SELECT tp, fp, fn, tn, nullif(tp + fp + fn + tn, 0) AS n, tp + tn AS correct,
+           greatest(tp + fn, fp + tn) / n AS guess,
+           greatest(abs(fp - fn) - 1, 0) ** 2 / nullif(fp + fn, 0) AS statistic
+    FROM ({CONFUSION_MATRIX}) WHERE positive_class = 0
+), halvings AS (
+    SELECT of_correct, n, if(of_correct, correct, n - correct) AS k,
+           0::DOUBLE AS low, k / n AS span, 0 AS step
+    FROM (SELECT *, unnest([true, false]) AS of_correct FROM cells)
+    UNION ALL
+    SELECT of_correct, n, k, if({_chance_of_at_least("k", "middle")} < 0.025, middle, low),
+           span / 2, step + 1
+    FROM (SELECT *, low + span / 2 AS middle FROM halvings WHERE step < 50)
+), tests AS (
+    SELECT *, if(n IS NULL, NULL, {_chance_of_at_least("correct", "guess")}) AS as_good,
+           list_avg([exp(-statistic / 2 / sin((i + 0.5) * pi() / 2e5) ** 2) FOR i IN range(100000)])
+               AS as_lopsided
+    FROM cells
+)
+SELECT coalesce(n, 0) AS row_count, correct,
+       (SELECT max(low) FROM halvings WHERE of_correct AND n > 0) AS accuracy_lower,
+       (SELECT 1 - max(low) FROM halvings WHERE NOT of_correct AND n > 0) AS accuracy_upper,
+       guess AS no_information_rate, {_unless_negligible("as_good")} AS accuracy_p_value,
+       statistic AS mcnemar_statistic, {_unless_negligible("as_lopsided")} AS mcnemar_p_value,
+       (tp + fn) / n AS prevalence, tp / n AS detection_rate, (tp + fp) / n AS detection_prevalence,
+       (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 AS balanced_accuracy
+FROM tests
+"""
+
 SCORE_QUALITY = f"""
 SELECT count(*) AS row_count, count(*) FILTER (reordered = 1) AS positives,
        count(*) FILTER (score < 0 OR score > 1) AS out_of_range,
