@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.operators.columns import cast_columns
+from basketcast.operators.columns import cast_columns, fill_missing
 from basketcast.operators.groups import oversized_keys, with_group_aggregate, with_row_number
 from basketcast.sources.workspace import materialize
 
@@ -67,6 +67,14 @@ def reorder_lines(history: DataFrame) -> DataFrame:
     return history.where(is_reorder())
 
 
+def reorder_counts(headers: DataFrame, train_lines: DataFrame) -> DataFrame:
+    """Every ``train`` order with ``reorders``, the number of products flagged as reorders in it."""
+    products = F.count_distinct("product_id").alias("reorders")
+    counts = reorder_lines(train_lines).groupBy("order_id").agg(products)
+    orders = headers.where(F.col("eval_set") == TRAIN).select("order_id")
+    return fill_missing(orders.join(counts, "order_id", "left"), ["reorders"])
+
+
 def new_product_lines(history: DataFrame) -> DataFrame:
     """First-time purchases made after the customer's first order."""
     return history.where(is_new_product())
