@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -23,6 +24,8 @@ from basketcast.sources.workspace import shared_folder
 # Spark's trees take no missing values. This stand-in lies below every value of the inputs that can
 # be missing, so one split can set those rows apart.
 MISSING_INPUT = -1.0
+# Stand-ins that lie below and above every number that an input can sensibly have.
+MISSING_LOW, MISSING_HIGH = -1e30, 1e30
 
 # Every tree level is a Spark job whose tasks exchange histograms, so tasks should not be tiny.
 _MIN_TASK_ROWS = 5_000
@@ -36,6 +39,9 @@ class BoostingSettings:
     ``learning_rate`` is the share of the remaining error that each tree after the first corrects.
     ``input_sample`` is drawn anew for every split. ``split_penalty`` is the total squared error
     that the top split of such a tree must remove; deeper splits must remove as much per row.
+
+    An input is cut at no more than ``max_bins - 1`` points. With ``learn_missing_side``, each split
+    chooses where the rows go whose input is null; otherwise they always go with the low values.
     """
 
     rounds: int = 400
@@ -46,6 +52,8 @@ class BoostingSettings:
     input_sample: float = 0.68
     split_penalty: float = 0.16
     seed: int = 4351
+    max_bins: int = 32
+    learn_missing_side: bool = False
 
     def estimator(self, row_count: int) -> GBTRegressor:
         """The Spark learner for a training set of the given size."""
@@ -56,6 +64,7 @@ class BoostingSettings:
             maxIter=self.rounds,
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
+            maxBins=self.max_bins,
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_sample,
             featureSubsetStrategy=str(float(self.input_sample)),
@@ -66,17 +75,50 @@ class BoostingSettings:
 
 FINAL_SETTINGS = BoostingSettings()
 VALIDATION_SETTINGS = BoostingSettings(rounds=80)
+FINE_SETTINGS = BoostingSettings(max_bins=256, learn_missing_side=True)
+
+
+@dataclass(frozen=True)
+class InputEncoding:
+    """How inputs become the columns that the learner sees, for training and scoring alike.
+
+    An input in ``paired`` becomes two columns, with its nulls below all values in one and above
+    them in the other. Both offer the same cuts between values, so by preferring one of them the
+    learner decides, split by split, on which side the nulls do least harm.
+    """
+
+    inputs: tuple[str, ...]
+    paired: tuple[str, ...] = ()
+
+    @classmethod
+    def pairing_gaps(cls, train: DataFrame, inputs: Sequence[str]) -> InputEncoding:
+        """Pair the inputs that are null in some row; for the others there is nothing to learn."""
+        has_gaps = train.agg(*(F.bool_or(F.col(name).isNull()) for name in inputs)).first()
+        return cls(tuple(inputs), tuple(compress(inputs, has_gaps)))
+
+    def columns(self) -> list[tuple[str, float]]:
+        """The input behind each column, and the number that stands for null there."""
+        low = dict.fromkeys(self.inputs, MISSING_INPUT) | dict.fromkeys(self.paired, MISSING_LOW)
+        return [*low.items(), *((name, MISSING_HIGH) for name in self.paired)]
+
+    def array(self) -> Column:
+        """The columns as one array of numbers."""
+        values = (f"coalesce(cast(`{name}` AS double), {null}D)" for name, null in self.columns())
+        return F.expr(f"array({', '.join(values)})")
+
+    def vector(self) -> Column:
+        """The columns in the form that Spark ML reads."""
+        return array_to_vector(self.array()).alias("features")
 
 
 def assemble_features(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
-    """The inputs as one array of numbers, in the given order, for training and scoring alike."""
-    values = (f"coalesce(cast(`{name}` AS double), {MISSING_INPUT}D)" for name in inputs)
-    return F.expr(f"array({', '.join(values)})")
+    """The inputs as one array of numbers, in the given order, with none of them paired."""
+    return InputEncoding(tuple(inputs)).array()
 
 
 def feature_vector(inputs: Sequence[str]) -> Column:
     """``assemble_features`` in the form that Spark ML reads."""
-    return array_to_vector(assemble_features(inputs)).alias("features")
+    return InputEncoding(tuple(inputs)).vector()
 
 
 def fitting_partitions(row_count: int) -> int:
@@ -100,11 +142,16 @@ class ReorderModel:
     """Fitted trees, with the names of their inputs in order and the formulas behind those."""
 
     trees: GBTRegressionModel
-    inputs: tuple[str, ...]
+    encoding: InputEncoding
     settings: BoostingSettings
     train_rows: int
     options: FeatureOptions = STANDARD_FEATURES
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The names of the inputs, in order."""
+        return self.encoding.inputs
+
     @classmethod
     def fit(
         cls,
@@ -119,24 +166,33 @@ class ReorderModel:
             raise ValueError("There are no labelled candidates to learn from")
         # Boosting cuts its ever longer lineage with checkpoints in the shared folder.
         shared_folder(train.sparkSession)
+        encoding = InputEncoding(tuple(inputs))
+        if settings.learn_missing_side:
+            encoding = InputEncoding.pairing_gaps(train, inputs)
         rows = arrange_for_fitting(train, CANDIDATE, row_count)
-        trees = settings.estimator(row_count).fit(rows.select(feature_vector(inputs), LABEL))
-        return cls(trees, tuple(inputs), settings, row_count, options)
+        trees = settings.estimator(row_count).fit(rows.select(encoding.vector(), LABEL))
+        return cls(trees, encoding, settings, row_count, options)
 
     def features(self, tables: Tables, labelled: bool = True) -> DataFrame:
         """A shop's candidates with this model's inputs, computed as they were for its training."""
         beyond = not set(self.inputs) <= set(self.options.columns())
         return feature_table(tables, descriptive=beyond, labelled=labelled, options=self.options)
 
+    def estimate(self, candidates: DataFrame) -> DataFrame:
+        """Add ``raw_score``, the sum of the trees, which may lie outside [0, 1]."""
+        estimates = self.trees.transform(candidates.select("*", self.encoding.vector()))
+        return estimates.select(*candidates.columns, F.col("prediction").alias("raw_score"))
+
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add ``score``, the estimated reorder probability, clipped to [0, 1]."""
-        estimates = self.trees.transform(candidates.select("*", feature_vector(self.inputs)))
-        return estimates.select(*candidates.columns, clip("prediction").alias("score"))
+        score = clip("raw_score").alias("score")
+        return self.estimate(candidates).select(*candidates.columns, score)
 
     def save(self, spark: SparkSession, output: str) -> None:
         """Make this model, with all that describes it, the content of ``output``."""
         description = {
             "inputs": self.inputs,
+            "paired_inputs": self.encoding.paired,
             "settings": asdict(self.settings),
             "feature_options": asdict(self.options),
             "train_rows": self.train_rows,
@@ -146,14 +202,20 @@ class ReorderModel:
             self.trees.write().session(spark).save(f"{folder}/trees")
             write_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
 
+    @staticmethod
+    def describe(spark: SparkSession, output: str) -> dict:
+        """What ``save`` wrote about a model, without the cost of loading its trees."""
+        return json.loads(read_text(spark, f"{resolve(spark, output)}/model.json"))
+
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> ReorderModel:
         """Open a model that ``save`` wrote."""
         folder = resolve(spark, output)
-        description = json.loads(read_text(spark, f"{folder}/model.json"))
+        description = cls.describe(spark, folder)
+        inputs, paired = description["inputs"], description.get("paired_inputs", ())
         return cls(
             GBTRegressionModel.read().session(spark).load(f"{folder}/trees"),
-            tuple(description["inputs"]),
+            InputEncoding(tuple(inputs), tuple(paired)),
             BoostingSettings(**description["settings"]),
             description["train_rows"],
             FeatureOptions(**description["feature_options"]),

@@ -21,10 +21,12 @@ from basketcast.operators.model import (
     inspection,
     metrics,
     splitting,
+    tree_tables,
     validation,
 )
 from basketcast.operators.model.boosting import (
     FINAL_SETTINGS,
+    FINE_SETTINGS,
     VALIDATION_SETTINGS,
     BoostingSettings,
     ReorderModel,
@@ -32,7 +34,7 @@ from basketcast.operators.model.boosting import (
 from basketcast.plans import features
 from basketcast.session import map_concurrently, run_concurrently
 from basketcast.sources.csv_files import write_baskets, write_csv
-from basketcast.sources.tables import Tables, open_tables
+from basketcast.sources.tables import Tables, open_tables, store_table
 from basketcast.sources.workspace import materialize, output_folder
 
 
@@ -59,15 +61,39 @@ def score_candidates(
 
     The features are built with the options that the model was trained with.
     """
-    if model_dir:
-        model = ReorderModel.load(spark, model_dir)
-        candidates = model.features(open_tables(spark, data_dir), labelled=False)
-    else:
-        model_dir, candidates = _model_folder(spark, None), features.prune_features(spark, data_dir)
-        train = materialize(table.training_rows(candidates), "train")
-        ReorderModel.fit(train, settings).save(spark, model_dir)
-        model = ReorderModel.load(spark, model_dir)
-    return model.score(table.scoring_rows(candidates, model.inputs)).select(*CANDIDATE, "score")
+    model, candidates = _saved_model_and_test_set(spark, data_dir, model_dir, settings)
+    return model.score(candidates).select(*CANDIDATE, "score")
+
+
+def explain_scores(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: BoostingSettings = FINAL_SETTINGS,
+) -> DataFrame:
+    """Divide every test candidate's score among the inputs of a saved model, or of a new one."""
+    model, candidates = _saved_model_and_test_set(spark, data_dir, model_dir, settings)
+    return tree_tables.explain_scores(model, candidates).drop(*model.inputs)
+
+
+def export_reorder_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: BoostingSettings = FINE_SETTINGS,
+) -> DataFrame:
+    """Store a model as ``trees.parquet``, a table of nodes from which any system can score.
+
+    Without ``model_dir``, a model with fine split points and a learned side for null inputs is
+    trained, and saved beside the table. Each node says how many training rows reach it.
+    """
+    folder = output_folder(spark, output_dir, "trees")
+    model, train = _model_and_train_set(spark, data_dir, model_dir, settings)
+    if not model_dir:
+        model.save(spark, _model_folder(spark, folder))
+    nodes = tree_tables.node_table(spark, model).drop("fitted_rows")
+    return store_table(tree_tables.with_row_counts(nodes, train), folder, "trees")
 
 
 def training_logloss(
@@ -77,12 +103,7 @@ def training_logloss(
     settings: BoostingSettings = FINAL_SETTINGS,
 ) -> DataFrame:
     """Report the training losses after every boosting round, of a saved model or a new one."""
-    if model_dir:
-        model = ReorderModel.load(spark, model_dir)
-        train = table.training_rows(model.features(open_tables(spark, data_dir)), model.inputs)
-    else:
-        train = _train_set(spark, data_dir)
-        model = ReorderModel.fit(train, settings)
+    model, train = _model_and_train_set(spark, data_dir, model_dir, settings)
     return inspection.loss_by_round(model, train).withColumnRenamed("row_count", "train_rows")
 
 
@@ -137,6 +158,17 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_split(materialize(train, "labels"))
 
 
+def split_orders_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split whole train orders 60/40, within each quartile of their number of reordered products.
+
+    That is the split for judging baskets, which need all candidates of an order on one side.
+    """
+    tables = open_tables(spark, data_dir)
+    orders = materialize(history.reorder_counts(tables.order_headers, tables.train_lines), "sizes")
+    stratified = splitting.with_quantile_strata(orders, "reorders")
+    return splitting.stratified_split(stratified, label="stratum", keys=["order_id"])
+
+
 def holdout_validation(
     spark: SparkSession,
     data_dir: str,
@@ -282,6 +314,30 @@ def _train_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features.train_set(spark, data_dir), "train")
 
 
+def _model_and_train_set(
+    spark: SparkSession, data_dir: str, model_dir: str | None, settings: BoostingSettings
+) -> tuple[ReorderModel, DataFrame]:
+    if not model_dir:
+        train = _train_set(spark, data_dir)
+        return ReorderModel.fit(train, settings), train
+    model = ReorderModel.load(spark, model_dir)
+    return model, table.training_rows(model.features(open_tables(spark, data_dir)), model.inputs)
+
+
+def _saved_model_and_test_set(
+    spark: SparkSession, data_dir: str, model_dir: str | None, settings: BoostingSettings
+) -> tuple[ReorderModel, DataFrame]:
+    if model_dir:
+        model = ReorderModel.load(spark, model_dir)
+        candidates = model.features(open_tables(spark, data_dir), labelled=False)
+    else:
+        model_dir, candidates = _model_folder(spark, None), features.prune_features(spark, data_dir)
+        train = materialize(table.training_rows(candidates), "train")
+        ReorderModel.fit(train, settings).save(spark, model_dir)
+        model = ReorderModel.load(spark, model_dir)
+    return model, table.scoring_rows(candidates, model.inputs)
+
+
 def _full_holdout(spark: SparkSession, data_dir: str) -> validation.Holdout:
     candidates = table.feature_table(open_tables(spark, data_dir), descriptive=True)
     return validation.Holdout.draw(table.training_rows(candidates, FEATURES))
