@@ -11,7 +11,7 @@ from basketcast.operators.baskets.selection import optimal_baskets
 from basketcast.operators.history import TEST
 from basketcast.operators.model.boosting import FINAL_SETTINGS, BoostingSettings, ReorderModel
 from basketcast.plans.modelling import train_reorder_model
-from basketcast.session import map_concurrently
+from basketcast.session import map_concurrently, run_concurrently
 from basketcast.sources import deliveries, schemas
 from basketcast.sources.batched import AppendTable, UpsertTable, content_id
 from basketcast.sources.csv_files import write_baskets
@@ -101,13 +101,18 @@ def predict_delivery_baskets(
     """
     folder, given = output_folder(spark, output_dir, "recurring"), open_tables(spark, data_dir)
     shop = StoredShop(spark, f"{folder}/shop")
-    shop.start_from(given)
-    if not model_dir and not current_version(spark, f"{folder}/model"):
-        train_reorder_model(spark, data_dir, folder, settings)
-    model = ReorderModel.load(spark, model_dir or f"{folder}/model")
-
     delivery_id = delivery_id or content_id(given.csv_records)
-    shop.merge(given.csv_records, delivery_id)
+
+    def obtain_model() -> ReorderModel:
+        if not model_dir and not current_version(spark, f"{folder}/model"):
+            train_reorder_model(spark, data_dir, folder, settings)
+        return ReorderModel.load(spark, model_dir or f"{folder}/model")
+
+    def take_delivery() -> None:
+        shop.start_from(given)
+        shop.merge(given.csv_records, delivery_id)
+
+    model, _ = run_concurrently(spark, obtain_model, take_delivery)
     candidates = model.features(shop.tables(), labelled=False)
     scored = model.score(candidates.where(F.col("eval_set") == TEST))
     scores = materialize(scored.select(*schemas.SCORES.names, "user_id", "up_orders"), "scores")

@@ -124,6 +124,15 @@ def test_elimination_keeps_the_signal(spark, habitual_shop):
     assert all(row.holdout_mse < 0.7 * row.constant_mse for row in report)
 
 
+def test_fitting_ahead_changes_nothing_in_an_elimination(spark, small_shop):
+    holdout = validation.Holdout.draw(features.train_set(spark, small_shop))
+    inputs = holdout.rows.columns[2:11]
+    in_turn, ahead = (
+        validation.eliminate_features(holdout, inputs, 4, QUICK, fits).collect() for fits in (1, 4)
+    )
+    assert ahead == in_turn
+
+
 @pytest.mark.parametrize(
     ("errors", "expected"),
     [([5, 4, 3, 2], (4, 4)), ([3, 3, 3, 1], (1, 3)), ([3, 4, 2, 2, 9, 0], (3, 5)), ([1], (1, 1))],
