@@ -19,12 +19,14 @@ from basketcast.plans import (
     history,
     ingestion,
     insights,
+    layouts,
     modelling,
     recurring,
 )
 from basketcast.plans.prediction import predict_next_baskets
 from basketcast.plans.serving import Predictor
 from basketcast.session import build_session
+from basketcast.sources.csv_files import write_submission
 from basketcast.sources.tables import open_tables, store_table
 from basketcast.streaming.baskets import BasketPredictionStream, OptimalBasketStream
 from basketcast.streaming.history import OrderHistoryStream
@@ -40,6 +42,7 @@ _JOB_MODULES = (
     history,
     features,
     feature_steps,
+    layouts,
     modelling,
     recurring,
     baskets,
@@ -75,15 +78,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in list_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     else:
         args.handler(build_session(args.master), args)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     settings, options = _read_flags(BoostingSettings, args), _read_flags(FeatureOptions, args)
-    predict_next_baskets(spark, args.csv_dir, args.output_dir, settings, options, args.resume)
-    print(f"Baskets are in {args.output_dir}/baskets.csv")
+    folder = args.output_dir
+    chosen = predict_next_baskets(spark, args.csv_dir, folder, settings, options, args.resume)
+    path = write_submission(chosen, folder) if args.single_file else f"{folder}/baskets.csv"
+    print(f"Baskets are in {path}")
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,9 +98,9 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = list_jobs()[args.job]
-    offered = {key: getattr(args, key) for key in ("output_dir", "model_dir", "delivery_id")}
-    wanted = inspect.signature(job).parameters
-    result = job(spark, args.data_dir, **{key: offered[key] for key in offered if key in wanted})
+    offered = {"output_dir", "model_dir", "delivery_id", "locale"}
+    wanted = offered & inspect.signature(job).parameters.keys()
+    result = job(spark, args.data_dir, **{key: getattr(args, key) for key in wanted})
     store_table(result, f"{args.output_dir}/results", args.job).show()
 
 
@@ -139,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("csv_dir")
     predict.add_argument("output_dir")
     predict.add_argument("--resume", action="store_true", help="keep the finished stages")
+    predict.add_argument("--single-file", action="store_true", help="also write one submit.csv")
     _add_model_flags(predict)
     predict.set_defaults(handler=_predict)
 
@@ -150,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir", help="the result goes to results/<job>.parquet in here")
     run.add_argument("--model-dir", help="a saved model, for the jobs that can use one")
     run.add_argument("--delivery-id", help="names a delivery to merge; by default its content does")
+    run.add_argument("--locale", default="en", help="the language by which labels are sorted")
     run.set_defaults(handler=_run)
 
     prepare = commands.add_parser("prepare", help="store features and a model for streaming")

@@ -5,7 +5,7 @@ from pytest import approx
 
 from basketcast.operators.features import categories, table
 from basketcast.operators.features.names import FEATURES, MODEL_INPUTS
-from basketcast.plans import features, insights
+from basketcast.plans import feature_steps, features, history, ingestion, insights
 from basketcast.sources.tables import open_tables, small_table
 from tests.shops import WORKED_EXAMPLE
 from tests.support import assert_same_table, rows_of, write_tables
@@ -127,3 +127,43 @@ def test_skipped_orders_give_no_candidates(spark, worked_shop, option):
     rows = table.feature_table(open_tables(spark, worked_shop), options=options)
     counts = rows.select("order_id", "product_id", "up_orders", "user_orders")
     assert rows_of(counts) == [(110, 10, 2, 3), (110, 11, 2, 3), (111, 10, 1, 2)]
+
+
+def test_reordered_and_newly_tried_lines(spark, worked_shop):
+    def lines_of(job):
+        return rows_of(job(spark, worked_shop).select("user_id", "order_number", "product_id"))
+
+    assert lines_of(history.reorder_lines) == [(1, 2, 10), (1, 3, 10), (1, 3, 11), (2, 2, 20)]
+    # Nothing in a first order counts as newly tried.
+    assert lines_of(history.new_product_lines) == [(1, 2, 11), (2, 2, 10)]
+
+
+def test_the_two_measures_that_only_some_candidates_have(spark, worked_shop):
+    recency = feature_steps.reorder_recency(spark, worked_shop)
+    assert rows_of(recency) == [(1, 10, 2 + 3), (1, 11, 3), (2, 20, 2)]
+    assert rows_of(feature_steps.user_new_products(spark, worked_shop)) == [(1, 1), (2, 1)]
+
+    joined = feature_steps.join_optional_features(spark, worked_shop)
+    assert rows_of(joined.select("order_id", "product_id", "sum_order", "user_new_products")) == [
+        *[(110, 10, 5, 1), (110, 11, 3, 1), (110, 20, None, 1)],
+        *[(111, 10, None, 1), (111, 20, 2, 1), (111, 30, None, 1)],
+        *[(112, 10, None, None), (113, 30, None, None)],
+    ]
+
+
+def test_the_enriched_catalog_lacks_products_of_unknown_categories(spark, tmp_path):
+    products = [*WORKED_EXAMPLE["products"], (50, "No aisle", 9, 1), (60, "No department", 1, 9)]
+    shop = write_tables(tmp_path, {**WORKED_EXAMPLE, "products": products})
+    assert rows_of(ingestion.enrich_catalog(spark, shop)) == [
+        (10, "Apple", "fruit", "produce"),
+        (11, 'Pear, 3" wide', "fruit", "produce"),
+        (20, "Whole Milk", "milk", "drinks"),
+        (30, "Thé Vert", "tea", "drinks"),
+        (40, "Plum", "fruit", "produce"),
+    ]
+
+
+def test_casts_turn_ids_into_text_and_cut_half_a_day_off(spark, worked_shop):
+    rhythm = feature_steps.whole_day_rhythm(spark, worked_shop)
+    expected = [("1", 3, 21, 10), ("2", 2, 0, 0), ("3", 1, 0, None), ("4", 1, 0, None)]
+    assert rows_of(rhythm) == expected

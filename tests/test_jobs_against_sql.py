@@ -17,6 +17,7 @@ from basketcast.plans import (
     ingestion_sql,
     insights,
     insights_sql,
+    layouts,
 )
 from tests.support import assert_same_table, run_sql
 
@@ -30,6 +31,9 @@ DEFINITIONS = {
     ingestion.quarantine_lines: ingestion_sql.LINE_STATUS,
     ingestion.enrich_catalog: ingestion_sql.ENRICHED_CATALOG,
     ingestion.encode_categories: ingestion_sql.CATEGORY_CODES,
+    ingestion.encode_categories_by_locale: ingestion_sql.CATEGORY_CODES_IN_ENGLISH_ORDER,
+    layouts.bucketed_order_history: history_sql.ORDER_HISTORY,
+    layouts.bucketed_candidates: features_sql.PRUNED_FEATURES,
     history.order_history: history_sql.ORDER_HISTORY,
     history.sort_history: history_sql.SORTED_HISTORY,
     history.purchase_sequence: history_sql.PURCHASE_SEQUENCE,
@@ -86,6 +90,7 @@ DEFINITIONS = {
     feature_steps.inclusive_order_rate: feature_steps_sql.INCLUSIVE_ORDER_RATES,
     feature_steps.user_propensity: feature_steps_sql.USER_PROPENSITIES,
     baskets.optimal_baskets: baskets_sql.OPTIMAL_BASKETS,
+    baskets.publish_submission_file: baskets_sql.SUBMISSION_LINES,
     baskets.describe_baskets: baskets_sql.DESCRIBED_BASKETS,
     baskets.rank_candidates: baskets_sql.RANKED_CANDIDATES,
     baskets.expected_f1_curve: baskets_sql.EXPECTED_F1_CURVES,
@@ -100,6 +105,7 @@ DEFINITIONS = {
     baskets.export_frequency_baskets: baskets_sql.FREQUENCY_BASKETS,
     baskets.baskets_with_supplied_none: baskets_sql.BASKETS_WITH_SUPPLIED_NONE,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
+    evaluation.accuracy_significance: evaluation_sql.ACCURACY_SIGNIFICANCE,
     evaluation.score_quality: evaluation_sql.SCORE_QUALITY,
     evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,
     evaluation.basket_f1: evaluation_sql.ACHIEVED_F1,
@@ -120,6 +126,9 @@ DEFINITIONS = {
 SPLITTING_JOBS = [
     ingestion.quarantine_lines,
     ingestion.encode_categories,
+    ingestion.encode_categories_by_locale,
+    layouts.bucketed_order_history,
+    layouts.bucketed_candidates,
     history.purchase_sequence,
     history.audit_reorder_flags,
     baskets.optimal_baskets,

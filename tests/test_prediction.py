@@ -42,9 +42,11 @@ def reused(run, **how):
 
 def test_from_csv_to_baskets_of_staples(spark, habitual_shop, tmp_path):
     csv_files.export_csv_inputs(spark, open_tables(spark, habitual_shop), f"{tmp_path}/in")
-    cli.main(["predict", f"{tmp_path}/in", f"{tmp_path}/out", "--rounds", "3", "--user-propensity"])
+    flags = ["--rounds", "3", "--user-propensity", "--single-file"]
+    cli.main(["predict", f"{tmp_path}/in", f"{tmp_path}/out", *flags])
 
     baskets = rows_of(csv_files.scan_csv(spark, f"{tmp_path}/out/baskets.csv", BASKETS))
+    assert rows_of(csv_files.scan_csv(spark, f"{tmp_path}/out/submit.csv", BASKETS)) == baskets
     assert [order_id for order_id, _ in baskets] == [8 * user + 8 for user in range(0, 300, 4)]
     exact = [set(text.split()) == set(map(str, staples(order // 8 - 1))) for order, text in baskets]
     assert sum(exact) > 0.7 * len(baskets)
