@@ -1,15 +1,17 @@
 """Near-duplicate embeddings, found through learned binary codes.
 
 Equal vectors are made one first. Each distinct one gets a code by iterative quantisation, and each
-substring of the code is its key in one hash table. Vectors that share a bucket and lie within a
-Hamming radius are candidates, and the cosine of the original vectors decides. A pair counts only in
-the first table that it shares, so tasks can add up links and pass on spanning forests instead of
-pairs. Substrings get longer as the table grows, which keeps buckets small.
+substring of the code is its key in one hash table. The tables hold only ids and 32-byte sketches.
+Those that share a bucket and lie within a Hamming radius are candidates, and only for them are the
+original vectors fetched, whose cosine decides. A pair counts only in the first table that it
+shares, so tasks can add up links and pass on spanning forests instead of pairs. Substrings get
+longer as the largest label grows, which keeps buckets small.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.arrays import group_bounds, list_array
+from basketcast.llm.arrays import binary_array, binary_parts, group_bounds, list_array
 from basketcast.llm.components import connected_components, merge_linked
 from basketcast.llm.quantizing import Quantizer
 from basketcast.llm.runtime import Batches, hash_below, map_batches, map_groups, store, store_result
@@ -50,7 +52,8 @@ def embedding_duplicates(
     smallest id that links lead to) and ``kept``. No link is false. A pair right at ``min_cosine``
     is found with probability ``recall``, and a closer one more surely. The codes are learned from
     at most ``sample_rows`` vectors. A bucket of more than ``tile_rows`` is compared in tiles by
-    many tasks, which does not change the result.
+    many tasks, which does not change the result. With ``recall=1`` each label is one such bucket,
+    which is exact and quadratic; a lower recall that hashing cannot reach is an error.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. A shorter vector counts as padded with zeros. Repeated rows link with
@@ -70,8 +73,11 @@ def embedding_duplicates(
         )
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
         quantizer = _fit_quantizer(nodes, min_cosine, recall, sample_rows, seed)
-        compare = partial(_compare_tiles, quantizer, min_cosine)
-        found = map_groups(_tiles(nodes, quantizer, tile_rows), _TILE, compare, _FOUND)
+        tiles = _tiles(nodes, quantizer, tile_rows)
+        retrieve = partial(_rows_with_candidates, quantizer)
+        retrieved = store(map_groups(tiles, _TILE, retrieve, tiles.schema.toDDL()), "candidates")
+        fetched = retrieved.join(nodes.select("node", "embedding", "copies"), "node")
+        found = map_groups(fetched, _TILE, partial(_rerank, quantizer, min_cosine), _FOUND)
         found = store(found, "embedding-links")
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -98,26 +104,34 @@ def _fit_quantizer(
     nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int, seed: int
 ) -> Quantizer:
     count, width = count_and_width(nodes, "embedding")
+    if recall == 1 or count == 0:
+        return Quantizer.exhaustive(width)
     draw = F.xxhash64("embedding", F.lit(seed))
-    drawn = nodes.select("embedding").where(hash_below(sample_rows / max(count, 1), draw))
+    drawn = nodes.select("embedding").where(hash_below(sample_rows / count, draw))
     sample = as_matrix(drawn.orderBy(draw).limit(sample_rows).toArrow()["embedding"], width)
-    bits = min(max(math.ceil(math.log2(max(count, 1) / _BUCKET_ROWS)), _MIN_BITS), _MAX_BITS)
+    largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
+    bits = min(max(math.ceil(math.log2(largest_label / _BUCKET_ROWS)), _MIN_BITS), _MAX_BITS)
     return Quantizer.fit(unit_rows(sample), bits, min_cosine, recall, seed)
 
 
 def _tiles(nodes: DataFrame, quantizer: Quantizer, tile_rows: int) -> DataFrame:
-    """Each vector in every table. A large bucket has several parts, and a tile for each two."""
+    """Each sketch in every table. A large bucket has several parts, and a tile for each two."""
 
-    def add_codes(batches: Batches) -> Batches:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             units = unit_rows(as_matrix(batch["embedding"], len(quantizer.centre)))
-            codes = quantizer.substrings(units)
-            offsets = np.arange(len(batch) + 1) * codes.shape[1]
-            yield batch.append_column("code", list_array(codes.ravel(), offsets))
-
-    plain = nodes.drop("first_id")
-    coded = map_batches(plain, add_codes, f"{plain.schema.toDDL()}, code array<int>")
-    entries = store(coded, "codes").select("*", F.posexplode("code").alias("table", "bucket"))
+            codes, rows = quantizer.substrings(units), np.arange(len(batch) + 1)
+            sketches = quantizer.sketches(codes)
+            yield (
+                batch.drop_columns("embedding")
+                .append_column("sketch", binary_array(sketches.ravel(), rows * sketches.shape[1]))
+                .append_column("code", list_array(codes.ravel(), rows * codes.shape[1]))
+            )
+
+    named = nodes.select("node", "label")
+    schema = f"{named.schema.toDDL()}, sketch binary, code array<int>"
+    coded = store(map_batches(nodes.select(*named.columns, "embedding"), encode, schema), "codes")
+    entries = coded.select(*named.columns, "sketch", F.posexplode("code").alias("table", "bucket"))
     bucket = ["label", "table", "bucket"]
     sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
     return (
@@ -130,47 +144,59 @@ def _tiles(nodes: DataFrame, quantizer: Quantizer, tile_rows: int) -> DataFrame:
     )
 
 
-def _compare_tiles(
-    quantizer: Quantizer, min_cosine: float, batch: pa.RecordBatch
-) -> pa.RecordBatch:
-    """For each vector with links in a tile: a node of its group, and how many rows it links to."""
-    units = unit_rows(as_matrix(batch["embedding"], len(quantizer.centre)))
-    codes = batch["code"].flatten().to_numpy().reshape(len(batch), -1)
-    nodes, copies, table, part, low, high = (
-        batch[name].to_numpy() for name in ("node", "copies", "table", "part", "low", "high")
-    )
+def _candidates(
+    quantizer: Quantizer, batch: pa.RecordBatch
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Per tile that has any, its rows and the pairs among them whose sketches are close.
 
-    def linked_pairs(one: np.ndarray, other: np.ndarray, allowed: np.ndarray) -> list[np.ndarray]:
-        distances = _hamming_distances(codes[one], codes[other], quantizer.bits)
-        wanted = allowed & (distances <= quantizer.radius)
-        if wanted.any():
-            wanted &= units[one] @ units[other].T >= min_cosine
-        rows, columns = wanted.nonzero()
-        return [one[rows], other[columns]]
-
-    links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
+    Pairs whose sketches show that they shared a bucket in an earlier table are left out.
+    """
+    bits = quantizer.sketch_bits(binary_parts(batch["sketch"])[0].reshape(len(batch), -1))
+    signs = 2 * bits.reshape(len(batch), -1).astype(np.float32) - 1
+    codes = bits @ (1 << np.arange(quantizer.bits))
+    least_product = signs.shape[1] - 2 * quantizer.radius
+    table, part, low, high = (batch[name].to_numpy() for name in ("table", "part", "low", "high"))
     for begin, end in pairwise(group_bounds(batch, _TILE).tolist()):
         if end - begin < 2:
             continue
-        one = begin + np.flatnonzero(part[begin:end] == low[begin])
-        other = begin + np.flatnonzero(part[begin:end] == high[begin])
-        left, right = linked_pairs(one, other, (low[begin] < high[begin]) | (one[:, None] < other))
+        tile = slice(begin, end)
+        one, other = (np.flatnonzero(part[tile] == side[begin]) for side in (low, high))
+        close = signs[begin + one] @ signs[begin + other].T >= least_product
+        rows, columns = (close if low[begin] < high[begin] else np.triu(close, 1)).nonzero()
+        left, right = _first_meetings(one[rows], other[columns], codes[tile, : table[begin]])
+        if len(left):
+            yield tile, left, right
+
+
+def _first_meetings(
+    left: np.ndarray, right: np.ndarray, earlier_codes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    for codes in earlier_codes.T:
         if not len(left):
-            continue
-        for earlier in codes[:, : table[begin]].T:
-            apart = earlier[left] != earlier[right]
-            left, right = left[apart], right[apart]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        roots[begin:end] = begin + merge_linked(np.arange(end - begin), left - begin, right - begin)
-    return pa.record_batch({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
+            break
+        apart = codes[left] != codes[right]
+        left, right = left[apart], right[apart]
+    return left, right
 
 
-def _hamming_distances(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    """Between all rows of two code matrices, as one product of their bits written as -1 and 1."""
+def _rows_with_candidates(quantizer: Quantizer, batch: pa.RecordBatch) -> pa.RecordBatch:
+    wanted = np.zeros(len(batch), bool)
+    for tile, left, right in _candidates(quantizer, batch):
+        wanted[tile][left] = wanted[tile][right] = True
+    return batch.filter(wanted)
 
-    def signs(codes: np.ndarray) -> np.ndarray:
-        ones = (codes[:, :, None] >> np.arange(bits, dtype=np.int32)) & 1
-        return (2 * ones - 1).reshape(len(codes), codes.shape[1] * bits).astype(np.float32)
 
-    return (first.shape[1] * bits - signs(first) @ signs(second).T) / 2
+def _rerank(quantizer: Quantizer, min_cosine: float, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each vector with links in a tile: a node of its group, and how many rows it links to."""
+    units = unit_rows(as_matrix(batch["embedding"], len(quantizer.centre)))
+    nodes, copies, table = (batch[name].to_numpy() for name in ("node", "copies", "table"))
+    codes = quantizer.substrings(units)
+    links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
+    for tile, left, right in _candidates(quantizer, batch):
+        similar = (units[tile] @ units[tile].T)[left, right] >= min_cosine
+        beyond_sketch = codes[tile, quantizer.sketch_tables : table[tile.start]]
+        left, right = _first_meetings(left[similar], right[similar], beyond_sketch)
+        np.add.at(links[tile], left, copies[tile][right])
+        np.add.at(links[tile], right, copies[tile][left])
+        roots[tile] = tile.start + merge_linked(np.arange(tile.stop - tile.start), left, right)
+    return pa.record_batch({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)

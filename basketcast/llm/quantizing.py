@@ -6,7 +6,6 @@ Search in Hamming Space with Multi-Index Hashing" (2012).
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +15,7 @@ from basketcast.llm.vectors import unit_rows
 _ITERATIONS = 30
 _PROBES = 20_000
 _MAX_TABLES = 1024
+_SKETCH_BITS = 256
 # Centring balances the bits but widens the angle between close vectors, without limit if the centre
 # is near them. So the centre keeps away from the unit sphere, the more so in a small sample.
 _MAX_CENTRE_NORM = 0.5
@@ -26,7 +26,8 @@ _CENTRE_PRIOR_ROWS = 1000
 class Quantizer:
     """Turns unit vectors into one substring of ``bits`` bits per hash table.
 
-    ``radius`` is the Hamming distance between whole codes beyond which a pair is not examined.
+    The first few substrings are the vector's *sketch*, which is short however many tables there
+    are. ``radius`` is the Hamming distance between sketches beyond which a pair is not examined.
     """
 
     centre: np.ndarray
@@ -34,6 +35,11 @@ class Quantizer:
     bits: int
     radius: int
 
+    @classmethod
+    def exhaustive(cls, width: int) -> Quantizer:
+        """One table with one bucket, so that no pair is passed over."""
+        return cls(np.zeros(width), np.zeros((width, 1)), bits=1, radius=0)
+
     @classmethod
     def fit(
         cls, sample: np.ndarray, bits: int, min_cosine: float, recall: float, seed: int = 0
@@ -42,6 +48,7 @@ class Quantizer:
 
         Recall is measured on pairs at exactly ``min_cosine``, made close to the sample's vectors.
         One rotation gives a bit per dimension; longer codes take several, from different starts.
+        A recall that a thousand tables cannot give is an error.
         """
         random = np.random.default_rng(seed)
         centre = sample.sum(axis=0) / (len(sample) + _CENTRE_PRIOR_ROWS)
@@ -50,16 +57,16 @@ class Quantizer:
 
         directions, tables = np.empty((sample.shape[1], 0)), 0
         found, distances = np.zeros(len(left), bool), np.zeros(len(left), int)
-        while found.mean() < recall and tables < _MAX_TABLES:
+        while found.mean() < recall:
+            if tables == _MAX_TABLES:
+                raise ValueError(f"Hashing finds only {found.mean():.4f}; recall=1 compares all")
             while directions.shape[1] < (tables + 1) * bits:
                 directions = np.hstack([directions, learn_rotation(sample - centre, random)])
             substring = directions[:, tables * bits : (tables + 1) * bits]
             differences = ((left @ substring > 0) != (right @ substring > 0)).sum(axis=1)
             found |= differences == 0
-            distances += differences
+            distances += differences * (tables < _SKETCH_BITS // bits)
             tables += 1
-        if found.mean() < recall:
-            logging.getLogger(__name__).warning("Recall is only %.4f", found.mean())
         radius = int(distances.max() + distances.std())
         return cls(centre, directions[:, : tables * bits], bits, radius)
 
@@ -68,6 +75,21 @@ class Quantizer:
         signs = ((units - self.centre) @ self.projection > 0).reshape(len(units), -1, self.bits)
         return (signs @ (1 << np.arange(self.bits))).astype(np.int32)
 
+    @property
+    def sketch_tables(self) -> int:
+        """The number of substrings in a sketch."""
+        return min(self.projection.shape[1], _SKETCH_BITS) // self.bits
+
+    def sketches(self, substrings: np.ndarray) -> np.ndarray:
+        """Each row's sketch, packed into bytes."""
+        ones = (substrings[:, : self.sketch_tables, None] >> np.arange(self.bits)) & 1
+        return np.packbits(ones.reshape(len(substrings), -1), axis=1)
+
+    def sketch_bits(self, sketches: np.ndarray) -> np.ndarray:
+        """The bits of packed sketches, by vector, table and place in the substring."""
+        ones = np.unpackbits(sketches, axis=1, count=self.sketch_tables * self.bits)
+        return ones.reshape(len(sketches), -1, self.bits)
+
 
 def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The rotation that brings vectors closest to corners of the hypercube, from a random start.

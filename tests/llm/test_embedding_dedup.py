@@ -12,10 +12,10 @@ from basketcast.llm.vectors import unit_rows
 from tests.llm.corpora import EMBEDDINGS, ODD_VECTORS, roots_of, stored_rows, table
 
 
-def by_all_pairs(rows):
+def by_all_pairs(rows, min_cosine=0.93):
     ids, vectors, labels = map(np.array, zip(*rows, strict=True))
     units = unit_rows(vectors.astype(np.float32).astype(float))
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
+    linked = (units @ units.T >= min_cosine) & (labels[:, None] == labels) & (ids[:, None] != ids)
     roots = roots_of(ids.tolist(), ids[np.argwhere(linked)].tolist())
     return sorted((i, n, roots[i], roots[i] == i) for i, n in zip(ids, linked.sum(1), strict=True))
 
@@ -45,6 +45,20 @@ def test_pairs_around_the_threshold_are_found_and_none_below_it(spark, offset):
     assert found[:, 1].sum() >= 0.998 * expected[:, 1].sum() > 5000
 
 
+@pytest.mark.parametrize(("min_cosine", "recall"), [(0.3, 1), (0.8, 0.99999)])
+def test_low_thresholds_count_every_link_once(spark, min_cosine, recall):
+    rows = noisy_copies([4] * 100, noise=0.055)
+    embeddings = table(spark, rows, EMBEDDINGS)
+    found = embedding_duplicates(embeddings, min_cosine, recall=recall, tile_rows=100)
+    assert sorted(found.collect()) == by_all_pairs(rows, min_cosine)
+
+
+def test_a_recall_that_hashing_cannot_reach_is_an_error(monkeypatch):
+    monkeypatch.setattr("basketcast.llm.quantizing._MAX_TABLES", 3)
+    with pytest.raises(ValueError, match="Hashing finds only"):
+        Quantizer.fit(np.eye(16), 8, 0.93, 0.9995)
+
+
 def test_odd_rows(spark):
     rows = [(10 + place, vector, 0) for place, vector in enumerate(ODD_VECTORS * 2)]
     rows += [(30, [1.0, 1.0], None), (31, [1.0, 1.0], None), (32, [1.0, 1.0], 1)]
@@ -72,6 +86,9 @@ def test_the_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     assert np.abs(np.unpackbits(codes, axis=1).mean(axis=0) - 0.5).max() < 0.06
 
 
-def test_the_job(spark, small_shop):
+def test_the_job_finds_planted_near_copies(spark, small_shop, tmp_path):
     rows = [tuple(row.values()) for row in stored_rows(small_shop, "embeddings")]
-    assert sorted(jobs.group_similar_embeddings(spark, small_shop).collect()) == by_all_pairs(rows)
+    rows += [(10_000 + vec_id, [0.0, *vector[1:]], label) for vec_id, vector, label in rows[::9]]
+    table(spark, rows, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(jobs.group_similar_embeddings(spark, str(tmp_path)).collect())
+    assert found == by_all_pairs(rows) and sum(not row.kept for row in found) > 10
