@@ -1,8 +1,12 @@
-"""Approximate nearest neighbours by greedy search in a neighbour graph, for all queries at once.
+"""Approximate nearest neighbours by greedy search in a neighbour graph, for many queries at once.
 
 Each query keeps a beam of the nearest nodes that it has seen. A hop follows the links of the nodes
 that are new in a beam, measures those nodes in the blocks that hold their vectors, and keeps the
-nearest again. The search ends when no beam improves. Neither queries nor vectors are broadcast.
+nearest again. The search ends when no beam improves. The graph is stored in buckets and stays where
+it is; only requests travel, and nothing is broadcast.
+
+No block is swamped: equal queries are searched once, each starts from nodes drawn for it alone, and
+a query set that is large beside the graph is searched in several waves.
 
 The larger a table, the wider a beam has to be. So recall is measured against brute force on a few
 queries, and the search goes on with beams of twice the width for as long as it falls short.
@@ -11,6 +15,7 @@ queries, and the search goes on with beams of twice the width for as long as it
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +30,48 @@ from basketcast.llm.exact_search import (
     recall_of,
     true_neighbours,
 )
-from basketcast.llm.neighbour_graph import NeighbourGraph, block_of, usable_vectors
-from basketcast.llm.runtime import ship_package, store, store_result
+from basketcast.llm.neighbour_graph import (
+    DEGREE,
+    NeighbourGraph,
+    block_count,
+    block_of,
+    build_graph,
+    usable_vectors,
+)
+from basketcast.llm.runtime import ship_package, shuffle_partitions, store, store_result
 from basketcast.llm.vectors import as_matrix, count_and_width
+from basketcast.operators.columns import stack
+from basketcast.sources.buckets import BucketedTable, Layout
+from basketcast.sources.workspace import scratch_folder
 
 BEAM_WIDTH = 256
 ENTRY_POINTS = 16
 MIN_RECALL = 0.93
 PROBES = 100
+# A wave has about this many queries for each block of the graph.
+QUERIES_PER_BLOCK = 64
 
 _log = logging.getLogger(__name__)
 
 
+class LowRecallError(RuntimeError):
+    """All that the graph leads to has been searched, and too few true neighbours were found."""
+
+
+def index_and_search(
+    embeddings: DataFrame, queries: DataFrame, count: int = 10, degree: int = DEGREE
+) -> DataFrame:
+    """``nearest_neighbours`` in a new graph, whose degree doubles until it gives the recall."""
+    while True:
+        graph = build_graph(embeddings, degree)
+        try:
+            return nearest_neighbours(graph, queries, count)
+        except LowRecallError:
+            if degree >= graph.size:
+                raise
+            degree *= 2
+
+
 def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -46,16 +81,18 @@ def nearest_neighbours(
     min_recall: float = MIN_RECALL,
     probes: int = PROBES,
     skip_own_id: bool = True,
+    queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """The ``count`` nearest vectors found for each ``(vec_id, embedding)`` query, or all if fewer.
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance
-    in double precision. Ties go to the smaller id. A search starts from a few fixed nodes, and from
-    the query's own if the graph has its vector.
+    in double precision. Ties go to the smaller id. A search starts from a few random nodes, and
+    from the query's own if the graph has its vector.
 
-    Beams begin at ``beam_width`` and widen until ``probes`` of the queries find ``min_recall`` of
-    their true neighbours. Those queries get their results from the graph like all others. If a
-    beam holds all that the graph leads to and recall still falls short, a warning is logged.
+    Beams begin at ``beam_width`` and widen until ``probes`` queries of the wave find ``min_recall``
+    of their true neighbours. Those queries get their results from the graph like all others. If a
+    beam holds all that the graph leads to and recall still falls short, that is a
+    ``LowRecallError``.
 
     Odd queries are treated like the odd rows in ``build_graph``, and those left out get no result.
     """
@@ -63,72 +100,127 @@ def nearest_neighbours(
     ship_package(spark)
 
     def search() -> DataFrame:
-        asked = store(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"), "queries")
-        beams = _wide_enough_beams(graph, asked, count + 1, beam_width, min_recall, probes)
+        asked = store(usable_vectors(queries).withColumnRenamed("vec_id", "asker"), "queries")
+        distinct = store(asked.groupBy("vector").agg(F.min("asker").alias("query_id")), "points")
+        number, width = count_and_width(distinct, "vector")
+        searcher = _Searcher.of(graph, max(graph.width, width))
+        waves = max(-(-number // (queries_per_block * block_count(graph.size))), 1)
+        in_wave = (distinct.where(F.pmod(F.hash("query_id"), waves) == n) for n in range(waves))
+        beams = stack(
+            searcher.wide_enough_beams(wave, count + 1, beam_width, min_recall, probes)
+            for wave in in_wave
+        )
+
         # A node stands for all copies of its vector, of which only the smallest ids can rank.
         members = first_ranks(graph.members, "node", ["vec_id"], count + 1).drop("rank")
         found = beams.where(F.col("rank") <= count + 1).join(members, "node")
+        answers = store(first_ranks(found, "query_id", ["score", "vec_id"], count + 1), "answers")
+        found = asked.join(distinct, "vector").join(answers, "query_id")
         if skip_own_id:
-            found = found.where(F.col("vec_id") != F.col("query_id"))
-        ranked = first_ranks(found, "query_id", ["score", "vec_id"], count)
-        return ranked.select("query_id", "rank", "vec_id", "score")
+            found = found.where(F.col("vec_id") != F.col("asker"))
+        ranked = first_ranks(found, "asker", ["score", "vec_id"], count)
+        return ranked.select(F.col("asker").alias("query_id"), "rank", "vec_id", "score")
 
     return store_result(spark, "nearest-neighbours", search)
 
 
-def _wide_enough_beams(
-    graph: NeighbourGraph,
-    queries: DataFrame,
-    count: int,
-    beam_width: int,
-    min_recall: float,
-    probes: int,
-) -> DataFrame:
-    width = max(graph.width, count_and_width(queries, "vector")[1])
-    truth = store(true_neighbours(graph.nodes, queries, probes, count, width), "true-neighbours")
-    beams, beam_width = None, max(beam_width, count)
-    while True:
-        beams = _converged_beams(graph, queries, beams, width, beam_width)
-        recall = recall_of(beams, truth)
-        _log.info("Recall is %.3f with beams of %d nodes", recall, beam_width)
-        if recall >= min_recall:
-            return beams
-        if beams.where(F.col("rank") == beam_width).isEmpty():
-            _log.warning("Recall stays at %.3f: build the graph with a higher degree", recall)
-            return beams
-        beam_width *= 2
-
-
-def _entries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """``(query_id, links)``: the nodes at which each search starts."""
-    entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).head(ENTRY_POINTS)
-    fixed = F.lit([row.node for row in entries]).cast("array<long>")
-    own = F.coalesce(F.array_prepend("links", F.col("node")), F.array())
-    return queries.join(graph.nodes, "vector", "left").select(
-        "query_id", F.concat(fixed, own).alias("links")
-    )
-
-
-def _converged_beams(
-    graph: NeighbourGraph, queries: DataFrame, beams: DataFrame | None, width: int, beam_width: int
-) -> DataFrame:
-    """Hop until no beam improves, going on from all nodes of narrower ``beams``, if given."""
-    steps = _entries(graph, queries) if beams is None else _links_of(graph, beams)
-    while True:
-        found = _measure(graph, steps, _with_bounds(queries, beams, beam_width), width, beam_width)
-        found = found.withColumn("new", F.lit(True))
-        if beams is not None:
-            found = found.union(beams.select("query_id", "node", "score", F.lit(False)))
-        seen = found.repartition("query_id").groupBy("query_id", "node")
-        seen = seen.agg(F.min("score").alias("score"), F.min("new").alias("new"))
-        beams = store(first_ranks(seen, "query_id", ["score", "node"], beam_width), "beams")
-        if beams.where("new").isEmpty():
-            return beams
-        steps = _links_of(graph, beams.where("new"))
-
-
-def _links_of(graph: NeighbourGraph, beams: DataFrame) -> DataFrame:
-    return beams.join(graph.nodes, "node").select("query_id", "links")
+@dataclass(frozen=True)
+class _Searcher:
+    """A graph with its links in buckets by node, and its vectors in buckets by block."""
+
+    graph: NeighbourGraph
+    links: DataFrame
+    blocks: DataFrame
+    width: int
+
+    @classmethod
+    def of(cls, graph: NeighbourGraph, width: int) -> _Searcher:
+        spark = graph.nodes.sparkSession
+        buckets = min(shuffle_partitions(spark), block_count(graph.size) // 4)
+
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            folder = scratch_folder(spark, "graph")
+            BucketedTable(Layout(rows.columns[:1], buckets), rows).save(folder)
+            return BucketedTable.load(spark, folder).rows()
+
+        blocks = graph.nodes.select(block_of("node", graph.size), "node", "vector")
+        links = in_buckets(graph.nodes.select("node", "links"))
+        return cls(graph, links, in_buckets(blocks.toDF("home", "name", "stored")), width)
+
+    def wide_enough_beams(
+        self, queries: DataFrame, count: int, beam_width: int, min_recall: float, probes: int
+    ) -> DataFrame:
+        truth = true_neighbours(self.graph.nodes, queries, probes, count, self.width)
+        truth, beams, beam_width = store(truth, "true-neighbours"), None, max(beam_width, count)
+        while True:
+            beams = self._converged_beams(queries, beams, beam_width)
+            recall = recall_of(beams, truth)
+            _log.info("Recall is %.3f with beams of %d nodes", recall, beam_width)
+            if recall >= min_recall:
+                return beams
+            if beams.where(F.col("rank") == beam_width).isEmpty():
+                raise LowRecallError(f"Recall stays at {recall:.3f}; the graph needs more links")
+            beam_width *= 2
+
+    def _converged_beams(
+        self, queries: DataFrame, beams: DataFrame | None, beam_width: int
+    ) -> DataFrame:
+        """Hop until no beam improves, going on from all nodes of narrower ``beams``, if given."""
+        requests = self._entries(queries) if beams is None else self._onwards_from(beams)
+        while True:
+            bounded = requests.join(_with_bounds(queries, beams, beam_width), "query_id")
+            found = self._measure(bounded, beam_width).withColumn("new", F.lit(True))
+            if beams is not None:
+                found = found.union(beams.select("query_id", "node", "score", F.lit(False)))
+            seen = found.repartition("query_id").groupBy("query_id", "node")
+            seen = seen.agg(F.min("score").alias("score"), F.min("new").alias("new"))
+            beams = store(first_ranks(seen, "query_id", ["score", "node"], beam_width), "beams")
+            if beams.where("new").isEmpty():
+                return beams
+            requests = self._onwards_from(beams.where("new"))
+
+    def _entries(self, queries: DataFrame) -> DataFrame:
+        """The first requests. One that names no node leaves it to the block to draw one."""
+        blocks = block_count(self.graph.size)
+        first = F.pmod(F.xxhash64("query_id", F.lit("entry")), F.lit(blocks))
+        run = F.array(*((first + step) % blocks for step in range(min(ENTRY_POINTS, blocks))))
+        drawn = queries.select("query_id", F.explode(run).alias("block"), F.array().alias("nodes"))
+        own = queries.join(self.graph.nodes, "vector")
+        own = own.withColumn("links", F.array_prepend("links", F.col("node")))
+        return self._requests(own).unionByName(drawn)
+
+    def _onwards_from(self, beams: DataFrame) -> DataFrame:
+        return self._requests(beams.join(self.links.hint("merge"), "node"))
+
+    def _requests(self, steps: DataFrame) -> DataFrame:
+        """From ``(query_id, links)`` to the distinct ``nodes`` that a query wants per block."""
+        return (
+            steps.groupBy("query_id")
+            .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
+            .select("query_id", F.explode("links").alias("node"))
+            .groupBy("query_id", block_of("node", self.graph.size).alias("block"))
+            .agg(F.collect_list("node").alias("nodes"))
+        )
+
+    def _measure(self, requests: DataFrame, beam_width: int) -> DataFrame:
+        """Score the requested nodes, and keep those that may enter a beam."""
+        width = self.width
+
+        def score_block(asked: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(asked) or not len(block):
+                return SCORED.empty_table()
+            block = block.sort_by("name")
+            names, vectors = block["name"].to_numpy(), as_matrix(block["stored"], width)
+            columns = (asked[name].to_numpy() for name in ("query_id", "nodes", "bound"))
+            points, found = as_matrix(asked["vector"], width), []
+            for query, query_id, nodes, bound in zip(points, *columns, strict=True):
+                rows = np.searchsorted(names, nodes) if len(nodes) else [query_id % len(names)]
+                best = closest(query_id, query, names[rows], vectors[rows], beam_width, bound)
+                found.append(best)
+            return pa.Table.from_batches(found, SCORED).combine_chunks()
+
+        paired = requests.groupBy("block").cogroup(self.blocks.groupBy("home"))
+        return paired.applyInArrow(score_block, SCORED_COLUMNS)
 
 
 def _with_bounds(queries: DataFrame, beams: DataFrame | None, beam_width: int) -> DataFrame:
@@ -138,35 +230,3 @@ def _with_bounds(queries: DataFrame, beams: DataFrame | None, beam_width: int) -
     last = beams.where(F.col("rank") == beam_width)
     bounds = last.select("query_id", F.col("score").alias("bound"))
     return queries.join(bounds, "query_id", "left").fillna(float("inf"), ["bound"])
-
-
-def _measure(
-    graph: NeighbourGraph, steps: DataFrame, queries: DataFrame, width: int, beam_width: int
-) -> DataFrame:
-    """Score the nodes that ``(query_id, links)`` lead to, and keep those that may enter a beam."""
-    requests = (
-        steps.groupBy("query_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-        .select("query_id", F.explode("links").alias("node"))
-        .groupBy("query_id", block_of("node", graph.size).alias("block"))
-        .agg(F.collect_list("node").alias("nodes"))
-        .join(queries, "query_id")
-    )
-    stored = graph.nodes.select(
-        block_of("node", graph.size).alias("home"),
-        F.col("node").alias("name"),
-        F.col("vector").alias("stored"),
-    )
-
-    def score_block(asked: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("name")
-        names, vectors = block["name"].to_numpy(), as_matrix(block["stored"], width)
-        columns = (asked[name].to_numpy() for name in ("query_id", "nodes", "bound"))
-        points, found = as_matrix(asked["vector"], width), []
-        for query, query_id, nodes, bound in zip(points, *columns, strict=True):
-            wanted = vectors[np.searchsorted(names, nodes)]
-            found.append(closest(query_id, query, nodes, wanted, beam_width, bound))
-        return pa.Table.from_batches(found, SCORED).combine_chunks()
-
-    paired = requests.groupBy("block").cogroup(stored.groupBy("home"))
-    return paired.applyInArrow(score_block, SCORED_COLUMNS)

@@ -17,8 +17,7 @@ from basketcast.llm import (
     warc,
 )
 from basketcast.llm.embedding_dedup import embedding_duplicates
-from basketcast.llm.graph_search import nearest_neighbours
-from basketcast.llm.neighbour_graph import build_graph
+from basketcast.llm.graph_search import index_and_search
 from basketcast.llm.quality import MIN_SCORE, QualityModel
 from basketcast.llm.runtime import store, utf8
 from basketcast.llm.tokenizing import tokenizer_file
@@ -68,7 +67,7 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index all embeddings, and find the ten nearest for every hundredth id."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
-    return nearest_neighbours(build_graph(embeddings), queries)
+    return index_and_search(embeddings, queries)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ Pivots are dealt into blocks of bounded size, and a vector travels once to each
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,6 @@ from basketcast.llm.runtime import map_groups, ship_package, store, store_result
 from basketcast.llm.vectors import as_matrix, count_and_width, usable
 
 DEGREE = 24
-MAX_ITERATIONS = 8
 MIN_CHANGE = 0.05
 
 _BLOCK_NODES = 4096
@@ -50,21 +50,27 @@ class NeighbourGraph:
     width: int
 
 
+def block_count(size: int) -> int:
+    """The number of blocks in a graph of this size."""
+    return max(-(-size // _BLOCK_NODES), _MIN_BLOCKS)
+
+
 def block_of(node: Column | str, size: int) -> Column:
     """The block of a node in a graph of this size."""
-    return F.pmod(F.xxhash64(node), F.lit(max(-(-size // _BLOCK_NODES), _MIN_BLOCKS)))
+    return F.pmod(F.xxhash64(node), F.lit(block_count(size)))
 
 
 def build_graph(
     embeddings: DataFrame,
     degree: int = DEGREE,
-    max_iterations: int = MAX_ITERATIONS,
+    max_iterations: int | None = None,
     min_change: float = MIN_CHANGE,
     seed: int = 0,
 ) -> NeighbourGraph:
     """Index all ``(vec_id, embedding)`` rows with ``degree`` Euclidean neighbours each.
 
-    It stops early once an iteration replaces less than ``min_change`` of the neighbours.
+    The descent goes on until an iteration replaces no more than ``min_change`` of the neighbours,
+    unless ``max_iterations`` asks for a rougher graph.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or
     non-finite component. Of rows with one id, the smallest vector counts. A shorter vector counts
@@ -79,7 +85,7 @@ def build_graph(
 
     def descend() -> DataFrame:
         lists = first_lists = descent.first_lists(seed)
-        for iteration in range(max_iterations):
+        for iteration in itertools.islice(itertools.count(), max_iterations):
             lists = descent.improved(lists, seed + iteration)
             changed = lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
             if changed <= min_change * size * degree:

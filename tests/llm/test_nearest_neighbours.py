@@ -2,13 +2,14 @@
 
 import logging
 import math
+import re
 
 import numpy as np
 import pytest
 
-from basketcast.llm import jobs
+from basketcast.llm import graph_search, jobs
 from basketcast.llm.graph_search import nearest_neighbours
-from basketcast.llm.neighbour_graph import NeighbourGraph, build_graph
+from basketcast.llm.neighbour_graph import NeighbourGraph, block_count, build_graph
 from basketcast.sources.tables import small_table
 from tests.llm.corpora import EMBEDDINGS, ODD_VECTORS, stored_rows, table
 
@@ -59,12 +60,36 @@ def test_a_narrow_beam_widens_until_the_measured_recall_is_reached(spark, caplog
     assert actual == pytest.approx(measured[-1], abs=0.02)
 
 
-def test_a_graph_that_cannot_give_the_recall_is_reported(spark, caplog):
+def test_a_graph_that_cannot_give_the_recall_fails_and_is_built_anew(spark, monkeypatch):
     rows = [(node, [node + 1.0], []) for node in range(200)]
     nodes = small_table(spark, rows, "node long, vector array<float>, links array<long>")
     unlinked = NeighbourGraph(nodes, nodes.selectExpr("node AS vec_id", "node"), len(rows), 1)
-    assert nearest_neighbours(unlinked, numbered(spark, np.array([[0.5]]), 5000)).count() == 10
-    assert "Recall stays at" in caplog.text
+    degrees = []
+    monkeypatch.setattr(graph_search, "build_graph", lambda _, d: degrees.append(d) or unlinked)
+    with pytest.raises(graph_search.LowRecallError, match="Recall stays at"):
+        graph_search.index_and_search(nodes, numbered(spark, np.array([[0.5]]), 5000), degree=100)
+    assert degrees == [100, 200]
+
+
+def test_requests_come_in_bounded_waves_to_a_graph_that_is_never_shuffled(spark, monkeypatch):
+    rows = [(node, [node + 1.0], list(range(40))) for node in range(40)]
+    nodes = small_table(spark, rows, "node long, vector array<float>, links array<long>")
+    complete = NeighbourGraph(nodes, nodes.selectExpr("node AS vec_id", "node"), len(rows), 1)
+    measure, group_sizes, plans = graph_search._Searcher._measure, [], []
+
+    def watched(searcher, requests, beam_width):
+        group_sizes.extend(count for _, count in requests.groupBy("block").count().collect())
+        scored = measure(searcher, requests, beam_width)
+        plans.append(scored._jdf.queryExecution().executedPlan().toString())
+        return scored
+
+    monkeypatch.setattr(graph_search._Searcher, "_measure", watched)
+    points = np.array([*np.arange(17, 497, 2) / 16, *[7.25] * 2000])[:, None]
+    found = nearest_neighbours(complete, numbered(spark, points, 100), 1, queries_per_block=9)
+    assert [row.vec_id for row in sorted(found.collect())] == (points[:, 0].round() - 1).tolist()
+    assert max(group_sizes) <= 9 * block_count(len(rows))
+    assert not re.search(r"hashpartitioning\(home", "".join(plans))
+    assert plans[-1].count("Bucketed: true") == 2
 
 
 def test_separate_clusters_are_all_reached_and_an_outlier_does_no_harm(spark):
