@@ -27,9 +27,11 @@ MISSING_INPUT = -1.0
 # Stand-ins that lie below and above every number that an input can sensibly have.
 MISSING_LOW, MISSING_HIGH = -1e30, 1e30
 
-# Every tree level is a Spark job whose tasks exchange histograms, so tasks should not be tiny.
-_MIN_TASK_ROWS = 5_000
-_MAX_TASK_ROWS = 2_000_000
+# Every tree level is a Spark job whose tasks exchange histograms. A task with fewer rows than the
+# minimum costs more to start than to run.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 30_000, 2_000_000
+# In between, each further task is worth its delay once all tasks have this many rows more.
+_TASK_GROWTH_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,8 @@ def feature_vector(inputs: Sequence[str]) -> Column:
 
 
 def fitting_partitions(row_count: int) -> int:
-    """The number of tasks and their size both grow with the root of the rows, up to a limit."""
-    balanced = math.sqrt(row_count / _MIN_TASK_ROWS)
+    """The number of tasks and their size both grow with the root of the rows, within limits."""
+    balanced = min(math.sqrt(row_count / _TASK_GROWTH_ROWS), row_count / _MIN_TASK_ROWS)
     return math.ceil(max(balanced, row_count / _MAX_TASK_ROWS, 1))
 
 

@@ -18,6 +18,7 @@ from basketcast.operators.model.boosting import (
     BoostingSettings,
     ReorderModel,
     feature_vector,
+    fitting_partitions,
 )
 from basketcast.plans import features, modelling
 from basketcast.sources.tables import small_table
@@ -74,14 +75,15 @@ def test_a_refit_on_reshuffled_rows_equals_the_saved_model(spark, train, trainin
 
 
 def test_a_fit_does_not_depend_on_the_number_of_cores(spark, medium_shop, tmp_path):
-    features.train_set(spark, medium_shop).write.parquet(f"{tmp_path}/train")
+    rows = features.train_set(spark, medium_shop)
+    rows.union(rows.withColumn("order_id", -F.col("order_id"))).write.parquet(f"{tmp_path}/train")
     command = [sys.executable, "-c", FIT_ON_ONE_CORE, str(tmp_path)]
     subprocess.run(command, cwd=Path(basketcast.__file__).parents[1], check=True, timeout=600)
 
     train = spark.read.parquet(f"{tmp_path}/train")
     there = ReorderModel.load(spark, f"{tmp_path}/model")
     here = ReorderModel.fit(train, there.settings)
-    assert here.train_rows > 10_000
+    assert fitting_partitions(here.train_rows) > 1
     assert rows_of(here.score(train)) == rows_of(there.score(train))
 
 
