@@ -9,6 +9,8 @@ import numpy as np
 # At 16 components and 256 entries this many cells take about 25 MB.
 MAX_CELLS = 2**16
 
+_CELLS_AT_ONCE = 16
+
 
 class CellSearch:
     """Finds the nearest entry of an integer codebook for integer points.
@@ -60,15 +62,24 @@ class CellSearch:
 
     def _examine(self, cells: np.ndarray) -> np.ndarray:
         """Both bounds are sums over the axes, along each of which few coordinates occur."""
-        least, greatest = np.zeros((2, len(cells), len(self._codebook)), np.int64)
+        terms, rows = [], []
         for coordinates, components in zip(cells.T, self._codebook.T, strict=True):
             distinct, which = np.unique(coordinates, return_inverse=True)
             below = distinct[:, None] * self._width - components
             above = -below - (self._width - 1)
-            least += np.square(np.maximum(below, above).clip(min=0))[which]
-            greatest += np.square(np.minimum(below, above))[which]
+            gaps = np.maximum(below, above).clip(min=0), np.minimum(below, above)
+            rows.append(which + sum(map(len, terms)))
+            terms.append(np.square(np.stack(gaps, axis=1)))
+
+        # The narrowest type that holds the sums, and a few cells at a time, keep this in the cache.
+        kind = np.min_scalar_type(sum(int(term.max()) for term in terms))
+        terms, rows = np.concatenate(terms).astype(kind), np.array(rows)
+        undominated = []
+        for first in range(0, len(cells), _CELLS_AT_ONCE):
+            bounds = terms[rows[:, first : first + _CELLS_AT_ONCE]].sum(axis=0, dtype=kind)
+            undominated.append(bounds[:, 0] <= bounds[:, 1].min(axis=1, keepdims=True))
         self.cells_examined += len(cells)
-        return (least <= greatest.min(axis=1, keepdims=True)) & self._is_first
+        return np.concatenate(undominated) & self._is_first
 
 
 def _fitting_width(codebook: np.ndarray) -> int:

@@ -28,8 +28,7 @@ from basketcast.sources.versions import new_version, resolve
 
 MAX_ENTRIES = 256
 
-# The bounds of this many new cells still fit into a processor's cache.
-_SEARCH_ROWS = 2048
+_SEARCH_ROWS = 8192
 
 
 @dataclass(frozen=True)
