@@ -13,6 +13,10 @@ times its size, so only the suffixes that can show a repeat are sorted, and noth
    likewise the bytes before the anchors, read backwards. A window is repeated exactly if another
    occurrence is close enough to it in both orders, which the common-prefix arrays tell.
 4. The repeated part of each variant is handed back to all its copies.
+
+To keep the first copy of a passage, occurrences also carry their *place* in the corpus, and only an
+earlier one makes a window a repeat. A variant's last occurrence then stands for all but the first,
+whose place it names as *spared*.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -57,13 +62,17 @@ _STRETCHES = (
     f"document {ROW_KEY_TYPE}, variant binary, gram long, start long, length long, anchor long, "
     "copies long, overhang long"
 )
-_BAND_PARTS = "parent binary, shift long, gram long, variant binary, text binary, anchor long"
+_OCCURRENCES = "gram long, variant binary, anchor long, text binary, place binary, spared binary"
+_BAND_PARTS = f"parent binary, shift long, {_OCCURRENCES}"
+_REPEATED_PARTS = "variant binary, spared binary, begin long, end long"
 
 
 def with_repeated_spans(
     documents: DataFrame,
     min_length: int = MIN_LENGTH,
     max_group_variants: int = MAX_GROUP_VARIANTS,
+    *,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Add ``repeated_spans``, the maximal ``(begin, end)`` runs of repeated bytes in ``text``.
 
@@ -73,13 +82,18 @@ def with_repeated_spans(
     one named like the new one. A very long text is scanned whole, in overlapping segments. An empty
     table stays empty.
 
+    With ``keep_first``, a window is repeated only if it also starts earlier: in the same text, or
+    in one with a smaller id. A null id counts as the largest, and texts that tie on their id go by
+    their hash. Repeated rows are then one document, of which each gets the spans, and a text that
+    loops keeps its first period.
+
     A gram with more variants than a task's fair share, or than ``max_group_variants``, is shared
     among tasks, which does not change the result.
     """
     if not 1 <= min_length <= _SEGMENT // 2:
         raise ValueError(f"min_length must lie between 1 and {_SEGMENT // 2}")
     texts = documents.select(row_key().alias("document"), utf8("text").alias("text"))
-    find = partial(_find_spans, texts, min_length, max_group_variants)
+    find = partial(_find_spans, texts, min_length, max_group_variants, keep_first)
     key, found = unused_name(documents, "key"), unused_name(documents, "found")
     spans = store_result(documents.sparkSession, "repeats", find).toDF(key, found)
     # The spans grow with the corpus and take far more memory than their files, so never broadcast.
@@ -91,15 +105,18 @@ def with_repeated_spans(
     )
 
 
-def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_length: int = MIN_LENGTH, *, keep_first: bool = False
+) -> DataFrame:
     """The documents with the spans of ``with_repeated_spans`` cut out of their ``text``.
 
     A character goes as a whole if any of its bytes does. Every row stays, and null stays null.
     """
     saved = unused_name(documents, "saved")
-    marked = with_repeated_spans(documents.withColumnRenamed("repeated_spans", saved), min_length)
+    renamed = documents.withColumnRenamed("repeated_spans", saved)
     return (
-        marked.withColumn("text", kept_text("text", "repeated_spans"))
+        with_repeated_spans(renamed, min_length, keep_first=keep_first)
+        .withColumn("text", kept_text("text", "repeated_spans"))
         .drop("repeated_spans")
         .withColumnRenamed(saved, "repeated_spans")
     )
@@ -133,21 +150,35 @@ def kept_bytes(text: str, spans: str, whole_characters: bool = False) -> Column:
     return F.when(touched, shortened).otherwise(utf8(text))
 
 
-def _find_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
+def _find_spans(texts: DataFrame, window: int, limit: int, keep_first: bool) -> DataFrame:
     find_shared = partial(_shared_stretches, texts, window)
     stretches = store_result(texts.sparkSession, "shared-stretches", find_shared)
-    variants = store(_fetch_variants(texts, stretches), "variants")
+    variants = store(_fetch_variants(texts, stretches, keep_first), "variants")
     fair_share = variants.count() // shuffle_partitions(texts.sparkSession)
     limit = min(limit, max(fair_share, _SMALL_GROUP_VARIANTS))
-    parts = _repeated_parts(variants, window, _anchor_offsets(window), limit)
-    spans = stretches.join(parts, "variant").select(
+    parts = _repeated_parts(variants, window, _anchor_offsets(window), limit, keep_first)
+    # Of a run of equal stretches only the first can be spared; the next follows its last window.
+    is_spared = _place(F.col("start"), keep_first) == F.col("spared")
+    skipped = F.when(is_spared, F.col("length") - window + 1).otherwise(0)
+    copies = stretches.join(parts, "variant").where(skipped <= F.col("overhang"))
+    spans = copies.select(
         "document",
-        (F.col("start") + F.col("begin")).alias("begin"),
+        (F.col("start") + F.col("begin") + skipped).alias("begin"),
         (F.col("start") + F.col("end") + F.col("overhang")).alias("end"),
     )
     return _merge_spans(spans)
 
 
+def _place(start: Column, keep_first: bool) -> Column:
+    """Bytes that sort a stretch's anchor by document and position; null if order plays no part."""
+    if not keep_first:
+        return F.lit(None).cast("binary")
+    doc_id = F.col("document.id")
+    unsigned_id = F.coalesce(doc_id, F.lit(0)).bitwiseXOR(-(2**63))
+    fields = doc_id.isNull().cast("int"), unsigned_id, "document.text_hash", start + F.col("anchor")
+    return F.unhex(F.format_string("%02x%016x%016x%08x", *fields))
+
+
 def _anchor_offsets(window: int) -> int:
     """How many offsets an anchor may have. More give fewer anchors, but shorter, commoner grams."""
     return max(1, window * 16 // 25)
@@ -216,23 +247,33 @@ def _hash_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return powers, inverse_powers, np.arange(_SEGMENT, dtype=np.uint32)
 
 
-def _fetch_variants(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+def _fetch_variants(texts: DataFrame, stretches: DataFrame, keep_first: bool) -> DataFrame:
     """The bytes of each variant's first occurrence and, if it has more than one, of its last."""
-    first, last = (
-        F.struct("document", start.alias("start"), "length", "gram", "anchor")
-        for start in (F.col("start"), F.col("start") + F.col("overhang"))
-    )
-    request = F.struct("start", "length", "gram", "variant", "anchor")
+
+    def occurrence(start: Column) -> Column:
+        place = _place(start, keep_first).alias("place")
+        return F.struct(place, "document", start.alias("start"), "length", "gram", "anchor")
+
+    first, last = occurrence(F.col("start")), occurrence(F.col("start") + F.col("overhang"))
+    request = F.struct("start", "length", "gram", "variant", "anchor", "place", "spared")
     requests = (
-        stretches.groupBy("variant")
-        .agg(F.array(F.min(first), F.max(last)).alias("ends"), F.sum("copies").alias("copies"))
-        .select("variant", F.inline(F.slice("ends", 1, F.least("copies", F.lit(2)).cast("int"))))
+        _first_and_last(stretches.groupBy("variant"), first, last, F.sum("copies"))
         .groupBy("document")
         .agg(F.collect_list(request).alias("requests"))
     )
     wanted = texts.dropDuplicates(["document"]).join(store(requests, "requests"), "document")
-    schema = "gram long, variant binary, anchor long, text binary"
-    return map_batches(wanted.select("text", "requests"), _read_requests, schema)
+    return map_batches(wanted.select("text", "requests"), _read_requests, _OCCURRENCES)
+
+
+def _first_and_last(groups: GroupedData, first: Column, last: Column, count: Column) -> DataFrame:
+    """The fields of a group's least ``first`` and, given a ``count`` over 1, greatest ``last``."""
+    ends = groups.agg(F.min(first).alias("first"), F.max(last).alias("last"), count.alias("count"))
+    both = F.array(
+        F.col("first").withField("spared", F.lit(None).cast("binary")),
+        F.col("last").withField("spared", F.col("first.place")),
+    )
+    needed = F.slice(both, 1, F.least("count", F.lit(2)).cast("int"))
+    return ends.select("*", F.inline(needed)).drop("first", "last", "count")
 
 
 def _read_requests(batches: Batches) -> Batches:
@@ -242,11 +283,13 @@ def _read_requests(batches: Batches) -> Batches:
         rows = np.repeat(np.arange(len(batch)), batch["requests"].value_lengths())
         places = np.column_stack([rows, requests["start"], requests["length"]]).tolist()
         contents = [texts[row][start : start + length] for row, start, length in places]
-        yield requests.drop_columns(["start", "length"]).append_column("text", pa.array(contents))
+        yield requests.drop_columns(["start", "length"]).add_column(3, "text", pa.array(contents))
 
 
-def _repeated_parts(variants: DataFrame, window: int, band: int, limit: int) -> DataFrame:
-    """``(variant, begin, end)`` for the bytes of variants that repeated windows cover.
+def _repeated_parts(
+    variants: DataFrame, window: int, band: int, limit: int, keep_first: bool
+) -> DataFrame:
+    """The spans that repeated windows cover in all copies of a variant but the ``spared`` one.
 
     The anchor offsets within a group lie in one band of this width. A group that is too large is
     divided into narrower bands. The windows in one of those have more bytes in common, which make a
@@ -256,19 +299,20 @@ def _repeated_parts(variants: DataFrame, window: int, band: int, limit: int) ->
     ordinary, oversized = variants, None
     if band > 1:
         ordinary, oversized = split_oversized(variants, ["gram"], limit)
-    match = partial(_match_variants, window)
-    found = map_groups(ordinary, ["gram"], match, "variant binary, begin long, end long")
+    match = partial(_match_variants, window, keep_first)
+    found = map_groups(ordinary, ["gram"], match, _REPEATED_PARTS)
     if oversized is None:
         return found
 
     band = -(-band // _BANDS)
     parts = store(map_batches(oversized, partial(_cut_bands, window, band), _BAND_PARTS), "bands")
-    distinct = parts.groupBy("gram", "variant", "text", "anchor").count()
-    twice = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
-    occurrences = store(distinct.withColumn("count", twice).drop("count"), "band-variants")
-    in_parts = _repeated_parts(occurrences, window, band, limit)
-    in_parents = parts.join(in_parts, "variant").select(
-        "parent", F.col("shift") + F.col("begin"), F.col("shift") + F.col("end")
+    equal, place = parts.groupBy("gram", "variant", "anchor", "text"), F.struct("place")
+    occurrences = store(_first_and_last(equal, place, place, F.count("*")), "band-variants")
+    in_parts = _repeated_parts(occurrences, window, band, limit, keep_first)
+    in_parents = (
+        parts.join(in_parts.withColumnRenamed("spared", "spared_part"), "variant")
+        .where("spared_part IS NULL OR spared_part != place")
+        .select("parent", "spared", F.col("shift") + F.col("begin"), F.col("shift") + F.col("end"))
     )
     return found.union(in_parents.distinct())
 
@@ -287,6 +331,7 @@ def _cut_bands(window: int, band: int, batches: Batches) -> Batches:
                 gram = text[anchor - floor : anchor - ceiling + window]
                 parts.append(
                     {
+                        **row,
                         "parent": row["variant"],
                         "shift": shift,
                         "gram": xxh3_64_intdigest(gram, floor) - 2**63,
@@ -295,7 +340,8 @@ def _cut_bands(window: int, band: int, batches: Batches) -> Batches:
                         "anchor": anchor - shift,
                     }
                 )
-        yield pa.RecordBatch.from_pylist(parts)
+        schema = pa.schema([("parent", pa.binary()), ("shift", pa.int64()), *batch.schema])
+        yield pa.RecordBatch.from_pylist(parts, schema)
 
 
 class _SuffixArray:
@@ -313,8 +359,9 @@ class _SuffixArray:
         return np.cumsum(self._shared < depth)[self._rank[members]]
 
 
-def _match_variants(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _match_variants(window: int, keep_first: bool, batch: pa.RecordBatch) -> pa.RecordBatch:
     texts, anchors = batch["text"].to_pylist(), batch["anchor"].to_numpy()
+    ranks = pc.rank(batch["place"], tiebreaker="dense").to_numpy()
     halves = list(zip(texts, anchors.tolist(), strict=True))
     after = _SuffixArray([text[anchor:] for text, anchor in halves])
     before = _SuffixArray([text[:anchor][::-1] for text, anchor in halves])
@@ -326,16 +373,32 @@ def _match_variants(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         members = np.flatnonzero((before.longest_match >= offset) & (after.longest_match >= rest))
         if len(members) > 1:
             both = before.classes(members, offset) << 32 | after.classes(members, rest)
-            _, inverse, counts = np.unique(both, return_inverse=True, return_counts=True)
-            repeated = members[counts[inverse] > 1]
+            repeated = members[_follows(both, ranks[members]) if keep_first else _recurs(both)]
             begin[repeated] = np.minimum(begin[repeated], anchors[repeated] - offset)
             end[repeated] = np.maximum(end[repeated], anchors[repeated] + rest)
-    found = pa.record_batch({"variant": batch["variant"], "begin": begin, "end": end})
+    columns = {"variant": batch["variant"], "spared": batch["spared"], "begin": begin, "end": end}
+    found = pa.record_batch(columns)
+    if keep_first:
+        return found.filter(begin < end)
     # The two occurrences of a variant have the same span, which is reported once.
     once = np.unique(batch["variant"].dictionary_encode().indices, return_index=True)[1]
     return found.take(once[begin[once] < end[once]])
 
 
+def _recurs(classes: np.ndarray) -> np.ndarray:
+    """Which items are not alone in their class."""
+    _, inverse, counts = np.unique(classes, return_inverse=True, return_counts=True)
+    return counts[inverse] > 1
+
+
+def _follows(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which items have one of a lower rank in their class."""
+    inverse = np.unique(classes, return_inverse=True)[1]
+    lowest = np.full_like(ranks, ranks.max())
+    np.minimum.at(lowest, inverse, ranks)
+    return ranks > lowest[inverse]
+
+
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Per document, the sorted list of its spans, with those that touch or overlap made one."""
     in_order = Window.partitionBy("document").orderBy("begin", "end")

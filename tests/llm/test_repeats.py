@@ -35,10 +35,27 @@ def spans_by_counting(texts, window):
         yield [run.span() for run in re.finditer(b"x+", covered)]
 
 
-def assert_spans(spark, texts, window, **options):
-    marked = with_repeated_spans(documents(spark, texts), window, **options)
+def spans_by_reading_in_order(texts, window):
+    seen = set()
+    for content in ((text or "").encode() for text in texts):
+        covered = bytearray(len(content))
+        for start in range(len(content) - window + 1):
+            if content[start : start + window] in seen:
+                covered[start : start + window] = b"x" * window
+            seen.add(content[start : start + window])
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
+def assert_spans(spark, texts, window, keep_first, **options):
+    marked = with_repeated_spans(documents(spark, texts), window, keep_first=keep_first, **options)
     found = [list(map(tuple, row.repeated_spans)) for row in sorted(marked.collect())]
-    assert found == list(spans_by_counting(texts, window))
+    expected = spans_by_reading_in_order if keep_first else spans_by_counting
+    assert found == list(expected(texts, window))
+
+
+@pytest.fixture(params=[True, False], ids=["first kept", "all removed"])
+def keep_first(request):
+    return request.param
 
 
 @given(st.lists(STRINGS, max_size=40), st.sampled_from([0, 8, 32]))
@@ -52,7 +69,7 @@ def test_common_prefix(first, second):
     assert common_prefix(first, second) == len(os.path.commonprefix([first, second]))
 
 
-def test_lengths_around_the_limit_overlaps_and_document_borders(spark):
+def test_lengths_around_the_limit_overlaps_and_document_borders(spark, keep_first):
     letters = "".join(random.Random(0).choices("abcdefgh", k=3000))
     just_short, just_long = letters[:399], letters[500:900]
     inner, split, long = letters[1000:1450], letters[2000:], prose(1, 30_000)
@@ -64,13 +81,15 @@ def test_lengths_around_the_limit_overlaps_and_document_borders(spark):
         *(long, long[60_000:64_000], long[-400:]),
         *ODD_TEXTS,
     ]
-    assert_spans(spark, texts, 400)
+    assert_spans(spark, texts, 400, keep_first)
 
 
 @pytest.mark.parametrize(
     ("window", "max_group_variants"), [(1, 1000), (14, 1000), (14, 2), (60, 1000), (60, 2)]
 )
-def test_texts_full_of_partial_matches_on_both_routes(spark, window, max_group_variants):
+def test_texts_full_of_partial_matches_on_both_routes(
+    spark, window, max_group_variants, keep_first
+):
     chance = random.Random(window)
 
     def strung(parts, fewest, most):
@@ -78,13 +97,13 @@ def test_texts_full_of_partial_matches_on_both_routes(spark, window, max_group_v
 
     phrases = [strung("ab", 1, window // 3 + 1) for _ in range(6)]
     texts = [strung([*phrases, "a", "b"], 0, 40) for _ in range(80)]
-    assert_spans(spark, texts, window, max_group_variants=max_group_variants)
+    assert_spans(spark, texts, window, keep_first, max_group_variants=max_group_variants)
 
 
-def test_a_passage_in_many_different_surroundings_is_shared_among_tasks(spark):
+def test_a_passage_in_many_different_surroundings_is_shared_among_tasks(spark, keep_first):
     passages = [prose(0, 200)[:size] for size in (330, 370, 700)]
     texts = [prose(seed % 50, 40) + passages[seed % 3] + prose(seed, 40) for seed in range(1, 240)]
-    assert_spans(spark, texts, 400, max_group_variants=10)
+    assert_spans(spark, texts, 400, keep_first, max_group_variants=10)
 
 
 def test_removal_keeps_rows_and_columns_and_whole_characters(spark):
@@ -103,14 +122,32 @@ def test_removal_keeps_rows_and_columns_and_whole_characters(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_the_first_copy_is_that_of_the_smallest_id_and_repeated_rows_are_one_document(spark):
+    kept = {
+        (None, "a0123456789"): "a",
+        (2**63 - 1, "b0123456789"): "b",
+        (0, "c0123456789"): "c",
+        (-(2**63), "d0123456789"): "d0123456789",
+        (3, "a repeated row"): "a repeated row",
+        (4, "loop" * 20): "loop",
+        (5, None): None,
+    }
+    tied = [(6, "-tied on an id"), (6, "+tied on an id")]
+    rows = [(*row, None) for row in [*kept, (3, "a repeated row"), *tied]]
+    cleaned = remove_repeats(table(spark, rows, DOCUMENTS), 10, keep_first=True).collect()
+    expected = [(doc_id, kept[doc_id, text]) for doc_id, text, _ in rows[:-2]]
+    assert Counter(row[:2] for row in cleaned if row.doc_id != 6) == Counter(expected)
+    assert sorted(row.text[1:] for row in cleaned if row.doc_id == 6) == ["", "tied on an id"]
+
+
 def test_thousands_of_copies_of_one_row_are_not_paired_with_each_other(spark):
     rows = [(1, prose(0, 100), None)] * 20_000 + [(2, prose(1, 100), None)]
     lengths = remove_repeats(table(spark, rows, DOCUMENTS)).selectExpr("length(text) AS length")
     assert dict(lengths.groupBy("length").count().collect()) == {0: 20_000, len(rows[-1][1]): 1}
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+def test_an_empty_table_stays_empty(spark, keep_first):
+    assert remove_repeats(documents(spark, []), keep_first=keep_first).collect() == []
 
 
 def test_the_job(spark, small_shop):
