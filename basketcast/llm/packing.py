@@ -1,12 +1,13 @@
 """Packing documents into training sequences that each hold the sources in set proportions.
 
 Every source is a queue of tokens, and deficit round-robin serves the queues. In each round a queue
-is credited its quantum, sends as many whole tokens as its credit covers, and carries the rest over
-as its deficit. What is sent fills one sequence after another, so only the last one has padding.
+is credited its quantum, sends as many whole packets of tokens as its credit covers, and carries the
+rest over as its deficit. What is sent fills one sequence after another, so only the last one has
+padding.
 
-Documents may be cut anywhere, so a queue's deficit after any number of rounds is known without
-playing those rounds. Each task thus takes up the schedule exactly where the tokens before its own
-left it, and the result is that of one sequential run, however the work is partitioned.
+Packets are of one size, so a queue's deficit after any number of rounds is known without playing
+those rounds. Each task thus takes up the schedule exactly where the tokens before its own left it,
+and the result is that of one sequential run, however the work is partitioned.
 """
 
 from __future__ import annotations
@@ -40,27 +41,34 @@ _PIECES = (
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """A deficit round-robin schedule: each queue's credit per round and its number of tokens."""
+    """A deficit round-robin schedule: each queue's credit per round and its number of tokens.
+
+    A queue's last packet may hold fewer than ``packet`` tokens, but costs as much as the others.
+    """
 
     quanta: np.ndarray
     totals: np.ndarray
+    packet: int
 
     @classmethod
-    def of(cls, weights: Sequence[float], totals: Sequence[int], round_tokens: int) -> RoundRobin:
+    def of(
+        cls, weights: Sequence[float], totals: Sequence[int], round_tokens: int, packet: int = 1
+    ) -> RoundRobin:
         """Share the tokens of a round by weight among the queues that have any."""
         shares = np.where(np.array(totals) > 0, np.array(weights, float), 0)
         quanta = np.ceil(shares / (shares.sum() or 1) * round_tokens * CREDIT_PER_TOKEN)
-        return cls(np.maximum(quanta, 1).astype(np.int64), np.array(totals, np.int64))
+        return cls(np.maximum(quanta, 1).astype(np.int64), np.array(totals, np.int64), packet)
 
     def round_of(self, queue: np.ndarray | int, token: np.ndarray) -> np.ndarray:
-        """The round in which a queue's credit first covers this token; both count from 0."""
-        return ((token + 1) * CREDIT_PER_TOKEN - 1) // self.quanta[queue]
+        """The round in which a queue's credit first covers a token's packet; both count from 0."""
+        packet_end = (token // self.packet + 1) * self.packet
+        return (packet_end * CREDIT_PER_TOKEN - 1) // self.quanta[queue]
 
     def sent(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
         """How many tokens a queue has sent after so many rounds."""
         total = self.totals[queue]
         credit = np.minimum(rounds, self.round_of(queue, total) + 1) * self.quanta[queue]
-        return np.minimum(credit // CREDIT_PER_TOKEN, total)
+        return np.minimum(credit // (self.packet * CREDIT_PER_TOKEN) * self.packet, total)
 
     def sent_by_others(self, queue: np.ndarray, current_round: np.ndarray) -> np.ndarray:
         """How many tokens all other queues have sent when it is this queue's turn in a round."""
@@ -83,6 +91,7 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     weights: Mapping[str | None, float] | None = None,
     round_tokens: int | None = None,
+    packet_tokens: int = 1,
     seed: int = 0,
 ) -> DataFrame:
     """Cut ``(doc_id, source, text)`` rows into pieces and give each a place in a sequence.
@@ -96,17 +105,20 @@ def pack_documents(
     runs dry leaves its share to the others. Without weights, every source has a queue of its own
     and every sequence mirrors the whole corpus; more than ``MAX_SOURCES`` are then an error.
 
-    A round is one sequence long. A larger ``round_tokens`` cuts documents less often, and the
-    proportions then hold over that many tokens. ``seed`` shuffles the documents within a queue,
-    and the copies of a repeated row apart from each other. Rows that tie on their id go by a hash
-    of their text.
+    A round is one sequence long unless ``round_tokens`` says otherwise, so many sources mean short
+    pieces. With a larger ``packet_tokens`` a queue saves its deficit until it can send that many
+    tokens in a row. Documents are then cut far less often, and over any number of rounds a source
+    is less than one packet off its share.
+
+    ``seed`` shuffles the documents within a queue, and the copies of a repeated row apart from each
+    other. Rows that tie on their id go by a hash of their text.
 
     A null or empty text is just the end id, and a very long one runs over as many sequences as it
     needs. Rows with a null id are packed like any others, further columns are ignored, and an empty
     table gives no pieces.
     """
-    if sequence_length < 1 or any(weight <= 0 for weight in (weights or {}).values()):
-        raise ValueError("The sequence length and all weights must be positive")
+    if min(sequence_length, packet_tokens, *(weights or {}).values()) <= 0:
+        raise ValueError("The lengths of sequences and packets and all weights must be positive")
     rows = documents.select("doc_id", F.col("source").cast("string"), "text")
     sources = sorted(set(weights or _all_sources(rows)) - {None})
     position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
@@ -121,7 +133,7 @@ def pack_documents(
     shares = totals = [tokens.get(queue, 0) for queue in range(len(sources) + 1)]
     if weights:
         shares = [weights.get(source, min(weights.values())) for source in (None, *sources)]
-    schedule = RoundRobin.of(shares, totals, round_tokens or sequence_length)
+    schedule = RoundRobin.of(shares, totals, round_tokens or sequence_length, packet_tokens)
     return map_batches(stream, partial(_cut_pieces, schedule, sequence_length), _PIECES)
 
 
@@ -167,17 +179,17 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(schedule: RoundRobin, sequence_length: int, batches: Batches) -> Batches:
-    queue_starts = offsets_of(schedule.totals)
+    queue_starts, packet = offsets_of(schedule.totals), schedule.packet
     for batch in small_batches(batches, "ids"):
         queues, sizes = batch["queue"].to_numpy(), batch["n_tokens"].to_numpy()
         heads = batch["start"].to_numpy() - queue_starts[queues]
 
-        # The turns that each document takes. With less than a token per round, rounds are skipped.
-        first = schedule.round_of(queues, heads)
-        last = schedule.round_of(queues, heads + sizes - 1)
-        document, step = expand(np.minimum(last - first + 1, sizes))
+        # The turns that each document takes. With less than a packet per round, rounds are skipped.
+        tails = heads + sizes - 1
+        first, last = schedule.round_of(queues, heads), schedule.round_of(queues, tails)
+        document, step = expand(np.minimum(last - first, tails // packet - heads // packet) + 1)
         queue, head = queues[document], heads[document]
-        rounds = np.maximum(first[document] + step, schedule.round_of(queue, head + step))
+        rounds = np.maximum(first[document] + step, schedule.round_of(queue, head + step * packet))
         begin = np.maximum(schedule.sent(queue, rounds), head)
         end = np.minimum(schedule.sent(queue, rounds + 1), head + sizes[document])
         others = schedule.sent_by_others(queue, rounds)

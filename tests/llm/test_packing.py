@@ -30,32 +30,32 @@ def in_order(pieces, sequence_length):
     return ordered
 
 
-def serve_sequentially(quanta, totals):
+def serve_sequentially(quanta, totals, packet):
     """The queue of each token, as the textbook loop sends them."""
     left, deficits = list(totals), [0] * len(totals)
     while any(left):
         for queue, quantum in enumerate(quanta):
             deficits[queue] += quantum
-            while left[queue] and deficits[queue] >= CREDIT_PER_TOKEN:
-                left[queue] -= 1
-                deficits[queue] -= CREDIT_PER_TOKEN
-                yield queue
+            while left[queue] and deficits[queue] >= packet * CREDIT_PER_TOKEN:
+                tokens = min(packet, left[queue])
+                left[queue] -= tokens
+                deficits[queue] -= packet * CREDIT_PER_TOKEN
+                yield from [queue] * tokens
 
 
-@pytest.mark.parametrize("round_tokens", [64, 1000])
-def test_partitions_together_run_one_sequential_schedule(spark, round_tokens):
+@pytest.mark.parametrize(("round_tokens", "packet"), [(64, 1), (1000, 1), (64, 25), (64, 150)])
+def test_partitions_together_run_one_sequential_schedule(spark, round_tokens, packet):
     texts = [prose(seed, 5 + seed * 7 % 90) for seed in range(60)] + ODD_TEXTS
     sources, weights = (None, "books", "web"), {None: 0.02, "books": 1.0, "web": 2.3}
     frame = documents(spark, texts, sources)
-    pieces = pack_documents(
-        frame, PATH, 1, sequence_length=64, weights=weights, round_tokens=round_tokens
-    )
+    lengths = {"sequence_length": 64, "round_tokens": round_tokens, "packet_tokens": packet}
+    pieces = pack_documents(frame, PATH, 1, weights=weights, **lengths)
     ordered = in_order(pieces.collect(), 64)
 
     totals = [sum(len(encode(text)) for text in texts[queue::3]) for queue in range(3)]
     quanta = RoundRobin.of(list(weights.values()), totals, round_tokens).quanta.tolist()
     sent = [sources.index(piece.source) for piece in ordered for _ in range(piece.length)]
-    assert sent == list(serve_sequentially(quanta, totals))
+    assert sent == list(serve_sequentially(quanta, totals, packet))
 
     rebuilt = defaultdict(list)
     for piece in ordered:
@@ -95,6 +95,22 @@ def test_each_of_a_hundred_sources_has_its_share_of_every_sequence(spark):
     assert len(full) > 10
 
 
+def test_saved_deficits_keep_most_documents_whole_and_sources_near_their_share(spark):
+    sources = [*"aaaabbcd"]
+    frame = documents(spark, [prose(seed, 40 + seed % 31) for seed in range(800)], sources)
+    pieces = in_order(pack_documents(frame, PATH, 1, packet_tokens=1024).collect(), 2048)
+    totals, sent = Counter(), Counter()
+    for piece in pieces:
+        totals[piece.source] += piece.length
+    for piece in pieces:
+        sent[piece.source] += piece.length
+        progress = sent.total() / totals.total()
+        assert all(abs(sent[source] - progress * totals[source]) < 2 * 1024 for source in totals)
+    # A cut comes only with the end of a packet, or of a sequence after the first short packet.
+    assert len(pieces) - 800 <= totals.total() // 1024 + len(totals)
+    assert sum(piece.length == piece.doc_tokens for piece in pieces) > 600
+
+
 def test_copies_of_a_document_are_packed_apart(spark):
     rows = [(doc_id, prose(doc_id, 5), "web") for doc_id in range(200)] * 3
     pieces = in_order(pack_documents(table(spark, rows, DOCUMENTS), PATH, 1).collect(), 2048)
