@@ -24,6 +24,8 @@ from basketcast.sources.tables import read_table
 
 # Passages of over 50 words are at least about this many bytes long.
 PASSAGE_BYTES = 256
+# A source sends this many tokens in a row, so that a model sees long stretches of one document.
+PACKET_TOKENS = 1024
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +46,12 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and recount ``n_chars``. Documents without any text left go.
+    """Cut out all copies of a passage but the first, by id and position, and recount ``n_chars``.
 
-    So do null and empty texts, and all copies of a text that is at least as long as a passage.
+    Documents without any text left go, as do null and empty texts. A null id counts as the largest,
+    texts that tie on their id go by their hash, and repeated rows all keep the same text.
     """
-    shortened = remove_repeats(docs, PASSAGE_BYTES).where(F.col("text") != "")
+    shortened = remove_repeats(docs, PASSAGE_BYTES, keep_first=True).where(F.col("text") != "")
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -62,11 +65,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens, those of every copy included, in sequences that each mirror the mix.
+    """Place all tokens, those of every copy included, in sequences that follow the mix by packets.
 
     A null or empty text is just the end id. Rows without id or source are packed like the others.
     """
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    pieces = pack_documents(docs, tokenizer, PACKING_END_ID, packet_tokens=PACKET_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
