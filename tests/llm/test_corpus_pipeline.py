@@ -51,7 +51,7 @@ def test_planted_cases_go_at_their_stage_and_nothing_else_does(spark):
 
     assert {row.doc_id: row.text for row in filtered} == clean | quoting | copies
     assert {row.doc_id: row.text for row in distinct} == clean | quoting
-    remaining = clean | {i: text.replace(passage, "") for i, text in quoting.items()}
+    remaining = clean | quoting | {i: quoting[i].replace(passage, "") for i in (101, 102)}
     assert {row.doc_id: row.text for row in shortened} == remaining
     assert all(row.text == remaining[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     times = Counter(row.doc_id for row in mixed)
@@ -60,6 +60,8 @@ def test_planted_cases_go_at_their_stage_and_nothing_else_does(spark):
 
     pieces = in_order(corpus_pipeline.STAGES[-1][1](spark, docs, "").collect(), 2048)
     assert sum(piece.length for piece in pieces) == sum(len(encode(row.text)) for row in mixed)
+    cuts, tokens = len(pieces) - len(mixed), sum(piece.length for piece in pieces)
+    assert cuts <= tokens // corpus_pipeline.PACKET_TOKENS + 3
 
 
 def test_a_run_on_an_empty_table(spark, tmp_path):
@@ -78,8 +80,10 @@ def test_one_copy_of_a_row_and_one_text_without_words_stay(spark):
     assert after(spark, corpus_pipeline.deduplicate_documents) == Counter(expected)
 
 
-def test_rows_that_are_all_repeats_or_have_no_text_go_and_the_rest_are_recounted(spark):
-    expected = [(*row[:4], len(row[1])) for row in (LONG, UNNAMED, *SAME_ID, BLANK, *SHORT)]
+def test_rows_without_text_go_a_loop_keeps_one_period_and_all_are_recounted(spark):
+    one_period = (ONE_LETTER[0], ONE_LETTER[1][0], *ONE_LETTER[2:])
+    kept = LONG, UNNAMED, REPEATED, REPEATED, *SAME_ID, BLANK, *SHORT, one_period
+    expected = [(*row[:4], len(row[1])) for row in kept]
     assert after(spark, corpus_pipeline.deduplicate_passages) == Counter(expected)
 
 
