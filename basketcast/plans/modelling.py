@@ -232,6 +232,14 @@ def tune_reorder_model(
     return validation.tune(holdout, settings=settings)
 
 
+def compare_split_settings(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = VALIDATION_SETTINGS
+) -> DataFrame:
+    """Test whether finer split points or a learned side for nulls lower the holdout error."""
+    holdout = validation.Holdout.draw(features.train_set(spark, data_dir))
+    return validation.compare_splitting(holdout, settings=settings)
+
+
 def choose_boosting_rounds(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_SETTINGS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from basketcast.operators.features.names import FEATURES
+from basketcast.operators.features.names import FEATURES, MODEL_INPUTS
 from basketcast.operators.features.table import labelled_candidates
 from basketcast.operators.history import rewind
 from basketcast.operators.model import validation
@@ -18,6 +18,7 @@ from basketcast.operators.model.splitting import stratified_split
 from basketcast.plans import features, modelling
 from basketcast.sources.csv_files import scan_csv
 from basketcast.sources.tables import open_tables
+from basketcast.sources.workspace import materialize
 from tests import shops
 from tests.support import best_basket, csv_rows, f1_of, rows_of, write_tables
 
@@ -114,6 +115,31 @@ def test_tuning(spark, habitual_shop):
     assert best.holdout_mse < 0.7 * best.constant_mse
 
 
+def test_split_settings_are_told_apart_where_they_matter(spark):
+    # The label is 1 in a band too narrow for eight bins, at high values, and at nulls.
+    value = F.col("id") * 37 % 100
+    rows = spark.range(4000).select(
+        (F.sqrt("id") * 3).cast("long").alias("order_id"),
+        F.col("id").alias("product_id"),
+        F.when(value < 90, value).alias(MODEL_INPUTS[0]),
+        *(F.lit(0).alias(name) for name in MODEL_INPUTS[1:]),
+        (value.between(18, 22) | (value >= 70)).cast("int").alias("reordered"),
+        F.when(F.col("id") % 7 < 4, "fit").otherwise("holdout").alias("split_name"),
+    )
+    holdout = validation.Holdout(materialize(rows, "rows"))
+    one_tree = BoostingSettings(rounds=1, max_depth=3, input_sample=1.0, max_bins=8)
+    trials = validation.compare_splitting(holdout, (8, 128), one_tree).collect()
+    assert [row[:2] for row in trials] == [(8, False), (8, True), (128, False), (128, True)]
+
+    held = holdout.predictions(holdout.fit(one_tree)).toPandas()
+    errors = np.square(held.score - held.reordered)
+    beyond_mean = (errors - errors.mean()).groupby(held.order_id).sum()
+    standard_error = math.sqrt(len(beyond_mean) * beyond_mean.var()) / len(held)
+    assert trials[0][2:] == approx((len(held), errors.mean(), 0, 0))
+    assert trials[-1][2:] == approx((len(held), 0, -errors.mean(), standard_error))
+    assert errors.mean() > 5 * standard_error
+
+
 def test_elimination_keeps_the_signal(spark, habitual_shop):
     report = modelling.eliminate_features(spark, habitual_shop, QUICK).collect()
     kept = {row.feature for row in report if row.is_kept}
