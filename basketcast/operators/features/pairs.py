@@ -64,7 +64,10 @@ def pair_totals(history: DataFrame, descriptive: bool = False) -> DataFrame:
     ``descriptive`` adds the totals behind the features that the model does not read.
     """
     extra = _descriptive_totals() if descriptive else []
-    return history.groupBy(*PAIR).agg(*_purchase_totals(), *_habit_totals(), *extra)
+    # A pair's lines lie in different orders and so in different tasks. Summing them before the
+    # shuffle would hold a row of totals for nearly every line, and send several times the bytes.
+    by_pair = history.repartition(*PAIR).groupBy(*PAIR)
+    return by_pair.agg(*_purchase_totals(), *_habit_totals(), *extra)
 
 
 def purchase_totals(history: DataFrame) -> DataFrame:

@@ -30,21 +30,31 @@ from basketcast.sources.batched import content_id
 from basketcast.sources.tables import Tables, open_tables
 from basketcast.sources.workspace import materialize, output_folder
 
+# As plain text, the features take some fifty times the room of the order lines behind them.
+MAX_PLAIN_EXPORT_LINES = 1_000_000
 
-def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build all 47 features and the label of every reorder candidate, and export them as CSV."""
-    features = table.feature_table(open_tables(spark, data_dir), descriptive=True)
-    features = materialize(features, "features")
-    csv_files.write_features(features, output_folder(spark, output_dir, "features"))
+
+def feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compress: bool | None = None
+) -> DataFrame:
+    """Build all 47 features and the label of every reorder candidate, and export them as CSV.
+
+    Unless ``compress`` says otherwise, the files are gzipped if the history has more than
+    ``MAX_PLAIN_EXPORT_LINES`` lines.
+    """
+    tables = open_tables(spark, data_dir)
+    features = materialize(_grouped_by_product(tables), "features")
+    _export(features, tables, output_dir, compress)
     return features
 
 
 def exported_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compress: bool | None = None
 ) -> DataFrame:
     """Export the feature table as CSV, and return it as a reader of those files gets it."""
-    features = table.feature_table(open_tables(spark, data_dir), descriptive=True)
-    path = csv_files.write_features(features, output_folder(spark, output_dir, "features"))
+    tables = open_tables(spark, data_dir)
+    features = _grouped_by_product(tables)
+    path = _export(features, tables, output_dir, compress)
     return csv_files.scan_csv(spark, path, features.schema)
 
 
@@ -214,6 +224,20 @@ def stats_by_level(tables: Tables, totals: DataFrame) -> dict[categories.Level,
     }
 
 
+def _grouped_by_product(tables: Tables) -> DataFrame:
+    """The full table. A product's features are half of a row, and compress well side by side."""
+    return table.feature_table(tables, descriptive=True).sortWithinPartitions("product_id")
+
+
+def _export(
+    features: DataFrame, tables: Tables, output_dir: str | None, compress: bool | None
+) -> str:
+    if compress is None:
+        compress = tables.prior_lines.count() > MAX_PLAIN_EXPORT_LINES
+    folder = output_folder(features.sparkSession, output_dir, "features")
+    return csv_files.write_features(features, folder, compress)
+
+
 def _category_counts(tables: Tables) -> DataFrame:
     """Counts for the customers who have both a past and a next order."""
     counts = categories.user_category_counts(history_totals(tables).select(*PAIR), tables.products)

@@ -10,7 +10,7 @@ from basketcast.session import map_concurrently
 from basketcast.sources.delimited import QUOTING, DelimitedText
 from basketcast.sources.schemas import BASKETS, TABLE_SCHEMAS
 from basketcast.sources.single_file import write_csv_file
-from basketcast.sources.tables import Tables, store_table
+from basketcast.sources.tables import Tables, open_tables, store_table
 from basketcast.sources.versions import published, resolve
 from basketcast.sources.workspace import materialize
 
@@ -51,10 +51,11 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return text.fields(schema.names).withColumns(numbers)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+def write_csv(rows: DataFrame, folder: str, name: str, compression: str = "none") -> str:
     """Publish ``rows`` as the CSV files in ``<folder>/<name>``, and return that path."""
     with published(rows.sparkSession, f"{folder}/{name}") as path:
-        rows.write.options(**QUOTING, header=True, maxRecordsPerFile=_MAX_FILE_ROWS).csv(path)
+        writer = rows.write.options(**QUOTING, header=True, maxRecordsPerFile=_MAX_FILE_ROWS)
+        writer.csv(path, compression=compression)
     return f"{folder}/{name}"
 
 
@@ -72,9 +73,12 @@ def write_submission(baskets: DataFrame, folder: str) -> str:
     return write_csv_file(rows, path, ["order_id"], quote_text=True, quote_names=True)
 
 
-def write_features(features: DataFrame, folder: str) -> str:
-    """Write a feature table as ``features.csv``, for tools that do not read Parquet."""
-    return write_csv(features, folder, "features.csv")
+def write_features(features: DataFrame, folder: str, compress: bool = False) -> str:
+    """Write a feature table as ``features.csv``, for tools that do not read Parquet.
+
+    With ``compress``, its files are gzipped.
+    """
+    return write_csv(features, folder, "features.csv", "gzip" if compress else "none")
 
 
 def open_csv_inputs(spark: SparkSession, folder: str) -> Tables:
@@ -94,10 +98,10 @@ def export_csv_inputs(spark: SparkSession, tables: Tables, folder: str) -> None:
 def import_csv_inputs(spark: SparkSession, csv_folder: str, table_folder: str) -> Tables:
     """Parse the six CSV inputs once and store them as typed Parquet tables."""
     files = open_csv_inputs(spark, csv_folder)
-    stored = map_concurrently(
+    map_concurrently(
         spark, lambda name: store_table(files.load(name), table_folder, name), INPUT_FILES
     )
-    return Tables(dict(zip(INPUT_FILES, stored)).get)
+    return open_tables(spark, table_folder)
 
 
 def _number_fields(schema: StructType) -> list[StructField]:
