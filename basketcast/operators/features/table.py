@@ -28,7 +28,7 @@ from basketcast.operators.features.users import (
 )
 from basketcast.session import run_concurrently
 from basketcast.sources.lookups import near_ids, write_for_lookups
-from basketcast.sources.tables import Tables, read_table
+from basketcast.sources.tables import Tables, read_table, session_for
 from basketcast.sources.workspace import materialize
 
 
@@ -145,10 +145,11 @@ class FeatureStore:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureStore:
         """Open a store that ``save`` wrote."""
+        session = session_for(spark, folder, "pair_features")
         return cls(
-            read_table(spark, folder, "pair_features"),
-            read_table(spark, folder, "product_features"),
-            read_table(spark, folder, "user_features"),
+            read_table(session, folder, "pair_features"),
+            read_table(session, folder, "product_features"),
+            read_table(session, folder, "user_features"),
         )
 
     def near(self, headers: DataFrame) -> FeatureStore:
