@@ -1,6 +1,8 @@
 """Trees grown from binned blocks are those of Spark ML's own learner, at a fraction of the work."""
 
+import gc
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -101,3 +103,65 @@ def test_a_full_block_of_the_largest_residuals_is_summed_exactly(sign):
 def test_tasks_come_in_whole_waves_and_stay_bounded():
     sizes = (1, 120_000, 2_500_000, 90_000_000)
     assert [boosting_partitions(rows, cores=12) for rows in sizes] == [1, 3, 12, 24]
+
+
+def test_mapped_blocks_give_the_model_of_cached_ones_and_are_removed(train, monkeypatch):
+    settings, boost, kept = BoostingSettings(rounds=3), tree_growth._boost, []
+
+    def watched(blocks, *more):
+        kept.append(blocks.first()[0])
+        return boost(blocks, *more)
+
+    monkeypatch.setattr(tree_growth, "_boost", watched)
+    mapped = ReorderModel.fit(train, settings, INPUTS)
+    monkeypatch.setattr(tree_growth, "_block_folder", lambda spark: None)
+    cached = ReorderModel.fit(train, settings, INPUTS)
+    assert isinstance(kept[0], str) and isinstance(kept[1], np.ndarray)
+    assert not Path(kept[0]).parent.exists()
+    assert scores_of(mapped, train) == scores_of(cached, train)
+
+
+def test_a_worker_stops_scanning_its_modules_after_every_task():
+    try:
+        histograms.spare_old_objects()
+        assert len(gc.get_objects()) < 1000 < gc.get_freeze_count()
+    finally:
+        gc.unfreeze()
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8, 11])
+def test_rows_reach_the_leaves_that_a_walk_down_the_tree_finds(depth):
+    random = np.random.default_rng(depth)
+    bins = np.asfortranarray(random.integers(32, size=(1003, 5), dtype=np.uint8))
+    nodes, level = [[0, 2**31 - 1, 0]], [0]
+    for _ in range(depth):
+        first = len(nodes)
+        for node in [node for node in level if node == level[0] or random.random() < 0.8]:
+            nodes[node] = [random.integers(5), random.integers(8, 24), len(nodes)]
+            nodes += [[0, 2**31 - 1, len(nodes) + side] for side in (0, 1)]
+        level = list(range(first, len(nodes)))
+
+    def walk(row, node=0):
+        column, cut, left = nodes[node]
+        return node if left == node else walk(row, left + int(row[column] > cut))
+
+    routes = (*np.array(nodes, np.int32).T, depth)
+    reached = histograms.leaf_values(bins, routes, np.arange(len(nodes)))
+    assert reached.tolist() == list(map(walk, bins.tolist()))
+
+
+@pytest.mark.parametrize(("slot_count", "width"), [(1, 32), (64, 32), (1, 256), (300, 256)])
+def test_joined_pieces_are_summed_as_their_rows_are_one_by_one(slot_count, width):
+    random, size = np.random.default_rng(width), 5 * 2**15
+    bins = random.integers(width, size=(size, 5), dtype=np.uint8)
+    slots, residuals = random.integers(slot_count, size=size), random.integers(-99, 99, size)
+    totals, expected = np.zeros((2, 2, 5, slot_count, width), np.int64)
+    pieces = zip(*(np.split(array, 10) for array in (bins, slots, residuals)))
+    blocks = list(histograms.in_full_blocks(pieces))
+    for block in blocks:
+        histograms.add_residuals(totals, *block)
+    for column in range(5):
+        np.add.at(expected[0, column], (slots, bins[:, column]), 1)
+        np.add.at(expected[1, column], (slots, bins[:, column]), residuals)
+    assert [len(block[0]) for block in blocks] == [2**16, 2**16, 2**15]
+    assert np.array_equal(totals, expected)
