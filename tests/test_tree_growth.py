@@ -1,6 +1,7 @@
 """Trees grown from binned blocks are those of Spark ML's own learner, at a fraction of the work."""
 
 import gc
+import socket
 from dataclasses import replace
 from pathlib import Path
 
@@ -165,3 +166,26 @@ def test_joined_pieces_are_summed_as_their_rows_are_one_by_one(slot_count, width
         np.add.at(expected[1, column], (slots, bins[:, column]), residuals)
     assert [len(block[0]) for block in blocks] == [2**16, 2**16, 2**15]
     assert np.array_equal(totals, expected)
+
+
+@pytest.mark.skipif(not hasattr(socket, "TCP_QUICKACK"), reason="needs Linux")
+def test_a_worker_does_not_hold_back_short_messages():
+    with socket.socket() as unconnected:
+        histograms.answer_promptly()
+        assert unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY)
+        assert unconnected.getblocking()
+
+
+def test_later_trees_carry_neither_the_lineage_of_the_rows_nor_fresh_code(train, monkeypatch):
+    measure, lineages, sums = tree_growth._measure, [], histograms.level_totals
+
+    def watched(pairs, *more):
+        lineages.append(pairs.toDebugString().decode())
+        return measure(pairs, *more)
+
+    monkeypatch.setattr(tree_growth, "_measure", watched)
+    monkeypatch.setattr(tree_growth, "_CHECKPOINT_ROUNDS", 1)
+    # Code that was pickled anew would take this along, and fail.
+    monkeypatch.setitem(sums.__globals__, "add_residuals", None)
+    ReorderModel.fit(train, BoostingSettings(rounds=3, max_depth=2), INPUTS)
+    assert "ShuffledRowRDD" in lineages[0] and "ShuffledRowRDD" not in lineages[-1]
