@@ -28,6 +28,7 @@ from basketcast.operators.features.users import (
 )
 from basketcast.session import run_concurrently
 from basketcast.sources.lookups import near_ids, write_for_lookups
+from basketcast.sources.sizing import broadcast_if_few
 from basketcast.sources.tables import Tables, read_table, session_for
 from basketcast.sources.workspace import materialize
 
@@ -161,7 +162,8 @@ class FeatureStore:
         self, headers: DataFrame, options: FeatureOptions = STANDARD_FEATURES
     ) -> DataFrame:
         """The candidates of the next orders among ``headers``, with every stored feature."""
-        rows = join_candidate_features(self.pairs, headers, self.users, self.products)
+        products = broadcast_if_few(self.products)
+        rows = join_candidate_features(self.pairs, headers, self.users, products)
         rows = user_product_ratios(rows)
         if options.purchases_per_buyer:
             rows = rows.withColumn("prod_reorder_times", variants.purchases_per_buyer())
@@ -220,7 +222,7 @@ def _product_side(
         stats = product_features(pairs, past_headers, tables.prior_lines)
     else:
         stats = reorder_features(pairs)
-    catalog = tables.products
+    catalog = broadcast_if_few(tables.products)
     train = categories.train_pairs(pairs, active_users(tables.order_headers))
     products = categories.attach_categories(stats, catalog)
     for level in categories.LEVELS:
@@ -233,6 +235,6 @@ def _user_side(tables: Tables, pairs: DataFrame, descriptive: bool) -> DataFrame
     """Each customer's features and, among the descriptive ones, their favourites."""
     users = user_features(tables.order_headers, pairs, descriptive)
     if descriptive:
-        counts = categories.user_category_counts(pairs, tables.products)
+        counts = categories.user_category_counts(pairs, broadcast_if_few(tables.products))
         users = categories.join_favourites(users, categories.user_favourites(counts))
     return materialize(users, "users")
