@@ -11,6 +11,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.sources.workspace import PARQUET_CODEC
+
 MAX_LISTED_IDS = 1_000
 MAX_RANGES = 200
 
@@ -22,7 +24,7 @@ _IDS_PER_LIST = 10
 
 def write_for_lookups(rows: DataFrame, path: str, column: str) -> None:
     """Write Parquet files that are each sorted by an id column and have small pages."""
-    writer = rows.sortWithinPartitions(column).write
+    writer = rows.sortWithinPartitions(column).write.option("compression", PARQUET_CODEC)
     writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
 
