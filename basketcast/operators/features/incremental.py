Read less for the lookups of stream_product_stats

Symptom: stream_product_stats went over each batch and its customer-product pairs again and again, just to work out which stored rows to look up.
Evidence: On 9.3 million lines in three batches it read 125.5 million rows in 48 file scans. Each lookup filter took three passes over its ids, and the product lookup read the pairs four times.
Fix: The filter, which all stored-table lookups share, now comes from one shuffle of the distinct ids. The batch is summed per product before the stored product counts are looked up.
Effect: at 1 GB of input CPU 2189 -> 2152 s, shuffle 4.63 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 317 -> 317 MB; at 6 GB of input CPU 12112 -> 11665 s, shuffle 37.00 -> 36.71 GB, spill 4.75 -> 4.15 GB, read 37.75 -> 26.36 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 839 -> 1107 MB; with hot keys, at 1 GB of input CPU 1683 -> 1854 s, shuffle 3.60 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 545 -> 545 MB.

@@ -64,11 +64,11 @@ class ProductCounts:
             (F.col("product_time") == 1).cast("long").alias("prod_distinct_user"),
             (F.col("product_time") == 2).cast("long").alias("prod_repeat_users"),
         )
-        earlier = self.products.read(matching=pairs)
-        parts = earlier.unionByName(pairs, allowMissingColumns=True).unionByName(
-            new_buyers, allowMissingColumns=True
-        )
-        sums = (F.sum(name).alias(name) for name in _PRODUCT_COUNTS)
+        sums = [F.sum(name).alias(name) for name in _PRODUCT_COUNTS]
+        added = pairs.unionByName(new_buyers, allowMissingColumns=True)
+        # Rolled up first, so that the lookup goes over a row per product instead of one per pair.
+        added = materialize(added.groupBy("product_id").agg(*sums), "new-product-counts")
+        parts = self.products.read(matching=added).unionByName(added)
         self.products.upsert(parts.groupBy("product_id").agg(*sums), batch_id)
 
     def _first_two_lines(self, pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketcast.sources.workspace import PARQUET_CODEC
@@ -34,27 +34,36 @@ def near_ids(batch: DataFrame, column: str) -> Column:
     It lists the ids if they are few, and otherwise covers them with ranges, so that a few late rows
     do not make a batch of recent ones read all that lies between. A join must do the rest.
     """
-    ids, name = batch.select(F.col(column).cast("long").alias("id")).dropna(), f"`{column}`"
-    listed = sorted(row.id for row in ids.distinct().head(MAX_LISTED_IDS + 1))
-    if not listed:
+    cells, name = _cells(batch.select(F.col(column).cast("long").alias("id"))), f"`{column}`"
+    if not cells:
         return F.lit(False)
-    if len(listed) > MAX_LISTED_IDS:
-        tests = [(low, f"{name} >= {low}L AND {name} <= {high}L") for low, high in _ranges(ids)]
+    if sum(cell.ids for cell in cells) > MAX_LISTED_IDS:
+        tests = [(low, f"{name} >= {low}L AND {name} <= {high}L") for low, high in _ranges(cells)]
     else:
+        listed = [cell.low for cell in cells]
         lists = (listed[at : at + _IDS_PER_LIST] for at in range(0, len(listed), _IDS_PER_LIST))
         tests = [(few[0], f"{name} IN ({', '.join(f'{one}L' for one in few)})") for few in lists]
     return F.expr(_search(name, tests))
 
 
-def _ranges(ids: DataFrame) -> list[tuple[int, int]]:
-    """Up to ``MAX_RANGES`` sorted ranges that hold all ids and leave out the widest gaps.
+def _cells(ids: DataFrame) -> list[Row]:
+    """The ``low``, ``high`` and number of distinct ``ids`` in sorted cells of equal width.
 
-    The gaps are found between the extremes of a fixed number of cells, however many ids there are.
+    Ids that are few enough to list get a cell each; any more share a bounded number of cells. The
+    width comes from the same shuffle of distinct ids as the cells, so the input is read once.
     """
-    lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
-    cell = F.shiftright("id", max((highest - lowest).bit_length() - _CELL_BITS, 0))
-    extremes = ids.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    cells = sorted(extremes.collect())
+    distinct = ids.dropna().distinct()
+    # The distance between two 64-bit ids does not fit 64 bits.
+    span = F.max("id").cast("decimal(20,0)") - F.min("id") + 1
+    spare_bits = F.greatest(F.ceil(F.log2(span)) - _CELL_BITS, F.lit(0))
+    shift = F.when(F.count("*") > MAX_LISTED_IDS, spare_bits).otherwise(0).cast("int")
+    cell = F.call_function("shiftright", F.col("id"), distinct.agg(shift).scalar())
+    measures = F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("ids")
+    return sorted(distinct.withColumn("cell", cell).groupBy("cell").agg(*measures).collect())
+
+
+def _ranges(cells: list[Row]) -> list[tuple[int, int]]:
+    """Up to ``MAX_RANGES`` sorted ranges that hold all cells and leave out the widest gaps."""
     by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1].high - cells[at].low)
     cuts = [at for at in by_gap[: MAX_RANGES - 1] if cells[at].low > cells[at - 1].high + 1]
     bounds = pairwise([0, *sorted(cuts), len(cells)])
