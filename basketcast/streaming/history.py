@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,10 +43,16 @@ class OrderHistoryStream(StreamJob):
         new_headers = self.headers.read_batch(batch_id)
         released = self.waiting.read(matching=new_headers.select("order_id"))
         arrived = rows.where(~F.col("is_header")).select(*ORDER_LINES.names)
-        known = materialize(self.headers.read(matching=arrived.select("order_id")), "headers")
-        matched = order_history(new_headers, released).unionByName(order_history(known, arrived))
-        self.history.append(matched, batch_id)
-        self.waiting.append(arrived.join(known, "order_id", "left_anti"), batch_id)
+        # No filter or projection reaches a batch's files, so each of the four passes over the lines
+        # would read both streams in full. On disk, a batch of any size takes no memory from tasks.
+        arrived.persist(StorageLevel.DISK_ONLY)
+        try:
+            known = materialize(self.headers.read(matching=arrived.select("order_id")), "headers")
+            matched = order_history(known, arrived)
+            self.history.append(order_history(new_headers, released).unionByName(matched), batch_id)
+            self.waiting.append(arrived.join(known, "order_id", "left_anti"), batch_id)
+        finally:
+            arrived.unpersist()
 
     def read(self) -> DataFrame:
         return self.history.read()

@@ -5,6 +5,7 @@ import pytest
 from basketcast.sources import lookups
 from basketcast.sources.schemas import ORDER_HEADERS, ORDER_LINES
 from basketcast.sources.tables import small_table
+from basketcast.streaming.history import OrderHistoryStream
 from basketcast.streaming.statistics import ProductStatsStream
 from tests.support import rows_of
 
@@ -79,3 +80,40 @@ def test_product_counts_of_null_repeated_and_missing_rows(spark, tmp_path):
         (10, 4, 2, 1.0, 2.0, 1.0),
         (11, 2, 2, 0.0, 1.0, 1.0),
     ]
+
+
+def test_a_history_batch_is_read_once_for_headers_and_once_for_lines(spark, tmp_path):
+    job = OrderHistoryStream(spark, str(tmp_path))
+    batch = job.prepare(headers_of(spark, (1, 7)), lines_of(spark, (1, 10), (2, 11)))
+    rows, reads = counting_reads(batch)
+    job.apply_batch(rows, 0)
+    assert (job.read().count(), job.waiting_lines().count()) == (1, 1)
+    assert reads.value == 2 * batch.count()
+
+
+def test_a_failed_history_batch_leaves_nothing_cached(spark, tmp_path, monkeypatch):
+    job = OrderHistoryStream(spark, str(tmp_path))
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+
+    def fail(rows, batch_id):
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(job.history, "append", fail)
+    before = set(cached())
+    with pytest.raises(OSError, match="made-up outage"):
+        job.apply_batch(job.prepare(headers_of(spark, (1, 7)), lines_of(spark, (1, 10))), 0)
+    assert set(cached()) <= before
+
+
+def test_history_of_null_repeated_and_missing_rows(spark, tmp_path):
+    job = OrderHistoryStream(spark, str(tmp_path))
+    batches = [
+        ([(1, 7), (None, 6), (5, 9)], [(1, 10), (1, 10), (2, 11), (None, 12), (9, 13)]),
+        ([], []),
+        ([(2, None), (3, 8), (3, 8)], [(1, None), (3, 14)]),
+    ]
+    for batch_id, (headers, lines) in enumerate(batches):
+        job.apply_batch(job.prepare(headers_of(spark, *headers), lines_of(spark, *lines)), batch_id)
+    history = job.read().select("order_id", "user_id", "product_id")
+    assert rows_of(history) == [(1, 7, None), *[(1, 7, 10)] * 2, (2, None, 11), *[(3, 8, 14)] * 2]
+    assert rows_of(job.waiting_lines().select("order_id", "product_id")) == [(None, 12), (9, 13)]
