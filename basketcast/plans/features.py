@@ -233,11 +233,16 @@ def _export(
     features: DataFrame, tables: Tables, output_dir: str | None, compress: bool | None
 ) -> str:
     if compress is None:
-        compress = tables.prior_lines.count() > MAX_PLAIN_EXPORT_LINES
+        compress = _has_more_rows(tables.prior_lines, MAX_PLAIN_EXPORT_LINES)
     folder = output_folder(features.sparkSession, output_dir, "features")
     return csv_files.write_features(features, folder, compress)
 
 
+def _has_more_rows(rows: DataFrame, count: int) -> bool:
+    """Whether a row follows the first ``count``. Unlike counting, this stops once it knows."""
+    return rows.select().offset(count).first() is not None
+
+
 def _category_counts(tables: Tables) -> DataFrame:
     """Counts for the customers who have both a past and a next order."""
     counts = categories.user_category_counts(history_totals(tables).select(*PAIR), tables.products)

@@ -2,9 +2,10 @@
 
 import pytest
 
+from basketcast.plans import features
 from basketcast.sources import lookups
 from basketcast.sources.schemas import ORDER_HEADERS, ORDER_LINES
-from basketcast.sources.tables import small_table
+from basketcast.sources.tables import Tables, small_table
 from basketcast.streaming.history import OrderHistoryStream
 from basketcast.streaming.statistics import ProductStatsStream
 from tests.support import rows_of
@@ -117,3 +118,23 @@ def test_history_of_null_repeated_and_missing_rows(spark, tmp_path):
     history = job.read().select("order_id", "user_id", "product_id")
     assert rows_of(history) == [(1, 7, None), *[(1, 7, 10)] * 2, (2, None, 11), *[(3, 8, 14)] * 2]
     assert rows_of(job.waiting_lines().select("order_id", "product_id")) == [(None, 12), (9, 13)]
+
+
+def is_exported_compressed(lines, folder):
+    tables = Tables({"prior_lines": lines}.get)
+    features._export(lines.sparkSession.range(1), tables, str(folder), None)
+    return any(folder.glob("features.csv/*.gz"))
+
+
+def test_choosing_compression_does_not_go_over_all_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "MAX_PLAIN_EXPORT_LINES", 150)
+    lines, reads = counting_reads(spark.range(2000, numPartitions=20))
+    assert is_exported_compressed(lines, tmp_path)
+    assert reads.value <= 500
+
+
+@pytest.mark.parametrize("count", [0, 3, 4])
+def test_null_and_repeated_lines_count_towards_compression(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(features, "MAX_PLAIN_EXPORT_LINES", 3)
+    lines_of(spark, *[(None, None)] * count).write.parquet(f"{tmp_path}/lines")
+    assert is_exported_compressed(spark.read.parquet(f"{tmp_path}/lines"), tmp_path) == (count > 3)
